@@ -7,6 +7,8 @@ recover from any stop is to start the job again with the same batch id and run t
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Row
 
 from farehouse.plans.ingest import stage_deliveries
@@ -32,10 +34,11 @@ def run_etl(warehouse: Warehouse, input_path: str, run: Run, resume: bool = Fals
 
 
 def run_etl_per_file(warehouse: Warehouse, deliveries: Deliveries, run: Run) -> DataFrame:
-    """Load each file as a batch of its own, named ``<run's batch id>/<file name>``, in one set of jobs.
+    """Load each file as a batch of its own, with one set of Spark jobs however many files there are.
 
     A file that fails the gate is held back and the others go on. Returns the files' summaries.
     """
+    run = replace(run, per_file=True)
     _ingest(warehouse, deliveries, run)
     _withdraw_earlier_verdicts(warehouse, run)
     summaries = validate_each_file(warehouse, run, deliveries.files)

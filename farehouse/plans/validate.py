@@ -49,12 +49,10 @@ def _validate(warehouse: Warehouse, run: Run, files: DataFrame | None) -> None:
     judged = apply_rules(records, rules)
     if files is None:
         counts = count_rows(judged).withColumn("file_name", F.lit(None).cast(TEXT))
-        batch_id = F.lit(run.batch_id)
     else:
         counts = files.select("file_name").join(count_rows(judged, "file_name"), "file_name", "left").fillna(0)
-        batch_id = run.file_batch_id()
-    rejected = annotate_quarantine(quarantine_rows(judged), batch_id, run.time)
-    summaries = validation_summary(counts, run.policy.max_invalid_pct).withColumn("batch_id", batch_id)
+    rejected = annotate_quarantine(quarantine_rows(judged), run.batch_of_row(), run.time)
+    summaries = validation_summary(counts, run.policy.max_invalid_pct).withColumn("batch_id", run.batch_of_row())
     hits = count_rule_hits(records, rules).withColumn("batch_id", F.lit(run.batch_id))
 
     clean, _, *reports = concurrently(

@@ -31,17 +31,21 @@ DEFAULT_POLICY = Policy()
 
 @dataclass(frozen=True)
 class Run:
-    """One run. Its time is fixed once, so every row it writes, in any attempt, has the same stamp."""
+    """One run. Its time is fixed once, so every row it writes, in any attempt, has the same stamp.
+
+    With ``per_file`` each delivered file is a batch of its own, named ``<batch_id>/<file name>``.
+    """
 
     batch_id: str
     time: datetime = field(default_factory=lambda: datetime.now(UTC))
     policy: Policy = DEFAULT_POLICY
+    per_file: bool = False
 
-    def file_batch_id(self) -> Column:
-        """The batch id of a row whose file, named in ``file_name``, is loaded as a batch of its own."""
-        return F.concat(F.lit(f"{self.batch_id}/"), "file_name")
+    def batch_of_row(self) -> Column:
+        """The batch id to store with a staged row."""
+        return F.concat(F.lit(f"{self.batch_id}/"), "file_name") if self.per_file else F.lit(self.batch_id)
 
     def owns_row(self) -> Column:
-        """Whether a row's ``batch_id`` is this run's or that of one of its files."""
+        """Whether a stored row's ``batch_id`` is one of this run's."""
         batch_id = F.col("batch_id")
-        return (batch_id == self.batch_id) | batch_id.startswith(f"{self.batch_id}/")
+        return batch_id.startswith(f"{self.batch_id}/") if self.per_file else batch_id == self.batch_id
