@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.functions.money import from_cents, to_cents
 from farehouse.operators.graphs import cheapest_paths, connected_components, pagerank
 from farehouse.operators.joins import salted_join, with_group_totals
 from farehouse.operators.kpis import fare_totals, mean_fare
 from farehouse.runtime import materialize
-from farehouse.schemas import ROUTE
+from farehouse.schemas import MONEY_TOTAL, ROUTE
 
 _AS_EDGE = {"source_iata": "source", "destination_iata": "target"}
 
@@ -39,9 +40,10 @@ def route_candidates(facts: DataFrame) -> DataFrame:
 
 def cheapest_itineraries(facts: DataFrame, cabin: str = "Economy") -> DataFrame:
     """The cheapest chain of routes, at their mean fares in ``cabin``, between every two airports."""
-    legs = fare_totals(facts.where(F.col("class") == cabin), *ROUTE).select(*ROUTE, mean_fare("price"))
+    legs = fare_totals(facts.where(F.col("class") == cabin), *ROUTE).select(*ROUTE, to_cents(mean_fare()).alias("price"))
     paths = cheapest_paths(legs.where(F.col("price") > 0).withColumnsRenamed(_AS_EDGE))
-    return paths.toDF(*ROUTE, "cheapest_fare", "cheapest_legs", "fewest_legs")
+    fares = paths.withColumn("price", from_cents("price", MONEY_TOTAL))
+    return fares.toDF(*ROUTE, "cheapest_fare", "cheapest_legs", "fewest_legs")
 
 
 def hub_rank(facts: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farehouse.functions.csv_text import decimal_places
+from farehouse.functions.csv_text import needs_rounding
 from farehouse.operators.ingest import conform_types
 from farehouse.schemas import RECORD, TEXT, Field
 from farehouse.sources.deliveries import Deliveries
@@ -39,22 +39,24 @@ def type_failures(deliveries: Deliveries, time_format: str | None = None) -> Dat
     fields = [field for field in RECORD.fields if field.type != TEXT]
     with_text = deliveries.fields().withColumns({f"{field.name}_text": F.col(field.name) for field in fields})
 
-    def counts(field: Field) -> Column:
-        text, readable = F.col(f"{field.name}_text"), F.isnotnull(field.name)
-        rounded = F.lit(False)
+    def fate(field: Field) -> Column:
+        text = F.col(f"{field.name}_text")
+        lost = F.when(text.isNull(), "absent").when(F.isnull(field.name), "unreadable")
         if isinstance(field.type, T.DecimalType):
-            rounded = readable & (decimal_places(text) > field.type.scale)
-        return F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.count("*").alias("record_count"),
-            (F.count("*") - F.count(text)).alias("absent_count"),
-            (F.count(text) - F.count(field.name)).alias("unreadable_count"),
-            F.count_if(rounded).alias("rounded_count"),
-        )
+            return lost.when(needs_rounding(text, field.type.scale), "rounded")
+        return lost
 
     return (
         conform_types(with_text, time_format=time_format)
-        .groupBy("file_name")
-        .agg(F.array(*map(counts, fields)).alias("columns"))
-        .select("file_name", F.inline("columns"))
+        .groupBy("file_name", *(fate(field).alias(field.name) for field in fields))
+        .count()
+        .unpivot(["file_name", "count"], [field.name for field in fields], "column_name", "fate")
+        .groupBy("file_name", "column_name")
+        .agg(
+            F.sum("count").alias("record_count"),
+            *(
+                F.sum(F.when(F.col("fate") == name, F.col("count")).otherwise(0)).alias(f"{name}_count")
+                for name in ("absent", "unreadable", "rounded")
+            ),
+        )
     )

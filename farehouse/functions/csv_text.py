@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -77,10 +78,9 @@ def _raw_fields(line: Column) -> Column:
     return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
 
 
-def without_null_tokens(name: str) -> Column:
-    """The text column ``name``, with null in place of each null token."""
-    tokens = ", ".join(f"'{token}'" for token in NULL_TOKENS)
-    return F.expr(f"CASE WHEN `{name}` NOT IN ({tokens}) THEN `{name}` END")
+def null_if_token(text: Column) -> Column:
+    """``text``, or null if it is exactly one of the null tokens."""
+    return F.when(~text.isin(*NULL_TOKENS), text)
 
 
 def parse_decimal(text: Column, result: T.DecimalType) -> Column:
@@ -88,16 +88,31 @@ def parse_decimal(text: Column, result: T.DecimalType) -> Column:
 
     A bare cast would accept non-ASCII digits, and would exhaust memory on ``1e-999999999``.
     """
-    exact = text.try_cast(result)
-    magnitude = F.abs(text.try_cast("double"))
-    scientific = F.when(magnitude < 10.0 ** -(result.scale + 1), F.lit(0).cast(result)).when(
-        magnitude < 10.0**result.precision, exact
-    )
-    return F.when(text.rlike(_PLAIN_NUMBER), exact).when(text.rlike(_SCIENTIFIC_NUMBER), scientific)
 
+    def scientific(number: Column) -> Column:
+        magnitude = F.when(number.rlike(_SCIENTIFIC_NUMBER), F.abs(number.try_cast("double")))
+        negligible, representable = magnitude < 10.0 ** -(result.scale + 1), magnitude < 10.0**result.precision
+        return F.when(negligible, F.lit(0).cast(result)).when(representable, number.try_cast(result))
 
-def decimal_places(number_text: Column) -> Column:
-    """How many decimal places a number's value needs: 1 for ``7.500``, none or fewer for ``1.5e1``."""
+    return F.when(text.rlike(_PLAIN_NUMBER), text.try_cast(result)).otherwise(_out_of_line(scientific, text))
+
+
+def parse_whole_number(text: Column) -> Column:
+    """An integer. ``10.0`` and ``1e1`` are 10, while ``10.5`` is null."""
+
+    def any_notation(number: Column) -> Column:
+        return F.when(_decimal_places(number) <= 0, parse_decimal(number, MONEY).try_cast(INT))
+
+    return F.when(text.rlike(_SMALL_INTEGER), text.try_cast(INT)).otherwise(_out_of_line(any_notation, text))
+
+
+def needs_rounding(number_text: Column, places: int) -> Column:
+    """Whether a number's value has more than ``places`` decimals. That of ``7.500`` has one."""
+    suspect = number_text.rlike(rf"[eE]|\.\d{{{places + 1}}}")
+    return suspect & _out_of_line(lambda number: _decimal_places(number) > places, number_text)
+
+
+def _decimal_places(number_text: Column) -> Column:
     digits = F.translate(F.regexp_extract(number_text, r"[\d.]+", 0), ".", "")
     significant = F.rtrim(digits, F.lit("0"))
     fraction_length = F.length(F.regexp_extract(number_text, r"\.(\d*)", 1))
@@ -106,11 +121,12 @@ def decimal_places(number_text: Column) -> Column:
     return F.when(significant == "", 0).otherwise(places)
 
 
-def parse_whole_number(text: Column) -> Column:
-    """An integer. ``10.0`` and ``1e1`` are 10, while ``10.5`` is null."""
-    return F.when(text.rlike(_SMALL_INTEGER), text.try_cast(INT)).when(
-        decimal_places(text) <= 0, parse_decimal(text, MONEY).try_cast(INT)
-    )
+def _out_of_line(rare_case: Callable[[Column], Column], value: Column) -> Column:
+    """``rare_case(value)``, evaluated as a lambda rather than inlined in the stage's generated code.
+
+    Inlined for every column, the rare cases make that code too large for the JVM to compile.
+    """
+    return F.get(F.transform(F.array(value), rare_case), 0)
 
 
 def parse_wall_clock(text: Column, time_format: str | None = None) -> Column:

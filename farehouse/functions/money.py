@@ -45,6 +45,6 @@ def to_cents(amount: Column | str) -> Column:
     return (_column(amount) * 100).cast("long")
 
 
-def from_cents(cents: Column | str) -> Column:
-    """A whole number of hundredths as a fare."""
-    return (_column(cents).cast("decimal(20,0)") / 100).cast(MONEY)
+def from_cents(cents: Column | str, result: T.DecimalType = MONEY) -> Column:
+    """A whole number of hundredths as an amount."""
+    return (_column(cents).cast("decimal(20,0)") / 100).cast(result)

@@ -7,56 +7,49 @@ is handled by partial aggregation like any other frequent key. Each pass ends in
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import count
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.runtime import broadcast_if_small, materialize, materialize_and_measure
-from farehouse.schemas import MONEY_TOTAL
 
 _STEPS_PER_CYCLE = 8
 _MAX_CYCLES = 200
 
 
 def cheapest_paths(edges: DataFrame) -> DataFrame:
-    """All-pairs shortest paths over distinct edges ``source``, ``target`` with a positive ``price``.
+    """All-pairs shortest paths over distinct edges ``source``, ``target`` with a positive whole ``price``.
 
     Returns, for each pair of different nodes joined by a path, the lowest ``price``, the fewest
     ``legs`` at that price, and the ``fewest_legs`` at any price. Pass k extends only the paths that
     pass k - 1 improved, so the first pass to reach a price has also found its fewest legs.
     """
-    direct = edges.where(F.col("source") != F.col("target"))
-    paths = materialize(
-        direct.select("source", "target", F.col("price").cast(MONEY_TOTAL)).withColumns(
-            {"legs": F.lit(1), "fewest_legs": F.lit(1)}
-        )
-    )
+    direct = edges.where("source != target").select("source", "target", "price")
+    paths = materialize(direct.selectExpr("*", "1 AS legs", "1 AS fewest_legs", "true AS improved"))
     onward = broadcast_if_small(paths.selectExpr("source AS target", "target AS next", "price AS next_price"))
-    better = F.isnull("price") | (F.col("offer") < F.col("price"))
-    for legs in count(2):
+    lowest = [F.min(name).alias(name) for name in ("price", "legs", "fewest_legs", "new_price", "new_legs")]
+    improved = F.coalesce(F.col("new_price") < F.col("price"), F.isnull("price"))
+    best = [
+        F.least("price", "new_price").alias("price"),
+        F.when(improved, F.col("new_legs")).otherwise(F.col("legs")).alias("legs"),
+        F.coalesce("fewest_legs", "new_legs").alias("fewest_legs"),
+        improved.alias("improved"),
+    ]
+    while True:
         extended = (
-            paths.where(F.col("legs") == legs - 1)
+            paths.where("improved")
             .join(onward, "target")
             .where("source != next")
-            .selectExpr("source", "next AS target", "price + next_price AS offer")
+            .selectExpr("source", "next AS target", "price + next_price AS new_price", "legs + 1 AS new_legs")
         )
-        best = (
-            paths.unionByName(extended, allowMissingColumns=True)
-            .groupBy("source", "target")
-            .agg(*(F.min(name).alias(name) for name in ("price", "offer", "legs", "fewest_legs")))
-            .select(
-                "source",
-                "target",
-                F.least("price", "offer").cast(MONEY_TOTAL).alias("price"),
-                F.when(better, legs).otherwise(F.col("legs")).alias("legs"),
-                F.coalesce("fewest_legs", F.lit(legs)).alias("fewest_legs"),
-            )
+        candidates = paths.unionByName(extended, allowMissingColumns=True)
+        paths, measured = materialize_and_measure(
+            candidates.groupBy("source", "target").agg(*lowest).select("source", "target", *best),
+            improved=F.count_if("improved"),
         )
-        paths, measured = materialize_and_measure(best, improved=F.count_if(F.col("legs") == legs))
         if not measured["improved"]:
-            return paths
+            return paths.drop("improved")
 
 
 def connected_components(edges: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:

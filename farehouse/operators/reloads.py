@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.runtime import broadcast_if_small
+from farehouse.runtime import broadcast_if_small, materialize
 from farehouse.schemas import FACTS
 
 _CONTENT = [name for name in FACTS.columns if name not in ("flight_price_id", "ingestion_timestamp", "batch_id")]
@@ -15,20 +15,19 @@ def reloaded_facts(facts: DataFrame) -> DataFrame:
     """Facts that equal one in an earlier batch, with the ``kept_id`` and ``kept_batch_id`` of the original.
 
     The batch of the lowest id is the original. Equal facts inside it are separate bookings and stay.
-    Copies are reduced by an aggregate, never gathered in a window, so their number doesn't matter.
+
+    Most facts have no copy, and a shuffle of 8-byte hashes rules them out. The rest are compared by
+    their real values, in an aggregate rather than a window, so the number of copies doesn't matter.
     """
-    batch = F.struct("batch_id")
-    originals = (
-        facts.groupBy(*_CONTENT)
-        .agg(
-            F.min("flight_price_id").alias("kept_id"),
-            F.min_by("batch_id", "flight_price_id").alias("kept_batch_id"),
-            (F.min(batch) != F.max(batch)).alias("in_several_batches"),
-        )
-        .where("in_several_batches")
+    hashed = facts.withColumn("content_hash", F.xxhash64(*_CONTENT))
+    repeated = hashed.groupBy("content_hash").count().where(F.col("count") > 1).drop("count")
+    suspects = materialize(hashed.join(broadcast_if_small(repeated), "content_hash", "left_semi"))
+    content = ["content_hash", *_CONTENT]
+    originals = suspects.groupBy(*content).agg(
+        F.min("flight_price_id").alias("kept_id"), F.min_by("batch_id", "flight_price_id").alias("kept_batch_id")
     )
     return (
-        facts.join(broadcast_if_small(originals), _CONTENT)
+        suspects.join(broadcast_if_small(originals), content)
         .where(~F.col("batch_id").eqNullSafe(F.col("kept_batch_id")))
         .select("flight_price_id", "batch_id", "kept_id", "kept_batch_id")
     )

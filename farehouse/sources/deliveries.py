@@ -24,7 +24,7 @@ from farehouse.functions.csv_text import (
     field_count,
     header_fields,
     normalize_header,
-    without_null_tokens,
+    null_if_token,
 )
 from farehouse.runtime import materialize_and_measure, size_in_bytes
 from farehouse.schemas import RECORD
@@ -53,7 +53,7 @@ class Deliveries:
             index,
             size=size_in_bytes(T.StructType([index.schema[name] for name in _LOOKUP])),
             records=F.sum(F.when(F.col("opens_file"), F.col("record_count"))),
-            width=F.max(F.array_max("positions")),
+            width=F.max(F.array_max("positions") + 1),
             ambiguous=F.min(F.when(F.col("name_is_shared"), F.col("file_name"))),
         )
         if measured["ambiguous"] is not None:
@@ -70,15 +70,18 @@ class Deliveries:
         Fields are bound to columns by their own file's header. Absent ones and null tokens are null.
         """
         slots = ", ".join(f"field_{number} string" for number in range(self._width))
-        records = (
+        bound = F.transform("positions", lambda position: null_if_token(F.get("values", position)))
+        return (
             add_source_row_number(self._lines, self._lookup)
             .withColumn("parsed", F.from_csv("text", F.lit(slots), {"escape": '"'}))
             .withColumn("values", F.array("parsed.*"))
-            .withColumn("has_surplus_fields", field_count(F.col("text")) > F.col("header_width"))
-        )
-        bound = [f"get(values, positions[{index}] - 1) AS `{name}`" for index, name in enumerate(RECORD.columns)]
-        return records.selectExpr("file_name", "source_row_number", *bound, "has_surplus_fields").withColumns(
-            {name: without_null_tokens(name) for name in RECORD.columns}
+            .withColumns({"bound": bound, "has_surplus_fields": field_count(F.col("text")) > F.col("header_width")})
+            .select(
+                "file_name",
+                "source_row_number",
+                *(F.get("bound", index).alias(name) for index, name in enumerate(RECORD.columns)),
+                "has_surplus_fields",
+            )
         )
 
 
@@ -140,11 +143,19 @@ def add_file_name(rows: DataFrame) -> DataFrame:
 def add_source_row_number(lines: DataFrame, splits: DataFrame) -> DataFrame:
     """Number each file's records from 1, from a line's place in its split and the split's offset."""
     within_split = F.col("place") - F.col("first_place")
-    row_number = F.when(within_split.between(0, F.col("lines") - 1), F.col("lines_before") + within_split).otherwise(
-        F.raise_error(F.concat("path", F.lit(" changed while it was being read.")))
+    as_indexed = within_split.between(0, F.col("lines") - 1)
+    changed = F.raise_error(F.concat("path", F.lit(" changed while it was being read.")))
+    return (
+        lines.where(F.isnotnull("place"))
+        .join(splits, _SPLIT, "left")
+        .where(~(F.col("lines_before") + within_split).eqNullSafe(0))
+        .withColumns(
+            {
+                "source_row_number": F.col("lines_before") + within_split,
+                "file_name": F.when(as_indexed, F.col("file_name")).otherwise(changed),
+            }
+        )
     )
-    numbered = lines.where(F.isnotnull("place")).join(splits, _SPLIT, "left").withColumn("source_row_number", row_number)
-    return numbered.where(F.col("source_row_number") > 0)
 
 
 def _lines(text_files: DataFrame) -> DataFrame:
@@ -176,7 +187,7 @@ def _index_splits(placed: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("file_name").orderBy(piece_number, "path", "split_start")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    positions = [F.array_position("column_names", name) for name in RECORD.columns]
+    positions = [F.array_position("column_names", name) - 1 for name in RECORD.columns]
     return (
         add_file_name(splits)
         .select(

@@ -23,6 +23,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farehouse.runtime import broadcast_if_small
 from farehouse.schemas import TableSpec
 from farehouse.sources.filesystem import FileSystem, literal_path
 
@@ -58,6 +59,7 @@ class Table:
         self.location = f"{root.rstrip('/')}/{spec.name}"
         self._files = FileSystem(spark, self.location)
         self._on_change = on_change
+        self._last_read: tuple[int, list[Segment]] = (0, [])
 
     def exists(self) -> bool:
         return self.version() > 0
@@ -164,6 +166,8 @@ class Table:
         """Prepare a delete: the segments that hold unwanted rows, and copies of them without those."""
         if not segments:
             return [], []
+        if isinstance(unwanted, DataFrame):
+            unwanted = broadcast_if_small(unwanted.select(*self.spec.key))
 
         def select(rows: DataFrame, matching: bool) -> DataFrame:
             if isinstance(unwanted, Column):
@@ -212,15 +216,18 @@ class Table:
         return {field.name: field.type.simpleString() for field in self.spec.fields}
 
     def _segments_at(self, version: int) -> list[Segment]:
-        if version == 0:
-            return []
-        stored = json.loads(self._files.read_text(self._version_path(version)))
-        if stored["columns"] != self._declared_columns():
-            raise ValueError(f"{self.location} holds a table with other columns: {stored['columns']}")
-        return [Segment(**entry) for entry in stored["segments"]]
+        last_version, segments = self._last_read
+        if version != last_version:
+            stored = json.loads(self._files.read_text(self._version_path(version)))
+            if stored["columns"] != self._declared_columns():
+                raise ValueError(f"{self.location} holds a table with other columns: {stored['columns']}")
+            segments = [Segment(**entry) for entry in stored["segments"]]
+            self._last_read = (version, segments)
+        return segments
 
     def _publish(self, version: int, segments: Sequence[Segment]) -> None:
         listing = {"columns": self._declared_columns(), "segments": [asdict(segment) for segment in segments]}
         draft = f"{self.location}/versions/{uuid.uuid4().hex}.draft"
         self._files.write_text(draft, json.dumps(listing, indent=1))
         self._files.move(draft, self._version_path(version))
+        self._last_read = (version, list(segments))
