@@ -27,6 +27,11 @@ def kpi_booking_count_by_airline(spark: SparkSession, data_dir: str) -> DataFram
     return kpis.airline_bookings(kpis.fare_totals(read_table(spark, data_dir, "fare_facts"), *AIRLINE))
 
 
+def kpi_route_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label, bookings and mean fare of every directed route, not only the most booked."""
+    return kpis.route_stats(kpis.fare_totals(read_table(spark, data_dir, "fare_facts"), *ROUTE))
+
+
 def kpi_top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most booked directed routes, with their labels and mean fares."""
     return kpis.top_routes(kpis.fare_totals(read_table(spark, data_dir, "fare_facts"), *ROUTE))

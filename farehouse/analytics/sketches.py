@@ -63,19 +63,16 @@ def frequent_markets(facts: DataFrame, min_share: float = 0.002) -> DataFrame:
     One pass fills frequent-items sketches, and only the sketches are shuffled. Their counts are off by
     less than a quarter of ``min_share``, so the cut is made midway between the two shares.
     """
-    market = facts.select("airline", *ROUTE_CLASS)
-    tracked = math.ceil(16 / min_share)
-    lanes = (
-        market.select(F.to_json(F.struct("*")).alias("market"), (F.spark_partition_id() % _MERGE_LANES).alias("lane"))
-        .groupBy("lane")
-        .agg(F.count("*").alias("bookings"), F.expr(f"approx_top_k_accumulate(market, {tracked})").alias("sketch"))
-    )
-    merged = lanes.agg(
-        F.sum("bookings").alias("all_bookings"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")
-    )
+    markets = facts.select("airline", *ROUTE_CLASS)
+    tracked = math.ceil(24 / min_share)
     return (
-        merged.select("all_bookings", F.inline(F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / min_share)})")))
-        .where(F.col("count") >= 0.75 * min_share * F.col("all_bookings"))
-        .select(F.from_json("item", market.schema).alias("market"), F.col("count").alias("bookings_estimate"))
+        markets.select(F.to_json(F.struct("*")).alias("market"), (F.spark_partition_id() % _MERGE_LANES).alias("lane"))
+        .groupBy("lane")
+        .agg(F.expr(f"approx_top_k(market, {tracked}, {tracked})").alias("frequent"))
+        .select(F.inline("frequent"))
+        .groupBy("item")
+        .agg(F.sum("count").alias("bookings_estimate"))
+        .where(F.col("bookings_estimate") >= 0.75 * min_share * facts.agg(F.count("*")).scalar())
+        .select(F.from_json("item", markets.schema).alias("market"), "bookings_estimate")
         .select("market.*", "bookings_estimate")
     )

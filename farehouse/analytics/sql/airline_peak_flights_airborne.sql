@@ -1,6 +1,5 @@
 WITH
--- include judged_staging
-,
+-- include judged_staging,
 flights AS (
     SELECT DISTINCT airline, source, destination, departure_date_time, arrival_date_time FROM judged WHERE is_valid
 ),

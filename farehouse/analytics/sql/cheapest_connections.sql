@@ -1,6 +1,5 @@
 WITH
--- include judged_staging
-,
+-- include judged_staging,
 legs AS (FROM judged WHERE is_valid)
 SELECT a.source AS origin, b.destination AS final_destination, a.class, a.departure_date_time::DATE AS travel_date,
        a.id AS first_id, b.id AS second_id, a.destination AS via, (a.fare + b.fare)::DECIMAL(22, 2) AS price_bdt

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farehouse.audits import batches, deliveries, lineage, quarantine, spellings, staging
+from farehouse.audits import batches, deliveries, lineage, quarantine, reconciliation, spellings, staging
 from farehouse.operators.quality import check_columns, count_rows, count_rule_hits, validation_summary
 from farehouse.operators.rules import apply_rules, valid_records
 from farehouse.plans.trial import trial_inbox
+from farehouse.schemas import KPI_TABLES
 from farehouse.sources.datasets import read_table
 from farehouse.sources.deliveries import scan_csv
 
@@ -47,6 +48,11 @@ def total_fare_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.total_mismatches(valid_records(read_table(spark, data_dir, "fare_staging")))
 
 
+def duration_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The routes on which stated durations disagree with the departure and arrival times."""
+    return staging.duration_mismatches(valid_records(read_table(spark, data_dir, "fare_staging")))
+
+
 def airport_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One name per airport code, and the number of staged mentions that disagree with it."""
     return staging.airport_names(read_table(spark, data_dir, "fare_staging"))
@@ -87,3 +93,15 @@ def batch_fare_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def airline_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings of each airline, and its figures with them merged."""
     return spellings.spelling_variants(read_table(spark, data_dir, "fare_facts"))
+
+
+def kpi_table_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys of the stored KPI tables that are missing, stale or orphaned, judged by the facts."""
+    stored = {spec.name: read_table(spark, data_dir, f"stored_{spec.name}") for spec in KPI_TABLES}
+    return reconciliation.kpi_discrepancies(read_table(spark, data_dir, "fare_facts"), stored)
+
+
+def fact_merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored value of a fact that merging the valid staged rows would overwrite."""
+    valid = valid_records(read_table(spark, data_dir, "fare_staging"))
+    return reconciliation.pending_edits(valid, read_table(spark, data_dir, "fare_facts"))

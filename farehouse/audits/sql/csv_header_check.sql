@@ -1,8 +1,6 @@
 WITH
--- include csv_fields
-,
--- include record_columns
-,
+-- include csv_fields,
+-- include record_columns,
 present AS (
     SELECT file_name, unnest(column_names) AS column_name,
            generate_subscripts(header, 1)::INTEGER AS field_position, unnest(header) AS raw_header

@@ -1,6 +1,5 @@
 WITH
--- include csv_records
-,
+-- include csv_records,
 texts AS (
     FROM (SELECT file_name, source_row_number, COLUMNS('_date_time$|_hrs$|_bdt$|^days_') FROM csv_texts)
     UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(* EXCLUDE (file_name, source_row_number))))

@@ -1,6 +1,5 @@
 WITH
--- include judged_staging
-,
+-- include judged_staging,
 per_file AS (
     SELECT airline, file_name,
            count(*) FILTER (is_valid) AS valid_rows, count(*) FILTER (NOT is_valid) AS rejected_rows,

@@ -1,6 +1,5 @@
 WITH
--- include record_columns
-,
+-- include record_columns,
 cells AS (
     FROM (SELECT COLUMNS(* EXCLUDE (id, ingestion_timestamp, file_name, source_row_number))::VARCHAR FROM fare_staging)
     UNPIVOT (value FOR column_name IN (COLUMNS(*)))

@@ -1,6 +1,5 @@
 WITH
--- include judged_staging
-,
+-- include judged_staging,
 rules(rule_no, message) AS (
     VALUES (1, 'Missing required column values'), (2, 'Negative or zero fare'), (3, 'Invalid duration'),
            (4, 'Days before departure out of range'), (5, 'Departure after arrival'), (6, 'Schema constraint violated')

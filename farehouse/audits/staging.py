@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.dates import wall_clock_from_micros, wall_clock_micros
+from farehouse.functions.dates import MICROS_PER_SECOND, wall_clock_from_micros, wall_clock_micros
 from farehouse.functions.fares import record_fare
 from farehouse.functions.money import from_cents, to_cents
 from farehouse.schemas import INT, LONG, MONEY_TOTAL, RECORD, TEXT, WALL_CLOCK, Field
@@ -88,6 +90,31 @@ def total_mismatches(valid: DataFrame) -> DataFrame:
     )
 
 
+def duration_mismatches(valid: DataFrame, tolerance: timedelta = timedelta(minutes=1)) -> DataFrame:
+    """Per route, how often the stated duration disagrees with departure and arrival, and by how much.
+
+    No rule compares the three. The times are local, so a route that is always off by the same amount
+    crosses time zones, while scattered gaps point to entry errors. A gap is stated minus elapsed time.
+    """
+    micros_per_minute = 60 * MICROS_PER_SECOND
+    elapsed = wall_clock_micros(F.col("arrival_date_time")) - wall_clock_micros(F.col("departure_date_time"))
+    gap = (F.col("duration_hrs") * 60 * micros_per_minute).cast(LONG) - elapsed
+    allowed = tolerance // timedelta(microseconds=1)
+    mismatched = F.count_if(F.abs("gap") > allowed)
+    return (
+        valid.withColumn("gap", gap)
+        .groupBy("source", "destination")
+        .agg(
+            F.count("*").alias("record_count"),
+            mismatched.alias("mismatched_rows"),
+            (F.min("gap") / micros_per_minute).alias("lowest_gap_minutes"),
+            (F.max("gap") / micros_per_minute).alias("highest_gap_minutes"),
+            ((mismatched > 1) & (F.max("gap") - F.min("gap") <= allowed)).alias("is_constant_offset"),
+        )
+        .where(F.col("mismatched_rows") > 0)
+    )
+
+
 def airport_names(records: DataFrame) -> DataFrame:
     """Each airport code's most frequent name, and how many mentions give another name or none."""
     ends = [

@@ -14,7 +14,7 @@ import re
 from collections.abc import Callable
 from importlib import resources
 
-_INCLUDE = re.compile(r"^-- include (\w+)$", re.MULTILINE)
+_INCLUDE = re.compile(r"^-- include (\w+)", re.MULTILINE)
 
 
 def sql_definition(query: Callable[..., object]) -> str | None:
@@ -26,4 +26,4 @@ def sql_definition(query: Callable[..., object]) -> str | None:
 
 def _expand(sql: str) -> str:
     shared = resources.files("farehouse") / "sql"
-    return _INCLUDE.sub(lambda line: _expand((shared / f"{line[1]}.sql").read_text("utf-8")), sql)
+    return _INCLUDE.sub(lambda line: _expand((shared / f"{line[1]}.sql").read_text("utf-8")).rstrip(), sql)

@@ -1,6 +1,5 @@
 WITH
--- include judged_staging
-,
+-- include judged_staging,
 bookings AS (
     SELECT airline, source_iata, destination_iata, total_fare_bdt, NULL AS flight_on_sale,
            (max(departure_date) OVER () - departure_date) // 365 AS periods_ago

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.fares import route_name
 from farehouse.functions.money import mean_money
-from farehouse.schemas import AIRLINE, ROUTE, SEASON
+from farehouse.schemas import AIRLINE, MONEY, ROUTE, SEASON, TEXT, TableSpec
 
 TOP_ROUTE_COUNT = 20
 GRAINS = {"airline": AIRLINE, "season": SEASON, "route": ROUTE}
@@ -73,3 +73,29 @@ def route_stats(route_totals: DataFrame) -> DataFrame:
 def top_routes(route_totals: DataFrame, count: int = TOP_ROUTE_COUNT) -> DataFrame:
     """The ``count`` most booked routes. Ties go to the lower source, then the lower destination."""
     return route_stats(route_totals).orderBy(F.desc("booking_count"), *ROUTE).limit(count)
+
+
+def all_kpis(totals: DataFrame, top_route_count: int = TOP_ROUTE_COUNT) -> dict[str, DataFrame]:
+    """The four KPIs, by the name of their table, from one or more results of ``totals_by_grain``."""
+    by_airline = combine_totals(totals, "airline")
+    return {
+        "airline_fares": airline_fares(by_airline),
+        "airline_bookings": airline_bookings(by_airline),
+        "season_fares": season_fares(combine_totals(totals, "season")),
+        "top_routes": top_routes(combine_totals(totals, "route"), top_route_count),
+    }
+
+
+def in_common_shape(rows: DataFrame, spec: TableSpec, *other_columns: str) -> DataFrame:
+    """The rows of the KPI table ``spec`` in columns that fit all four, with the key as two texts."""
+    keys = [*(F.col(name).cast(TEXT) for name in spec.key), F.lit("")]
+    count = "record_count" if "record_count" in spec.columns else "booking_count"
+    fare = F.col("avg_total_fare_bdt") if "avg_total_fare_bdt" in spec.columns else F.lit(None).cast(MONEY)
+    return rows.select(
+        F.lit(spec.name).alias("kpi"),
+        keys[0].alias("key_1"),
+        keys[1].alias("key_2"),
+        F.col(count).alias("row_count"),
+        fare.alias("avg_total_fare_bdt"),
+        *other_columns,
+    )

@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.runtime import broadcast_if_small, materialize
-from farehouse.schemas import FACTS
-
-_CONTENT = [name for name in FACTS.columns if name not in ("flight_price_id", "ingestion_timestamp", "batch_id")]
+from farehouse.schemas import FACT_CONTENT
 
 
 def reloaded_facts(facts: DataFrame) -> DataFrame:
@@ -19,10 +17,10 @@ def reloaded_facts(facts: DataFrame) -> DataFrame:
     Most facts have no copy, and a shuffle of 8-byte hashes rules them out. The rest are compared by
     their real values, in an aggregate rather than a window, so the number of copies doesn't matter.
     """
-    hashed = facts.withColumn("content_hash", F.xxhash64(*_CONTENT))
+    hashed = facts.withColumn("content_hash", F.xxhash64(*FACT_CONTENT))
     repeated = hashed.groupBy("content_hash").count().where(F.col("count") > 1).drop("count")
     suspects = materialize(hashed.join(broadcast_if_small(repeated), "content_hash", "left_semi"))
-    content = ["content_hash", *_CONTENT]
+    content = ["content_hash", *FACT_CONTENT]
     originals = suspects.groupBy(*content).agg(
         F.min("flight_price_id").alias("kept_id"), F.min_by("batch_id", "flight_price_id").alias("kept_batch_id")
     )

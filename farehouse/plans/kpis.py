@@ -23,15 +23,9 @@ def refresh_kpis(warehouse: Warehouse, run: Run, prune: bool = False) -> None:
     Stored keys that no longer have facts, and routes that have left the top, keep their old rows
     unless ``prune`` is set.
     """
-    totals = fact_totals(warehouse)
-    by_airline, by_season, by_route = (kpis.combine_totals(totals, grain) for grain in ("airline", "season", "route"))
-    figures = [
-        (warehouse.airline_fares, kpis.airline_fares(by_airline)),
-        (warehouse.airline_bookings, kpis.airline_bookings(by_airline)),
-        (warehouse.season_fares, kpis.season_fares(by_season)),
-        (warehouse.top_routes, kpis.top_routes(by_route, run.policy.top_route_count)),
-    ]
-    concurrently(warehouse.spark, *(partial(publish_kpi, table, rows, run, prune) for table, rows in figures))
+    figures = kpis.all_kpis(fact_totals(warehouse), run.policy.top_route_count)
+    writes = [partial(publish_kpi, table, figures[table.spec.name], run, prune) for table in warehouse.kpi_tables]
+    concurrently(warehouse.spark, *writes)
 
 
 def publish_kpi(table: Table, figures: DataFrame, run: Run, prune: bool = False) -> None:

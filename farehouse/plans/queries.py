@@ -18,11 +18,11 @@ from farehouse.plans.database import load_database_facts, scan_staging, stage_in
 from farehouse.plans.etl import run_etl, run_etl_per_file
 from farehouse.plans.ingest import ingest_csv, ingest_new_files, ingest_strict
 from farehouse.plans.kpis import prune_top_routes, refresh_kpis
-from farehouse.plans.load import FACT_KEY, append_offered_records, load_new_facts, merge_facts, replace_facts
+from farehouse.plans.load import append_offered_records, load_new_facts, merge_facts, replace_facts
 from farehouse.plans.lookups import LAYOUTS, LookupTable
 from farehouse.plans.repairs import latest_batch_id, remove_reloads, reprocess_corrections, rollback_batch
 from farehouse.plans.trial import (
-    KPI_TABLES,
+    KPI_TABLE_NAMES,
     TRIAL_RUN,
     PlannedStop,
     control_totals,
@@ -34,7 +34,7 @@ from farehouse.plans.trial import (
 )
 from farehouse.plans.validate import validate_batch
 from farehouse.runtime import concurrently, materialize, scratch_path
-from farehouse.schemas import FACTS, MONEY_TOTAL, TEXT
+from farehouse.schemas import FACT_KEY, FACTS, MONEY_TOTAL, TEXT
 from farehouse.sources.csv_export import read_monthly_csv, write_monthly_csv
 from farehouse.sources.database import Database, embedded_database
 from farehouse.sources.datasets import read_table
@@ -132,7 +132,7 @@ def validate_and_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transform_and_load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the valid staged rows that aren't facts yet and refresh the KPIs; the appended facts."""
-    warehouse = trial_warehouse(spark, data_dir, "staging", "facts", *KPI_TABLES)
+    warehouse = trial_warehouse(spark, data_dir, "staging", "facts", *KPI_TABLE_NAMES)
     load_new_facts(warehouse, TRIAL_RUN)
     return warehouse.facts.read(TRIAL_RUN.batch_id)
 
@@ -179,7 +179,7 @@ def primary_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_kpi_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the KPIs of the whole fact table into the stored KPI tables; all their rows afterwards."""
-    warehouse = trial_warehouse(spark, data_dir, "facts", *KPI_TABLES)
+    warehouse = trial_warehouse(spark, data_dir, "facts", *KPI_TABLE_NAMES)
     refresh_kpis(warehouse, TRIAL_RUN)
     return kpi_overview(warehouse)
 
@@ -198,7 +198,7 @@ def fare_etl_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def etl_next_batch_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the deliveries on top of earlier batches, then replay them; each batch's rows, ids and fares."""
-    warehouse = trial_warehouse(spark, data_dir, "quarantine", "facts", *KPI_TABLES)
+    warehouse = trial_warehouse(spark, data_dir, "quarantine", "facts", *KPI_TABLE_NAMES)
     inbox = trial_inbox(spark, data_dir)
     for _ in range(2):
         run_etl(warehouse, inbox, TRIAL_RUN)

@@ -1,6 +1,5 @@
 WITH
--- include judged_deliveries
-,
+-- include judged_deliveries,
 earlier AS (
     FROM (
         SELECT 'facts' AS table_name, batch_id, flight_price_id AS id, total_fare_bdt FROM fare_facts

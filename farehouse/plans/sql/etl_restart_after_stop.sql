@@ -1,11 +1,8 @@
 WITH
--- include judged_deliveries
-,
--- include new_facts
-,
+-- include judged_deliveries,
+-- include new_facts,
 facts AS (FROM new_facts),
--- include kpis
-,
+-- include kpis,
 table_names AS (
     SELECT unnest([
         'staging', 'quarantine', 'facts', 'airline_fares', 'airline_bookings', 'season_fares', 'top_routes'

@@ -1,8 +1,6 @@
 WITH
--- include judged_staging
-,
--- include new_facts
-,
+-- include judged_staging,
+-- include new_facts,
 both_tables AS (
     SELECT airline, total_fare_bdt AS old_fare, NULL AS new_fare FROM fare_facts
     UNION ALL

@@ -1,8 +1,6 @@
 WITH
--- include judged_deliveries
-,
--- include new_facts
-,
+-- include judged_deliveries,
+-- include new_facts,
 facts AS (FROM new_facts),
 -- include kpis
 SELECT * FROM kpis

@@ -1,6 +1,5 @@
 WITH
--- include csv_fields
-,
+-- include csv_fields,
 stored AS (SELECT id, file_name FROM fare_staging UNION ALL SELECT id, file_name FROM fare_quarantine),
 taken AS (
     SELECT file_name, if(file_name < 'fares_2026-02-15', 1, 2) AS loaded_in_run

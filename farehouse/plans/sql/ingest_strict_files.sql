@@ -1,8 +1,6 @@
 WITH
--- include judged_deliveries
-,
--- include record_columns
-,
+-- include judged_deliveries,
+-- include record_columns,
 expected AS (
     SELECT list(column_name) AS known,
            list(column_name) FILTER (

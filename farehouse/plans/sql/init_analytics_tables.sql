@@ -1,6 +1,5 @@
 WITH
--- include type_names
-,
+-- include type_names,
 described AS (
     SELECT 'facts' AS table_name, column_name, row_number() OVER () AS position, column_type,
            (SELECT count(*) FROM fare_facts) AS row_count

@@ -1,6 +1,5 @@
 WITH
--- include type_names
-,
+-- include type_names,
 described AS (
     SELECT 'staging' AS table_name, column_name, row_number() OVER () AS position, column_type, 0 AS row_count
     FROM (DESCRIBE SELECT *, true AS is_valid, '' AS validation_message FROM fare_staging)

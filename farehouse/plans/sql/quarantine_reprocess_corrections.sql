@@ -3,8 +3,7 @@ WITH records AS (
     WHERE id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY corrected_at DESC NULLS LAST, correction_id DESC) = 1
 ),
--- include judged
-,
+-- include judged,
 outcomes AS (
     SELECT *, CASE WHEN id NOT IN (SELECT id FROM fare_quarantine) THEN 'not_quarantined'
                    WHEN is_valid THEN 'released' ELSE 'still_invalid' END AS outcome

@@ -1,19 +1,6 @@
 WITH facts AS (FROM fare_facts),
--- include kpis
-,
-stored AS (
-    SELECT 'airline_fares' AS kpi, airline AS key_1, '' AS key_2, record_count, avg_total_fare_bdt, last_updated
-    FROM stored_airline_fares
-    UNION ALL
-    SELECT 'airline_bookings', airline, '', booking_count, NULL, last_updated
-    FROM stored_airline_bookings
-    UNION ALL
-    SELECT 'season_fares', seasonality, is_peak_season::VARCHAR, record_count, avg_total_fare_bdt, last_updated
-    FROM stored_season_fares
-    UNION ALL
-    SELECT 'top_routes', source_iata, destination_iata, booking_count, avg_total_fare_bdt, last_updated
-    FROM stored_top_routes
-)
+-- include kpis,
+-- include stored_kpis
 SELECT *, TIMESTAMPTZ '2026-03-01 00:00:00+00' AS last_updated FROM kpis
 UNION ALL
-SELECT * FROM stored ANTI JOIN kpis USING (kpi, key_1, key_2)
+SELECT * FROM stored_kpis ANTI JOIN kpis USING (kpi, key_1, key_2)

@@ -1,5 +1,4 @@
 WITH
--- include judged_staging
-,
+-- include judged_staging,
 -- include new_facts
 SELECT * FROM new_facts ANTI JOIN fare_facts USING (flight_price_id)

@@ -9,9 +9,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farehouse.operators.kpis import in_common_shape
 from farehouse.runs import Run
 from farehouse.runtime import scratch_path
-from farehouse.schemas import LONG, MONEY, MONEY_TOTAL
+from farehouse.schemas import KPI_TABLES, LONG, MONEY, MONEY_TOTAL
 from farehouse.sources.datasets import TABLES, read_table, table_path
 from farehouse.sources.deliveries import write_deliveries
 from farehouse.sources.tables import Table
@@ -20,7 +21,7 @@ from farehouse.sources.warehouse import Warehouse
 # Trials share one batch id and run time, so that their results can be compared from day to day.
 TRIAL_RUN = Run("run_a", datetime(2026, 3, 1, tzinfo=UTC))
 
-KPI_TABLES = ("airline_fares", "airline_bookings", "season_fares", "top_routes")
+KPI_TABLE_NAMES = tuple(spec.name for spec in KPI_TABLES)
 
 _DATASET_NAMES = {spec.name: name for name, spec in TABLES.items()}
 
@@ -61,19 +62,8 @@ def stopping_after_write(warehouse: Warehouse, table_name: str) -> Warehouse:
 
 def kpi_overview(warehouse: Warehouse) -> DataFrame:
     """The rows of all four KPI tables in one shape, with their keys as text."""
-
-    def uniform(table: Table) -> DataFrame:
-        keys = [*(F.col(name).cast("string") for name in table.spec.key), F.lit("")]
-        return table.read().select(
-            F.lit(table.spec.name).alias("kpi"),
-            keys[0].alias("key_1"),
-            keys[1].alias("key_2"),
-            _first_present(table, "record_count", "booking_count").alias("row_count"),
-            _first_present(table, "avg_total_fare_bdt").cast(MONEY).alias("avg_total_fare_bdt"),
-            "last_updated",
-        )
-
-    return reduce(DataFrame.unionByName, map(uniform, warehouse.kpi_tables))
+    tables = [in_common_shape(table.read(), table.spec, "last_updated") for table in warehouse.kpi_tables]
+    return reduce(DataFrame.unionByName, tables)
 
 
 def control_totals(tables: Sequence[Table]) -> DataFrame:

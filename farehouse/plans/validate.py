@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from farehouse.runtime import concurrently
 from farehouse.schemas import TEXT
 from farehouse.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 VALIDATED = "validated"
 
 
@@ -23,7 +27,9 @@ def validate_batch(warehouse: Warehouse, run: Run) -> Row:
     have been written, so that there is something to investigate.
     """
     _validate(warehouse, run, files=None)
-    return quality_gate(warehouse.validation_summaries.read(run.batch_id).first())
+    summary = warehouse.validation_summaries.read(run.batch_id).first()
+    log.info("Batch %s has %d invalid records in %d", run.batch_id, summary.invalid_count, summary.total_rows)
+    return quality_gate(summary)
 
 
 def validate_each_file(warehouse: Warehouse, run: Run, files: DataFrame) -> DataFrame:

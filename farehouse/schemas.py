@@ -72,6 +72,7 @@ RECORD = TableSpec(
     ),
 )
 
+FACT_KEY = "flight_price_id"
 AIRLINE = ("airline",)
 SEASON = ("seasonality", "is_peak_season")
 ROUTE = ("source_iata", "destination_iata")
@@ -124,9 +125,12 @@ FACTS = TableSpec(
         Field("ingestion_timestamp", INSTANT),
         Field("batch_id", TEXT, max_length=50),
     ),
-    key=("flight_price_id",),
+    key=(FACT_KEY,),
 )
 
+# What a fact says about the booking, as opposed to which load brought it.
+FACT_CONTENT = tuple(name for name in FACTS.columns if name not in (FACT_KEY, "ingestion_timestamp", "batch_id"))
+
 _MEAN_FARE = Field("avg_total_fare_bdt", MONEY)
 _LAST_UPDATED = Field("last_updated", INSTANT)
 
@@ -167,6 +171,8 @@ TOP_ROUTES = TableSpec(
     key=ROUTE,
 )
 
+KPI_TABLES = (AIRLINE_FARES, AIRLINE_BOOKINGS, SEASON_FARES, TOP_ROUTES)
+
 # Additive sums behind the KPIs. ``grain`` says which of the key columns a row uses.
 FACT_TOTALS = TableSpec(
     "fact_totals",

@@ -53,14 +53,14 @@ class Deliveries:
             index,
             size=size_in_bytes(T.StructType([index.schema[name] for name in _LOOKUP])),
             records=F.sum(F.when(F.col("opens_file"), F.col("record_count"))),
-            width=F.max(F.array_max("positions") + 1),
+            width=F.max(F.array_max("positions")),
             ambiguous=F.min(F.when(F.col("name_is_shared"), F.col("file_name"))),
         )
         if measured["ambiguous"] is not None:
             raise ValueError(f"Several delivered files are named {measured['ambiguous']!r}; load them separately.")
         lookup = splits.select(*_LOOKUP)
         self._lookup = F.broadcast(lookup) if measured["size"] <= INDEX_BROADCAST_LIMIT_BYTES else lookup
-        self._width = measured["width"] or 1
+        self._width = measured["width"] or 0
         self.record_count: int = measured["records"] or 0
         self.files = splits.where("opens_file").select("file_name", "record_count", "header", "column_names")
 
@@ -69,11 +69,13 @@ class Deliveries:
 
         Fields are bound to columns by their own file's header. Absent ones and null tokens are null.
         """
-        slots = ", ".join(f"field_{number} string" for number in range(self._width))
+        # An empty field 0 stands for absent columns, and keeps the parser from dropping a leading U+FEFF.
+        padded = F.concat(F.lit(","), "text")
+        slots = ", ".join(f"field_{number} string" for number in range(self._width + 1))
         bound = F.transform("positions", lambda position: null_if_token(F.get("values", position)))
         return (
             add_source_row_number(self._lines, self._lookup)
-            .withColumn("parsed", F.from_csv("text", F.lit(slots), {"escape": '"'}))
+            .withColumn("parsed", F.from_csv(padded, F.lit(slots), {"escape": '"'}))
             .withColumn("values", F.array("parsed.*"))
             .withColumns({"bound": bound, "has_surplus_fields": field_count(F.col("text")) > F.col("header_width")})
             .select(
@@ -187,7 +189,7 @@ def _index_splits(placed: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("file_name").orderBy(piece_number, "path", "split_start")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    positions = [F.array_position("column_names", name) - 1 for name in RECORD.columns]
+    positions = [F.array_position("column_names", name) for name in RECORD.columns]
     return (
         add_file_name(splits)
         .select(

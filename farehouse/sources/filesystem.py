@@ -32,6 +32,10 @@ class FileSystem:
             return []
         return sorted(status.getPath().getName() for status in self._hadoop.listStatus(self._path(folder)))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in everything under a folder."""
+        return self._hadoop.getContentSummary(self._path(path)).getLength()
+
     def make_folder(self, path: str) -> None:
         self._hadoop.mkdirs(self._path(path))
 

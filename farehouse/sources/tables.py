@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
@@ -27,6 +28,10 @@ from farehouse.runtime import broadcast_if_small
 from farehouse.schemas import TableSpec
 from farehouse.sources.filesystem import FileSystem, literal_path
 
+log = logging.getLogger(__name__)
+
+SMALL_SEGMENT_BYTES = 1 << 30
+
 _OWN_SEGMENT = r"^.*/(data/[0-9a-f]{32}(?:/origin=[0-9a-f]+)?)/[^/]+$"
 
 
@@ -115,6 +120,7 @@ class Table:
         if not removed.issubset(current):
             raise ConcurrentChangeError(f"{self.location} was changed by another job.")
         self._publish(version + 1, [*(segment for segment in current if segment not in removed), *add])
+        log.info("%s is at version %d: %d segments added, %d removed", self.location, version + 1, len(add), len(removed))
         if self._on_change:
             self._on_change(self.spec.name)
 
@@ -151,6 +157,18 @@ class Table:
         touched, survivors = self._rewrite_without(self.segments(), unwanted)
         self.commit(add=survivors, remove=touched)
 
+    def compact(self, keep_latest: int = 1) -> None:
+        """Gather small segments, as streams leave them, into one with files of a good size.
+
+        Their rows no longer belong to a load, so the latest loads, which may be replayed, stay apart.
+        """
+        current = self.segments()
+        loads = [segment.load for segment in reversed(current) if segment.load is not None]
+        older = [segment for segment in current if not segment.attached and segment.load not in loads[:keep_latest]]
+        small = [segment for segment in older if self._files.size(self._full_path(segment)) < SMALL_SEGMENT_BYTES]
+        if len(small) > 1:
+            self.commit(add=[self.write(self.scan(small).hint("rebalance"))], remove=small)
+
     def without_load(self, load: str, its_rows: Column) -> tuple[list[Segment], list[Segment]]:
         """Prepare the removal of a load: the segments to remove and those to add, for ``commit``.
 

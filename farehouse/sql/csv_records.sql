@@ -1,5 +1,4 @@
--- include csv_fields
-,
+-- include csv_fields,
 -- records: the delivered records with their types and ids.
 csv_well_formed AS (
     SELECT * EXCLUDE (

@@ -1,3 +1,2 @@
--- include csv_records
-,
+-- include csv_records,
 -- include judged

@@ -1,6 +1,5 @@
 WITH
--- include judged_deliveries
-,
+-- include judged_deliveries,
 -- include file_summaries
 SELECT airline, ((sum(fare) * 1000)::BIGINT // count(*) * 0.001)::DECIMAL(12, 2) AS avg_total_fare_bdt,
        count(*) AS record_count
