@@ -40,7 +40,8 @@ def route_candidates(facts: DataFrame) -> DataFrame:
 
 def cheapest_itineraries(facts: DataFrame, cabin: str = "Economy") -> DataFrame:
     """The cheapest chain of routes, at their mean fares in ``cabin``, between every two airports."""
-    legs = fare_totals(facts.where(F.col("class") == cabin), *ROUTE).select(*ROUTE, to_cents(mean_fare()).alias("price"))
+    routes = fare_totals(facts.where(F.col("class") == cabin), *ROUTE)
+    legs = routes.select(*ROUTE, to_cents(mean_fare()).alias("price"))
     paths = cheapest_paths(legs.where(F.col("price") > 0).withColumnsRenamed(_AS_EDGE))
     fares = paths.withColumn("price", from_cents("price", MONEY_TOTAL))
     return fares.toDF(*ROUTE, "cheapest_fare", "cheapest_legs", "fewest_legs")

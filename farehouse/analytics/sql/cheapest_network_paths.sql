@@ -1,5 +1,6 @@
 WITH RECURSIVE legs AS (
-    SELECT source_iata, destination_iata, ((sum(total_fare_bdt) * 1000)::BIGINT // count(*) * 0.001)::DECIMAL(22, 2) AS price
+    SELECT source_iata, destination_iata,
+           ((sum(total_fare_bdt) * 1000)::BIGINT // count(*) * 0.001)::DECIMAL(22, 2) AS price
     FROM fare_facts
     WHERE class = 'Economy' AND source_iata != destination_iata
     GROUP BY ALL

@@ -14,7 +14,8 @@ UNKNOWN_REASON = "unknown"
 
 def reason_trend(quarantine: DataFrame) -> DataFrame:
     """Quarantined rows per UTC month and recorded reason. A row counts once under each of its reasons."""
-    per_message = quarantine.groupBy(utc_month("quarantine_timestamp").alias("quarantine_month"), "validation_message").agg(
+    month = utc_month("quarantine_timestamp").alias("quarantine_month")
+    per_message = quarantine.groupBy(month, "validation_message").agg(
         F.count("*").alias("rows"),
         F.count_if(F.coalesce("quarantine_notes", F.lit("")) == "").alias("unreviewed"),
     )

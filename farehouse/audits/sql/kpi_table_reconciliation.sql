@@ -6,4 +6,6 @@ SELECT kpi, key_1, key_2,
        stored.row_count AS stored_count, actual.row_count AS actual_count,
        stored.avg_total_fare_bdt AS stored_avg_fare, actual.avg_total_fare_bdt AS actual_avg_fare
 FROM stored_kpis AS stored FULL JOIN kpis AS actual USING (kpi, key_1, key_2)
-WHERE problem != 'stale' OR stored_count IS DISTINCT FROM actual_count OR stored_avg_fare IS DISTINCT FROM actual_avg_fare
+WHERE problem != 'stale'
+   OR stored_count IS DISTINCT FROM actual_count
+   OR stored_avg_fare IS DISTINCT FROM actual_avg_fare

@@ -26,7 +26,12 @@ from farehouse.streaming.deliveries import load_arriving_files
 Job = Callable[[Warehouse, Run, argparse.Namespace], object]
 
 _INGESTS = {"all": ingest.ingest_csv, "strict": ingest.ingest_strict, "new-files": ingest.ingest_new_files}
-_LOADS = {"batch": load.load_batch, "new": load.load_new_facts, "merge": load.merge_facts, "replace": load.replace_facts}
+_LOADS = {
+    "batch": load.load_batch,
+    "new": load.load_new_facts,
+    "merge": load.merge_facts,
+    "replace": load.replace_facts,
+}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:

@@ -114,7 +114,7 @@ def needs_rounding(number_text: Column, places: int) -> Column:
 
 def _decimal_places(number_text: Column) -> Column:
     digits = F.translate(F.regexp_extract(number_text, r"[\d.]+", 0), ".", "")
-    significant = F.rtrim(digits, F.lit("0"))
+    significant = F.regexp_extract(digits, "^.*[1-9]", 0)
     fraction_length = F.length(F.regexp_extract(number_text, r"\.(\d*)", 1))
     exponent = F.coalesce(F.regexp_extract(number_text, r"[eE]([+-]?\d+)", 1).try_cast("double"), F.lit(0))
     places = fraction_length - (F.length(digits) - F.length(significant)) - exponent

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.fares import booking_window
 from farehouse.functions.money import from_cents, mean_money, ratio, to_cents
+from farehouse.operators.enrich import FACT_NAMES
 from farehouse.runtime import materialize
 from farehouse.schemas import MONEY_TOTAL, ROUTE, ROUTE_CLASS
 
@@ -141,6 +142,8 @@ def _recent_and_previous(facts: DataFrame, keys: list[str], period_days: int) ->
 
 
 def _on_sale(upcoming: DataFrame) -> DataFrame:
-    return upcoming.groupBy("airline", F.col("source").alias("source_iata"), F.col("destination").alias("destination_iata")).agg(
-        F.count("*").alias("upcoming_bookings"), F.count_distinct("departure_date_time").alias("upcoming_flights")
+    return (
+        upcoming.withColumnsRenamed(FACT_NAMES)
+        .groupBy("airline", *ROUTE)
+        .agg(F.count("*").alias("upcoming_bookings"), F.count_distinct("departure_date_time").alias("upcoming_flights"))
     )

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.runtime import materialize_and_measure
@@ -72,23 +72,23 @@ def _with_periods(bookings: DataFrame) -> DataFrame:
     """Add a running ``quarter`` number, and a ``lead_band`` that is narrow just before departure."""
     days = F.greatest(F.col("days_before_departure").cast("double"), F.lit(0))
     band = F.when(F.isnotnull("days_before_departure"), F.floor(F.log1p(days) / math.log(2)))
-    return bookings.withColumns({"lead_band": band, "quarter": F.year("departure_date") * 4 + F.quarter("departure_date")})
+    quarter = F.year("departure_date") * 4 + F.quarter("departure_date")
+    return bookings.withColumns({"lead_band": band, "quarter": quarter})
 
 
 def _with_features(described: DataFrame, factors: Sequence[str]) -> DataFrame:
-    def tidy(name: str) -> Column:
-        return F.lower(F.trim(name))
-
-    source, destination = map(tidy, ROUTE)
+    """Add the sparse ``features``. Spellings that differ only in case or outer spaces are one trait."""
+    codes = described.withColumns({f"{name}_code": F.hash(F.lower(F.trim(name))) for name in (*ROUTE, *factors)})
+    source, destination = (f"{name}_code" for name in ROUTE)
     traits = [
-        ("route", F.concat(source, F.lit(">"), destination)),
-        ("pair", F.concat(F.least(source, destination), F.lit("-"), F.greatest(source, destination))),
+        ("route", source, destination),
+        ("pair", F.least(source, destination), F.greatest(source, destination)),
         ("airport", source),
         ("airport", destination),
-        ("lead", F.col("lead_band")),
-        ("quarter", F.col("quarter")),
-        *((name, tidy(name)) for name in factors),
+        ("lead", "lead_band"),
+        ("quarter", "quarter"),
+        *((name, f"{name}_code") for name in factors),
     ]
-    terms = F.array_compact(F.array(*(F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in traits)))
+    terms = F.array(*(F.hash(F.lit(name), *values) for name, *values in traits))
     hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=COEFFICIENTS)
-    return hashing.transform(described.withColumn("traits", terms))
+    return hashing.transform(codes.withColumn("traits", terms))

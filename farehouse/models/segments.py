@@ -45,7 +45,8 @@ def segment_routes(facts: DataFrame, segments: int = 5, min_bookings: int = 10)
     if not scaled:
         return routes.withColumn("segment", F.lit(0))
     points = routes.withColumn("features", array_to_vector(F.array(*scaled)))
-    return _best_of_starts(points, segments, total_variance=route_count * len(scaled)).transform(points).drop("features")
+    model = _best_of_starts(points, segments, total_variance=route_count * len(scaled))
+    return model.transform(points).drop("features")
 
 
 def _best_of_starts(points: DataFrame, segments: int, total_variance: float) -> KMeansModel:

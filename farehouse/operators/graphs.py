@@ -68,8 +68,8 @@ def connected_components(edges: DataFrame, group_by: Sequence[str] = ()) -> Data
         degrees = ends.groupBy(*group_by, "node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("links"))
         return degrees.where("is_high = 1 AND links > 1").isEmpty()
 
-    ordered = edges.select(*group_by, F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low"))
-    given = materialize(ordered.distinct())
+    high, low = F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low")
+    given = materialize(edges.select(*group_by, high, low).distinct())
     links = given.where("high != low")
     while not form_stars(links):
         # Every node first hands its higher neighbours to its lowest one, and then its lower ones.

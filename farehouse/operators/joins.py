@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.runtime import materialize
+from farehouse.runtime import broadcast_if_small, materialize
 
 SALTS = 16
 
@@ -31,4 +31,4 @@ def with_group_totals(rows: DataFrame, group_by: Sequence[str], *totals: Column)
     A null key is a group of its own.
     """
     keyed = materialize(rows).withColumn("_group", F.struct(*group_by))
-    return keyed.join(keyed.groupBy("_group").agg(*totals), "_group").drop("_group")
+    return keyed.join(broadcast_if_small(keyed.groupBy("_group").agg(*totals)), "_group").drop("_group")

@@ -18,8 +18,9 @@ def with_previous_period(totals: DataFrame, keys: Sequence[str], period: str, ne
     def total(name: str, is_previous: int) -> Column:
         return F.sum(F.when(F.col("is_previous") == is_previous, F.col(name)).otherwise(0))
 
+    both_periods = F.posexplode(F.array(period, next_period)).alias("is_previous", period)
     return (
-        totals.select(*keys, "bookings", "fare_sum", F.posexplode(F.array(period, next_period)).alias("is_previous", period))
+        totals.select(*keys, "bookings", "fare_sum", both_periods)
         .groupBy(*keys, period)
         .agg(
             total("bookings", 0).alias("bookings"),

@@ -55,5 +55,4 @@ def _ingest(warehouse: Warehouse, deliveries: Deliveries, run: Run) -> None:
 def _withdraw_earlier_verdicts(warehouse: Warehouse, run: Run) -> None:
     """A batch that is staged anew may have been repaired, so what it once sent to quarantine goes."""
     if not is_validated(warehouse, run):
-        removed, survivors = warehouse.quarantine.without_load(run.batch_id, run.owns_row())
-        warehouse.quarantine.commit(add=survivors, remove=removed)
+        warehouse.quarantine.commit(*warehouse.quarantine.without_load(run.batch_id, run.owns_row()))

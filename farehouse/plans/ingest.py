@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.dates import audit_timestamp
 from farehouse.operators.ingest import apply_defaults, assign_ids, conform_types
+from farehouse.operators.keys import within_key_range
 from farehouse.operators.rules import rule_constraints
 from farehouse.runs import Run
 from farehouse.runtime import materialize
-from farehouse.schemas import RECORD
+from farehouse.schemas import FACT_KEY, RECORD
 from farehouse.sources.deliveries import Deliveries, list_deliveries, readable_paths, scan_csv
+from farehouse.sources.tables import Segment
 from farehouse.sources.warehouse import Warehouse
 
 
@@ -32,8 +32,8 @@ def staging_rows(deliveries: Deliveries, run: Run, first_id: int, files: DataFra
     """Delivered records with their types, ids, lineage and stamps."""
     return (
         deliveries.fields()
-        .transform(conform_types, time_format=run.policy.time_format)
         .transform(assign_ids, deliveries.files if files is None else files, first_id)
+        .transform(conform_types, time_format=run.policy.time_format)
         .transform(apply_defaults, run.time)
     )
 
@@ -85,41 +85,56 @@ def ingest_new_files(warehouse: Warehouse, folder: str, run: Run) -> int:
     Known files are never opened. The list of processed files is written last: after a stop just
     before that, the staged rows themselves keep their files from being taken again.
     """
-    remembering = [warehouse.processed_files, *warehouse.staging_tables]
-    known = reduce(DataFrame.union, (table.read().select("file_name") for table in remembering)).distinct()
-    paths = readable_paths(list_deliveries(warehouse.spark, folder).join(known, "file_name", "left_anti"))
+    listing = list_deliveries(warehouse.spark, folder)
+    unlisted = materialize(listing.join(warehouse.processed_files.read(), "file_name", "left_anti"))
+    stored = warehouse.staging.read().select("file_name").union(warehouse.quarantine.read().select("file_name"))
+    known = within_key_range(stored, unlisted, "file_name").distinct()
+    paths = readable_paths(unlisted.join(known, "file_name", "left_anti"))
     if not paths:
         return 0
+
     deliveries = scan_csv(warehouse.spark, paths)
-    highest = _stored_ids(warehouse, run).agg(F.max("id")).first()[0]
-    warehouse.staging.append(staging_rows(deliveries, run, (highest or 0) + 1), run.batch_id)
+    ids = _stored_ids(warehouse, run).where(_may_be_highest(warehouse, run))
+    first_id = (ids.agg(F.max("id")).first()[0] or 0) + 1
+    warehouse.staging.append(staging_rows(deliveries, run, first_id), run.batch_id)
     stamps = {"batch_id": F.lit(run.batch_id), "processed_at": audit_timestamp(run.time)}
     warehouse.processed_files.append(deliveries.files.withColumns(stamps), run.batch_id)
     return deliveries.record_count
 
 
+def _first_id(warehouse: Warehouse, run: Run, record_count: int) -> int:
+    """Where a batch's ids start: after those of all other batches, or, in a replay, where they did before."""
+    if not any(table.segments() for table in [*warehouse.staging_tables, warehouse.facts]):
+        return 1
+    ids, own, key = _stored_ids(warehouse, run), F.col("own"), F.col("id")
+    relevant = ids.where(own | _may_be_highest(warehouse, run))
+    before, highest = relevant.agg(F.min(F.when(own, key)), F.max(F.when(~own, key))).first()
+    if before is None or not warehouse.staging.segments(run.batch_id):
+        return (highest or 0) + 1
+    if highest is None or highest < before:
+        return before
+    # Later batches have been loaded since. The old ids serve only if the batch still fits in them.
+    still_fits = ids.where(~own & key.between(before, before + record_count - 1)).isEmpty()
+    return before if still_fits else highest + 1
+
+
 def _stored_ids(warehouse: Warehouse, run: Run) -> DataFrame:
-    """Every id in use, and whether an earlier attempt of ``run`` took it."""
-    staging = warehouse.staging
-    other_loads = [segment for segment in staging.segments() if segment.load != run.batch_id]
-    own = F.coalesce(run.owns_row(), F.lit(False))
+    """Every ``id`` in use, and whether it is ``own``: taken by an earlier attempt of ``run``."""
     return (
-        staging.read(run.batch_id)
+        warehouse.staging.read(run.batch_id)
         .select("id", F.lit(True).alias("own"))
-        .union(staging.scan(other_loads).select("id", F.lit(False)))
-        .union(warehouse.quarantine.read().select("id", own))
-        .union(warehouse.facts.read().select("flight_price_id", own))
+        .union(warehouse.staging.scan(_staged_by_others(warehouse, run)).select("id", F.lit(False)))
+        .union(warehouse.quarantine.read().select("id", run.owns_row()))
+        .union(warehouse.facts.read().select(FACT_KEY, run.owns_row()))
     )
 
 
-def _first_id(warehouse: Warehouse, run: Run, record_count: int) -> int:
-    """Where a batch's ids start: after those of all other batches, or, in a replay, where they did before."""
-    if not any(table.segments() for table in [*warehouse.staging_tables, warehouse.facts]):
-        return 1
-    ids, own = _stored_ids(warehouse, run), F.col("own")
-    before, highest = ids.agg(F.min(F.when(own, ids.id)), F.max(F.when(~own, ids.id))).first()
-    if before is not None and highest is not None and before <= highest:
-        # Later batches have been loaded since. The old ids serve only if the batch still fits in them.
-        if not ids.where(~own & ids.id.between(before, before + record_count - 1)).isEmpty():
-            before = None
-    return (highest or 0) + 1 if before is None else before
+def _may_be_highest(warehouse: Warehouse, run: Run) -> Column:
+    """Ids no lower than one of the last batch. By this, Parquet's statistics skip the rest of history."""
+    latest = _staged_by_others(warehouse, run)[-1:]
+    known = warehouse.staging.scan(latest).select("id").first() if latest else None
+    return F.col("id") >= known.id if known else F.lit(True)
+
+
+def _staged_by_others(warehouse: Warehouse, run: Run) -> list[Segment]:
+    return [segment for segment in warehouse.staging.segments() if segment.load != run.batch_id]

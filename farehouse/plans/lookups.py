@@ -30,8 +30,9 @@ class Layout:
         return F.year(day) * 100 + F.month(day)
 
 
-FACT_LAYOUT = Layout(FACTS, "departure_date", ("seasonality", "source_iata", "destination_iata", "airline"))
-STAGING_LAYOUT = Layout(STAGING, "departure_date_time", ("seasonality", "source", "destination"))
+# Seasons follow the calendar and airlines keep to their routes, so lookups by those skip most files too.
+FACT_LAYOUT = Layout(FACTS, "departure_date", ("source_iata", "destination_iata", "airline", "seasonality"))
+STAGING_LAYOUT = Layout(STAGING, "departure_date_time", ("source", "destination", "seasonality"))
 QUARANTINE_LAYOUT = Layout(QUARANTINE, "quarantine_timestamp", ("quarantine_reason_summary",))
 LAYOUTS = (FACT_LAYOUT, STAGING_LAYOUT, QUARANTINE_LAYOUT)
 

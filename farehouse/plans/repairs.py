@@ -24,7 +24,9 @@ def reprocess_corrections(warehouse: Warehouse, corrections: DataFrame, run: Run
     written before quarantine lets go of a row, so a stop between the two loses nothing.
     """
     stored = warehouse.quarantine.read().drop(*RECORD.columns).withColumn("found", F.lit(True))
-    outcome = F.when(F.isnull("found"), "not_quarantined").when(F.col("is_valid"), "released").otherwise("still_invalid")
+    outcome = (
+        F.when(F.isnull("found"), "not_quarantined").when(F.col("is_valid"), "released").otherwise("still_invalid")
+    )
     judged = materialize(
         apply_rules(latest_corrections(corrections).join(stored, "id", "left"), run.policy.rules()).withColumns(
             {"outcome": outcome, "quarantine_reason_summary": reason_summary("validation_message")}
@@ -55,13 +57,13 @@ def latest_batch_id(facts: DataFrame) -> str | None:
 def rollback_batch(warehouse: Warehouse, batch_id: str, run: Run) -> None:
     """Delete a batch from quarantine and from the facts, and rebuild the KPIs from what remains."""
     for table in (warehouse.quarantine, warehouse.facts):
-        table.delete(F.col("batch_id") == batch_id)
+        table.delete_where(F.col("batch_id") == batch_id)
     refresh_kpis(warehouse, run, prune=True)
 
 
 def remove_reloads(warehouse: Warehouse, run: Run) -> DataFrame:
     """Delete the facts that ``reloaded_facts`` finds, rebuild the KPIs, and return what was removed."""
     removed = materialize(reloaded_facts(warehouse.facts.read()))
-    warehouse.facts.delete(removed)
+    warehouse.facts.delete_keys(removed)
     refresh_kpis(warehouse, run, prune=True)
     return removed

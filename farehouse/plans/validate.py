@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from farehouse.operators.quality import count_rows, count_rule_hits, quality_gate, validation_summary
 from farehouse.operators.quarantine import annotate_quarantine, purge_invalid, quarantine_rows
-from farehouse.operators.rules import apply_rules
+from farehouse.operators.rules import Rule, apply_rules
 from farehouse.runs import Run
 from farehouse.runtime import concurrently
 from farehouse.schemas import TEXT
@@ -51,24 +52,31 @@ def _validate(warehouse: Warehouse, run: Run, files: DataFrame | None) -> None:
         return
 
     rules = run.policy.rules()
-    records = warehouse.staging.scan(staged)
-    judged = apply_rules(records, rules)
+    judged = apply_rules(warehouse.staging.scan(staged), rules)
+    invalid = annotate_quarantine(quarantine_rows(judged), run.batch_of_row(), run.time)
+    clean, moved = concurrently(
+        warehouse.spark,
+        lambda: warehouse.staging.write(purge_invalid(judged), run.batch_id, VALIDATED),
+        lambda: warehouse.quarantine.merge(invalid, run.batch_id),
+    )
+    _publish_figures(warehouse, run, rules, warehouse.staging.scan([clean]), warehouse.quarantine.scan([moved]), files)
+    # Staging gives up its invalid rows last. Until then a retry finds all it needs to start again.
+    warehouse.staging.commit(add=[clean], remove=staged)
+
+
+def _publish_figures(
+    warehouse: Warehouse, run: Run, rules: Sequence[Rule], clean: DataFrame, moved: DataFrame, files: DataFrame | None
+) -> None:
+    """Count what was written. Only the moved rows need to be read whole, to tell which rules they broke."""
+    judged = clean.select("file_name", "is_valid").union(moved.select("file_name", "is_valid"))
     if files is None:
         counts = count_rows(judged).withColumn("file_name", F.lit(None).cast(TEXT))
     else:
         counts = files.select("file_name").join(count_rows(judged, "file_name"), "file_name", "left").fillna(0)
-    rejected = annotate_quarantine(quarantine_rows(judged), run.batch_of_row(), run.time)
     summaries = validation_summary(counts, run.policy.max_invalid_pct).withColumn("batch_id", run.batch_of_row())
-    hits = count_rule_hits(records, rules).withColumn("batch_id", F.lit(run.batch_id))
-
-    clean, _, *reports = concurrently(
+    hits = count_rule_hits(moved, rules).withColumn("batch_id", F.lit(run.batch_id))
+    concurrently(
         warehouse.spark,
-        lambda: warehouse.staging.write(purge_invalid(judged), run.batch_id, VALIDATED),
-        lambda: warehouse.quarantine.merge(rejected, run.batch_id),
-        lambda: warehouse.validation_summaries.write(summaries, run.batch_id),
-        lambda: warehouse.rule_hits.write(hits, run.batch_id),
+        lambda: warehouse.validation_summaries.replace_load(summaries, run.batch_id),
+        lambda: warehouse.rule_hits.replace_load(hits, run.batch_id),
     )
-    for table, report in zip([warehouse.validation_summaries, warehouse.rule_hits], reports, strict=True):
-        table.commit(add=[report], remove=table.segments(run.batch_id))
-    # Staging gives up its invalid rows last. Until then a retry finds all it needs to start again.
-    warehouse.staging.commit(add=[clean], remove=staged)

@@ -48,4 +48,5 @@ class Run:
     def owns_row(self) -> Column:
         """Whether a stored row's ``batch_id`` is one of this run's."""
         batch_id = F.col("batch_id")
-        return batch_id.startswith(f"{self.batch_id}/") if self.per_file else batch_id == self.batch_id
+        matches = batch_id.startswith(f"{self.batch_id}/") if self.per_file else batch_id == self.batch_id
+        return batch_id.isNotNull() & matches

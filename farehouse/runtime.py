@@ -65,6 +65,11 @@ def size_in_bytes(schema: T.StructType) -> Column:
     return F.coalesce(F.sum(size), F.lit(0))
 
 
+def broadcast_within(rows: DataFrame, size: int, limit: int | None = None) -> DataFrame:
+    """``rows``, marked for broadcast if their measured ``size`` is within ``limit`` or the usual one."""
+    return F.broadcast(rows) if size <= (BROADCAST_LIMIT_BYTES if limit is None else limit) else rows
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Materialize one side of a join, and broadcast it only if its measured size allows.
 
@@ -72,7 +77,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     aggregation, adaptive execution is able to split the join's skewed partitions.
     """
     stored, measured = materialize_and_measure(rows, size=size_in_bytes(rows.schema))
-    return F.broadcast(stored) if measured["size"] <= BROADCAST_LIMIT_BYTES else stored
+    return broadcast_within(stored, measured["size"])
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

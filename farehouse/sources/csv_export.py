@@ -30,8 +30,9 @@ def write_monthly_csv(records: DataFrame, folder: str) -> None:
     Rebalancing gathers each month into few files, and splits a month too large for one task.
     """
     month = F.coalesce(F.date_format(F.col("departure_date_time").cast("date"), "yyyy-MM"), F.lit(UNKNOWN_MONTH))
+    headed = [F.col(field.name).alias(field.header) for field in RECORD.fields]
     (
-        records.select(*(F.col(field.name).alias(field.header) for field in RECORD.fields), month.alias("departure_month"))
+        records.select(*headed, month.alias("departure_month"))
         .hint("rebalance", "departure_month")
         .write.partitionBy("departure_month")
         .options(**_DIALECT)

@@ -17,7 +17,6 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from farehouse.functions.csv_text import (
     BYTE_ORDER_MARK,
@@ -26,7 +25,7 @@ from farehouse.functions.csv_text import (
     normalize_header,
     null_if_token,
 )
-from farehouse.runtime import materialize_and_measure, size_in_bytes
+from farehouse.runtime import broadcast_within, materialize_and_measure, size_in_bytes
 from farehouse.schemas import RECORD
 from farehouse.sources.filesystem import literal_path
 
@@ -51,15 +50,14 @@ class Deliveries:
         index = _index_splits(self._lines)
         splits, measured = materialize_and_measure(
             index,
-            size=size_in_bytes(T.StructType([index.schema[name] for name in _LOOKUP])),
+            size=size_in_bytes(index.select(*_LOOKUP).schema),
             records=F.sum(F.when(F.col("opens_file"), F.col("record_count"))),
             width=F.max(F.array_max("positions")),
             ambiguous=F.min(F.when(F.col("name_is_shared"), F.col("file_name"))),
         )
         if measured["ambiguous"] is not None:
             raise ValueError(f"Several delivered files are named {measured['ambiguous']!r}; load them separately.")
-        lookup = splits.select(*_LOOKUP)
-        self._lookup = F.broadcast(lookup) if measured["size"] <= INDEX_BROADCAST_LIMIT_BYTES else lookup
+        self._lookup = broadcast_within(splits.select(*_LOOKUP), measured["size"], INDEX_BROADCAST_LIMIT_BYTES)
         self._width = measured["width"] or 0
         self.record_count: int = measured["records"] or 0
         self.files = splits.where("opens_file").select("file_name", "record_count", "header", "column_names")

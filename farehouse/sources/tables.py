@@ -20,19 +20,20 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.runtime import broadcast_if_small
-from farehouse.schemas import TableSpec
+from farehouse.runtime import broadcast_within, materialize_and_measure, size_in_bytes
+from farehouse.schemas import LONG, TableSpec
 from farehouse.sources.filesystem import FileSystem, literal_path
 
 log = logging.getLogger(__name__)
 
 SMALL_SEGMENT_BYTES = 1 << 30
 
-_OWN_SEGMENT = r"^.*/(data/[0-9a-f]{32}(?:/origin=[0-9a-f]+)?)/[^/]+$"
+RowFilter = Callable[[DataFrame], DataFrame]
 
 
 class ConcurrentChangeError(RuntimeError):
@@ -53,12 +54,17 @@ class Segment:
     attached: bool = False
 
 
+class Change(NamedTuple):
+    """Segments that are written and wait to be committed, and those they replace."""
+
+    add: Sequence[Segment] = ()
+    remove: Sequence[Segment] = ()
+
+
 class Table:
     """The table ``spec`` in the folder ``root``. ``on_change`` is told its name after each change."""
 
-    def __init__(
-        self, spark: SparkSession, root: str, spec: TableSpec, on_change: Callable[[str], None] | None = None
-    ):
+    def __init__(self, spark: SparkSession, root: str, spec: TableSpec, on_change: Callable[[str], None] | None = None):
         self.spark = spark
         self.spec = spec
         self.location = f"{root.rstrip('/')}/{spec.name}"
@@ -92,9 +98,22 @@ class Table:
         """The current rows, or those of one load. Later changes don't affect the result."""
         return self.scan(self.segments(load))
 
-    def scan(self, segments: Sequence[Segment]) -> DataFrame:
-        """The rows of ``segments``."""
-        return self._scan_with_origin(segments).drop("origin")
+    def scan(self, segments: Sequence[Segment], with_origin: bool = False) -> DataFrame:
+        """The rows of ``segments``, if asked with the path of each row's segment as ``origin``."""
+        if not segments:
+            nulls = [f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in self._declared_columns().items()]
+            return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+
+        def parquet(group: Sequence[Segment]) -> DataFrame:
+            paths = [literal_path(self._full_path(segment)) for segment in group]
+            rows = self.spark.read.schema(self.spec.schema).parquet(*paths)
+            if group[0].attached:
+                rows = rows.to(self.spec.schema)
+                return rows.withColumn("origin", F.lit(group[0].path)) if with_origin else rows
+            return rows.withColumn("origin", _own_segment_path()) if with_origin else rows
+
+        groups = [[segment for segment in segments if not segment.attached], *([s] for s in segments if s.attached)]
+        return reduce(DataFrame.union, (parquet(group) for group in groups if group))
 
     def create(self) -> None:
         """Create the table empty, unless it exists."""
@@ -102,13 +121,23 @@ class Table:
             self._publish(1, [])
 
     def attach(self, path: str, load: str | None = None) -> None:
-        """Add existing Parquet data to the table without copying it. It is only ever read."""
-        self.commit(add=[Segment(FileSystem(self.spark, path).absolute(path), load, attached=True)])
+        """Add existing Parquet data to the table, once, without copying it. It is only ever read.
+
+        It becomes one segment, which an update rewrites whole, so attach a long history folder by folder.
+        """
+        files = FileSystem(self.spark, path)
+        if not files.exists(path):
+            raise FileNotFoundError(path)
+        path = files.absolute(path)
+        if path not in self.paths():
+            self.commit(add=[Segment(path, load, attached=True)])
 
     def write(self, rows: DataFrame, load: str | None = None, stage: str | None = None) -> Segment:
         """Write ``rows``, by column name, as a segment that nobody sees until it is committed."""
+        if missing := set(self.spec.columns) - set(rows.columns):
+            raise ValueError(f"Rows for {self.spec.name} lack the columns {sorted(missing)}.")
         segment = Segment(f"data/{uuid.uuid4().hex}", load, stage)
-        rows.select(*self.spec.columns).to(self.spec.schema).write.parquet(self._full_path(segment))
+        rows.to(self.spec.schema).write.parquet(self._full_path(segment))
         return segment
 
     def commit(self, add: Sequence[Segment] = (), remove: Sequence[Segment] = ()) -> None:
@@ -120,7 +149,7 @@ class Table:
         if not removed.issubset(current):
             raise ConcurrentChangeError(f"{self.location} was changed by another job.")
         self._publish(version + 1, [*(segment for segment in current if segment not in removed), *add])
-        log.info("%s is at version %d: %d segments added, %d removed", self.location, version + 1, len(add), len(removed))
+        log.info("Published version %d of %s", version + 1, self.location)
         if self._on_change:
             self._on_change(self.spec.name)
 
@@ -148,14 +177,17 @@ class Table:
         keys = self.scan([added]).select(*self.spec.key)
         if delete_keys is not None:
             keys = keys.unionByName(delete_keys.select(*self.spec.key))
-        touched, survivors = self._rewrite_without(stored, keys)
-        self.commit(add=[*survivors, added], remove=touched)
+        change = self._without_keys(stored, keys)
+        self.commit([*change.add, added], change.remove)
         return added
 
-    def delete(self, unwanted: Column | DataFrame) -> None:
-        """Delete the rows that meet a condition, or whose keys are in a DataFrame."""
-        touched, survivors = self._rewrite_without(self.segments(), unwanted)
-        self.commit(add=survivors, remove=touched)
+    def delete_where(self, condition: Column) -> None:
+        """Delete the rows for which ``condition`` is true."""
+        self.commit(*self._without_rows(self.segments(), condition))
+
+    def delete_keys(self, keys: DataFrame) -> None:
+        """Delete the rows whose key is in ``keys``."""
+        self.commit(*self._without_keys(self.segments(), keys))
 
     def compact(self, keep_latest: int = 1) -> None:
         """Gather small segments, as streams leave them, into one with files of a good size.
@@ -169,60 +201,52 @@ class Table:
         if len(small) > 1:
             self.commit(add=[self.write(self.scan(small).hint("rebalance"))], remove=small)
 
-    def without_load(self, load: str, its_rows: Column) -> tuple[list[Segment], list[Segment]]:
-        """Prepare the removal of a load: the segments to remove and those to add, for ``commit``.
+    def without_load(self, load: str, its_rows: Column) -> Change:
+        """Prepare the removal of a load, for ``commit``.
 
         Its own segments simply go. Only segments of unknown origin are searched for ``its_rows``.
         """
         current = self.segments()
-        touched, survivors = self._rewrite_without([segment for segment in current if segment.load is None], its_rows)
-        return [*touched, *(segment for segment in current if segment.load == load)], survivors
+        change = self._without_rows([segment for segment in current if segment.load is None], its_rows)
+        return Change(change.add, [*change.remove, *(segment for segment in current if segment.load == load)])
 
-    def _rewrite_without(
-        self, segments: Sequence[Segment], unwanted: Column | DataFrame
-    ) -> tuple[list[Segment], list[Segment]]:
-        """Prepare a delete: the segments that hold unwanted rows, and copies of them without those."""
+    def _without_rows(self, segments: Sequence[Segment], unwanted: Column) -> Change:
+        touched = self._holding(segments, lambda rows: rows.where(unwanted))
+        return self._rewrite(touched, lambda rows: rows.where(unwanted.isNull() | ~unwanted))
+
+    def _without_keys(self, segments: Sequence[Segment], unwanted: DataFrame) -> Change:
         if not segments:
-            return [], []
-        if isinstance(unwanted, DataFrame):
-            unwanted = broadcast_if_small(unwanted.select(*self.spec.key))
-
-        def select(rows: DataFrame, matching: bool) -> DataFrame:
-            if isinstance(unwanted, Column):
-                return rows.where(unwanted if matching else ~F.coalesce(unwanted, F.lit(False)))
-            return rows.join(unwanted, list(self.spec.key), "left_semi" if matching else "left_anti")
-
-        origins = select(self._scan_with_origin(segments), matching=True).select("origin").distinct()
-        touched_paths = {row.origin for row in origins.collect()}
-        touched = [segment for segment in segments if segment.path in touched_paths]
-        if not touched:
-            return [], []
-
-        # One job rewrites them all, each into a folder of its own, so that loads stay apart.
-        folder = f"data/{uuid.uuid4().hex}"
-        kept = select(self._scan_with_origin(touched), matching=False)
-        kept = kept.select(*self.spec.columns, F.sha2("origin", 256).alias("origin"))
-        kept.write.partitionBy("origin").parquet(f"{self.location}/{folder}")
-        written = set(self._files.names_in(f"{self.location}/{folder}"))
-        names = {f"origin={hashlib.sha256(segment.path.encode()).hexdigest()}": segment for segment in touched}
-        return touched, [
-            replace(segment, path=f"{folder}/{name}", attached=False)
-            for name, segment in names.items()
-            if name in written
-        ]
-
-    def _scan_with_origin(self, segments: Sequence[Segment]) -> DataFrame:
-        def parquet(group: Sequence[Segment], origin: Column) -> DataFrame:
-            paths = [literal_path(self._full_path(segment)) for segment in group]
-            return self.spark.read.schema(self.spec.schema).parquet(*paths).withColumn("origin", origin)
+            return Change()
+        key = list(self.spec.key)
+        keys = unwanted.select(key)
+        keys, measured = materialize_and_measure(
+            keys, size=size_in_bytes(keys.schema), lowest=F.min(key[0]), highest=F.max(key[0])
+        )
+        keys = broadcast_within(keys, measured["size"])
+        # Ids rise from load to load, so their range lets Parquet's statistics skip most of the history.
+        is_id = self.spec.schema[key[0]].dataType == LONG
+        in_range = F.col(key[0]).between(measured["lowest"], measured["highest"]) if is_id else F.lit(True)
+        touched = self._holding(segments, lambda rows: rows.where(in_range).join(keys, key, "left_semi"))
+        return self._rewrite(touched, lambda rows: rows.join(keys, key, "left_anti"))
+
+    def _holding(self, segments: Sequence[Segment], find: RowFilter) -> list[Segment]:
+        """Those of ``segments`` in which ``find`` finds a row."""
+        if not segments:
+            return []
+        found = find(self.scan(segments, with_origin=True))
+        origins = {row.origin for row in found.select("origin").distinct().collect()}
+        return [segment for segment in segments if segment.path in origins]
 
+    def _rewrite(self, segments: Sequence[Segment], keep: RowFilter) -> Change:
+        """Copy what ``keep`` leaves of ``segments`` in one job, each to a folder of its own."""
         if not segments:
-            no_rows = self.spark.range(1).limit(0).select(F.lit(None).cast(self.spec.schema).alias("row"))
-            return no_rows.select("row.*", F.lit("").alias("origin"))
-        scans = [parquet([s], F.lit(s.path)).select(*self.spec.columns, "origin") for s in segments if s.attached]
-        if own := [segment for segment in segments if not segment.attached]:
-            scans.append(parquet(own, F.regexp_extract("_metadata.file_path", _OWN_SEGMENT, 1)))
-        return reduce(DataFrame.unionByName, scans)
+            return Change()
+        folder = f"data/{uuid.uuid4().hex}"
+        kept = keep(self.scan(segments, with_origin=True)).select(*self.spec.columns, F.sha1("origin").alias("origin"))
+        kept.write.partitionBy("origin").parquet(f"{self.location}/{folder}")
+        sources = {f"origin={hashlib.sha1(segment.path.encode()).hexdigest()}": segment for segment in segments}
+        written = [name for name in self._files.names_in(f"{self.location}/{folder}") if name in sources]
+        return Change([replace(sources[name], path=f"{folder}/{name}", attached=False) for name in written], segments)
 
     def _full_path(self, segment: Segment) -> str:
         return segment.path if segment.attached else f"{self.location}/{segment.path}"
@@ -249,3 +273,8 @@ class Table:
         self._files.write_text(draft, json.dumps(listing, indent=1))
         self._files.move(draft, self._version_path(version))
         self._last_read = (version, list(segments))
+
+
+def _own_segment_path() -> Column:
+    file_in_table = F.concat(F.lit("data/"), F.substring_index("_metadata.file_path", "/data/", -1))
+    return F.substring_index(file_in_table, "/part-", 1)

@@ -32,11 +32,10 @@ def stream_validate_and_quarantine(spark: SparkSession, data_dir: str) -> DataFr
     warehouse = trial_warehouse(spark, data_dir)
     feed, staged = table_feed(read_table(spark, data_dir, "fare_staging"), "id")
     play_with_restart([quality.validate_rows(staged, *warehouse.staging_tables, _progress(spark))], [feed])
-    clean, rejected = (
-        table.read().select("id", F.lit(name).alias("stored_in"), "validation_message", "file_name", "source_row_number")
-        for name, table in (("clean", warehouse.staging), ("quarantine", warehouse.quarantine))
-    )
-    return clean.unionByName(rejected)
+    clean = warehouse.staging.read().withColumn("stored_in", F.lit("clean"))
+    rejected = warehouse.quarantine.read().withColumn("stored_in", F.lit("quarantine"))
+    stored = clean.unionByName(rejected, allowMissingColumns=True)
+    return stored.select("id", "stored_in", "validation_message", "file_name", "source_row_number")
 
 
 def stream_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

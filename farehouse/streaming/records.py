@@ -59,7 +59,8 @@ def drop_restaged_rows(staged: DataFrame, survivors: Table, checkpoint: str) ->
         if survivors.segments(load):
             return
         arrived = batch.withColumn("copies", F.lit(1))
-        earlier = materialize(survivors.read().join(batch.select(*_SOURCE_RECORD).distinct(), _SOURCE_RECORD, "left_semi"))
+        records = batch.select(*_SOURCE_RECORD).distinct()
+        earlier = materialize(survivors.read().join(records, _SOURCE_RECORD, "left_semi"))
         survivors.merge(first_copies(earlier.unionByName(arrived)), load, delete_keys=earlier)
 
     return each_batch(staged, checkpoint, fold)

@@ -7,18 +7,21 @@ from decimal import Decimal
 from farehouse.schemas import RECORD
 from tests.support import HEADERS, csv_line, csv_lines, fact, invalid_record, record
 
-AIRLINES = ["Alpha Air"] * 5 + ["alpha  air ", "Aéro", "Aéro", "Aero", " ", 'Q"uote, \\Air', "Ａir", "\U0001f6eb"]
-AIRPORTS = ["VJS"] * 5 + ["TTH"] * 4 + ["vjs", "VJS ", "CCC", "DDD", "EEE", "Ａ", "\U00010400"]
+AIRLINES = ["Alpha Air"] * 5 + ["alpha  air ", "A\u00e9ro", "Ae\u0301ro", "Aero"]
+AIRLINES += [" ", 'Q"uote, \\Air', "\uff21ir", "\U0001f6eb"]
+AIRPORTS = ["VJS"] * 5 + ["TTH"] * 4 + ["vjs", "VJS ", "CCC", "DDD", "EEE", "\uff21", "\U00010400"]
 CLASSES = ["Economy"] * 4 + ["Business", "ECONOMY"]
 SEASONS = ["Regular", "Regular", "Eid", "eid", "Winter Holidays", "Eid "]
 FARES = ["0.01", "33.33", "99.99", "100.00", "100.00", "100.01", "300.00", "300.03", "1234.56", "4999999999.99"]
 BATCHES = [None, "0042", "42", "", "a/b=c", "run_a0", "run_a/kept"] + [f"weekly:{week}+00" for week in range(9)]
+FIRST_DEPARTURES = [date(2022, 6, 1), date(2024, 12, 1), date(2025, 10, 1)]
 MESSAGES = [None, "", "; ", "; Invalid duration", "; Invalid duration; Other; Invalid duration", "unknown", "a;b; c"]
 
 # Hours around which UTC days and months turn, or on which some places put their clocks forward or back.
 TURNING_POINTS = [datetime(2025, 3, 9, 2), datetime(2025, 8, 1), datetime(2025, 11, 2, 4), datetime(2026, 1, 1)]
 
-NUMBER_TEXTS = ["1.005", " 7.500 ", "+.5", "5.", "1e1", "1.25E+1", "0.004", "-0", "1,000", "12 h", "١", "NaN", "9" * 11]
+NUMBER_TEXTS = ["1.005", " 7.500 ", "+.5", "5.", "1e1", "1.25E+1", "0.004", "-0"]
+NUMBER_TEXTS += ["1,000", "12 h", "\u0661", "NaN", "9" * 11]
 TIME_TEXTS = ["2025-02-30 00:00:00", "2025-03-01T08:00:00", " 2025-03-01 08:00:00", "2025-03-01", "2025-03-01 24:00:00"]
 
 
@@ -59,7 +62,7 @@ def _record(rng):
     values = record(
         airline=rng.choice(AIRLINES),
         source=rng.choice(AIRPORTS),
-        source_name=rng.choice([None, " Padded ", 'The "Old", Field', "#1 é", "back\\"]),
+        source_name=rng.choice([None, " Padded ", 'The "Old", Field', "#1 \u00e9", "back\\"]),
         destination=rng.choice(AIRPORTS),
         departure_date_time=departure,
         arrival_date_time=departure + timedelta(minutes=30 * rng.randint(0, 12)),
@@ -113,7 +116,7 @@ def _facts(rng):
             0,
             fare=rng.choice([*FARES, *FARES[:-1], "0.00", "-100.01", "-0.02"]),
             route=route,
-            day=rng.choice([date(2022, 6, 1), date(2024, 12, 1), date(2025, 10, 1)]) + timedelta(days=rng.randint(0, 75)),
+            day=rng.choice(FIRST_DEPARTURES) + timedelta(days=rng.randint(0, 75)),
             cabin=rng.choice(CLASSES),
             airline=rng.choice([*AIRLINES, ""]),
             seasonality=season,
@@ -140,18 +143,19 @@ def _lines(rng):
         return records
 
     header, good = csv_lines([record()])
+    without_aircraft = [name for name in RECORD.columns if name != "aircraft_type"]
     files = {
-        "big.csv": [*csv_lines(delivered(400)), "", "   ", "\t", header, "﻿" + good, "short,line", good + ","],
+        "big.csv": [*csv_lines(delivered(400)), "", "   ", "\t", header, "\ufeff" + good, "short,line", good + ","],
         "known.csv": csv_lines(delivered(5)),
         "reversed (2).csv": ["", " ", *csv_lines(delivered(40), RECORD.columns[::-1])],
-        "marked 100%+[a]:b.csv": ["﻿" + csv_line(f" {name.upper()} " for name in HEADERS), good, good],
+        "marked 100%+[a]:b.csv": ["\ufeff" + csv_line(f" {name.upper()} " for name in HEADERS), good, good],
         "_repeats.csv": [header + ',Airline,"Promo, ""Code""",', good + ",Second Air,x,"],
         ".narrow.csv.gz": csv_lines(delivered(4), ["airline", "source"]),
-        "optional é.csv": csv_lines([record(), invalid_record()], [c for c in RECORD.columns if c != "aircraft_type"]),
+        "optional \u00e9.csv": csv_lines([record(), invalid_record()], without_aircraft),
         "fares_2026-02-15.csv": csv_lines([record(airline="At the limit")] + [invalid_record()] * 9),
         "fares_2026-02-14.csv": csv_lines([record(airline="Over the limit")] + [invalid_record()] * 10),
         "header only.csv": [header],
-        "blank.csv": ["﻿", "  "],
+        "blank.csv": ["\ufeff", "  "],
     }
     lines = [
         {"file_name": name, "line_no": 1 + 3 * index, "line_text": text}

@@ -11,12 +11,7 @@ from tests.support import write_dataset
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
-        "spark.master": "local[*]",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
-        "spark.sql.codegen.cache.maxEntries": "2000",
-    }
+    settings = {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
     session = build_session("farehouse-tests", settings)
     session.sparkContext.setLogLevel("OFF")
     return session

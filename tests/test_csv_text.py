@@ -43,7 +43,8 @@ def test_fares_are_rounded_from_their_text(spark):
 
 
 def test_unreadable_or_oversized_numbers_are_null(spark):
-    texts = ["9999999999.995", "1e999999999999", "1,000", "12 h", "١٢", "1d", "\t1", "1\r", ".", "-", "Infinity", None]
+    texts = ["9999999999.995", "1e999999999999"]
+    texts += ["1,000", "12 h", "\u0661\u0662", "1d", "\t1", "1\r", ".", "-", "Infinity", None]
     assert set(evaluate(spark, lambda text: csv_text.parse_decimal(text, MONEY), texts).values()) == {None}
     assert evaluate(spark, lambda text: csv_text.parse_decimal(text, HOURS), ["10000"]) == {"10000": None}
 
@@ -84,7 +85,10 @@ def test_numbers_agree_with_exact_decimal_arithmetic(spark, texts):
 
 
 def test_only_real_times_in_the_standard_form_are_read(strained_spark):
-    expected = {"2024-02-29 23:59:59": datetime(2024, 2, 29, 23, 59, 59), "2025-03-09 02:30:00": datetime(2025, 3, 9, 2, 30)}
+    expected = {
+        "2024-02-29 23:59:59": datetime(2024, 2, 29, 23, 59, 59),
+        "2025-03-09 02:30:00": datetime(2025, 3, 9, 2, 30),
+    }
     expected |= dict.fromkeys(
         ["2025-02-29 00:00:00", "2025-03-01", "2025-3-1 8:00:00", "2025-03-01 08:00:00.5", "0000-01-01 00:00:00", "now"]
     )

@@ -27,10 +27,12 @@ def test_row_numbers_and_ids_hold_across_splits_and_files(strained_spark, inbox,
     (inbox / "a.csv").write_text("\n\n".join([*blank_start, *csv_lines(numbered_records("a", 500))]))
 
     files = scan_csv(strained_spark, str(inbox))
-    found = values(assign_ids(files.fields(), files.files, first_id=11), "id", "file_name", "source_row_number", "airline")
+    records = assign_ids(files.fields(), files.files, first_id=11)
 
-    in_order = [(f"{name}.csv", n, f"{name} {n}") for name, count in (("a", 500), ("b", 700)) for n in range(1, count + 1)]
-    assert found == [(key, *row) for key, row in enumerate(in_order, start=11)]
+    in_order = [(name, number) for name, count in (("a", 500), ("b", 700)) for number in range(1, count + 1)]
+    assert values(records, "id", "file_name", "source_row_number", "airline") == [
+        (key, f"{name}.csv", number, f"{name} {number}") for key, (name, number) in enumerate(in_order, start=11)
+    ]
     assert files.record_count == 1200
 
 
@@ -43,7 +45,7 @@ def test_each_file_is_bound_by_its_own_header(spark, inbox):
 
 
 def test_windows_line_ends_byte_order_marks_and_compression(spark, inbox):
-    text = "﻿" + "\r\n".join(csv_lines([record()])) + "\r\n\r\n"
+    text = "\ufeff" + "\r\n".join(csv_lines([record()])) + "\r\n\r\n"
     (inbox / "odd name+1%.csv").write_bytes(text.encode())
     (inbox / "packed.csv.gz").write_bytes(gzip.compress(text.encode()))
     found = values(conform_types(scan_csv(spark, str(inbox)).fields()), "file_name", *RECORD.columns)
@@ -78,7 +80,7 @@ def test_files_that_are_split_otherwise_than_indexed_fail_rather_than_lose_rows(
 
 
 def test_a_large_file_is_laid_out_in_pieces_and_read_back_in_order(strained_spark, tmp_path):
-    airlines = [f"﻿{number}" for number in range(1, 301)]
+    airlines = [f"\ufeff{number}" for number in range(1, 301)]
     lines = [
         {"file_name": "big one.csv", "line_no": number, "line_text": text}
         for number, text in enumerate(["Airline", *airlines], start=1)
@@ -86,12 +88,14 @@ def test_a_large_file_is_laid_out_in_pieces_and_read_back_in_order(strained_spar
     write_deliveries(frame(strained_spark, TABLES["fare_csv_lines"], lines[::-1]), str(tmp_path / "out"))
 
     assert len(list((tmp_path / "out").glob("*/part-*"))) > 1
-    found = values(scan_csv(strained_spark, str(tmp_path / "out")).fields(), "file_name", "source_row_number", "airline")
+    records = scan_csv(strained_spark, str(tmp_path / "out")).fields()
+    found = values(records, "file_name", "source_row_number", "airline")
     assert found == [("big one.csv", number, airline) for number, airline in enumerate(airlines, start=1)]
 
 
 def test_monthly_export_changes_no_value(strained_spark, tmp_path):
-    names = [" padded ", " ", 'a "b", c', '"', "back\\", '\\"', "#first", "é\U0001f6eb", "a\rb", "x" * 50_000, None]
+    names = [" padded ", " ", 'a "b", c', '"', "back\\", '\\"', "#first"]
+    names += ["e\u0301\U0001f6eb", "a\rb", "x" * 50_000, None]
     records = [record(airline=name, source_name=name) for name in names]
     records += [record(departure_date_time=datetime(2025, 3, 9, 2, 30)), dict.fromkeys(RECORD.columns)]
     rows, folder = frame(strained_spark, RECORD, records), tmp_path / "months"

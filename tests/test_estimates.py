@@ -3,6 +3,7 @@
 import bisect
 import math
 from collections import Counter, defaultdict
+from operator import itemgetter
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +11,7 @@ import pytest
 from farehouse.analytics import queries, sketches
 from farehouse.audits.quarantine import review_sample
 from farehouse.audits.queries import quarantine_review_sample
-from farehouse.schemas import FACTS, QUARANTINE
+from farehouse.schemas import FACTS, QUARANTINE, ROUTE
 from farehouse.sources.datasets import table_path
 from tests.support import fact, frame, values
 
@@ -46,7 +47,7 @@ def test_distinct_services_are_within_five_percent(spark, data_dir):
     assert len(found) == len(groups)
     for airline, count, batches, estimate in found:
         rows = groups[airline]
-        services = {(row["airline"], row["source_iata"], row["destination_iata"], row["departure_date"]) for row in rows}
+        services = set(map(itemgetter("airline", *ROUTE, "departure_date"), rows))
         assert (count, batches) == (len(rows), len({row["batch_id"] for row in rows}))
         assert abs(estimate - len(services)) <= max(2, 0.05 * len(services))
 
@@ -69,7 +70,7 @@ def assert_frequent_markets(found, counts):
 
 
 def test_frequent_markets(spark, data_dir):
-    markets = [(row["airline"], row["source_iata"], row["destination_iata"], row["class"]) for row in stored_rows(data_dir)]
+    markets = map(itemgetter("airline", *ROUTE, "class"), stored_rows(data_dir))
     assert_frequent_markets(values(queries.approx_frequent_markets(spark, data_dir)), Counter(markets))
 
 

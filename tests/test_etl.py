@@ -41,7 +41,7 @@ def undisturbed(spark, tmp_path_factory):
 
 
 def test_a_first_run_fills_every_table(undisturbed):
-    assert values(undisturbed.staging, "id", "file_name", "is_valid") == [(1, "fares.csv", True), (3, "fares.csv", True)]
+    assert values(undisturbed.staging, "id", "file_name", "is_valid") == [(key, "fares.csv", True) for key in (1, 3)]
     assert values(undisturbed.quarantine, "id", "source_row_number", "batch_id", "quarantine_timestamp") == [
         (2, 2, "first", NOW)
     ]
@@ -60,7 +60,8 @@ def test_a_first_run_fills_every_table(undisturbed):
 def test_a_second_batch_adds_rows_and_replaying_the_first_keeps_its_ids(warehouse, delivery):
     run_etl(warehouse, delivery, RUN)
     run_etl(warehouse, delivery, replace(LATER, time=NOW))
-    assert values(warehouse.facts, "flight_price_id", "batch_id") == [(1, "first"), (3, "first"), (4, "007"), (6, "007")]
+    batches = values(warehouse.facts, "flight_price_id", "batch_id")
+    assert batches == [(1, "first"), (3, "first"), (4, "007"), (6, "007")]
     assert values(warehouse.airline_fares) == [("Alpha Air", 1150, 2, NOW), ("Beta", 200, 2, NOW)]
 
     before = contents(warehouse)
@@ -133,7 +134,9 @@ def test_stages_must_come_in_order_and_validating_again_changes_nothing(warehous
 def test_the_policy_sets_gate_peaks_ranking_and_time_format(warehouse, inbox):
     times = {"departure_date_time": "01.03.2025 08:00", "arrival_date_time": "01.03.2025 09:00"}
     path = write_csv(inbox / "fares.csv", [record(**times), record(source="CCC", **times)] + [record()] * 38)
-    policy = Policy(max_invalid_pct=Decimal(95), peak_seasons=("Regular",), top_route_count=1, time_format="dd.MM.yyyy HH:mm")
+    policy = Policy(
+        max_invalid_pct=Decimal(95), peak_seasons=("Regular",), top_route_count=1, time_format="dd.MM.yyyy HH:mm"
+    )
     run_etl(warehouse, path, replace(RUN, policy=policy))
     assert values(warehouse.facts, "is_peak_season") == [True, True]
     assert values(warehouse.top_routes, "route_name") == ["AAA to BBB"]

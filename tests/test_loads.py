@@ -100,7 +100,10 @@ def test_loading_new_facts_twice_appends_once_and_counts_all_batches(warehouse):
     version = warehouse.facts.version()
     load_new_facts(warehouse, RUN)
     assert warehouse.facts.version() == version
-    assert values(warehouse.facts, "flight_price_id", "total_fare_bdt", "batch_id") == [(1, 50, "old"), (2, 1150, "first")]
+    assert values(warehouse.facts, "flight_price_id", "total_fare_bdt", "batch_id") == [
+        (1, 50, "old"),
+        (2, 1150, "first"),
+    ]
     assert values(warehouse.airline_fares) == [("Alpha Air", 600, 2, NOW)]
 
 
@@ -167,7 +170,11 @@ def test_corrections_release_update_and_survive_a_stop(spark, warehouse):
 
 
 def test_a_rollback_removes_one_batch_from_facts_quarantine_and_kpis(warehouse):
-    history = [fact(1, ingestion_timestamp=EARLIER), fact(2, batch_id=None), fact(3, batch_id="new", ingestion_timestamp=None)]
+    history = [
+        fact(1, ingestion_timestamp=EARLIER),
+        fact(2, batch_id=None),
+        fact(3, batch_id="new", ingestion_timestamp=None),
+    ]
     store(warehouse.facts, history)
     store(warehouse.facts, [fact(4, batch_id="new", airline="Gone")], "new")
     store(warehouse.quarantine, [quarantined(5), quarantined(6, batch_id="new"), quarantined(7, batch_id=None)])

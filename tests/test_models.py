@@ -39,7 +39,7 @@ def test_predicted_fares_beat_the_class_mean(spark, dataset):
 
 
 def test_later_fares_do_not_influence_predictions(spark):
-    training = [fact(key, fare, cabin=cabin) for key, (fare, cabin) in enumerate([("100", "Economy"), ("400", "Business")] * 50)]
+    training = [fact(0, "100"), fact(0, "400", cabin="Business")] * 50
 
     def predictions(later_fare):
         later = [
@@ -75,7 +75,8 @@ def test_the_demand_forecast_repeats_last_years_peak_and_ignores_the_future(spar
     start = date(2025, 10, 6)
     bookings = dict.fromkeys(range(-90, 0), 100) | {-50: 200, 0: 5000}
     facts = [fact(0, day=start + timedelta(weeks=week)) for week, count in bookings.items() for _ in range(count)]
-    forecast = values(demand.forecast_demand(frame(spark, FACTS, facts), start, weeks=4), "week_start", "forecast_bookings")
+    weekly = demand.forecast_demand(frame(spark, FACTS, facts), start, weeks=4)
+    forecast = values(weekly, "week_start", "forecast_bookings")
     assert [figure for _, figure in forecast] == pytest.approx([100, 100, 180, 100], rel=0.05)
 
 
@@ -99,7 +100,9 @@ def test_route_segments_are_compact_and_settled(spark, dataset):
         assert (distances.argmin(axis=1) == labels).mean() >= 0.95
 
 
-@pytest.mark.parametrize("fares_of_routes", [["5"] * 3, ["5", "5", "9"], ["1", "1.01", "1.02", "1.03"] + ["900000"] * 30])
+@pytest.mark.parametrize(
+    "fares_of_routes", [["5"] * 3, ["5", "5", "9"], ["1", "1.01", "1.02", "1.03"] + ["900000"] * 30]
+)
 def test_as_many_segments_are_used_as_there_are_distinct_routes(spark, fares_of_routes):
     facts = [fact(0, fare, route=("A", str(route))) for route, fare in enumerate(fares_of_routes) for _ in range(10)]
     labels = values(segments.segment_routes(frame(spark, FACTS, facts)), "segment")
@@ -121,10 +124,11 @@ def test_suggested_classes_beat_the_commonest_class(spark, dataset):
 
 def test_stated_classes_do_not_influence_suggestions(spark):
     facts = [fact(0, "100")] * 30 + [fact(0, "400", cabin="Business")] * 10
-    staged = [record(id=key, base_fare_bdt=Decimal(400), cabin=cabin) for key, cabin in enumerate([None, "Economy", "Other"])]
+    stated = [None, "Economy", "Other"]
+    staged = [record(id=key, base_fare_bdt=Decimal(400), cabin=cabin) for key, cabin in enumerate(stated)]
     staged.append({"id": 3, "base_fare_bdt": Decimal("0.01")})
     suggested = cabins.suggest_classes(frame(spark, FACTS, facts), frame(spark, STAGING, staged))
-    assert values(suggested, "id", "suggested_class") == [(0, "Business"), (1, "Business"), (2, "Business"), (3, "Economy")]
+    assert values(suggested, "id", "suggested_class") == list(enumerate(["Business"] * 3 + ["Economy"]))
 
 
 def test_advice_never_loses_revenue_and_covers_all_three_network_actions(spark, data_root):

@@ -30,20 +30,22 @@ def edge_frame(spark, edges):
 @pytest.mark.parametrize("group_by", [[], ["group"]], ids=["whole table", "groups"])
 def test_running_totals(strained_spark, group_by):
     rng = random.Random(1)
-    rows = [
-        {"group": rng.choice([None] * 6 + ["hot"] * 6 + ["rare"]), "place_no": place, "amount": Decimal(rng.randint(-9, 9))}
-        for place in range(500)
-    ]
+    groups = [None] * 6 + ["hot"] * 6 + ["rare"]
+    rows = [{"group": rng.choice(groups), "place_no": n, "amount": Decimal(rng.randint(-9, 9))} for n in range(500)]
     so_far, expected = defaultdict(int), {}
     for row in reversed(rows):
         key = tuple(row[name] for name in group_by)
         so_far[key] += row["amount"]
         expected[row["place_no"]] = so_far[key]
-    summed = running_totals(frame(strained_spark, AMOUNTS, rows), {"total": F.col("amount")}, [F.desc("place_no")], group_by)
+    amounts = frame(strained_spark, AMOUNTS, rows)
+    summed = running_totals(amounts, {"total": F.col("amount")}, [F.desc("place_no")], group_by)
     assert dict(values(summed, "place_no", "total")) == expected
 
 
 def test_exact_percentiles(strained_spark):
+    def percentile(cents, percent):
+        return Decimal(sorted(cents)[max(math.ceil(percent * len(cents) / 100), 1) - 1]) / 100
+
     rng = random.Random(2)
     groups = {
         "one": [7],
@@ -54,7 +56,7 @@ def test_exact_percentiles(strained_spark):
     rows = [{"group": name, "amount": Decimal(cents) / 100} for name, amounts in groups.items() for cents in amounts]
     percents = [0, 1, 33, 50, 99, 100]
     expected = [
-        (name, percent, len(amounts), Decimal(sorted(amounts)[max(math.ceil(percent * len(amounts) / 100), 1) - 1]) / 100)
+        (name, percent, len(amounts), percentile(amounts, percent))
         for name, amounts in groups.items()
         for percent in percents
     ]
@@ -104,8 +106,9 @@ def test_cheapest_connections_at_a_busy_hub(strained_spark):
     for key in rng.sample(range(10_000), 600):
         route = rng.choice([(rng.choice("ABC"), "HUB"), ("HUB", rng.choice("ABCD"))])
         departure = datetime(1969, 12, 30) + timedelta(minutes=10 * rng.randrange(600))
-        times = {"departure_date_time": departure, "arrival_date_time": departure + timedelta(minutes=10 * rng.randint(1, 30))}
-        legs.append(record(id=key, source=route[0], destination=route[1], base_fare_bdt=Decimal(rng.randint(1, 25)), **times))
+        arrival = departure + timedelta(minutes=10 * rng.randint(1, 30))
+        leg = record(id=key, source=route[0], destination=route[1], base_fare_bdt=Decimal(rng.randint(1, 25)))
+        legs.append(leg | {"departure_date_time": departure, "arrival_date_time": arrival})
     shortest, longest = timedelta(minutes=40), timedelta(minutes=110)
 
     best = {}

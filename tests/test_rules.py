@@ -79,8 +79,8 @@ def test_rules_can_be_changed_and_added(spark):
 
 
 def test_the_reason_summary_is_the_start_of_the_message(spark):
-    judged = rules.apply_rules(frame(spark, RECORD, [record()]), [rules.Rule("é" * 600, F.lit(True))])
-    assert values(annotate_quarantine(judged, "b", NOW), "quarantine_reason_summary") == ["; " + "é" * 498]
+    judged = rules.apply_rules(frame(spark, RECORD, [record()]), [rules.Rule("\u00e9" * 600, F.lit(True))])
+    assert values(annotate_quarantine(judged, "b", NOW), "quarantine_reason_summary") == ["; " + "\u00e9" * 498]
 
 
 @pytest.mark.parametrize(

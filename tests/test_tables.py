@@ -61,9 +61,9 @@ def test_a_merge_rewrites_only_the_segments_it_touches_and_keeps_their_loads(tab
 
 def test_a_delete_keeps_rows_for_which_the_condition_is_null(table, pairs):
     table.append(pairs({1: "a", 2: None, 3: "b"}))
-    table.delete(F.col("value") == "a")
+    table.delete_where(F.col("value") == "a")
     version = table.version()
-    table.delete(F.col("value") == "a")
+    table.delete_where(F.col("value") == "a")
     assert values(table) == [(2, None), (3, "b")]
     assert table.version() == version
 
@@ -71,7 +71,7 @@ def test_a_delete_keeps_rows_for_which_the_condition_is_null(table, pairs):
 @pytest.mark.parametrize("change", [Table.append, Table.overwrite, Table.merge])
 def test_a_failed_write_leaves_the_table_as_it_was(table, pairs, change):
     table.append(pairs({1: "a"}))
-    failing = pairs({1: "x", 2: "y"}).withColumn("value", F.when(F.col("key") == 2, F.raise_error("lost")).otherwise("x"))
+    failing = pairs({1: "x", 2: "y"}).withColumn("value", F.expr("if(key = 2, raise_error('lost'), value)"))
     with pytest.raises(SparkRuntimeException, match="lost"):
         change(table, failing)
     assert values(table) == [(1, "a")]
@@ -100,7 +100,8 @@ def test_attached_files_are_never_changed(table, pairs, tmp_path):
     source = tmp_path / "source.parquet"
     pq.write_table(arrow_table(SPEC, [{"key": 1, "value": "a"}, {"key": 2, "value": "b"}]), source)
     original = source.read_bytes()
-    table.attach(str(source))
+    for _ in range(2):
+        table.attach(str(source))
     table.merge(pairs({1: "new"}))
     assert values(table) == [(1, "new"), (2, "b")]
     assert source.read_bytes() == original
@@ -119,7 +120,7 @@ def test_a_copied_folder_is_an_independent_table(spark, table, pairs, tmp_path):
     table.append(pairs({1: "a", 2: "b"}))
     shutil.copytree(table.location, tmp_path / "copy" / SPEC.name)
     copy = Table(spark, str(tmp_path / "copy"), SPEC)
-    copy.delete(F.col("key") == 1)
+    copy.delete_where(F.col("key") == 1)
     assert values(copy) == [(2, "b")]
     assert values(table) == [(1, "a"), (2, "b")]
 
