@@ -26,8 +26,8 @@ def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFr
 def within_key_range(stored: DataFrame, offered: DataFrame, key: str) -> DataFrame:
     """The stored rows whose key lies between the lowest and the highest offered key.
 
-    Ids rise from load to load, so Parquet statistics let this filter skip nearly all history
-    before it reaches a join.
+    Ids and dated file names rise from load to load, so Parquet statistics let this filter skip
+    nearly all history before it reaches a join.
     """
     lowest, highest = offered.agg(F.min(key), F.max(key)).first()
     return stored.where(F.col(key).between(lowest, highest))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Row
 
 from farehouse.plans.ingest import stage_deliveries
 from farehouse.plans.load import load_batch
-from farehouse.plans.validate import is_validated, validate_batch, validate_each_file
+from farehouse.plans.validate import validate_batch, validate_each_file
 from farehouse.runs import Run
 from farehouse.sources.deliveries import Deliveries, scan_csv
 from farehouse.sources.warehouse import Warehouse
@@ -27,7 +27,6 @@ def run_etl(warehouse: Warehouse, input_path: str, run: Run, resume: bool = Fals
     """
     if not (resume and warehouse.staging.segments(run.batch_id)):
         _ingest(warehouse, scan_csv(warehouse.spark, input_path), run)
-    _withdraw_earlier_verdicts(warehouse, run)
     summary = validate_batch(warehouse, run)
     load_batch(warehouse, run)
     return summary
@@ -40,7 +39,6 @@ def run_etl_per_file(warehouse: Warehouse, deliveries: Deliveries, run: Run) ->
     """
     run = replace(run, per_file=True)
     _ingest(warehouse, deliveries, run)
-    _withdraw_earlier_verdicts(warehouse, run)
     summaries = validate_each_file(warehouse, run, deliveries.files)
     load_batch(warehouse, run)
     return summaries
@@ -50,9 +48,3 @@ def _ingest(warehouse: Warehouse, deliveries: Deliveries, run: Run) -> None:
     for table in [*warehouse.staging_tables, *warehouse.analytics_tables]:
         table.create()
     stage_deliveries(warehouse, deliveries, run)
-
-
-def _withdraw_earlier_verdicts(warehouse: Warehouse, run: Run) -> None:
-    """A batch that is staged anew may have been repaired, so what it once sent to quarantine goes."""
-    if not is_validated(warehouse, run):
-        warehouse.quarantine.commit(*warehouse.quarantine.without_load(run.batch_id, run.owns_row()))

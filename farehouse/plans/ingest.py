@@ -16,6 +16,8 @@ from farehouse.sources.deliveries import Deliveries, list_deliveries, readable_p
 from farehouse.sources.tables import Segment
 from farehouse.sources.warehouse import Warehouse
 
+INGESTED = "ingested"
+
 
 def ingest_csv(warehouse: Warehouse, path: str, run: Run) -> None:
     """Stage every record of the files under ``path``. A missing path is an error and writes nothing."""
@@ -40,7 +42,7 @@ def staging_rows(deliveries: Deliveries, run: Run, first_id: int, files: DataFra
 
 def append_staging(warehouse: Warehouse, rows: DataFrame, run: Run) -> None:
     """Add a batch to staging by column name. A failure leaves no rows, and a replay replaces its own."""
-    warehouse.staging.replace_load(rows, run.batch_id)
+    warehouse.staging.replace_load(rows, run.batch_id, INGESTED)
 
 
 def ingest_strict(warehouse: Warehouse, path: str, run: Run) -> DataFrame:
@@ -94,6 +96,8 @@ def ingest_new_files(warehouse: Warehouse, folder: str, run: Run) -> int:
         return 0
 
     deliveries = scan_csv(warehouse.spark, paths)
+    if deliveries.has_shared_names:
+        raise ValueError(f"Files are remembered by name, but several new ones in {folder} have the same.")
     ids = _stored_ids(warehouse, run).where(_may_be_highest(warehouse, run))
     first_id = (ids.agg(F.max("id")).first()[0] or 0) + 1
     warehouse.staging.append(staging_rows(deliveries, run, first_id), run.batch_id)

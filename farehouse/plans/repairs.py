@@ -55,7 +55,7 @@ def latest_batch_id(facts: DataFrame) -> str | None:
 
 
 def rollback_batch(warehouse: Warehouse, batch_id: str, run: Run) -> None:
-    """Delete a batch from quarantine and from the facts, and rebuild the KPIs from what remains."""
+    """Delete a batch from quarantine and from the facts, and rebuild the KPIs. Staging keeps its rows."""
     for table in (warehouse.quarantine, warehouse.facts):
         table.delete_where(F.col("batch_id") == batch_id)
     refresh_kpis(warehouse, run, prune=True)

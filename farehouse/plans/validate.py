@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from farehouse.operators.quality import count_rows, count_rule_hits, quality_gate, validation_summary
 from farehouse.operators.quarantine import annotate_quarantine, purge_invalid, quarantine_rows
 from farehouse.operators.rules import Rule, apply_rules
+from farehouse.plans.ingest import INGESTED
 from farehouse.runs import Run
 from farehouse.runtime import concurrently
 from farehouse.schemas import TEXT
@@ -50,16 +51,20 @@ def _validate(warehouse: Warehouse, run: Run, files: DataFrame | None) -> None:
         raise LookupError(f"Batch {run.batch_id!r} has not been staged.")
     if is_validated(warehouse, run):
         return
+    if all(segment.stage == INGESTED for segment in staged):
+        # A batch that was ingested anew may have been repaired, so what it once sent to quarantine goes.
+        warehouse.quarantine.commit(*warehouse.quarantine.without_load(run.batch_id, run.owns_row()))
 
     rules = run.policy.rules()
     judged = apply_rules(warehouse.staging.scan(staged), rules)
     invalid = annotate_quarantine(quarantine_rows(judged), run.batch_of_row(), run.time)
-    clean, moved = concurrently(
+    clean, _ = concurrently(
         warehouse.spark,
         lambda: warehouse.staging.write(purge_invalid(judged), run.batch_id, VALIDATED),
         lambda: warehouse.quarantine.merge(invalid, run.batch_id),
     )
-    _publish_figures(warehouse, run, rules, warehouse.staging.scan([clean]), warehouse.quarantine.scan([moved]), files)
+    moved = warehouse.quarantine.read(run.batch_id)
+    _publish_figures(warehouse, run, rules, warehouse.staging.scan([clean]), moved, files)
     # Staging gives up its invalid rows last. Until then a retry finds all it needs to start again.
     warehouse.staging.commit(add=[clean], remove=staged)
 

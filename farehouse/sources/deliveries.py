@@ -18,13 +18,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farehouse.functions.csv_text import (
-    BYTE_ORDER_MARK,
-    field_count,
-    header_fields,
-    normalize_header,
-    null_if_token,
-)
+from farehouse.functions.csv_text import BYTE_ORDER_MARK, field_count, header_fields, normalize_header, null_if_token
 from farehouse.runtime import broadcast_within, materialize_and_measure, size_in_bytes
 from farehouse.schemas import RECORD
 from farehouse.sources.filesystem import literal_path
@@ -42,7 +36,8 @@ class Deliveries:
     """A set of delivered files, built from the lines that ``scan_csv`` or ``stream_csv_lines`` reads.
 
     ``files`` has one row per file: ``file_name``, ``record_count``, and the fields of its ``header``
-    with their normalized ``column_names``, both null if it has none.
+    with their normalized ``column_names``, both null if it has none. Files in different folders that
+    share a name go by their whole path instead.
     """
 
     def __init__(self, lines: DataFrame):
@@ -53,13 +48,12 @@ class Deliveries:
             size=size_in_bytes(index.select(*_LOOKUP).schema),
             records=F.sum(F.when(F.col("opens_file"), F.col("record_count"))),
             width=F.max(F.array_max("positions")),
-            ambiguous=F.min(F.when(F.col("name_is_shared"), F.col("file_name"))),
+            shared_names=F.count_if("name_is_shared"),
         )
-        if measured["ambiguous"] is not None:
-            raise ValueError(f"Several delivered files are named {measured['ambiguous']!r}; load them separately.")
         self._lookup = broadcast_within(splits.select(*_LOOKUP), measured["size"], INDEX_BROADCAST_LIMIT_BYTES)
         self._width = measured["width"] or 0
         self.record_count: int = measured["records"] or 0
+        self.has_shared_names = bool(measured["shared_names"])
         self.files = splits.where("opens_file").select("file_name", "record_count", "header", "column_names")
 
     def fields(self) -> DataFrame:
@@ -131,17 +125,16 @@ def write_deliveries(lines: DataFrame, folder: str, subfolders: Sequence[str] =
 
 def add_file_name(rows: DataFrame) -> DataFrame:
     """Add the name of the delivery that the URI in ``path`` belongs to."""
-
-    def decoded(text: Column) -> Column:
-        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-    folder_name = decoded(decoded(F.regexp_extract("path", _PIECE, 1)))
-    base_name = decoded(F.substring_index("path", "/", -1))
+    folder_name = _unescaped(_unescaped(F.regexp_extract("path", _PIECE, 1)))
+    base_name = _unescaped(F.substring_index("path", "/", -1))
     return rows.withColumn("file_name", F.when(F.col("path").rlike(_PIECE), folder_name).otherwise(base_name))
 
 
 def add_source_row_number(lines: DataFrame, splits: DataFrame) -> DataFrame:
-    """Number each file's records from 1, from a line's place in its split and the split's offset."""
+    """Number each file's records from 1, from a line's place in its split and the split's offset.
+
+    Headers and blank lines are left out. A line that the index of ``splits`` doesn't know fails the job.
+    """
     within_split = F.col("place") - F.col("first_place")
     as_indexed = within_split.between(0, F.col("lines") - 1)
     changed = F.raise_error(F.concat("path", F.lit(" changed while it was being read.")))
@@ -158,6 +151,10 @@ def add_source_row_number(lines: DataFrame, splits: DataFrame) -> DataFrame:
     )
 
 
+def _unescaped(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
 def _lines(text_files: DataFrame) -> DataFrame:
     line = F.col("value")
     return text_files.select(
@@ -184,22 +181,25 @@ def _index_splits(placed: DataFrame) -> DataFrame:
     )
     piece_number = F.regexp_extract("path", _PIECE, 2).try_cast("long")
     delivery = F.when(piece_number.isNull(), F.col("path")).otherwise(F.regexp_replace("path", "/[^/]*$", ""))
-    in_order = Window.partitionBy("file_name").orderBy(piece_number, "path", "split_start")
+    namesakes = Window.partitionBy("file_name")
+    in_order = Window.partitionBy("file_name", "delivery").orderBy(piece_number, "path", "split_start")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     positions = [F.array_position("column_names", name) for name in RECORD.columns]
     return (
         add_file_name(splits)
+        .withColumn("delivery", _unescaped(delivery))
+        .withColumn("name_is_shared", F.min("delivery").over(namesakes) != F.max("delivery").over(namesakes))
         .select(
             *_SPLIT,
-            "file_name",
+            F.when(F.col("name_is_shared"), F.col("delivery")).otherwise(F.col("file_name")).alias("file_name"),
+            "name_is_shared",
             "first_place",
             "lines",
             (F.sum("lines").over(so_far) - F.col("lines")).alias("lines_before"),
             (F.row_number().over(in_order) == 1).alias("opens_file"),
             F.greatest(F.sum("lines").over(whole_file) - 1, F.lit(0)).alias("record_count"),
             F.first("first_line", ignorenulls=True).over(whole_file).alias("header"),
-            (F.min(delivery).over(whole_file) != delivery).alias("name_is_shared"),
         )
         .withColumn("header", header_fields(F.col("header")))
         .withColumn("column_names", F.transform("header", normalize_header))

@@ -157,10 +157,10 @@ class Table:
         """Add ``rows`` to the table."""
         self.commit(add=[self.write(rows, load)])
 
-    def replace_load(self, rows: DataFrame, load: str) -> None:
+    def replace_load(self, rows: DataFrame, load: str, stage: str | None = None) -> None:
         """Add ``rows`` in place of whatever ``load`` wrote before, which makes a replay harmless."""
         earlier = self.segments(load)
-        self.commit(add=[self.write(rows, load)], remove=earlier)
+        self.commit(add=[self.write(rows, load, stage)], remove=earlier)
 
     def overwrite(self, rows: DataFrame, load: str | None = None) -> None:
         """Replace the table's contents. ``rows`` may be derived from the table itself."""

@@ -2,7 +2,7 @@
 
 A copy or a partner may arrive any time later, so no watermark could ever clear their state, and
 ``dropDuplicates`` or a stream-stream join would fill the executors. The records are kept in tables,
-and each micro-batch is joined to them like any batch.
+and each micro-batch is joined to the part of them that its keys can reach.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from farehouse.functions.dates import MICROS_PER_SECOND
-from farehouse.runtime import materialize
+from farehouse.operators.keys import within_key_range
+from farehouse.runtime import broadcast_if_small, materialize
 from farehouse.schemas import INSTANT, LONG, STAGED_FIELDS, Field, TableSpec
 from farehouse.sources.tables import Table
 from farehouse.streaming.sinks import each_batch
@@ -59,8 +60,9 @@ def drop_restaged_rows(staged: DataFrame, survivors: Table, checkpoint: str) ->
         if survivors.segments(load):
             return
         arrived = batch.withColumn("copies", F.lit(1))
-        records = batch.select(*_SOURCE_RECORD).distinct()
-        earlier = materialize(survivors.read().join(records, _SOURCE_RECORD, "left_semi"))
+        records = broadcast_if_small(batch.select(*_SOURCE_RECORD).distinct())
+        same_files = within_key_range(survivors.read(), batch, "file_name")
+        earlier = materialize(same_files.join(records, _SOURCE_RECORD, "left_semi"))
         survivors.merge(first_copies(earlier.unionByName(arrived)), load, delete_keys=earlier)
 
     return each_batch(staged, checkpoint, fold)
@@ -93,11 +95,12 @@ def match_corrections(
     )
 
     def match(batch: DataFrame, load: str) -> None:
-        earlier = seen.scan([segment for segment in seen.segments() if segment.load != load])
+        history = seen.scan([segment for segment in seen.segments() if segment.load != load])
+        earlier = within_key_range(history, batch, "id")
         delivered_before = earlier.where(F.isnotnull("correction_id")).select("correction_id", "id")
         seen.replace_load(batch.distinct().join(delivered_before, ["correction_id", "id"], "left_anti"), load)
         new = seen.read(load)
-        found = timely_corrections(seen.read(), new, deadline).union(timely_corrections(new, earlier, deadline))
+        found = timely_corrections(earlier.union(new), new, deadline).union(timely_corrections(new, earlier, deadline))
         matches.replace_load(found, load)
 
     return each_batch(events, checkpoint, match)

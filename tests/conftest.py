@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -44,8 +45,35 @@ def awkward_dir(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory):
-    return write_dataset(tmp_path_factory.mktemp("empty"))
+def dataset_dirs(data_root, awkward_dir, tmp_path_factory):
+    given = {name: str(data_root / name) for name in ("sf0.001", "sf0.01")}
+    return given | {"awkward": awkward_dir, "empty": write_dataset(tmp_path_factory.mktemp("empty"))}
+
+
+@pytest.fixture
+def data_dir(dataset, dataset_dirs):
+    """The folder of the test's ``dataset`` parameter."""
+    return dataset_dirs[dataset]
+
+
+@pytest.fixture(scope="module")
+def pending_results(request, spark, strained_spark, dataset_dirs):
+    """Starts the named queries of all a module's selected tests. Small jobs mostly wait, so several run at once."""
+
+    def run(query, dataset):
+        return query(strained_spark if dataset == "awkward" else spark, dataset_dirs[dataset]).toArrow()
+
+    tests = [item for item in request.session.items if item.module is request.module and "result" in item.fixturenames]
+    cases = [(test.callspec.params["query"], test.callspec.params["dataset"]) for test in tests]
+    pool = ThreadPoolExecutor(5)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(query, dataset, pending_results):
+    """What the test's ``query`` parameter returns on its ``dataset`` parameter, as an Arrow table."""
+    return pending_results[query, dataset].result()
 
 
 @pytest.fixture

@@ -106,7 +106,7 @@ def write_dataset(folder, **tables):
 def values(rows, *columns):
     """The sorted values of one column of a DataFrame or table, or the sorted tuples of several or all."""
     dataframe = rows.read() if hasattr(rows, "spec") else rows
-    found = _sorted_rows(dataframe.select(*(columns or dataframe.columns)).toArrow())
+    found = sorted_rows(dataframe.select(*(columns or dataframe.columns)).toArrow())
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
@@ -126,7 +126,7 @@ def assert_same_rows(actual, expected):
     """Two Arrow tables have the same columns and rows, in any order. Doubles may differ by rounding."""
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
-    for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
+    for found, wanted in zip(sorted_rows(actual), sorted_rows(expected), strict=True):
         assert all(map(_same_value, found, wanted)), f"{found} != {wanted}"
 
 
@@ -136,7 +136,7 @@ def _same_value(found, wanted):
     return found == wanted
 
 
-def _sorted_rows(table):
+def sorted_rows(table):
     def order(row):
         exact = [(value is None, 0 if value is None or isinstance(value, float) else value) for value in row]
         return exact, [value for value in row if isinstance(value, float)]

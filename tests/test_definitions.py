@@ -1,40 +1,13 @@
 """Every named query that has an SQL definition returns exactly what that says."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from farehouse.catalog import named_queries
 from farehouse.definitions import sql_definition
 from tests.support import assert_same_rows, run_sql
 
-DEFINED = {name: query for name, query in named_queries().items() if sql_definition(query)}
-
-
-@pytest.fixture(scope="module")
-def datasets(spark, strained_spark, data_root, awkward_dir, empty_dir):
-    return {
-        "typical": (spark, str(data_root / "sf0.001")),
-        "awkward": (strained_spark, awkward_dir),
-        "empty": (spark, empty_dir),
-    }
-
-
-@pytest.fixture(scope="module")
-def results(request, datasets):
-    """The results of the selected cases. Small Spark jobs mostly wait, so several run at a time."""
-
-    def run(name, dataset):
-        return DEFINED[name](*datasets[dataset]).toArrow()
-
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(5)
-    yield {(case["name"], case["dataset"]): pool.submit(run, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
-
 
-@pytest.mark.parametrize("dataset", ["typical", "awkward", "empty"])
-@pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(name, dataset, datasets, results):
-    _, data_dir = datasets[dataset]
-    assert_same_rows(results[name, dataset].result(), run_sql(data_dir, sql_definition(DEFINED[name])))
+@pytest.mark.parametrize("dataset", ["sf0.001", "awkward", "empty"])
+@pytest.mark.parametrize("query", [query for query in named_queries().values() if sql_definition(query)])
+def test_query_matches_its_definition(query, data_dir, result):
+    assert_same_rows(result, run_sql(data_dir, sql_definition(query)))

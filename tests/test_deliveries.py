@@ -63,12 +63,12 @@ def test_a_missing_path_is_an_error(spark, tmp_path):
         scan_csv(spark, str(tmp_path / "nothing"))
 
 
-def test_two_files_with_one_name_are_refused(spark, inbox):
+def test_two_files_with_one_name_go_by_their_paths(spark, inbox):
     (inbox / "later").mkdir()
-    write_csv(inbox / "a.csv", [record()])
-    write_csv(inbox / "later" / "a.csv", [record()])
-    with pytest.raises(ValueError, match=r"a\.csv"):
-        scan_csv(spark, str(inbox))
+    first = write_csv(inbox / "a.csv", [record()])
+    second = write_csv(inbox / "later" / "a.csv", [record()], RECORD.columns[::-1])
+    found = values(scan_csv(spark, str(inbox)).fields(), "file_name", "source_row_number", "source")
+    assert found == [(f"file:{first}", 1, "AAA"), (f"file:{second}", 1, "AAA")]
 
 
 def test_files_that_are_split_otherwise_than_indexed_fail_rather_than_lose_rows(spark, inbox):

@@ -13,23 +13,23 @@ from farehouse.audits.quarantine import review_sample
 from farehouse.audits.queries import quarantine_review_sample
 from farehouse.schemas import FACTS, QUARANTINE, ROUTE
 from farehouse.sources.datasets import table_path
-from tests.support import fact, frame, values
+from tests.support import fact, frame, sorted_rows, values
 
 
-@pytest.fixture(params=["typical", "awkward", "empty"])
-def data_dir(request, data_root, awkward_dir, empty_dir):
-    return {"typical": str(data_root / "sf0.01"), "awkward": awkward_dir, "empty": empty_dir}[request.param]
+def on_every_dataset(query):
+    return pytest.mark.parametrize(("query", "dataset"), [(query, name) for name in ("sf0.01", "awkward", "empty")])
 
 
 def stored_rows(data_dir, name="fare_facts"):
     return pq.read_table(table_path(data_dir, name)).to_pylist()
 
 
-def test_percentiles_are_real_fares_within_half_a_percent_of_their_rank(spark, data_dir):
+@on_every_dataset(queries.approx_fare_percentiles)
+def test_percentiles_are_real_fares_within_half_a_percent_of_their_rank(data_dir, result):
     fares = defaultdict(list)
     for row in stored_rows(data_dir):
         bisect.insort(fares[row["airline"], row["class"]], row["total_fare_bdt"])
-    found = values(queries.approx_fare_percentiles(spark, data_dir))
+    found = sorted_rows(result)
     assert [row[:3] for row in found] == sorted((*group, percent) for group in fares for percent in (50, 90, 99))
     for airline, cabin, percent, count, fare in found:
         group = fares[airline, cabin]
@@ -39,11 +39,12 @@ def test_percentiles_are_real_fares_within_half_a_percent_of_their_rank(spark, d
         assert bisect.bisect_left(group, fare) <= math.ceil((percent / 100 + 0.005) * count)
 
 
-def test_distinct_services_are_within_five_percent(spark, data_dir):
+@on_every_dataset(queries.approx_distinct_services)
+def test_distinct_services_are_within_five_percent(data_dir, result):
     groups = defaultdict(list, {None: stored_rows(data_dir)})
     for row in groups[None]:
         groups[row["airline"]].append(row)
-    found = values(queries.approx_distinct_services(spark, data_dir))
+    found = sorted_rows(result)
     assert len(found) == len(groups)
     for airline, count, batches, estimate in found:
         rows = groups[airline]
@@ -69,9 +70,10 @@ def assert_frequent_markets(found, counts):
         assert abs(estimate - counts[market]) <= 0.001 * total
 
 
-def test_frequent_markets(spark, data_dir):
+@on_every_dataset(queries.approx_frequent_markets)
+def test_frequent_markets(data_dir, result):
     markets = map(itemgetter("airline", *ROUTE, "class"), stored_rows(data_dir))
-    assert_frequent_markets(values(queries.approx_frequent_markets(spark, data_dir)), Counter(markets))
+    assert_frequent_markets(sorted_rows(result), Counter(markets))
 
 
 def test_frequent_markets_among_more_than_a_sketch_can_track(spark):
@@ -84,12 +86,13 @@ def test_frequent_markets_among_more_than_a_sketch_can_track(spark):
     assert_frequent_markets(values(sketches.frequent_markets(facts)), Counter(map(tuple, facts.toPandas().to_numpy())))
 
 
-def test_the_review_sample_draws_25_real_rows_per_message(spark, data_dir):
+@on_every_dataset(quarantine_review_sample)
+def test_the_review_sample_draws_25_real_rows_per_message(data_dir, result):
     strata = defaultdict(set)
     for row in stored_rows(data_dir, "fare_quarantine"):
         strata[row["validation_message"]].add((row["id"], row["file_name"], row["source_row_number"]))
     drawn = defaultdict(list)
-    for message, number, size, *row in values(quarantine_review_sample(spark, data_dir)):
+    for message, number, size, *row in sorted_rows(result):
         drawn[message].append(tuple(row))
         assert (number, size) == (len(drawn[message]), len(strata[message]))
     for message, rows in strata.items():
@@ -105,10 +108,11 @@ def test_the_review_sample_is_repeatable_and_favours_no_ids(spark):
     assert list(Counter(key % 100 // 25 for key in drawn).values()) == pytest.approx([1250] * 4, rel=0.1)
 
 
-def test_hub_scores_solve_the_pagerank_equation(spark, data_dir):
+@on_every_dataset(queries.airport_hub_rank)
+def test_hub_scores_solve_the_pagerank_equation(data_dir, result):
     routes = Counter((row["source_iata"], row["destination_iata"]) for row in stored_rows(data_dir))
     departures, arrivals = (Counter(route[end] for route in routes.elements()) for end in (0, 1))
-    found = values(queries.airport_hub_rank(spark, data_dir))
+    found = sorted_rows(result)
     scores = {code: score for code, score, _, _ in found}
     assert set(scores) == set(departures + arrivals)
     stranded = sum(score for code, score in scores.items() if not departures[code])

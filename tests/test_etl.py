@@ -101,6 +101,14 @@ def test_a_failed_gate_keeps_the_evidence_and_loads_nothing_until_the_file_is_re
     assert values(warehouse.facts, "flight_price_id") == list(range(1, 101))
 
 
+def test_ingesting_a_repaired_file_again_withdraws_its_quarantined_rows(warehouse, inbox):
+    for records in ([invalid_record(), record()], [record(), record()]):
+        ingest_csv(warehouse, write_csv(inbox / "fares.csv", records), RUN)
+        validate_batch(warehouse, RUN)
+    assert values(warehouse.quarantine) == []
+    assert values(warehouse.staging, "id") == [1, 2]
+
+
 def test_input_without_records_succeeds_and_touches_neither_facts_nor_kpis(warehouse, inbox):
     summary = run_etl(warehouse, write_csv(inbox / "fares.csv", []), RUN)
     assert tuple(summary) == ("first", None, 0, 0, 0, 0, False, True)
@@ -145,6 +153,7 @@ def test_the_policy_sets_gate_peaks_ranking_and_time_format(warehouse, inbox):
 def test_a_broken_file_is_held_back_while_the_others_load(spark, warehouse, inbox, delivery):
     write_csv(inbox / "broken.csv", [record(airline="Held")] + [invalid_record()] * 10)
     run_etl_per_file(warehouse, scan_csv(spark, str(inbox)), RUN)
+    load_batch(warehouse, RUN)
     assert values(warehouse.facts, "batch_id") == ["first/fares.csv"] * 2
     assert values(warehouse.quarantine, "batch_id") == ["first/broken.csv"] * 10 + ["first/fares.csv"]
     assert values(warehouse.airline_bookings, "airline") == ["Alpha Air", "Beta"]
@@ -163,3 +172,11 @@ def test_polling_takes_each_file_once_even_after_a_stop(warehouse, inbox, delive
     assert ingest_new_files(warehouse, str(inbox), LATER) == 0
     assert [table.version() for table in warehouse.tables.values()] == versions
     assert values(warehouse.staging, "id", "file_name") == [*((n, "fares.csv") for n in (1, 2, 3)), (4, "more [1].csv")]
+
+
+def test_polling_refuses_new_files_that_it_could_not_tell_apart(warehouse, inbox, delivery):
+    (inbox / "later").mkdir()
+    write_csv(inbox / "later" / "fares.csv", MIXED)
+    with pytest.raises(ValueError, match="remembered by name"):
+        ingest_new_files(warehouse, str(inbox), RUN)
+    assert not warehouse.staging.exists()

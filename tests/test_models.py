@@ -13,17 +13,16 @@ from farehouse.schemas import FACTS, STAGING
 from farehouse.sources.datasets import read_table
 from tests.support import assert_same_rows, fact, frame, record, run_sql, values
 
+# Only the given datasets have patterns that a model can be expected to find.
+WITH_PATTERNS = ["sf0.001", "sf0.01"]
 
-@pytest.fixture(params=["sf0.001", "sf0.01", "awkward", "empty"])
-def dataset(request, data_root, awkward_dir, empty_dir):
-    """A dataset, and whether it has patterns that a model can be expected to find."""
-    made_up = {"awkward": awkward_dir, "empty": empty_dir}
-    return made_up.get(request.param, str(data_root / request.param)), request.param not in made_up
 
+def on_every_dataset(query):
+    return pytest.mark.parametrize(("query", "dataset"), [(query, d) for d in [*WITH_PATTERNS, "awkward", "empty"]])
 
-def test_predicted_fares_beat_the_class_mean(spark, dataset):
-    data_dir, has_patterns = dataset
-    result = queries.fare_prediction(spark, data_dir).toArrow()
+
+@on_every_dataset(queries.fare_prediction)
+def test_predicted_fares_beat_the_class_mean(dataset, data_dir, result):
     known = """
         WITH training AS (FROM fare_facts WHERE departure_date < '2025-07-01')
         SELECT flight_price_id, total_fare_bdt AS actual_fare,
@@ -34,7 +33,7 @@ def test_predicted_fares_beat_the_class_mean(spark, dataset):
     assert_same_rows(result.drop("predicted_fare"), run_sql(data_dir, known))
     actual, baseline, predicted = (column.cast(pa.float64()).to_numpy() for column in result.columns[1:])
     assert np.isfinite(predicted).all()
-    if has_patterns:
+    if dataset in WITH_PATTERNS:
         assert abs(predicted - actual).mean() <= 0.6 * abs(baseline - actual).mean()
 
 
@@ -53,9 +52,8 @@ def test_later_fares_do_not_influence_predictions(spark):
     assert predictions("99999") == pytest.approx(cheap, rel=1e-6)
 
 
-def test_the_demand_forecast_beats_last_weeks_bookings(spark, dataset):
-    data_dir, has_patterns = dataset
-    result = queries.route_demand_forecast(spark, data_dir).toArrow()
+@on_every_dataset(queries.route_demand_forecast)
+def test_the_demand_forecast_beats_last_weeks_bookings(dataset, data_dir, result):
     known = """
         SELECT source_iata, destination_iata, week_start,
                count(*) FILTER (departure_date - week_start BETWEEN 0 AND 6) AS actual_bookings,
@@ -67,7 +65,7 @@ def test_the_demand_forecast_beats_last_weeks_bookings(spark, dataset):
     actual, naive, forecast = (column.to_numpy() for column in result.columns[3:])
     assert np.isfinite(forecast).all()
     assert (forecast >= 0).all()
-    if has_patterns:
+    if dataset in WITH_PATTERNS:
         assert ((forecast - actual) ** 2).sum() <= 0.9 * ((naive - actual) ** 2).sum()
 
 
@@ -80,9 +78,8 @@ def test_the_demand_forecast_repeats_last_years_peak_and_ignores_the_future(spar
     assert [figure for _, figure in forecast] == pytest.approx([100, 100, 180, 100], rel=0.05)
 
 
-def test_route_segments_are_compact_and_settled(spark, dataset):
-    data_dir, _ = dataset
-    result = queries.route_segments(spark, data_dir).toArrow()
+@on_every_dataset(queries.route_segments)
+def test_route_segments_are_compact_and_settled(data_dir, result):
     known = """
         SELECT source_iata, destination_iata, avg(total_fare_bdt) AS avg_fare,
                avg(days_before_departure) AS avg_lead_days, avg(is_peak_season::INTEGER) AS peak_share
@@ -110,14 +107,13 @@ def test_as_many_segments_are_used_as_there_are_distinct_routes(spark, fares_of_
     assert set(labels) == set(range(len(set(fares_of_routes))))
 
 
-def test_suggested_classes_beat_the_commonest_class(spark, dataset):
-    data_dir, has_patterns = dataset
-    result = queries.suggest_cabin_class(spark, data_dir).toArrow()
+@on_every_dataset(queries.suggest_cabin_class)
+def test_suggested_classes_beat_the_commonest_class(dataset, data_dir, result):
     known = "SELECT id, class AS stated_class FROM fare_staging WHERE base_fare_bdt > 0"
     assert_same_rows(result.drop("suggested_class"), run_sql(data_dir, known))
     classes = run_sql(data_dir, "SELECT class FROM fare_facts GROUP BY class ORDER BY count(*) DESC")[0].to_pylist()
     assert set(result["suggested_class"].to_pylist()) <= set(classes)
-    if has_patterns:
+    if dataset in WITH_PATTERNS:
         stated = result.to_pandas().dropna()
         assert (stated.stated_class != stated.suggested_class).sum() <= 0.8 * (stated.stated_class != classes[0]).sum()
 
