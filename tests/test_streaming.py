@@ -1,5 +1,7 @@
 """Streams that die at the worst moment: after a table was written, before Spark noted the batch as done."""
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 
 import pytest
@@ -11,6 +13,17 @@ from farehouse.sources.warehouse import Warehouse
 from farehouse.streaming import feeds, queries, records
 from tests.support import NOW, assert_same_rows, frame, run_sql, values
 
+CRASH_AFTER = {
+    queries.stream_csv_to_kpis: "facts",
+    queries.stream_validate_and_quarantine: "quarantine",
+    queries.stream_quality_alerts: "hourly_quality",
+    queries.stream_seasonal_kpi_upsert: "season_fares",
+    queries.stream_top_routes: "monthly_top_routes",
+    queries.stream_daily_bookings_with_late: "late_facts",
+    queries.stream_drop_restaged_rows: "source_records",
+    queries.stream_match_corrections: "correction_matches",
+}
+
 
 def drain(writer):
     writer.trigger(availableNow=True).start().awaitTermination()
@@ -46,42 +59,38 @@ class Crash:
             raise PlannedStop
 
 
-@pytest.fixture
-def run_with_crash(spark, data_root, monkeypatch):
-    def run(query, table):
-        crash, data_dir = Crash(table), str(data_root / "sf0.001")
-        monkeypatch.setattr(queries, "trial_warehouse", crash.trial_warehouse)
-        monkeypatch.setattr(queries, "play_with_restart", crash.play)
-        assert_same_rows(query(spark, data_dir).toArrow(), run_sql(data_dir, sql_definition(query)))
-        assert crash.happened
-        return crash.warehouse
-
-    return run
-
-
-@pytest.mark.parametrize(
-    ("query", "table"),
-    [
-        (queries.stream_validate_and_quarantine, "quarantine"),
-        (queries.stream_quality_alerts, "hourly_quality"),
-        (queries.stream_seasonal_kpi_upsert, "season_fares"),
-        (queries.stream_top_routes, "monthly_top_routes"),
-        (queries.stream_drop_restaged_rows, "source_records"),
-        (queries.stream_match_corrections, "correction_matches"),
-    ],
-)
-def test_a_replayed_batch_loses_and_doubles_nothing(run_with_crash, query, table):
-    run_with_crash(query, table)
-
-
-def test_late_facts_are_set_aside_once(run_with_crash):
-    tables = run_with_crash(queries.stream_daily_bookings_with_late, "late_facts").tables
+@pytest.fixture(scope="module")
+def after_crash(spark, dataset_dirs):
+    """Per query, its result and the crash that it went through. The queries run side by side."""
+    current = threading.local()
+
+    def run(query):
+        current.crash = Crash(CRASH_AFTER[query])
+        return query(spark, dataset_dirs["sf0.001"]).toArrow(), current.crash
+
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(5) as pool:
+        patch.setattr(queries, "trial_warehouse", lambda *arguments: current.crash.trial_warehouse(*arguments))
+        patch.setattr(queries, "play_with_restart", lambda *arguments: current.crash.play(*arguments))
+        return {query: pool.submit(run, query) for query in CRASH_AFTER}
+
+
+@pytest.mark.parametrize("query", CRASH_AFTER)
+def test_a_replayed_batch_loses_and_doubles_nothing(after_crash, dataset_dirs, query):
+    stored, crash = after_crash[query].result()
+    assert crash.happened
+    assert_same_rows(stored, run_sql(dataset_dirs["sf0.001"], sql_definition(query)))
+
+
+def test_late_facts_are_set_aside_once(after_crash):
+    _, crash = after_crash[queries.stream_daily_bookings_with_late].result()
+    tables = crash.warehouse.tables
     late_ids = values(tables["late_facts"], "flight_price_id")
     assert len(late_ids) == len(set(late_ids)) == sum(values(tables["daily_bookings"], "late_bookings")) > 0
 
 
-def test_every_delivered_record_gets_one_id_and_one_place(run_with_crash):
-    warehouse = run_with_crash(queries.stream_csv_to_kpis, "facts")
+def test_every_delivered_record_gets_one_id_and_one_place(after_crash):
+    _, crash = after_crash[queries.stream_csv_to_kpis].result()
+    warehouse = crash.warehouse
     ids = sorted(values(warehouse.staging, "id") + values(warehouse.quarantine, "id"))
     assert ids == list(range(1, sum(values(warehouse.validation_summaries, "total_rows")) + 1))
     fact_ids = values(warehouse.facts, "flight_price_id")
