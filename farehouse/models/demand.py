@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.runtime import materialize
@@ -19,38 +19,20 @@ PRIOR_BOOKINGS = 30
 def forecast_demand(facts: DataFrame, start: date, weeks: int = 12, half_life_weeks: float = 20.0) -> DataFrame:
     """Forecast the ``weeks`` from ``start`` on for every route, using only departures before ``start``.
 
-    A forecast is the route's level, an exponentially weighted mean of its weekly bookings, times the
-    week's seasonal index. Most routes are too thin to show a season, so the index comes from the whole
-    network: its bookings in the same week a year ago, over the level it had when that horizon began.
+    A forecast is the route's level, an exponentially weighted mean of its weekly bookings since it
+    opened, times the week's seasonal index. Most routes are too thin to show a season, so the index
+    comes from the whole network.
     """
     decay = 0.5 ** (1 / half_life_weeks)
-    age = -_week_number(start)
+    history = facts.where(F.col("departure_date") < start)
+    weekly = materialize(_without_spikes(history.groupBy(*ROUTE, (-_week_number(start)).alias("age")).count()))
+    history_weeks, indexes = _seasonal_indexes(weekly, weeks, decay)
 
-    def weighted_bookings(weeks_ago: int) -> Column:
-        weight = F.pow(F.lit(decay), F.col("age") - weeks_ago - 1)
-        return F.sum(F.when(F.col("age") > weeks_ago, weight * F.col("count")).otherwise(0.0))
-
-    weekly = materialize(facts.where(F.col("departure_date") < start).groupBy(*ROUTE, age.alias("age")).count())
-    history_weeks, weighted_year_ago, *booked_year_ago = weekly.agg(
-        F.max("age"),
-        weighted_bookings(WEEKS_PER_YEAR),
-        *(
-            F.sum(F.when(F.col("age") == WEEKS_PER_YEAR - week % WEEKS_PER_YEAR, F.col("count")).otherwise(0))
-            for week in range(weeks)
-        ),
-    ).first()
-    history_weeks = history_weeks or 1
-
-    def total_weight(span: int) -> float:
-        return (1 - decay**span) / (1 - decay)
-
-    indexes = [1.0] * weeks
-    if history_weeks > WEEKS_PER_YEAR:
-        level_year_ago = weighted_year_ago / total_weight(history_weeks - WEEKS_PER_YEAR)
-        indexes = [(booked + PRIOR_BOOKINGS) / (level_year_ago + PRIOR_BOOKINGS) for booked in booked_year_ago]
+    # A route may have been open for a few of its usual gaps before its first booking.
+    weeks_open = F.least(F.max("age") * (1 + 3 / F.sum("count")), F.lit(history_weeks))
     return (
         weekly.groupBy(*ROUTE)
-        .agg((weighted_bookings(0) / total_weight(history_weeks)).alias("level"))
+        .agg(_level(decay, weeks_ago=0, span=weeks_open).alias("level"))
         .select("*", F.posexplode(F.lit(indexes)).alias("week", "seasonal_index"))
         .select(
             *ROUTE,
@@ -60,6 +42,37 @@ def forecast_demand(facts: DataFrame, start: date, weeks: int = 12, half_life_we
     )
 
 
+def _without_spikes(weekly: DataFrame) -> DataFrame:
+    """Pull a week far above a route's third-best down to it: that is a charter or a double load, not demand."""
+    busiest_first = (
+        Window.partitionBy(*ROUTE)
+        .orderBy(F.desc("count"))
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    third_best = F.nth_value("count", 3).over(busiest_first)
+    is_spike = F.col("count") > 3 * third_best + 10
+    return weekly.withColumn("count", F.when(is_spike, third_best).otherwise(F.col("count")))
+
+
+def _level(decay: float, weeks_ago: int, span: Column) -> Column:
+    """An aggregate: the weighted mean of weekly bookings over the ``span`` weeks that ended ``weeks_ago``."""
+    weight = F.when(F.col("age") > weeks_ago, F.pow(F.lit(decay), F.col("age") - weeks_ago - 1))
+    return F.try_divide(F.sum(weight * F.col("count")) * (1 - decay), 1 - F.pow(F.lit(decay), span))
+
+
+def _seasonal_indexes(weekly: DataFrame, weeks: int, decay: float) -> tuple[int, list[float]]:
+    """The weeks of history, and for each week ahead the network's bookings a year earlier over its level then."""
+    year_earlier = [F.col("age") == WEEKS_PER_YEAR - week % WEEKS_PER_YEAR for week in range(weeks)]
+    history_weeks, level, *booked = weekly.agg(
+        F.max("age"),
+        _level(decay, WEEKS_PER_YEAR, span=F.max("age") - WEEKS_PER_YEAR),
+        *(F.sum(F.when(that_week, F.col("count")).otherwise(0)) for that_week in year_earlier),
+    ).first()
+    if level is None:
+        return history_weeks or 1, [1.0] * weeks
+    return history_weeks, [(bookings + PRIOR_BOOKINGS) / (level + PRIOR_BOOKINGS) for bookings in booked]
+
+
 def backtest_demand(facts: DataFrame, start: date, weeks: int = 12) -> DataFrame:
     """The forecast from ``start`` beside what happened, and beside the naive guess of the week before."""
     around_start = F.col("departure_date").between(start - timedelta(weeks=1), start + timedelta(weeks=weeks, days=-1))

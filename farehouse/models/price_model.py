@@ -20,6 +20,9 @@ COEFFICIENTS = 1 << 16
 # Every factor is pulled towards 1 as if by this many bookings, which steadies thin routes.
 PRIOR_BOOKINGS = 1.0
 
+# Beyond this many equal bookings their weight grows only by the square root, so mass copies can't set prices.
+FULL_WEIGHT_BOOKINGS = 100
+
 
 @dataclass(frozen=True)
 class PriceModel:
@@ -38,23 +41,24 @@ class PriceModel:
     def fit(cls, bookings: DataFrame, price: str, factors: Sequence[str]) -> PriceModel:
         """Fit on all ``bookings`` with a positive ``price``.
 
-        Bookings with equal traits are first reduced to a weight and a mean, which leaves the fit
-        unchanged. So the table is read once, and the solver iterates over those cells only.
+        Bookings with equal traits are first reduced to their mean, so the table is read once and the
+        solver iterates over those cells only.
         """
+        weight = F.least(F.count("*"), F.sqrt(FULL_WEIGHT_BOOKINGS * F.count("*")))
         cells, measured = materialize_and_measure(
             _with_periods(bookings.where(F.col(price) > 0))
             .groupBy(*ROUTE, *factors, "lead_band", "quarter")
-            .agg(F.count("*").alias("weight"), F.avg(F.ln(price)).alias("label"))
+            .agg(weight.alias("weight"), F.avg(F.ln(price)).alias("label"))
             .transform(_with_features, factors)
             .select("features", "weight", "label", "quarter"),
-            bookings=F.sum("weight"),
+            weight=F.sum("weight"),
             last_quarter=F.max("quarter"),
             spread=F.stddev_pop("label"),
         )
-        if not measured["bookings"]:
+        if not measured["weight"]:
             return cls(tuple(factors), 0, None)
-        # Spark averages the loss over the bookings and divides the penalty by the labels' spread.
-        penalty = PRIOR_BOOKINGS * measured["spread"] / measured["bookings"]
+        # Spark averages the loss over the weights and divides the penalty by the labels' spread.
+        penalty = PRIOR_BOOKINGS * measured["spread"] / measured["weight"]
         solver = LinearRegression(
             weightCol="weight", predictionCol="log_price", regParam=penalty, standardization=False, tol=1e-4
         )

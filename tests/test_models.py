@@ -78,6 +78,19 @@ def test_the_demand_forecast_repeats_last_years_peak_and_ignores_the_future(spar
     assert [figure for _, figure in forecast] == pytest.approx([100, 100, 180, 100], rel=0.05)
 
 
+def test_the_demand_forecast_is_misled_neither_by_a_spike_nor_by_a_late_opening(spark):
+    start = date(2025, 10, 6)
+    weekly = {"spiked": dict.fromkeys(range(-40, 0), 20) | {-2: 3000}, "young": dict.fromkeys(range(-5, 0), 20)}
+    facts = [
+        fact(0, route=("A", name), day=start + timedelta(weeks=week))
+        for name, bookings in weekly.items()
+        for week, count in bookings.items()
+        for _ in range(count)
+    ]
+    forecast = demand.forecast_demand(frame(spark, FACTS, facts), start, weeks=1)
+    assert values(forecast, "forecast_bookings") == pytest.approx([20, 20], rel=0.05)
+
+
 @on_every_dataset(queries.route_segments)
 def test_route_segments_are_compact_and_settled(data_dir, result):
     known = """
