@@ -11,6 +11,8 @@ from farehouse.operators.enrich import FACT_NAMES
 from farehouse.runtime import materialize
 from farehouse.schemas import MONEY_TOTAL, ROUTE, ROUTE_CLASS
 
+_SERVICE = ["airline", *ROUTE]
+
 
 def price_advice(facts: DataFrame, min_bookings: int = 10) -> DataFrame:
     """The single fare that earns most for each route, class, season and booking window.
@@ -71,18 +73,17 @@ def network_advice(facts: DataFrame, upcoming: DataFrame, period_days: int = 365
 
     ``revenue_at_stake_bdt`` is the route's recent revenue for the airline, or that share of the route's.
     """
-    service = ["airline", *ROUTE]
-    services = materialize(
-        _recent_and_previous(facts, service, period_days)
-        .join(_on_sale(upcoming), service, "full")
-        .fillna(0)
-    )
-    flown = services.where(F.col("recent_bookings") > 0)
+    history = _recent_and_previous(facts, period_days)
+    services = materialize(history.join(_on_sale(upcoming), _SERVICE, "full").fillna(0))
     standards = services.groupBy("airline").agg(
         ratio(F.sum("recent_bookings"), F.count_if(F.col("recent_bookings") > 0)).alias("usual_bookings"),
         ratio(F.sum("upcoming_bookings"), F.sum("upcoming_flights")).alias("usual_load"),
     )
+    changes, additions = _changes(services, standards, min_bookings), _additions(services, standards, min_bookings)
+    return changes.unionByName(additions, allowMissingColumns=True)
+
 
+def _changes(services: DataFrame, standards: DataFrame, min_bookings: int) -> DataFrame:
     recent, previous = F.col("recent_bookings"), F.col("previous_bookings")
     load = ratio("upcoming_bookings", "upcoming_flights")
     thriving = (recent >= min_bookings) & (recent > previous) & (load > F.col("usual_load"))
@@ -92,38 +93,41 @@ def network_advice(facts: DataFrame, upcoming: DataFrame, period_days: int = 365
         & F.coalesce(recent < F.col("usual_bookings"), F.lit(True))
         & (F.col("upcoming_bookings") < min_bookings)
     )
-    changes = services.join(standards, "airline").select(
-        *service,
+    judged = services.join(standards, "airline").select(
+        *_SERVICE,
         F.when(thriving, "increase").when(fading, "drop").alias("action"),
         recent,
         previous,
         load.alias("bookings_per_flight"),
         F.col("recent_revenue").cast(MONEY_TOTAL).alias("revenue_at_stake_bdt"),
     )
+    return judged.where(F.isnotnull("action"))
 
+
+def _additions(services: DataFrame, standards: DataFrame, min_bookings: int) -> DataFrame:
+    flown = services.where(F.col("recent_bookings") > 0)
     sharers = F.count("*") + 1
     openings = (
         flown.where("source_iata != destination_iata")
         .groupBy(*ROUTE)
         .agg(
-            (F.sum(recent) / sharers).alias("expected_bookings"),
+            (F.sum("recent_bookings") / sharers).alias("expected_bookings"),
             mean_money(F.sum("recent_revenue"), sharers, MONEY_TOTAL).alias("revenue_at_stake_bdt"),
         )
         .where(F.col("expected_bookings") >= min_bookings)
     )
     stations = flown.select("airline", F.explode(F.array(*ROUTE))).distinct()
-    additions = (
+    return (
         openings.join(stations.toDF("airline", "source_iata"), "source_iata")
         .join(stations.toDF("airline", "destination_iata"), ["airline", "destination_iata"], "left_semi")
-        .join(services, service, "left_anti")
+        .join(services, _SERVICE, "left_anti")
         .join(standards, "airline")
         .where("expected_bookings >= usual_bookings")
-        .select(*service, F.lit("add").alias("action"), "revenue_at_stake_bdt", "expected_bookings")
+        .select(*_SERVICE, F.lit("add").alias("action"), "revenue_at_stake_bdt", "expected_bookings")
     )
-    return changes.where(F.isnotnull("action")).unionByName(additions, allowMissingColumns=True)
 
 
-def _recent_and_previous(facts: DataFrame, keys: list[str], period_days: int) -> DataFrame:
+def _recent_and_previous(facts: DataFrame, period_days: int) -> DataFrame:
     last_day = F.lit(facts.agg(F.max("departure_date")).first()[0]).cast("date")
 
     def in_last(days: int) -> Column:
@@ -132,7 +136,7 @@ def _recent_and_previous(facts: DataFrame, keys: list[str], period_days: int) ->
     is_recent = in_last(period_days)
     return (
         facts.where(in_last(2 * period_days))
-        .groupBy(*keys)
+        .groupBy(*_SERVICE)
         .agg(
             F.count_if(is_recent).alias("recent_bookings"),
             F.count_if(~is_recent).alias("previous_bookings"),
