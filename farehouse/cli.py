@@ -20,6 +20,7 @@ from farehouse.runs import DEFAULT_POLICY, Policy, Run
 from farehouse.session import build_session
 from farehouse.sources.datasets import TABLES
 from farehouse.sources.deliveries import scan_csv
+from farehouse.sources.tables import Table
 from farehouse.sources.warehouse import Warehouse
 from farehouse.streaming.deliveries import load_arriving_files
 
@@ -35,7 +36,7 @@ _LOADS = {
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command. Returns 1 if the data was refused by the gate or for its keys."""
+    """Run one command. Returns 1 if the batch was refused: by the gate, for its keys, or as not ready."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("farehouse").setLevel(logging.INFO)
@@ -50,7 +51,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             result = named_queries()[args.name](spark, args.dataset)
         else:
             result = args.job(Warehouse(spark, args.warehouse), _run(args), args)
-    except (QualityGateError, KeyConflictError) as refusal:
+    except (QualityGateError, KeyConflictError, validate.StageOrderError) as refusal:
         print(refusal, file=sys.stderr)
         return 1
     if isinstance(result, DataFrame):
@@ -72,6 +73,12 @@ def _run(args: argparse.Namespace) -> Run:
     return Run(args.batch_id or f"{args.command}-{time:%Y%m%dT%H%M%S}", time, policy)
 
 
+def _table(warehouse: Warehouse, name: str) -> Table:
+    if name not in warehouse.tables:
+        raise SystemExit(f"There is no table {name!r}. Choose from: {', '.join(warehouse.tables)}.")
+    return warehouse.tables[name]
+
+
 def _init(warehouse: Warehouse, run: Run, args: argparse.Namespace) -> None:
     """Create the seven tables unless they exist."""
     setup.init_staging_tables(warehouse.spark, warehouse.location)
@@ -80,7 +87,7 @@ def _init(warehouse: Warehouse, run: Run, args: argparse.Namespace) -> None:
 
 def _attach(warehouse: Warehouse, run: Run, args: argparse.Namespace) -> None:
     """Add existing Parquet data to a table without copying it."""
-    warehouse.tables[args.table].attach(args.path, args.batch_id)
+    _table(warehouse, args.table).attach(args.path, args.batch_id)
 
 
 def _etl(warehouse: Warehouse, run: Run, args: argparse.Namespace) -> DataFrame:
@@ -148,7 +155,7 @@ def _watch(warehouse: Warehouse, run: Run, args: argparse.Namespace) -> None:
 
 def _show(warehouse: Warehouse, run: Run, args: argparse.Namespace) -> DataFrame:
     """Show or export a table."""
-    return warehouse.tables[args.table].read(args.batch_id)
+    return _table(warehouse, args.table).read(args.batch_id)
 
 
 def _parser() -> argparse.ArgumentParser:

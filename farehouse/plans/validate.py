@@ -22,6 +22,10 @@ log = logging.getLogger(__name__)
 VALIDATED = "validated"
 
 
+class StageOrderError(LookupError):
+    """A stage was started for a batch that hasn't been through the stage before."""
+
+
 def validate_batch(warehouse: Warehouse, run: Run) -> Row:
     """Validate the staged rows of a batch and return its published summary.
 
@@ -48,7 +52,7 @@ def is_validated(warehouse: Warehouse, run: Run) -> bool:
 def _validate(warehouse: Warehouse, run: Run, files: DataFrame | None) -> None:
     staged = warehouse.staging.segments(run.batch_id)
     if not staged:
-        raise LookupError(f"Batch {run.batch_id!r} has not been staged.")
+        raise StageOrderError(f"Batch {run.batch_id!r} has not been staged.")
     if is_validated(warehouse, run):
         return
     if all(segment.stage == INGESTED for segment in staged):

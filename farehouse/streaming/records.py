@@ -61,7 +61,7 @@ def drop_restaged_rows(staged: DataFrame, survivors: Table, checkpoint: str) ->
             return
         arrived = batch.withColumn("copies", F.lit(1))
         records = broadcast_if_small(batch.select(*_SOURCE_RECORD).distinct())
-        same_files = within_key_range(survivors.read(), batch, "file_name")
+        same_files = within_key_range(survivors.read(), records, "file_name")
         earlier = materialize(same_files.join(records, _SOURCE_RECORD, "left_semi"))
         survivors.merge(first_copies(earlier.unionByName(arrived)), load, delete_keys=earlier)
 

@@ -1,11 +1,13 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from farehouse.catalog import named_queries
 from farehouse.cli import main
 from farehouse.sources.datasets import table_path
-from tests.support import NOW, invalid_record, record, values, write_csv, write_dataset
+from tests.support import NOW, fact, invalid_record, record, values, write_csv, write_dataset
 
 
 @pytest.fixture
@@ -36,6 +38,31 @@ def test_a_failed_gate_is_exit_status_1(farehouse, warehouse, inbox, capsys):
     assert "1 of 2 records" in capsys.readouterr().err
 
 
+def test_a_stage_out_of_order_or_an_unknown_table_is_explained(farehouse, warehouse, capsys):
+    assert farehouse("load", warehouse.location, "--batch-id", "b1") == 1
+    assert "has not been validated" in capsys.readouterr().err
+    with pytest.raises(SystemExit, match="top_routes"):
+        farehouse("show", warehouse.location, "routes")
+
+
+def test_attached_history_is_merged_cleaned_and_compacted(farehouse, warehouse, tmp_path, capsys):
+    history = [fact(1), fact(2, batch_id="again"), fact(3, airline="Edited")]
+    dataset = write_dataset(tmp_path, fare_facts=history, fare_staging=[record(id=3)])
+    for table in ("facts", "staging"):
+        assert farehouse("attach", warehouse.location, table, table_path(dataset, f"fare_{table}")) == 0
+    assert farehouse("load", warehouse.location, "--mode", "merge") == 0
+    assert values(warehouse.airline_bookings, "airline", "booking_count") == [("Alpha Air", 3)]
+    assert farehouse("remove-reloads", warehouse.location) == 0
+    capsys.readouterr()
+
+    assert farehouse("compact", warehouse.location) == 0
+
+    assert values(warehouse.facts, "flight_price_id") == [1, 3]
+    unused = tuple(capsys.readouterr().out.splitlines())
+    assert unused
+    assert not any(path.startswith(unused) for table in warehouse.tables.values() for path in table.paths())
+
+
 def test_watching_catches_up_and_stops(farehouse, warehouse, inbox, tmp_path):
     write_csv(inbox / "a.csv", [record()])
     assert farehouse("watch", warehouse.location, inbox, tmp_path / "progress") == 0
@@ -47,3 +74,8 @@ def test_queries_are_listed_and_their_results_exported(spark, farehouse, awkward
     assert len(capsys.readouterr().out.splitlines()) == len(named_queries())
     assert farehouse("query", "kpi_top_routes", awkward_dir, "--output", tmp_path / "top") == 0
     assert spark.read.parquet(str(tmp_path / "top")).count() == 20
+
+
+def test_the_readme_lists_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
+    assert [name for name in named_queries() if f"`{name}`" not in readme] == []

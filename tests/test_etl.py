@@ -13,7 +13,7 @@ from farehouse.plans.etl import run_etl, run_etl_per_file
 from farehouse.plans.ingest import ingest_csv, ingest_new_files
 from farehouse.plans.load import load_batch
 from farehouse.plans.trial import PlannedStop, stopping_after_write
-from farehouse.plans.validate import validate_batch
+from farehouse.plans.validate import StageOrderError, validate_batch
 from farehouse.runs import Policy, Run
 from farehouse.sources.deliveries import scan_csv
 from farehouse.sources.warehouse import Warehouse
@@ -129,10 +129,10 @@ def test_a_total_that_does_not_fit_fails_the_load(warehouse, inbox):
 
 
 def test_stages_must_come_in_order_and_validating_again_changes_nothing(warehouse, delivery):
-    with pytest.raises(LookupError, match="staged"):
+    with pytest.raises(StageOrderError, match="staged"):
         validate_batch(warehouse, RUN)
     ingest_csv(warehouse, delivery, RUN)
-    with pytest.raises(LookupError, match="validated"):
+    with pytest.raises(StageOrderError, match="validated"):
         load_batch(warehouse, RUN)
     summary, before = validate_batch(warehouse, RUN), contents(warehouse)
     assert validate_batch(warehouse, RUN) == summary
