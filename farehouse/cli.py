@@ -16,8 +16,11 @@ from farehouse.catalog import named_queries
 from farehouse.operators.keys import KeyConflictError
 from farehouse.operators.quality import QualityGateError
 from farehouse.plans import etl, ingest, kpis, load, repairs, setup, validate
+from farehouse.plans.database import export_kpis
+from farehouse.plans.lookups import LAYOUTS, LookupTable
 from farehouse.runs import DEFAULT_POLICY, Policy, Run
 from farehouse.session import build_session
+from farehouse.sources.database import Database
 from farehouse.sources.datasets import TABLES
 from farehouse.sources.deliveries import scan_csv
 from farehouse.sources.tables import Table
@@ -146,6 +149,17 @@ def _compact(warehouse: Warehouse, run: Run, args: argparse.Namespace) -> None:
             print(folder)
 
 
+def _lookups(warehouse: Warehouse, run: Run, args: argparse.Namespace) -> None:
+    """Copy facts, staging and quarantine to a new folder, laid out for lookups by month and route."""
+    for layout in LAYOUTS:
+        LookupTable.build(warehouse.table(layout.spec).read(), args.path, layout)
+
+
+def _export_kpis(warehouse: Warehouse, run: Run, args: argparse.Namespace) -> None:
+    """Copy the four KPI tables to the SQL database at a JDBC URL."""
+    export_kpis(warehouse, Database(warehouse.spark, args.url))
+
+
 def _watch(warehouse: Warehouse, run: Run, args: argparse.Namespace) -> None:
     """Load CSV files as they arrive in a folder."""
     writer = load_arriving_files(warehouse, args.path, args.checkpoint, run.policy)
@@ -195,6 +209,8 @@ def _parser() -> argparse.ArgumentParser:
     add("rollback", _rollback, "batch")
     add("remove-reloads", _remove_reloads)
     add("compact", _compact)
+    add("lookups", _lookups, "path")
+    add("export-kpis", _export_kpis, "url")
     add("watch", _watch, "path", "checkpoint").add_argument(
         "--every", help="keep polling at this interval, such as '5 minutes'; by default stop when caught up"
     )

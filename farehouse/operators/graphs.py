@@ -109,16 +109,15 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     links = broadcast_if_small(shares.union(nodes.select("node", "node", F.lit(0.0), F.lit(1.0))))
 
     flows = [f"flow_{step}" for step in range(_STEPS_PER_CYCLE + 1)]
-    products = [f"sum({a} * {b} / greatest(rank, 1))" for a in flows for b in flows]
+    products = F.array(*(F.expr(f"zeroifnull(sum({a} * {b} / greatest(rank, 1)))") for a in flows for b in flows))
     state = nodes.select("node", F.lit(0.0).alias("rank"), F.lit(1.0).alias(flows[0]))
     for _ in range(_MAX_CYCLES):
         for step in range(_STEPS_PER_CYCLE):
             kept = [F.expr(f"sum(stays * {name}) AS {name}") for name in ("rank", *flows[: step + 1])]
             passed_on = F.expr(f"sum(share * {flows[step]}) AS {flows[step + 1]}")
             state = state.join(links, "node").groupBy(F.col("target").alias("node")).agg(*kept, passed_on)
-        state = materialize(state)
-        gram = np.array([value or 0.0 for value in state.selectExpr(*products).first()]).reshape(len(flows), -1)
-        rank_weights, residual_weights = _least_residual_weights(gram)
+        state, measured = materialize_and_measure(state, gram=products)
+        rank_weights, residual_weights = _least_residual_weights(np.reshape(measured["gram"], (len(flows), -1)))
         state = state.select(
             "node",
             (F.col("rank") + _weighted_sum(flows, rank_weights)).alias("rank"),

@@ -30,7 +30,7 @@ class Layout:
         return F.year(day) * 100 + F.month(day)
 
 
-# Seasons follow the calendar and airlines keep to their routes, so lookups by those skip most files too.
+# Seasons follow the calendar and airlines keep to their routes, so lookups by those skip some data too.
 FACT_LAYOUT = Layout(FACTS, "departure_date", ("source_iata", "destination_iata", "airline", "seasonality"))
 STAGING_LAYOUT = Layout(STAGING, "departure_date_time", ("source", "destination", "seasonality"))
 QUARANTINE_LAYOUT = Layout(QUARANTINE, "quarantine_timestamp", ("quarantine_reason_summary",))

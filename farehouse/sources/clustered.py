@@ -6,6 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+# A page is the least that a lookup reads from a file, so it is kept to a tenth of Parquet's default.
+ROWS_PER_PAGE = 2_000
+
 
 def write_clustered(rows: DataFrame, folder: str, partition_by: Sequence[str], sort_by: Sequence[str]) -> None:
     """Write ``rows`` to a new folder so that filters on the given columns skip unrelated data.
@@ -15,4 +18,5 @@ def write_clustered(rows: DataFrame, folder: str, partition_by: Sequence[str], s
     with a unique column: the busiest value is then spread over as many files as it needs.
     """
     order = [*partition_by, *sort_by]
-    rows.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy(*partition_by).parquet(folder)
+    clustered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    clustered.write.partitionBy(*partition_by).option("parquet.page.row.count.limit", ROWS_PER_PAGE).parquet(folder)

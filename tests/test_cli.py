@@ -6,6 +6,8 @@ import pytest
 
 from farehouse.catalog import named_queries
 from farehouse.cli import main
+from farehouse.plans.lookups import FACT_LAYOUT, LookupTable
+from farehouse.sources.database import embedded_database
 from farehouse.sources.datasets import table_path
 from tests.support import NOW, fact, invalid_record, record, values, write_csv, write_dataset
 
@@ -63,6 +65,16 @@ def test_attached_history_is_merged_cleaned_and_compacted(farehouse, warehouse,
     assert not any(path.startswith(unused) for table in warehouse.tables.values() for path in table.paths())
 
 
+def test_copies_for_lookups_and_dashboards(spark, farehouse, warehouse, tmp_path):
+    warehouse.facts.attach(table_path(write_dataset(tmp_path, fare_facts=[fact(1)]), "fare_facts"))
+    assert farehouse("lookups", warehouse.location, tmp_path / "lookups") == 0
+    assert values(LookupTable(spark, str(tmp_path / "lookups"), FACT_LAYOUT).rows()) == values(warehouse.facts)
+    with embedded_database(spark) as database:
+        assert farehouse("refresh-kpis", warehouse.location) == 0
+        assert farehouse("export-kpis", warehouse.location, database.url) == 0
+        assert values(spark.read.jdbc(database.url, "top_routes")) == values(warehouse.top_routes) != []
+
+
 def test_watching_catches_up_and_stops(farehouse, warehouse, inbox, tmp_path):
     write_csv(inbox / "a.csv", [record()])
     assert farehouse("watch", warehouse.location, inbox, tmp_path / "progress") == 0
