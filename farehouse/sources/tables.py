@@ -77,8 +77,14 @@ class Table:
 
     def version(self) -> int:
         """How many versions have been published; 0 if the table doesn't exist."""
-        names = self._files.names_in(f"{self.location}/versions")
-        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        version, _ = self._last_read
+        if version == 0:
+            names = self._files.names_in(f"{self.location}/versions")
+            return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        # A stream publishes too many versions to list them again for every batch.
+        while self._files.exists(self._version_path(version + 1)):
+            version += 1
+        return version
 
     def segments(self, load: str | None = None) -> list[Segment]:
         """The current segments: all of them, or those of one load."""

@@ -116,6 +116,19 @@ def test_the_second_of_two_jobs_that_replace_the_same_rows_fails(table, pairs):
     assert values(table) == [(1, "winner")]
 
 
+def test_changes_made_through_another_handle_are_seen(spark, table, pairs):
+    table.append(pairs({1: "a"}))
+    other = Table(spark, str(Path(table.location).parent), SPEC)
+    other.append(pairs({2: "b"}))
+    other.delete_keys(pairs({1: None}))
+    assert values(table) == [(2, "b")]
+
+
+def test_rows_that_lack_a_column_are_refused(table, pairs):
+    with pytest.raises(ValueError, match="value"):
+        table.append(pairs({1: "a"}).drop("value"))
+
+
 def test_a_copied_folder_is_an_independent_table(spark, table, pairs, tmp_path):
     table.append(pairs({1: "a", 2: "b"}))
     shutil.copytree(table.location, tmp_path / "copy" / SPEC.name)
