@@ -20,6 +20,8 @@ _INCLUDE = re.compile(r"^-- include (\w+)", re.MULTILINE)
 def sql_definition(query: Callable[..., object]) -> str | None:
     """The SQL that defines a named query, or None if its result isn't fixed exactly."""
     package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
     path = resources.files(package) / "sql" / f"{query.__name__}.sql"
     return _expand(path.read_text("utf-8")) if path.is_file() else None
 
