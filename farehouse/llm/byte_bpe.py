@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from farehouse.llm.batches import per_text
 from farehouse.llm.frames import utf8
-from farehouse.llm.token_cache import LOT_BYTES, TOKEN_ID, TokenCache
-from farehouse.llm.words import binary_array, offsets_of
+from farehouse.llm.token_cache import ID_BYTES, TokenCache, pack_ids
+from farehouse.llm.words import offsets_of
 
 # How GPT-2 style vocabularies split a text into the words within which bytes are merged.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -45,7 +45,7 @@ class ByteBpe:
         word of n bytes takes O(n log n) steps, so even a text without any space is no problem.
         """
         encoder = self._encoder
-        return per_text(lambda texts: encoder.value.encode(texts), "binary", utf8(text), LOT_BYTES)
+        return per_text(lambda texts: encoder.value.encode(texts), "binary", utf8(text))
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that ids from ``encode`` stand for: none for null, and null if an id is unknown or cut short."""
@@ -108,20 +108,18 @@ class _Encoder:
     def __init__(self, ranks: dict[bytes, int], pattern: str) -> None:
         self._ranks = ranks
         self._splitter = regex.compile(pattern)
-        self._cache = TokenCache(self._merge_each)
+        self._cache = TokenCache(self._encode_word)
 
     def encode(self, texts: list[bytes]) -> pa.Array:
-        words = [pa.array(self._splitter.findall(text.decode(errors="replace")), pa.large_string()) for text in texts]
-        bounds = offsets_of(np.fromiter(map(len, words), np.int64))
-        ids, bounds = self._cache.encode(pa.concat_arrays(words).cast(pa.large_binary()), bounds)
-        return binary_array(ids, bounds * TOKEN_ID.itemsize).cast(pa.binary())
+        words = (self._splitter.findall(text.decode(errors="replace")) for text in texts)
+        return pa.array(map(self._cache.encode, words), pa.binary())
 
-    def _merge_each(self, words: list[bytes]) -> list[list[int]]:
-        return [merge_bytes(word, self._ranks) for word in words]
+    def _encode_word(self, word: str) -> bytes:
+        return pack_ids(merge_bytes(word.encode(), self._ranks))
 
 
 def _decode(encoded: list[bytes], tokens: pa.Array) -> pa.Array:
-    counts, spare = np.divmod(np.fromiter(map(len, encoded), np.int64), TOKEN_ID.itemsize)
-    ids = np.concatenate([np.frombuffer(data, TOKEN_ID, count) for data, count in zip(encoded, counts, strict=True)])
+    counts, spare = np.divmod(np.fromiter(map(len, encoded), np.int64), ID_BYTES)
+    ids = np.concatenate([np.frombuffer(data, "<u4", count) for data, count in zip(encoded, counts, strict=True)])
     spelt = tokens.take(pa.array(ids, mask=ids >= len(tokens)))
     return pc.binary_join(pa.ListArray.from_arrays(offsets_of(counts), spelt, mask=pa.array(spare > 0)), b"")

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import os
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +13,7 @@ from farehouse.llm.batches import Columns, map_lots
 from farehouse.llm.bins import place_items, size_histogram
 from farehouse.llm.frames import KEY, document_key, store, utf8
 from farehouse.llm.nnls import plan_windows
-from farehouse.llm.token_cache import LOT_BYTES, TOKEN_ID, TokenCache
-from farehouse.llm.words import Words, binary_array, offsets_of, places_within
+from farehouse.llm.token_cache import ID_BYTES, TokenCache, pack_ids
 
 WINDOW = 4096
 END_ID = 2
@@ -44,10 +41,11 @@ def pack_documents(
     encoder = documents.sparkSession.sparkContext.broadcast(_Encoder(Path(tokenizer_path).read_text("utf-8")))
 
     def cut(lot: pa.RecordBatch) -> Columns:
-        return _pieces(lot, *encoder.value.encode(lot["text"].to_pylist()), window, end_id)
+        end = pack_ids([end_id])
+        return _pieces(lot, [encoder.value.encode(text) + end for text in lot["text"].to_pylist()], window)
 
     texts = documents.select(*document_key(), F.col("doc_id").cast("long"), utf8().alias("text"))
-    pieces = map_lots(texts, cut, _PIECE, LOT_BYTES)
+    pieces = map_lots(texts, cut, _PIECE)
     pieces = store(pieces.withColumn("serial", F.monotonically_increasing_id()))
     order = [*KEY, "start", "serial"]
     items = pieces.select(F.col("length").alias("size"), *order)
@@ -64,7 +62,7 @@ def assemble_sequences(pieces: DataFrame, window: int = WINDOW, pad_id: int = 0)
     """
     tokens, in_order = F.col("tokens"), F.col("pieces")
     padding = F.when(F.bit_count(tokens) == 1, 0).otherwise(window - tokens).cast("int")
-    pads = F.unhex(F.repeat(F.lit(np.array(pad_id, TOKEN_ID).tobytes().hex()), padding))
+    pads = F.unhex(F.repeat(F.lit(pack_ids([pad_id]).hex()), padding))
     return (
         pieces.groupBy("sequence_id")
         .agg(F.sum("length").alias("tokens"), F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces"))
@@ -78,45 +76,42 @@ def assemble_sequences(pieces: DataFrame, window: int = WINDOW, pad_id: int = 0)
 
 
 class _Encoder:
-    """A tokenizer that works word by word, through a cache, if it is of the kind that drops white space."""
+    """A tokenizer that works word by word, through a cache, if a probe shows that this gives the same ids.
 
-    _PROBE = " Two  words,\n\tand a 3rd. \r\n"
+    That holds for the kind that drops white space. Any other is given whole texts.
+    """
+
+    _PROBE = b" Two  words,\n\tand a 3rd qzxjunknown. \r\n"
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, *by_word = (
-            self._tokenizer.encode(text, add_special_tokens=False).ids for text in (self._PROBE, *self._PROBE.split())
-        )
-        wordwise = whole == [token for ids in by_word for token in ids]
-        self._cache = TokenCache(self._encode_each) if wordwise else None
-
-    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        if self._cache is None:
-            by_text = [np.array(*self._encode_each([text]), TOKEN_ID) for text in texts]
-            return np.concatenate(by_text), offsets_of([len(ids) for ids in by_text])
-        words = Words(texts)
-        return self._cache.encode(words.strings, words.bounds)
-
-    def _encode_each(self, texts: list[bytes]) -> list[list[int]]:
-        # A task has one core, whereas the library would start a thread for each core of the machine.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        strings = [text.decode(errors="replace") for text in texts]
-        return [encoded.ids for encoded in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-
-
-def _pieces(lot: pa.RecordBatch, ids: np.ndarray, bounds: np.ndarray, window: int, end_id: int) -> Columns:
-    ids = np.insert(ids, bounds[1:], end_id)
-    doc_tokens = np.diff(bounds) + 1
-    counts = -(-doc_tokens // window)
-    owners = np.repeat(np.arange(len(lot)), counts)
-    starts = places_within(counts) * window
-    lengths = np.minimum(doc_tokens[owners] - starts, window)
+        self._cache = TokenCache(self._encode_word)
+        self._by_word = self._cache.encode(self._PROBE.split()) == self._encode_whole(self._PROBE)
+
+    def encode(self, text: bytes) -> bytes:
+        return self._cache.encode(text.split()) if self._by_word else self._encode_whole(text)
+
+    def _encode_whole(self, text: bytes) -> bytes:
+        return pack_ids(self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+
+    def _encode_word(self, word: bytes) -> bytes:
+        """Normalizing and splitting take most of a tokenizer's time, and the commonest shapes of word can do without."""
+        if word.isalpha() and word.islower():
+            return pack_ids([token.id for token in self._tokenizer.model.tokenize(word.decode())])
+        if word.endswith((b".", b",")) and word[-2:-1].isalpha():
+            return self._cache[word[:-1]] + self._cache[word[-1:]]
+        return self._encode_whole(word)
+
+
+def _pieces(lot: pa.RecordBatch, encoded: list[bytes], window: int) -> Columns:
+    tokens = [len(ids) // ID_BYTES for ids in encoded]
+    places = [(row, start) for row, count in enumerate(tokens) for start in range(0, count, window)]
     return {
-        **{name: lot[name].take(owners) for name in (*KEY, "doc_id")},
-        "start": starts,
-        "length": lengths,
-        "doc_tokens": doc_tokens[owners],
-        "ids": binary_array(ids, offsets_of(lengths) * TOKEN_ID.itemsize).cast(pa.binary()),
+        **{name: lot[name].take([row for row, _ in places]) for name in (*KEY, "doc_id")},
+        "start": [start for _, start in places],
+        "length": [min(window, tokens[row] - start) for row, start in places],
+        "doc_tokens": [tokens[row] for row, _ in places],
+        "ids": [encoded[row][start * ID_BYTES : (start + window) * ID_BYTES] for row, start in places],
     }

@@ -21,7 +21,7 @@ from farehouse.llm.quality_rules import STATISTICS, fit_quality_model, judge_qua
 from farehouse.llm.sharding import assign_shards, text_group, text_size
 from farehouse.llm.simhash import find_near_duplicates
 from farehouse.llm.substring_dedup import remove_repeated_passages
-from farehouse.llm.token_cache import TOKEN_ID
+from farehouse.llm.token_cache import ID_BYTES
 from farehouse.llm.training import is_held_out
 from farehouse.sources.datasets import table_path
 
@@ -103,7 +103,7 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     encoded = read_documents(spark, data_dir).select("doc_id", vocabulary.encode("text").alias("ids"))
     return encoded.select(
         "doc_id",
-        (F.length("ids") / TOKEN_ID.itemsize).cast("long").alias("n_tokens"),
+        (F.length("ids") / ID_BYTES).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(vocabulary.decode("ids"), 256).alias("decoded_sha256"),
     )

@@ -1,43 +1,41 @@
-"""Tokenizing each distinct word once."""
+"""Token ids in their stored form, and a cache that lets a task tokenize each distinct word once."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
+from struct import pack
+from typing import AnyStr
 
-import numpy as np
-import pyarrow as pa
+ID_BYTES = 4
 
-LOT_BYTES = 4 << 20
-TOKEN_ID = np.dtype("<u4")
+_CACHED_WORDS = 1_200_000
+_LONGEST_CACHED_WORD = 32
 
-_CACHED_WORDS = 1 << 19
-_WORDS_AT_ONCE = 4096
-_IDS = pa.list_(pa.int32())
 
+def pack_ids(ids: Sequence[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers, which ``numpy.frombuffer(data, "<u4")`` reads."""
+    return pack(f"<{len(ids)}I", *ids)
 
-class TokenCache:
-    """Remembers, in compact Arrow arrays, the ids of a bounded number of the words that were used most."""
 
-    def __init__(self, encode: Callable[[list[bytes]], Iterable[list[int]]]) -> None:
-        self._encode = encode
-        self._words = pa.array([], pa.large_binary())
-        self._ids = pa.array([], _IDS)
-        self._uses = np.empty(0, np.int64)
+class TokenCache(dict[AnyStr, bytes]):
+    """The packed ids of a bounded number of short words: about 160 MB of them for ordinary text.
 
-    def encode(self, words: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all ``words``, and what the ``bounds`` between texts come to among those ids."""
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        distinct, codes = coded.dictionary, coded.indices[known:]
-        unknown = (distinct[start : start + _WORDS_AT_ONCE] for start in range(known, len(distinct), _WORDS_AT_ONCE))
-        ids = pa.concat_arrays([self._ids, *(pa.array(self._encode(some.to_pylist()), _IDS) for some in unknown)])
+    When it is full, the words that came last make room. Frequent words come early, and so stay.
+    """
 
-        uses = np.bincount(codes.to_numpy(), minlength=len(distinct))
-        uses[:known] += self._uses
-        self._words, self._ids, self._uses = distinct, ids, uses
-        if len(uses) > _CACHED_WORDS:
-            stay = np.sort(np.argpartition(-uses, _CACHED_WORDS)[:_CACHED_WORDS])
-            self._words, self._ids, self._uses = distinct.take(stay), ids.take(stay), uses[stay]
+    def __init__(self, encode_word: Callable[[AnyStr], bytes]) -> None:
+        super().__init__()
+        self._encode_word = encode_word
 
-        of_words = ids.take(codes)
-        return of_words.values.to_numpy().astype(TOKEN_ID), of_words.offsets.to_numpy()[bounds].astype(np.int64)
+    def __missing__(self, word: AnyStr) -> bytes:
+        packed = self._encode_word(word)
+        if len(word) <= _LONGEST_CACHED_WORD:
+            if len(self) >= _CACHED_WORDS:
+                for _ in range(1 + _CACHED_WORDS // 4):
+                    self.popitem()
+            self[word] = packed
+        return packed
+
+    def encode(self, words: Iterable[AnyStr]) -> bytes:
+        """The packed ids of all ``words``."""
+        return b"".join(map(self.__getitem__, words))
