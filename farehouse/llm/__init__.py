@@ -5,7 +5,7 @@ These rules hold for all of them, and each operator's docstring adds its own.
 
 - A null text is an empty one, and a text is always read whole, however long it is.
 - A *word* is a run of characters other than ASCII white space.
-- *Earlier* means a lower ``doc_id``. Null ids come last, and a hash of the text orders equal ids.
+- *Earlier* means a lower ``doc_id``. A null id counts as the highest, and a hash of the text orders equal ids.
 - An input column is replaced if the operator returns one of that name. No other name is reserved.
 - An empty table gives an empty result with the usual columns.
 

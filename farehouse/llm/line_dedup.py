@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from farehouse.llm.batches import Columns, lots, map_lots, per_batch
 from farehouse.llm.counters import Tally, sum_counters
-from farehouse.llm.frames import KEY, apply_decisions, byte_range, keyed_texts, linked_to_first, store, utf8, without_spans
+from farehouse.llm.frames import KEY, apply_decisions, byte_range, keyed_texts, store, utf8, without_spans
 from farehouse.llm.set_join import LINE, LINE_SCHEMA, REACH, SET, SET_SCHEMA, describe_sets, lines_with_earlier_match
-from farehouse.llm.words import Words, hash_strings, offsets_of, top_bits
+from farehouse.llm.words import Words, offsets_of, top_bits
 
 THRESHOLD = 0.8
 COUNTER_BITS = 23
@@ -42,9 +42,9 @@ def remove_repeated_lines(
     commonness = documents.sparkSession.sparkContext.broadcast(_commonness(texts, counter_bits))
     lines = store(map_lots(texts, lambda lot: _lines(lot, commonness.value, ratio), f"{LINE_SCHEMA}, {SET_SCHEMA}"))
 
-    same_set = store(linked_to_first(lines, SET, LINE).select(*LINE, "first").distinct())
-    copies = same_set.where(F.struct(*LINE) != F.col("first")).select(*LINE)
-    sets = store(lines.join(copies, list(LINE), "left_anti").dropDuplicates())
+    first = F.min_by(F.struct(*LINE, "prefix"), F.struct(*LINE)).alias("first")
+    sets = store(lines.groupBy(*SET).agg(first).select(*SET, "first.*"))
+    copies = lines.select(*LINE).join(sets, list(LINE), "left_anti")
     near_copies = lines_with_earlier_match(sets, ratio, lambda pairs: _verified(pairs, texts, ratio), reach)
 
     span = F.struct("start", (F.col("end") + 1).alias("end"))
@@ -54,9 +54,12 @@ def remove_repeated_lines(
 
 def _commonness(texts: DataFrame, bits: int) -> np.ndarray:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Tally]:
+        counts = np.zeros(1 << bits, np.int64)
         for lot in lots(batches):
-            distinct, codes = Words([text.lower() for text in lot["text"].to_pylist()]).vocabulary
-            yield top_bits(hash_strings(distinct), bits), np.bincount(codes)
+            words = Words([text.lower() for text in lot["text"].to_pylist()])
+            np.add.at(counts, top_bits(words.hashes(), bits), 1)
+        used = np.flatnonzero(counts)
+        yield used, counts[used]
 
     return sum_counters(texts.select("text"), tally, bits, lambda counts: (4 * np.log2(counts + 1)).astype(np.uint8))
 
@@ -85,15 +88,16 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFr
         sets = (map(set, map(bytes.split, map(bytes.lower, lines.to_pylist()))) for lines in (these, those))
         return pa.array([len(a & b) >= threshold * len(a | b) for a, b in zip(*sets, strict=True)], pa.bool_())
 
-    pairs = pairs.distinct()
-    for side in ("line", "earlier"):
-        line = F.col(side)
-        pairs = (
-            pairs.withColumns({name: line[name] for name in KEY})
-            .join(texts, list(KEY))
-            .select(*pairs.columns, byte_range("text", line["start"], line["end"]).alias(f"{side}_text"))
-        )
-    return pairs.where(per_batch(similar, "boolean", "line_text", "earlier_text")).select("line.*")
+    wording = byte_range("text", F.col("start"), F.col("end"))
+    return (
+        pairs.select("*", F.inline(F.array("line", "earlier")))
+        .join(texts, list(KEY))
+        .select("line", "earlier", wording.alias("wording"))
+        .groupBy("line", "earlier")
+        .agg(F.min("wording").alias("this"), F.max("wording").alias("that"))
+        .where(per_batch(similar, "boolean", "this", "that"))
+        .select("line.*")
+    )
 
 
 def _without_lines(spans: Column) -> dict[str, Column]:

@@ -31,10 +31,13 @@ SET_SCHEMA = "set_hash long, size int, bits_0 long, bits_1 long, prefix array<in
 LINE_SCHEMA = "id long, digest long, start int, end int"
 REACH = 512
 
-_POSTING = (*LINE, "size", "bits_0", "bits_1", "place", "word")
+# A posting's ``order`` is its word, then its set's size up to 16 bits, then 16 bits that break ties.
+_POSTING = (*LINE, "size", "bits_0", "bits_1", "place", "order")
+_LOW_BITS = 0xFFFF
+_PAIRED = {"start": "end", "size": "place"}
 _PROPOSAL_SCHEMA = (
-    f"{LINE_SCHEMA}, size int, bits_0 long, bits_1 long, place int, word int, "
-    "earlier struct<id long, digest long, start int, end int>, crowded boolean, open boolean"
+    f"{LINE_SCHEMA}, size int, bits_0 long, bits_1 long, place int, order long, "
+    f"earlier struct<{LINE_SCHEMA}>, crowded boolean, open boolean"
 )
 _POSTINGS_AT_ONCE = 1 << 17
 _PAIRS_AT_ONCE = 1 << 16
@@ -82,10 +85,15 @@ def lines_with_earlier_match(
     This settles nearly all of a large group of near copies in linear time, and is repeated while it
     does. The postings of unsettled lines that had more partners to try then meet all of them.
     """
-    postings = sets.select(*LINE, "size", "bits_0", "bits_1", F.posexplode("prefix").alias("place", "word"))
+    order = f"shiftleft(bigint(word), 32) + shiftleft(least(size, {_LOW_BITS}L), 16) + (set_hash & {_LOW_BITS})"
+    exploded = sets.select("*", F.posexplode("prefix").alias("place", "word"))
+    postings = exploded.withColumn("order", F.expr(order)).select(*_POSTING)
+
+    def confirm(pairs: DataFrame) -> DataFrame:
+        return store(verify(store(pairs.distinct())))
 
     def settle(proposals: DataFrame) -> DataFrame:
-        return store(verify(proposals.where("earlier IS NOT NULL").select(F.struct(*LINE).alias("line"), "earlier")))
+        return confirm(proposals.where("earlier IS NOT NULL").select(F.struct(*LINE).alias("line"), "earlier"))
 
     proposals = store(_propose(postings, threshold, reach, complete=True))
     matched = settled = settle(proposals)
@@ -93,8 +101,7 @@ def lines_with_earlier_match(
         proposals = store(_propose(_unsettled(proposals, settled), threshold, reach, complete=False))
         settled = settle(proposals)
         matched = matched.union(settled)
-    remaining = store(_all_candidates(_unsettled(proposals, settled), postings, threshold))
-    return matched if remaining.isEmpty() else matched.union(store(verify(remaining)))
+    return matched.union(confirm(_all_candidates(_unsettled(proposals, settled), postings, threshold)))
 
 
 def _unsettled(proposals: DataFrame, settled: DataFrame) -> DataFrame:
@@ -103,7 +110,7 @@ def _unsettled(proposals: DataFrame, settled: DataFrame) -> DataFrame:
 
 def _all_candidates(probes: DataFrame, postings: DataFrame, threshold: Fraction) -> DataFrame:
     def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.withColumn("line", F.struct(*LINE)).alias(name)
+        return rows.withColumns({"line": F.struct(*LINE), "word": F.shiftright("order", 32)}).alias(name)
 
     shared, whole = threshold.numerator, threshold.denominator
     differing = "bit_count(a.bits_0 ^ b.bits_0) + bit_count(a.bits_1 ^ b.bits_1)"
@@ -135,8 +142,10 @@ def _propose(postings: DataFrame, threshold: Fraction, reach: int, complete: boo
                 "open": is_open[rows],
             }
 
-    order = ("word", "size", "digest", "start")
-    return map_batches(postings.repartitionByRange(*order).sortWithinPartitions(*order), propose, _PROPOSAL_SCHEMA)
+    # By a single number Spark sorts in linear time, and each column of a row costs it eight bytes.
+    pairs = [f"shiftleft(bigint({high}), 32) + {low} AS {high}" for high, low in _PAIRED.items()]
+    narrow = postings.selectExpr(*KEY, "bits_0", "bits_1", "order", *pairs)
+    return map_batches(narrow.repartitionByRange("order").sortWithinPartitions("order"), propose, _PROPOSAL_SCHEMA)
 
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
@@ -144,7 +153,10 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarr
         held = [first]
         while sum(map(len, held)) < _POSTINGS_AT_ONCE and (batch := next(batches, None)) is not None:
             held.append(batch)
-        yield {name: np.concatenate([batch[name].to_numpy() for batch in held]) for name in _POSTING}
+        columns = {name: np.concatenate([batch[name].to_numpy() for batch in held]) for name in first.schema.names}
+        for high, low in _PAIRED.items():
+            columns[high], columns[low] = (columns[high] >> 32).astype(np.int32), columns[high].astype(np.int32)
+        yield columns
 
 
 def _likeliest_partners(
@@ -152,10 +164,12 @@ def _likeliest_partners(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For postings sorted by word and size: the best earlier one, how many pass the filters, and who missed some."""
     shared, whole = threshold.numerator, threshold.denominator
-    word, size, bits_0, bits_1 = (postings[name].astype(np.int64) for name in ("word", "size", "bits_0", "bits_1"))
+    word, size = postings["order"] >> 32, postings["size"].astype(np.int64)
+    bitmaps = [postings[name].view(np.uint64) for name in ("bits_0", "bits_1")]
     rows = np.arange(len(word))
-    largest_partner = np.minimum((size - postings["place"]) * (shared + whole) // shared - size, 2**31)
-    stops = np.maximum(np.searchsorted((word << 32) + size, (word << 32) + largest_partner, "right"), rows + 1)
+    largest_partner = (size - postings["place"]) * (shared + whole) // shared - size
+    last_order = (word << 32) + (np.minimum(largest_partner, _LOW_BITS) << 16) + _LOW_BITS
+    stops = np.maximum(np.searchsorted(postings["order"], last_order, "right"), rows + 1)
     partners = np.minimum(stops - rows - 1, reach)
 
     crowded = rows < np.maximum.accumulate(np.where(rows + 1 + partners < stops, stops, 0))
@@ -165,9 +179,9 @@ def _likeliest_partners(
     for some in even_slices(partners, _PAIRS_AT_ONCE):
         a = np.repeat(rows[some], partners[some])
         b = a + 1 + places_within(partners[some])
-        differing = sum(np.bitwise_count((bits[a] ^ bits[b]).view(np.uint64)) for bits in (bits_0, bits_1))
-        differing = differing.astype(np.int64)
-        passed = (size[a] <= largest_partner[b]) & (differing * (shared + whole) <= (size[a] + size[b]) * (whole - shared))
+        differing = sum(np.bitwise_count(bits[a] ^ bits[b]) for bits in bitmaps).astype(np.int64)
+        passed = differing * (shared + whole) <= (size[a] + size[b]) * (whole - shared)
+        passed &= size[a] <= largest_partner[b]
         a, b, differing = a[passed], b[passed], differing[passed]
         a_first = np.zeros(len(a), bool)
         for values in (postings[name] for name in reversed(LINE)):

@@ -44,8 +44,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        distinct, codes = self.vocabulary
-        return hash_strings(distinct)[codes]
+        return hash_strings(self.strings)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -86,11 +85,16 @@ def top_bits(hashes: np.ndarray, bits: int) -> np.ndarray:
 def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each non-empty span of ``data``, read eight bytes at a time."""
     eight_bytes = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))
-    steps = (lengths + 7) >> 3
-    done = 8 * places_within(steps)
-    left = np.repeat(lengths, steps) - done
-    values = eight_bytes[np.repeat(starts, steps) + done] & _LOW_BYTES[np.minimum(left, 8)]
-    return mix(np.add.reduceat(mix(values + left.view(np.uint64) * _ODD), offsets_of(steps)[:-1]))
+
+    def step(places: np.ndarray, left: np.ndarray) -> np.ndarray:
+        return mix((eight_bytes[places] & _LOW_BYTES[np.minimum(left, 8)]) + left.view(np.uint64) * _ODD)
+
+    hashes = step(starts, lengths)
+    longer = np.flatnonzero(lengths > 8)
+    further = (lengths[longer] - 1) >> 3
+    spans, done = np.repeat(longer, further), 8 + 8 * places_within(further)
+    np.add.at(hashes, spans, mix(step(starts[spans] + done, lengths[spans] - done) ^ hashes[spans]))
+    return hashes
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
