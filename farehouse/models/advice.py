@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from datetime import date
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.fares import booking_window
-from farehouse.functions.money import from_cents, mean_money, ratio, to_cents
+from farehouse.functions.money import mean_money, ratio
 from farehouse.operators.enrich import FACT_NAMES
+from farehouse.operators.joins import salted_join, with_group_totals
+from farehouse.operators.running import running_totals
 from farehouse.runtime import materialize
 from farehouse.schemas import MONEY_TOTAL, ROUTE, ROUTE_CLASS
 
@@ -18,62 +22,61 @@ def price_advice(facts: DataFrame, min_bookings: int = 10) -> DataFrame:
     """The single fare that earns most for each route, class, season and booking window.
 
     Whoever paid a fare would also have paid less, so the bookings at or above a price are a floor
-    for the demand at that price. The advice is the price at which that floor earns most, ties to the
-    lower, from a ladder of fares with three significant digits. ``revenue_gain`` compares it with
-    charging everyone the median. Advice from fewer than ``min_bookings`` is marked as not reliable.
-
-    The ladder has 900 steps per power of ten, which bounds each window however many bookings there are.
+    for the demand at that price. The advice is the exact paid fare at which that floor earns most, ties
+    to the lower. ``revenue_floor`` leaves out the shoppers that a lower fare would have won, so it is
+    never above the ``actual_revenue`` shown beside it, and is no forecast of a loss. ``median_fare`` is
+    the lower of two middle fares. Advice from fewer than ``min_bookings`` is marked as not reliable.
     """
     cell = [*ROUTE_CLASS, "seasonality", "window_start_days"]
-    whole_cell = Window.partitionBy(*cell)
-    cents = to_cents("total_fare_bdt")
-    step = F.pow(10, F.greatest(F.length(cents.cast("string")) - 3, F.lit(0))).cast("long")
-    offer = F.struct(
-        (F.col("price") * F.col("demand")).cast(MONEY_TOTAL).alias("revenue"), F.col("demand"), F.col("price")
-    )
-    at_most_median = 2 * F.col("demand") > F.col("record_count")
-    return (
+    price, demand, bookings = F.col("price"), F.col("demand"), F.col("count")
+    paid = (
         facts.where(F.col("total_fare_bdt") > 0)
         .withColumn("window_start_days", booking_window(F.col("days_before_departure")))
-        .groupBy(*cell, (cents - cents % step).alias("cents"))
+        .groupBy(*cell, F.col("total_fare_bdt").alias("price"))
         .count()
-        .select(
-            *cell,
-            from_cents("cents").alias("price"),
-            F.sum("count").over(whole_cell.orderBy(F.desc("cents"))).alias("demand"),
-            F.sum("count").over(whole_cell).alias("record_count"),
-        )
+        .transform(with_group_totals, cell, F.sum(bookings).alias("record_count"))
+    )
+    return (
+        running_totals(paid, {"demand": bookings}, [price.desc()], cell)
         .groupBy(*cell, "record_count")
-        .agg(F.max(offer).alias("best"), F.max_by(offer, F.when(at_most_median, F.col("price"))).alias("median"))
+        .agg(
+            F.max(F.when(2 * demand > F.col("record_count"), price)).alias("median_fare"),
+            F.sum(price * bookings).cast(MONEY_TOTAL).alias("actual_revenue"),
+            F.max(F.struct((price * demand).cast(MONEY_TOTAL).alias("revenue"), demand, price)).alias("best"),
+        )
         .select(
             *cell,
             "record_count",
-            F.col("median.price").alias("median_fare"),
+            "median_fare",
+            "actual_revenue",
             F.col("best.price").alias("recommended_fare"),
-            F.col("best.demand").alias("expected_bookings"),
-            F.col("best.revenue").alias("expected_revenue"),
-            (ratio("best.revenue", "median.revenue") - 1).alias("revenue_gain"),
+            F.col("best.demand").alias("bookings_floor"),
+            F.col("best.revenue").alias("revenue_floor"),
             (F.col("record_count") >= min_bookings).alias("is_reliable"),
         )
     )
 
 
-def network_advice(facts: DataFrame, upcoming: DataFrame, period_days: int = 365, min_bookings: int = 5) -> DataFrame:
+def network_advice(
+    facts: DataFrame, upcoming: DataFrame, as_of: date | None = None, period_days: int = 365, min_bookings: int = 5
+) -> DataFrame:
     """The routes that each airline should ``add``, ``drop`` or fly more often (``increase``), with the evidence.
 
-    The last ``period_days`` of departures in ``facts`` are compared with the period before them.
+    Departures in the ``period_days`` up to ``as_of`` are *recent*, and are compared with the period
+    before. All others still show which routes an airline has tried. By default ``as_of`` is the end of
+    the last month with half the bookings of a typical one, which a stray date doesn't move.
     ``upcoming`` holds valid staged records, which show the flights that are on sale now.
 
     - ``increase``: the route has ``min_bookings``, is growing, and its flights on sale are fuller than
       the airline's average.
     - ``drop``: it had ``min_bookings``, has lost half of them, is now below the airline's average route,
       and has fewer than ``min_bookings`` on flights on sale.
-    - ``add``: the airline doesn't fly it but serves both its airports, and an equal share with those
-      that do would reach ``min_bookings`` and the airline's average route.
+    - ``add``: the airline has never flown it but serves both its airports, and an equal share with
+      those that fly it would reach ``min_bookings`` and the airline's average route.
 
     ``revenue_at_stake_bdt`` is the route's recent revenue for the airline, or that share of the route's.
     """
-    history = _recent_and_previous(facts, period_days)
+    history = _recent_and_previous(facts, as_of or _end_of_last_busy_month(facts), period_days)
     services = materialize(history.join(_on_sale(upcoming), _SERVICE, "full").fillna(0))
     standards = services.groupBy("airline").agg(
         ratio(F.sum("recent_bookings"), F.count_if(F.col("recent_bookings") > 0)).alias("usual_bookings"),
@@ -118,7 +121,7 @@ def _additions(services: DataFrame, standards: DataFrame, min_bookings: int) ->
     )
     stations = flown.select("airline", F.explode(F.array(*ROUTE))).distinct()
     return (
-        openings.join(stations.toDF("airline", "source_iata"), "source_iata")
+        salted_join(openings, stations.toDF("airline", "source_iata"), ["source_iata"], salt_by="destination_iata")
         .join(stations.toDF("airline", "destination_iata"), ["airline", "destination_iata"], "left_semi")
         .join(services, _SERVICE, "left_anti")
         .join(standards, "airline")
@@ -127,21 +130,20 @@ def _additions(services: DataFrame, standards: DataFrame, min_bookings: int) ->
     )
 
 
-def _recent_and_previous(facts: DataFrame, period_days: int) -> DataFrame:
-    last_day = F.lit(facts.agg(F.max("departure_date")).first()[0]).cast("date")
+def _end_of_last_busy_month(facts: DataFrame) -> date | None:
+    """A typical month is that of the median booking, when bookings are ordered by the size of their month."""
+    months = materialize(facts.groupBy(F.last_day("departure_date").alias("month_end")).count())
+    (typical,) = months.agg(F.percentile("count", 0.5, F.col("count"))).first()
+    return months.where(2 * F.col("count") >= typical).agg(F.max("month_end")).first()[0]
 
-    def in_last(days: int) -> Column:
-        return F.col("departure_date") > F.date_sub(last_day, days)
 
-    is_recent = in_last(period_days)
-    return (
-        facts.where(in_last(2 * period_days))
-        .groupBy(*_SERVICE)
-        .agg(
-            F.count_if(is_recent).alias("recent_bookings"),
-            F.count_if(~is_recent).alias("previous_bookings"),
-            F.sum(F.when(is_recent, F.col("total_fare_bdt"))).alias("recent_revenue"),
-        )
+def _recent_and_previous(facts: DataFrame, as_of: date | None, period_days: int) -> DataFrame:
+    days_ago = F.date_diff(F.lit(as_of).cast("date"), "departure_date")
+    is_recent = days_ago.between(0, period_days - 1)
+    return facts.groupBy(*_SERVICE).agg(
+        F.count_if(is_recent).alias("recent_bookings"),
+        F.count_if(days_ago.between(period_days, 2 * period_days - 1)).alias("previous_bookings"),
+        F.sum(F.when(is_recent, F.col("total_fare_bdt"))).alias("recent_revenue"),
     )
 
 

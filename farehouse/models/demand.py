@@ -12,8 +12,8 @@ from farehouse.schemas import ROUTE
 
 WEEKS_PER_YEAR = 52
 
-# A week's seasonal index is pulled towards 1 as if by this many bookings.
-PRIOR_BOOKINGS = 30
+# A week counts half towards its route's level if it is this many times the route's median week away from that.
+OUTLIER_SCALE = 3
 
 
 def forecast_demand(facts: DataFrame, start: date, weeks: int = 12, half_life_weeks: float = 20.0) -> DataFrame:
@@ -21,18 +21,20 @@ def forecast_demand(facts: DataFrame, start: date, weeks: int = 12, half_life_we
 
     A forecast is the route's level, an exponentially weighted mean of its weekly bookings since it
     opened, times the week's seasonal index. Most routes are too thin to show a season, so the index
-    comes from the whole network.
+    comes from the whole network, and from its full counts. Ten times the bookings in every week give
+    ten times the forecast.
     """
     decay = 0.5 ** (1 / half_life_weeks)
     history = facts.where(F.col("departure_date") < start)
-    weekly = materialize(_without_spikes(history.groupBy(*ROUTE, (-_week_number(start)).alias("age")).count()))
+    weekly = materialize(history.groupBy(*ROUTE, (-_week_number(start)).alias("age")).count())
     history_weeks, indexes = _seasonal_indexes(weekly, weeks, decay)
 
     # A route may have been open for a few of its usual gaps before its first booking.
-    weeks_open = F.least(F.max("age") * (1 + 3 / F.sum("count")), F.lit(history_weeks))
+    weeks_open = F.least(F.max("age") + 3 * (F.max("age") / F.count("*") - 1), F.lit(history_weeks))
     return (
-        weekly.groupBy(*ROUTE)
-        .agg(_level(decay, weeks_ago=0, span=weeks_open).alias("level"))
+        weekly.withColumn("median", F.median("count").over(Window.partitionBy(*ROUTE)))
+        .groupBy(*ROUTE)
+        .agg(_robust_level(decay, weeks_open).alias("level"))
         .select("*", F.posexplode(F.lit(indexes)).alias("week", "seasonal_index"))
         .select(
             *ROUTE,
@@ -42,35 +44,39 @@ def forecast_demand(facts: DataFrame, start: date, weeks: int = 12, half_life_we
     )
 
 
-def _without_spikes(weekly: DataFrame) -> DataFrame:
-    """Pull a week far above a route's third-best down to it: that is a charter or a double load, not demand."""
-    busiest_first = (
-        Window.partitionBy(*ROUTE)
-        .orderBy(F.desc("count"))
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    third_best = F.nth_value("count", 3).over(busiest_first)
-    is_spike = F.col("count") > 3 * third_best + 10
-    return weekly.withColumn("count", F.when(is_spike, third_best).otherwise(F.col("count")))
+def _robust_level(decay: float, span: Column) -> Column:
+    """An aggregate: how often a route's recent weeks had bookings, times a robust mean of how many.
+
+    That mean takes all weeks, with Cauchy weights around the median, so one charter or double load
+    doesn't pass for lasting demand.
+    """
+    distance = (F.col("count") / F.col("median") - 1) / OUTLIER_SCALE
+    weight = F.pow(F.lit(decay), F.col("age")) / (1 + distance * distance)
+    usual_count = F.try_divide(F.sum(weight * F.col("count")), F.sum(weight))
+    return _weekly_mean(F.lit(1), decay, weeks_ago=0, span=span) * F.zeroifnull(usual_count)
 
 
-def _level(decay: float, weeks_ago: int, span: Column) -> Column:
-    """An aggregate: the weighted mean of weekly bookings over the ``span`` weeks that ended ``weeks_ago``."""
+def _weekly_mean(amount: Column, decay: float, weeks_ago: int, span: Column) -> Column:
+    """An aggregate: the weighted mean of ``amount`` over the ``span`` weeks that ended ``weeks_ago``."""
     weight = F.when(F.col("age") > weeks_ago, F.pow(F.lit(decay), F.col("age") - weeks_ago - 1))
-    return F.try_divide(F.sum(weight * F.col("count")) * (1 - decay), 1 - F.pow(F.lit(decay), span))
+    return F.try_divide(F.sum(weight * amount) * (1 - decay), 1 - F.pow(F.lit(decay), span))
 
 
 def _seasonal_indexes(weekly: DataFrame, weeks: int, decay: float) -> tuple[int, list[float]]:
-    """The weeks of history, and for each week ahead the network's bookings a year earlier over its level then."""
+    """The weeks of history, and for each week ahead the network's bookings a year earlier over its level then.
+
+    Without bookings in most of the weeks that make up that level, there is no telling a season from growth.
+    """
     year_earlier = [F.col("age") == WEEKS_PER_YEAR - week % WEEKS_PER_YEAR for week in range(weeks)]
-    history_weeks, level, *booked = weekly.agg(
+    span = F.max("age") - WEEKS_PER_YEAR
+    history_weeks, busy_share, level, *booked = weekly.agg(
         F.max("age"),
-        _level(decay, WEEKS_PER_YEAR, span=F.max("age") - WEEKS_PER_YEAR),
+        *(_weekly_mean(amount, decay, WEEKS_PER_YEAR, span) for amount in (F.lit(1), F.col("count"))),
         *(F.sum(F.when(that_week, F.col("count")).otherwise(0)) for that_week in year_earlier),
     ).first()
-    if level is None:
+    if (busy_share or 0) < 0.5:
         return history_weeks or 1, [1.0] * weeks
-    return history_weeks, [(bookings + PRIOR_BOOKINGS) / (level + PRIOR_BOOKINGS) for bookings in booked]
+    return history_weeks, [bookings / level for bookings in booked]
 
 
 def backtest_demand(facts: DataFrame, start: date, weeks: int = 12) -> DataFrame:

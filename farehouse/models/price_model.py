@@ -20,9 +20,6 @@ COEFFICIENTS = 1 << 16
 # Every factor is pulled towards 1 as if by this many bookings, which steadies thin routes.
 PRIOR_BOOKINGS = 1.0
 
-# Beyond this many equal bookings their weight grows only by the square root, so mass copies can't set prices.
-FULL_WEIGHT_BOOKINGS = 100
-
 
 @dataclass(frozen=True)
 class PriceModel:
@@ -41,14 +38,13 @@ class PriceModel:
     def fit(cls, bookings: DataFrame, price: str, factors: Sequence[str]) -> PriceModel:
         """Fit on all ``bookings`` with a positive ``price``.
 
-        Bookings with equal traits are first reduced to their mean, so the table is read once and the
-        solver iterates over those cells only.
+        Bookings with equal traits are first reduced to their mean, weighted by their number, so the
+        table is read once and the solver iterates over those cells only.
         """
-        weight = F.least(F.count("*"), F.sqrt(FULL_WEIGHT_BOOKINGS * F.count("*")))
         cells, measured = materialize_and_measure(
             _with_periods(bookings.where(F.col(price) > 0))
             .groupBy(*ROUTE, *factors, "lead_band", "quarter")
-            .agg(weight.alias("weight"), F.avg(F.ln(price)).alias("label"))
+            .agg(F.count("*").alias("weight"), F.avg(F.ln(price)).alias("label"))
             .transform(_with_features, factors)
             .select("features", "weight", "label", "quarter"),
             weight=F.sum("weight"),

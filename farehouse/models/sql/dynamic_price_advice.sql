@@ -1,24 +1,18 @@
-WITH paid AS (
+WITH cells AS (
     SELECT source_iata, destination_iata, class, seasonality,
            list_max([day FOR day IN [0, 4, 8, 15, 31, 61, 121] IF day <= greatest(days_before_departure, 0)])
                AS window_start_days,
-           (total_fare_bdt * 100)::BIGINT::VARCHAR AS digits,
-           (rpad(digits[:3], length(digits)::INTEGER, '0')::BIGINT * 0.01)::DECIMAL(12, 2) AS price
+           list(total_fare_bdt ORDER BY total_fare_bdt) AS fares
     FROM fare_facts
     WHERE total_fare_bdt > 0
+    GROUP BY ALL
 ),
-offers AS (
-    SELECT * EXCLUDE (digits), count(*) OVER cell AS record_count,
-           count(*) OVER (cell ORDER BY price DESC) AS demand, (price * demand)::DECIMAL(22, 2) AS revenue
-    FROM paid
-    WINDOW cell AS (PARTITION BY source_iata, destination_iata, class, seasonality, window_start_days)
-)
-SELECT source_iata, destination_iata, class, seasonality, window_start_days, record_count,
-       list(price ORDER BY price)[(record_count + 1) // 2] AS median_fare,
-       first(price ORDER BY revenue DESC, price) AS recommended_fare,
-       first(demand ORDER BY revenue DESC, price) AS expected_bookings,
-       max(revenue) AS expected_revenue,
-       max(revenue) / list(revenue ORDER BY price)[(record_count + 1) // 2] - 1 AS revenue_gain,
-       record_count >= 10 AS is_reliable
-FROM offers
-GROUP BY source_iata, destination_iata, class, seasonality, window_start_days, record_count
+tried AS (SELECT *, unnest(list_distinct(fares)) AS price FROM cells)
+SELECT source_iata, destination_iata, class, seasonality, window_start_days, len(fares) AS record_count,
+       fares[(len(fares) + 1) // 2] AS median_fare, list_sum(fares)::DECIMAL(22, 2) AS actual_revenue,
+       price AS recommended_fare, len([fare FOR fare IN fares IF fare >= price]) AS bookings_floor,
+       (price * bookings_floor)::DECIMAL(22, 2) AS revenue_floor, len(fares) >= 10 AS is_reliable
+FROM tried
+QUALIFY row_number() OVER (
+    PARTITION BY source_iata, destination_iata, class, seasonality, window_start_days ORDER BY revenue_floor DESC, price
+) = 1

@@ -1,10 +1,13 @@
 WITH
 -- include judged_staging,
+months AS (
+    SELECT last_day(departure_date) AS month_end, count(*) OVER (PARTITION BY month_end) AS size FROM fare_facts
+),
+as_of AS (SELECT max(month_end) FROM months WHERE 2 * size >= (SELECT median(size) FROM months)),
 bookings AS (
     SELECT airline, source_iata, destination_iata, total_fare_bdt, NULL AS flight_on_sale,
-           (max(departure_date) OVER () - departure_date) // 365 AS periods_ago
+           floor(((FROM as_of) - departure_date) / 365) AS periods_ago
     FROM fare_facts
-    QUALIFY periods_ago <= 1
     UNION ALL
     SELECT airline, source, destination, NULL, departure_date_time, NULL FROM judged WHERE is_valid
 ),
