@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.dates import wall_clock_micros
 from farehouse.functions.fares import record_fare
+from farehouse.operators.joins import salted_join
 from farehouse.runtime import materialize
 from farehouse.schemas import MONEY_TOTAL
 
@@ -44,9 +45,8 @@ def cheapest_connections(
     )
     arrivals = _arrivals(flights, min_layover // microsecond, block_length)
     departures = _departures(flights, block_length)
-    lookups = arrivals.join(departures.select(*_SLOT, "final_destination").distinct(), _SLOT).where(
-        F.col("origin") != F.col("final_destination")
-    )
+    onward = departures.select(*_SLOT, "final_destination").distinct()
+    lookups = salted_join(arrivals, onward, _SLOT, salt_by="first").where("origin != final_destination")
 
     # Departures sort before the lookups at their depth, which makes both limits inclusive.
     from_edge = (

@@ -73,7 +73,7 @@ def connected_components(edges: DataFrame, group_by: Sequence[str] = ()) -> Data
     links = given.where("high != low")
     while not form_stars(links):
         # Every node first hands its higher neighbours to its lowest one, and then its lower ones.
-        lowered = links.join(lowest_neighbours(links, "low"), [*group_by, "low"], "left").select(
+        lowered = links.join(broadcast_if_small(lowest_neighbours(links, "low")), [*group_by, "low"], "left").select(
             *group_by, "high", F.coalesce("lowest", "low").alias("low")
         )
         links = materialize(
