@@ -2,6 +2,6 @@
 
 Each returns a ``DataStreamWriter`` for the caller to give a trigger and start. None drops a row for
 being late, and each can be stopped at any moment and resumed from its checkpoint without losing or
-doubling a row. Spark's state store holds only totals, whose number is set by airlines, routes and
-the calendar. What must be remembered per record is kept in Parquet tables instead.
+doubling a row. Most keep only totals as state, whose number is set by airlines, routes and the
+calendar. Those in ``records`` remember every record, and keep their state on disk.
 """

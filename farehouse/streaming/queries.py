@@ -5,13 +5,11 @@ Each replays a dataset's table in waves, stops and resumes the job midway, and r
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.plans.trial import trial_warehouse
-from farehouse.runtime import scratch_path
+from farehouse.runtime import scratch_path, session_settings
 from farehouse.schemas import ROUTE, SEASON
 from farehouse.sources.datasets import read_table
 from farehouse.streaming import kpis, quality, records
@@ -51,10 +49,9 @@ def stream_seasonal_kpi_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table = trial_warehouse(spark, data_dir, "season_fares").season_fares
     needed = read_table(spark, data_dir, "fare_facts").select("flight_price_id", *SEASON, "total_fare_bdt")
     feed, facts = table_feed(needed, "flight_price_id")
-    started = datetime.now(UTC)
     play_with_restart([kpis.keep_season_fares(facts, table, _progress(spark))], [feed])
-    refreshed = F.coalesce(F.col("last_updated").between(started, datetime.now(UTC)), F.lit(False))
-    return table.read().withColumn("refreshed", refreshed).drop("last_updated")
+    streamed = needed.select(*SEASON, F.lit(True).alias("refreshed")).distinct()
+    return table.read().drop("last_updated").join(streamed, list(SEASON), "left").fillna({"refreshed": False})
 
 
 def stream_top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,22 +78,24 @@ def stream_drop_restaged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one row per source record as staged rows arrive; the survivors and their numbers of copies."""
     table = trial_warehouse(spark, data_dir).table(records.SOURCE_RECORDS)
     feed, staged = table_feed(read_table(spark, data_dir, "fare_staging"), "id")
-    play_with_restart([records.drop_restaged_rows(staged, table, _progress(spark))], [feed])
+    with session_settings(spark, records.STATE_ON_DISK):
+        play_with_restart([records.drop_restaged_rows(staged, table, _progress(spark))], [feed])
+    records.fold_survivors(table)
     return table.read().select("id", "file_name", "source_row_number", "airline", "total_fare_bdt", "copies")
 
 
 def stream_match_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match arriving corrections to arriving quarantined rows; those that came within 14 days."""
-    warehouse = trial_warehouse(spark, data_dir)
-    seen, matches = warehouse.table(records.CORRECTION_EVENTS), warehouse.table(records.CORRECTION_MATCHES)
+    matches = trial_warehouse(spark, data_dir).table(records.CORRECTION_MATCHES)
     quarantine_feed, quarantined = table_feed(
         read_table(spark, data_dir, "fare_quarantine").select("id", "quarantine_timestamp"), "id"
     )
     correction_feed, corrections = table_feed(
         read_table(spark, data_dir, "fare_corrections").select("correction_id", "id", "corrected_at"), "correction_id"
     )
-    writer = records.match_corrections(quarantined, corrections, seen, matches, _progress(spark))
-    play_with_restart([writer], [quarantine_feed, correction_feed])
+    writer = records.match_corrections(quarantined, corrections, matches, _progress(spark))
+    with session_settings(spark, records.STATE_ON_DISK):
+        play_with_restart([writer], [quarantine_feed, correction_feed])
     return matches.read()
 
 

@@ -1,106 +1,92 @@
 """Streams that must remember individual records for ever.
 
-A copy or a partner may arrive any time later, so no watermark could ever clear their state, and
-``dropDuplicates`` or a stream-stream join would fill the executors. The records are kept in tables,
-and each micro-batch is joined to the part of them that its keys can reach.
+A copy or a partner may arrive any time later, so no watermark could ever clear their state. Start them
+under the settings ``STATE_ON_DISK``: the state then lives in RocksDB rather than on the heap, and a
+micro-batch looks up and logs only its own keys. Their tables are only appended to, and never read.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from farehouse.functions.dates import MICROS_PER_SECOND
-from farehouse.operators.keys import within_key_range
-from farehouse.runtime import broadcast_if_small, materialize
 from farehouse.schemas import INSTANT, LONG, STAGED_FIELDS, Field, TableSpec
 from farehouse.sources.tables import Table
 from farehouse.streaming.sinks import each_batch
 
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 SOURCE_RECORDS = TableSpec("source_records", (*STAGED_FIELDS, Field("copies", LONG)), key=("id",))
 
-# Either a quarantined row or a correction; the other's columns are null.
-CORRECTION_EVENTS = TableSpec(
-    "correction_events",
+CORRECTION_MATCHES = TableSpec(
+    "correction_matches",
     (
         Field("correction_id", LONG),
         Field("id", LONG),
         Field("quarantine_timestamp", INSTANT),
         Field("corrected_at", INSTANT),
+        Field("wait_seconds", LONG),
     ),
+    key=("correction_id",),
 )
 
-CORRECTION_MATCHES = TableSpec(
-    "correction_matches", (*CORRECTION_EVENTS.fields, Field("wait_seconds", LONG)), key=("correction_id",)
-)
-
-_SOURCE_RECORD = ["file_name", "source_row_number"]
-
 
-def first_copies(rows: DataFrame) -> DataFrame:
-    """The lowest id among the rows staged from one record of one file, with their ``copies`` added up.
+def drop_restaged_rows(staged: DataFrame, survivors: Table, checkpoint: str) -> DataStreamWriter:
+    """Append each source record to ``survivors`` whenever a copy arrives: its lowest id so far, and its ``copies``.
 
-    A row that lacks its file name or row number is a record of its own.
+    A row that lacks its file name or row number is a record of its own. ``surviving_rows`` reads the
+    table without the outdated versions, and ``fold_survivors`` removes them.
     """
-    own_id = F.when(F.isnull("file_name") | F.isnull("source_row_number"), F.col("id"))
-    return (
-        rows.groupBy(*_SOURCE_RECORD, own_id)
-        .agg(F.min_by(F.struct(*rows.drop("copies").columns), "id").alias("first"), F.sum("copies").alias("copies"))
-        .select("first.*", "copies")
-    )
+    counted = _by_record(staged).agg(F.min_by(F.struct("*"), "id").alias("first"), F.count("*").alias("copies"))
+    return each_batch(counted.select("first.*", "copies"), checkpoint, survivors.replace_load, mode="update")
 
 
-def drop_restaged_rows(staged: DataFrame, survivors: Table, checkpoint: str) -> DataStreamWriter:
-    """Keep one row per source record in ``survivors``: its lowest id, even if that arrives last."""
+def surviving_rows(survivors: Table) -> DataFrame:
+    """One row per source record: the version that has seen the most copies."""
+    return _by_record(survivors.read()).agg(F.max_by(F.struct("*"), "copies").alias("latest")).select("latest.*")
 
-    def fold(batch: DataFrame, load: str) -> None:
-        if survivors.segments(load):
-            return
-        arrived = batch.withColumn("copies", F.lit(1))
-        records = broadcast_if_small(batch.select(*_SOURCE_RECORD).distinct())
-        same_files = within_key_range(survivors.read(), records, "file_name")
-        earlier = materialize(same_files.join(records, _SOURCE_RECORD, "left_semi"))
-        survivors.merge(first_copies(earlier.unionByName(arrived)), load, delete_keys=earlier)
 
-    return each_batch(staged, checkpoint, fold)
-
-
-def timely_corrections(quarantined: DataFrame, corrections: DataFrame, deadline: timedelta) -> DataFrame:
-    """The corrections made from the moment their row was quarantined until ``deadline`` later."""
-    wait = F.unix_micros("corrected_at") - F.unix_micros("quarantine_timestamp")
-    return (
-        corrections.select("correction_id", "id", "corrected_at")
-        .join(quarantined.select("id", "quarantine_timestamp"), "id")
-        .where(wait.between(0, deadline // timedelta(microseconds=1)))
-        .withColumn("wait_seconds", F.floor(wait / MICROS_PER_SECOND))
-    )
+def fold_survivors(survivors: Table) -> None:
+    """Rewrite the table as its ``surviving_rows``. Do this now and then, while the stream is stopped."""
+    survivors.overwrite(surviving_rows(survivors))
 
 
 def match_corrections(
     quarantined: DataFrame,
     corrections: DataFrame,
-    seen: Table,
     matches: Table,
     checkpoint: str,
     deadline: timedelta = timedelta(days=14),
+    salts: int = 4,
 ) -> DataStreamWriter:
-    """Append each timely correction to ``matches`` once, whichever of the two sides arrives first."""
-    events = (
-        quarantined.select("id", "quarantine_timestamp")
+    """Append to ``matches``, once, each correction made from its row's quarantine until ``deadline`` later.
+
+    Either side may arrive first. The corrections of one id are shared among ``salts`` tasks, each of
+    which remembers the id's quarantine time.
+    """
+    wait = F.unix_micros("corrected_at") - F.unix_micros("quarantine_timestamp")
+    waiting = quarantined.select("id", "quarantine_timestamp", F.explode(F.lit(list(range(salts)))).alias("salt"))
+    timely = (
+        corrections.select("correction_id", "id", "corrected_at")
         .dropna()
-        .unionByName(corrections.select("correction_id", "id", "corrected_at").dropna(), allowMissingColumns=True)
+        .dropDuplicates(["correction_id"])
+        .withColumn("salt", F.pmod(F.hash("correction_id"), F.lit(salts)))
+        .join(waiting.dropna(), ["id", "salt"])
+        .where(wait.between(0, deadline // timedelta(microseconds=1)))
+        .withColumn("wait_seconds", F.floor(wait / MICROS_PER_SECOND))
     )
+    return each_batch(timely, checkpoint, matches.replace_load)
 
-    def match(batch: DataFrame, load: str) -> None:
-        history = seen.scan([segment for segment in seen.segments() if segment.load != load])
-        earlier = within_key_range(history, batch, "id")
-        delivered_before = earlier.where(F.isnotnull("correction_id")).select("correction_id", "id")
-        seen.replace_load(batch.distinct().join(delivered_before, ["correction_id", "id"], "left_anti"), load)
-        new = seen.read(load)
-        found = timely_corrections(earlier.union(new), new, deadline).union(timely_corrections(new, earlier, deadline))
-        matches.replace_load(found, load)
 
-    return each_batch(events, checkpoint, match)
+def _by_record(rows: DataFrame) -> GroupedData:
+    own_id = F.when(F.isnull("file_name") | F.isnull("source_row_number"), F.col("id"))
+    return rows.groupBy("file_name", "source_row_number", own_id)

@@ -3,7 +3,9 @@
 import threading
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -66,7 +68,7 @@ def after_crash(spark, dataset_dirs):
 
     def run(query):
         current.crash = Crash(CRASH_AFTER[query])
-        return query(spark, dataset_dirs["sf0.001"]).toArrow(), current.crash
+        return query(spark.newSession(), dataset_dirs["sf0.001"]).toArrow(), current.crash
 
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(5) as pool:
         patch.setattr(queries, "trial_warehouse", lambda *arguments: current.crash.trial_warehouse(*arguments))
@@ -98,13 +100,20 @@ def test_every_delivered_record_gets_one_id_and_one_place(after_crash):
 
 
 def test_a_correction_delivered_before_and_after_its_row_matches_once(spark, warehouse, tmp_path):
-    spec, folder = records.CORRECTION_EVENTS, tmp_path / "events"
+    spec, folder = records.CORRECTION_MATCHES, tmp_path / "events"
     folder.mkdir()
     events = spark.readStream.schema(spec.schema).parquet(str(folder))
-    matches = warehouse.table(records.CORRECTION_MATCHES)
-    writer = records.match_corrections(events, events, warehouse.table(spec), matches, str(tmp_path / "progress"))
+    matches = warehouse.table(spec)
+    writer = records.match_corrections(events, events, matches, str(tmp_path / "progress"))
     correction = {"correction_id": 7, "id": 1, "corrected_at": NOW}
     for arrival in (correction, {"id": 1, "quarantine_timestamp": NOW}, correction):
         frame(spark, spec, [arrival]).write.mode("append").parquet(str(folder))
         drain(writer)
     assert values(matches) == [(7, 1, NOW, NOW, 0)]
+
+
+def test_many_small_batches_write_no_more_than_twice_their_input(strained_spark, dataset_dirs, warehouse, monkeypatch):
+    monkeypatch.setattr(feeds, "WAVES", 12)
+    monkeypatch.setattr(queries, "trial_warehouse", lambda *arguments: warehouse)
+    arrived = sum(values(queries.stream_drop_restaged_rows(strained_spark, dataset_dirs["sf0.001"]), "copies"))
+    assert sum(pq.read_metadata(path).num_rows for path in Path(warehouse.location).rglob("*.parquet")) <= 2 * arrived
