@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farehouse.functions.csv_text import needs_rounding
+from farehouse.functions.csv_text import TimeFormat, needs_rounding
 from farehouse.operators.ingest import conform_types
 from farehouse.schemas import RECORD, TEXT, Field
 from farehouse.sources.deliveries import Deliveries
@@ -34,7 +34,7 @@ def header_check(deliveries: Deliveries) -> DataFrame:
     )
 
 
-def type_failures(deliveries: Deliveries, time_format: str | None = None) -> DataFrame:
+def type_failures(deliveries: Deliveries, time_format: TimeFormat = None) -> DataFrame:
     """Per file and typed column, how many values ingest finds absent, can't read, or has to round."""
     fields = [field for field in RECORD.fields if field.type != TEXT]
     with_text = deliveries.fields().withColumns({f"{field.name}_text": F.col(field.name) for field in fields})

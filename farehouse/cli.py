@@ -15,14 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from farehouse.catalog import named_queries
 from farehouse.operators.keys import KeyConflictError
 from farehouse.operators.quality import QualityGateError
-from farehouse.plans import etl, ingest, kpis, load, repairs, setup, validate
-from farehouse.plans.database import export_kpis
-from farehouse.plans.lookups import LAYOUTS, LookupTable
-from farehouse.runs import DEFAULT_POLICY, Policy, Run
+from farehouse.plans import batches, etl, ingest, kpis, load, repairs, setup, validate
+from farehouse.plans.database import export_kpis, run_database_etl
+from farehouse.plans.lookups import LookupTable, lay_out_for_lookups
+from farehouse.runs import DEFAULT_POLICY, MIXED_EXPORTS, Policy, Run
 from farehouse.session import build_session
+from farehouse.sources.clustered import LAYOUTS
 from farehouse.sources.database import Database
 from farehouse.sources.datasets import TABLES
-from farehouse.sources.deliveries import scan_csv
+from farehouse.sources.deliveries import UnreadableDeliveryError, scan_csv
 from farehouse.sources.tables import Table
 from farehouse.sources.warehouse import Warehouse
 from farehouse.streaming.deliveries import load_arriving_files
@@ -30,16 +31,11 @@ from farehouse.streaming.deliveries import load_arriving_files
 Job = Callable[[Warehouse, Run, argparse.Namespace], object]
 
 _INGESTS = {"all": ingest.ingest_csv, "strict": ingest.ingest_strict, "new-files": ingest.ingest_new_files}
-_LOADS = {
-    "batch": load.load_batch,
-    "new": load.load_new_facts,
-    "merge": load.merge_facts,
-    "replace": load.replace_facts,
-}
+_LOADS = {"new": load.load_new_facts, "merge": load.merge_facts, "replace": load.replace_facts}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command. Returns 1 if the batch was refused: by the gate, for its keys, or as not ready."""
+    """Run one command. Returns 1 if the batch is refused: by the gate, for its keys, as unreadable or not ready."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("farehouse").setLevel(logging.INFO)
@@ -52,9 +48,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     try:
         if args.command == "query":
             result = named_queries()[args.name](spark, args.dataset)
+        elif args.command == "database-etl":
+            databases = Database(spark, args.staging_url), Database(spark, args.analytics_url)
+            result = run_database_etl(*databases, _run(args), args.include_held)
         else:
             result = args.job(Warehouse(spark, args.warehouse), _run(args), args)
-    except (QualityGateError, KeyConflictError, validate.StageOrderError) as refusal:
+    except (QualityGateError, KeyConflictError, batches.StageOrderError, UnreadableDeliveryError) as refusal:
         print(refusal, file=sys.stderr)
         return 1
     if isinstance(result, DataFrame):
@@ -71,7 +70,8 @@ def _run(args: argparse.Namespace) -> Run:
         max_invalid_pct=args.max_invalid_pct,
         peak_seasons=tuple(args.peak_season or DEFAULT_POLICY.peak_seasons),
         top_route_count=args.top_routes,
-        time_format=args.time_format,
+        time_format=args.time_format or (MIXED_EXPORTS.time_format if args.mixed else None),
+        multiline=args.mixed,
     )
     return Run(args.batch_id or f"{args.command}-{time:%Y%m%dT%H%M%S}", time, policy)
 
@@ -96,14 +96,16 @@ def _attach(warehouse: Warehouse, run: Run, args: argparse.Namespace) -> None:
 def _etl(warehouse: Warehouse, run: Run, args: argparse.Namespace) -> DataFrame:
     """Take CSV files through all stages to the facts and KPI tables."""
     if args.per_file:
-        return etl.run_etl_per_file(warehouse, scan_csv(warehouse.spark, args.path), run)
+        return etl.run_etl_per_file(warehouse, scan_csv(warehouse.spark, args.path, args.mixed), run)
     etl.run_etl(warehouse, args.path, run, resume=args.resume)
     return warehouse.validation_summaries.read(run.batch_id)
 
 
 def _ingest(warehouse: Warehouse, run: Run, args: argparse.Namespace) -> object:
     """Read CSV files into staging."""
-    return _INGESTS[args.mode](warehouse, args.path, run)
+    result = _INGESTS[args.mode](warehouse, args.path, run)
+    batches.open_batch(warehouse, run.batch_id)
+    return result
 
 
 def _validate(warehouse: Warehouse, run: Run, args: argparse.Namespace) -> DataFrame:
@@ -114,7 +116,10 @@ def _validate(warehouse: Warehouse, run: Run, args: argparse.Namespace) -> DataF
 
 def _load(warehouse: Warehouse, run: Run, args: argparse.Namespace) -> None:
     """Load valid staged rows into the facts and bring the KPI tables up to date."""
-    _LOADS[args.mode](warehouse, run)
+    if args.mode == "batch":
+        load.load_batch(warehouse, run)
+    else:
+        _LOADS[args.mode](warehouse, run, args.include_held)
     if args.mode == "merge":
         kpis.refresh_kpis(warehouse, run)
 
@@ -131,7 +136,7 @@ def _correct(warehouse: Warehouse, run: Run, args: argparse.Namespace) -> DataFr
 
 
 def _rollback(warehouse: Warehouse, run: Run, args: argparse.Namespace) -> None:
-    """Delete a batch from the facts and from quarantine."""
+    """Delete a batch from the facts and from quarantine, and hold back its staged rows."""
     repairs.rollback_batch(warehouse, args.batch, run)
 
 
@@ -141,14 +146,19 @@ def _remove_reloads(warehouse: Warehouse, run: Run, args: argparse.Namespace) ->
 
 
 def _compact(warehouse: Warehouse, run: Run, args: argparse.Namespace) -> None:
-    """Gather the small loads of facts and quarantine, and list the folders that no table uses any more."""
-    for table in (warehouse.facts, warehouse.quarantine):
-        table.compact()
+    """Gather the small loads of every table, and list the folders that no table uses any more."""
+    batches.compact_tables(warehouse)
+    kpis.fact_totals(warehouse)
     for table in warehouse.tables.values():
         for folder in table.unused_folders():
             print(folder)
 
 
+def _lay_out(warehouse: Warehouse, run: Run, args: argparse.Namespace) -> None:
+    """Sort facts, staging and quarantine for lookups by month and route, and keep later loads sorted."""
+    lay_out_for_lookups(warehouse)
+
+
 def _lookups(warehouse: Warehouse, run: Run, args: argparse.Namespace) -> None:
     """Copy facts, staging and quarantine to a new folder, laid out for lookups by month and route."""
     for layout in LAYOUTS:
@@ -178,13 +188,14 @@ def _parser() -> argparse.ArgumentParser:
     output.add_argument("--rows", type=int, default=20, help="how many rows of the result to show")
 
     run = argparse.ArgumentParser(add_help=False)
-    run.add_argument("warehouse", help="the folder that holds the tables")
     run.add_argument("--batch-id", help="names the batch; giving the same one again replays it")
     run.add_argument("--run-time", type=datetime.fromisoformat, help="the time to stamp rows with; by default now")
     run.add_argument("--max-invalid-pct", type=Decimal, default=DEFAULT_POLICY.max_invalid_pct, help="the gate's limit")
     run.add_argument("--peak-season", action="append", help="a season that counts as peak; may be repeated")
     run.add_argument("--top-routes", type=int, default=DEFAULT_POLICY.top_route_count, help="how many routes to rank")
-    run.add_argument("--time-format", help="a Spark datetime pattern for the times in the CSV files")
+    run.add_argument("--time-format", action="append", help="a Spark datetime pattern for CSV times; may be repeated")
+    run.add_argument("--mixed", action="store_true", help="accept quoted line breaks, any line end and common times")
+    held = {"action": "store_true", "help": "also load the rows that failed a gate or were rolled back"}
 
     parser = argparse.ArgumentParser(prog="farehouse", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
@@ -192,6 +203,7 @@ def _parser() -> argparse.ArgumentParser:
     def add(name: str, job: Job, *arguments: str) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__, parents=[run, output])
         command.set_defaults(job=job)
+        command.add_argument("warehouse", help="the folder that holds the tables")
         for argument in arguments:
             command.add_argument(argument)
         return command
@@ -203,12 +215,15 @@ def _parser() -> argparse.ArgumentParser:
     variants.add_argument("--resume", action="store_true", help="skip the stages that a stopped run finished")
     add("ingest", _ingest, "path").add_argument("--mode", choices=_INGESTS, default="all")
     add("validate", _validate)
-    add("load", _load).add_argument("--mode", choices=_LOADS, default="batch")
+    loading = add("load", _load)
+    loading.add_argument("--mode", choices=["batch", *_LOADS], default="batch")
+    loading.add_argument("--include-held", **held)
     add("refresh-kpis", _refresh_kpis).add_argument("--prune", action="store_true", help="also delete outdated keys")
     add("correct", _correct, "path")
     add("rollback", _rollback, "batch")
     add("remove-reloads", _remove_reloads)
     add("compact", _compact)
+    add("lay-out", _lay_out)
     add("lookups", _lookups, "path")
     add("export-kpis", _export_kpis, "url")
     add("watch", _watch, "path", "checkpoint").add_argument(
@@ -216,6 +231,12 @@ def _parser() -> argparse.ArgumentParser:
     )
     add("show", _show, "table")
 
+    purpose = "Take the rows staged in one SQL database to the facts and KPI tables of another."
+    databases = commands.add_parser("database-etl", help=purpose, description=purpose, parents=[run])
+    databases.add_argument("staging_url")
+    databases.add_argument("analytics_url")
+    databases.add_argument("--include-held", **held)
+
     commands.add_parser("queries", help="List the named queries.")
     query = commands.add_parser("query", help="Run a named query on a dataset.", parents=[output])
     query.add_argument("name", choices=named_queries(), metavar="name")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,6 +41,11 @@ HEADER_SEPARATORS = r"[\s&()-]+"
 BYTE_ORDER_MARK = "\ufeff"
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
+# How exports commonly spell a time: with a space or a T, and with or without seconds.
+COMMON_TIME_FORMATS = (TIME_FORMAT, "yyyy-MM-dd'T'HH:mm:ss", "yyyy-MM-dd HH:mm", "yyyy-MM-dd'T'HH:mm")
+
+TimeFormat = str | Sequence[str] | None
+
 _FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 _TIME = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _MANTISSA = r"^ *+[+-]?(?:\d++\.?\d*+|\.\d++)"
@@ -129,10 +134,11 @@ def _out_of_line(rare_case: Callable[[Column], Column], value: Column) -> Column
     return F.get(F.transform(F.array(value), rare_case), 0)
 
 
-def parse_wall_clock(text: Column, time_format: str | None = None) -> Column:
-    """A wall-clock time written exactly as ``TIME_FORMAT``, or else as ``time_format``."""
-    if time_format is None:
+def parse_wall_clock(text: Column, time_format: TimeFormat = None) -> Column:
+    """A wall-clock time written exactly as ``TIME_FORMAT``, or else by the first of ``time_format`` that fits."""
+    if not time_format:
         return F.when(text.rlike(_TIME), text.try_cast(WALL_CLOCK))
+    patterns = [time_format] if isinstance(time_format, str) else time_format
     # Parsing at a fixed offset keeps the session's daylight saving from moving the time.
-    instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{time_format} X"))
-    return wall_clock_from_micros(F.unix_micros(instant))
+    instants = [F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X")) for pattern in patterns]
+    return wall_clock_from_micros(F.unix_micros(F.coalesce(*instants)))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farehouse.functions.csv_text import normalize_name, parse_decimal, parse_wall_clock, parse_whole_number
+from farehouse.functions.csv_text import TimeFormat, normalize_name, parse_decimal, parse_wall_clock, parse_whole_number
 from farehouse.functions.dates import audit_timestamp
 from farehouse.operators.running import running_totals
 from farehouse.runtime import broadcast_if_small
@@ -21,13 +21,13 @@ def normalize_headers(rows: DataFrame) -> DataFrame:
     return rows.toDF(*map(normalize_name, rows.columns))
 
 
-def parse_timestamps(rows: DataFrame, columns: Sequence[str], time_format: str | None = None) -> DataFrame:
+def parse_timestamps(rows: DataFrame, columns: Sequence[str], time_format: TimeFormat = None) -> DataFrame:
     """Read those of the text ``columns`` that exist as wall-clock times."""
     present = [name for name in columns if name in rows.columns]
     return rows.withColumns({name: parse_wall_clock(F.col(name), time_format) for name in present})
 
 
-def conform_types(fields: DataFrame, spec: TableSpec = RECORD, time_format: str | None = None) -> DataFrame:
+def conform_types(fields: DataFrame, spec: TableSpec = RECORD, time_format: TimeFormat = None) -> DataFrame:
     """Give text columns the types that ``spec`` declares. What can't be read becomes null.
 
     Amounts are rounded here, before any rule sees them, so a fare of 0.004 counts as zero.

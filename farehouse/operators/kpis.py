@@ -17,6 +17,8 @@ from farehouse.schemas import AIRLINE, MONEY, ROUTE, SEASON, TEXT, TableSpec
 TOP_ROUTE_COUNT = 20
 GRAINS = {"airline": AIRLINE, "season": SEASON, "route": ROUTE}
 
+_GRAIN_COLUMNS = [column for keys in GRAINS.values() for column in keys]
+
 
 def fare_totals(facts: DataFrame, *keys: Column | str) -> DataFrame:
     """``bookings`` and ``fare_sum`` per key. One fact is one booking."""
@@ -26,17 +28,23 @@ def fare_totals(facts: DataFrame, *keys: Column | str) -> DataFrame:
 def totals_by_grain(facts: DataFrame) -> DataFrame:
     """Totals per airline, per season and per route from one scan, told apart by ``grain``."""
     grain = F.coalesce(*(F.when(F.grouping(keys[0]) == 0, name) for name, keys in GRAINS.items()))
-    columns = [column for keys in GRAINS.values() for column in keys]
-    return facts.groupingSets(list(GRAINS.values()), *columns).agg(grain.alias("grain"), *_totals())
+    return facts.groupingSets(list(GRAINS.values()), *_GRAIN_COLUMNS).agg(grain.alias("grain"), *_totals())
+
+
+def adjusted_totals(totals: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
+    """A result of ``totals_by_grain`` after some facts were ``added`` and others ``removed``."""
+    taken_out = totals_by_grain(removed).withColumns({name: -F.col(name) for name in ("bookings", "fare_sum")})
+    parts = totals.unionByName(totals_by_grain(added)).unionByName(taken_out)
+    return _added_up(parts, "grain", *_GRAIN_COLUMNS).where("bookings != 0")
 
 
 def combine_totals(totals: DataFrame, grain: str) -> DataFrame:
     """Add up one grain of several results of ``totals_by_grain``."""
-    return (
-        totals.where(F.col("grain") == grain)
-        .groupBy(*GRAINS[grain])
-        .agg(F.sum("bookings").alias("bookings"), F.sum("fare_sum").alias("fare_sum"))
-    )
+    return _added_up(totals.where(F.col("grain") == grain), *GRAINS[grain])
+
+
+def _added_up(totals: DataFrame, *keys: str) -> DataFrame:
+    return totals.groupBy(*keys).agg(F.sum("bookings").alias("bookings"), F.sum("fare_sum").alias("fare_sum"))
 
 
 def _totals() -> list[Column]:

@@ -2,31 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.functions.csv_text import TimeFormat
 from farehouse.functions.dates import audit_timestamp
 from farehouse.operators.ingest import apply_defaults, assign_ids, conform_types
 from farehouse.operators.keys import within_key_range
 from farehouse.operators.rules import rule_constraints
+from farehouse.plans.batches import INGESTED, batch_ids, reserve_ids, within
 from farehouse.runs import Run
 from farehouse.runtime import materialize
-from farehouse.schemas import FACT_KEY, RECORD
+from farehouse.schemas import RECORD
 from farehouse.sources.deliveries import Deliveries, list_deliveries, readable_paths, scan_csv
-from farehouse.sources.tables import Segment
 from farehouse.sources.warehouse import Warehouse
 
-INGESTED = "ingested"
-
 
 def ingest_csv(warehouse: Warehouse, path: str, run: Run) -> None:
     """Stage every record of the files under ``path``. A missing path is an error and writes nothing."""
-    stage_deliveries(warehouse, scan_csv(warehouse.spark, path), run)
+    stage_deliveries(warehouse, scan_csv(warehouse.spark, path, run.policy.multiline), run)
 
 
 def stage_deliveries(warehouse: Warehouse, deliveries: Deliveries, run: Run, files: DataFrame | None = None) -> None:
     """Stage the records of ``deliveries``, or only of ``files``, in place of the batch's earlier rows."""
-    first_id = _first_id(warehouse, run, deliveries.record_count)
+    count = deliveries.record_count if files is None else files.agg(F.sum("record_count")).first()[0] or 0
+    first_id = reserve_ids(warehouse, run.batch_id, count)
     append_staging(warehouse, staging_rows(deliveries, run, first_id, files), run)
 
 
@@ -42,18 +42,21 @@ def staging_rows(deliveries: Deliveries, run: Run, first_id: int, files: DataFra
 
 def append_staging(warehouse: Warehouse, rows: DataFrame, run: Run) -> None:
     """Add a batch to staging by column name. A failure leaves no rows, and a replay replaces its own."""
-    warehouse.staging.replace_load(rows, run.batch_id, INGESTED)
+    table = warehouse.staging
+    given = batch_ids(warehouse, run.batch_id).ever if table.segments() else ()
+    survivors, earlier = table.without_load(run.batch_id, within("id", given))
+    table.commit([*survivors, table.write(rows, run.batch_id, INGESTED)], earlier)
 
 
 def ingest_strict(warehouse: Warehouse, path: str, run: Run) -> DataFrame:
     """Stage only the files that fit the table's definition throughout. Returns ``judge_files``."""
-    deliveries = scan_csv(warehouse.spark, path)
+    deliveries = scan_csv(warehouse.spark, path, run.policy.multiline)
     verdicts = materialize(judge_files(deliveries, run.policy.time_format))
     stage_deliveries(warehouse, deliveries, run, files=verdicts.where("accepted"))
     return verdicts
 
 
-def judge_files(deliveries: Deliveries, time_format: str | None = None) -> DataFrame:
+def judge_files(deliveries: Deliveries, time_format: TimeFormat = None) -> DataFrame:
     """Whether each file's header and records all fit the declared columns.
 
     Business faults such as a negative fare are no reason to reject a file; validation deals with them.
@@ -95,50 +98,11 @@ def ingest_new_files(warehouse: Warehouse, folder: str, run: Run) -> int:
     if not paths:
         return 0
 
-    deliveries = scan_csv(warehouse.spark, paths)
+    deliveries = scan_csv(warehouse.spark, paths, run.policy.multiline)
     if deliveries.has_shared_names:
         raise ValueError(f"Files are remembered by name, but several new ones in {folder} have the same.")
-    ids = _stored_ids(warehouse, run).where(_may_be_highest(warehouse, run))
-    first_id = (ids.agg(F.max("id")).first()[0] or 0) + 1
+    first_id = reserve_ids(warehouse, run.batch_id, deliveries.record_count, anew=False)
     warehouse.staging.append(staging_rows(deliveries, run, first_id), run.batch_id)
     stamps = {"batch_id": F.lit(run.batch_id), "processed_at": audit_timestamp(run.time)}
     warehouse.processed_files.append(deliveries.files.withColumns(stamps), run.batch_id)
     return deliveries.record_count
-
-
-def _first_id(warehouse: Warehouse, run: Run, record_count: int) -> int:
-    """Where a batch's ids start: after those of all other batches, or, in a replay, where they did before."""
-    if not any(table.segments() for table in [*warehouse.staging_tables, warehouse.facts]):
-        return 1
-    ids, own, key = _stored_ids(warehouse, run), F.col("own"), F.col("id")
-    relevant = ids.where(own | _may_be_highest(warehouse, run))
-    before, highest = relevant.agg(F.min(F.when(own, key)), F.max(F.when(~own, key))).first()
-    if before is None or not warehouse.staging.segments(run.batch_id):
-        return (highest or 0) + 1
-    if highest is None or highest < before:
-        return before
-    # Later batches have been loaded since. The old ids serve only if the batch still fits in them.
-    still_fits = ids.where(~own & key.between(before, before + record_count - 1)).isEmpty()
-    return before if still_fits else highest + 1
-
-
-def _stored_ids(warehouse: Warehouse, run: Run) -> DataFrame:
-    """Every ``id`` in use, and whether it is ``own``: taken by an earlier attempt of ``run``."""
-    return (
-        warehouse.staging.read(run.batch_id)
-        .select("id", F.lit(True).alias("own"))
-        .union(warehouse.staging.scan(_staged_by_others(warehouse, run)).select("id", F.lit(False)))
-        .union(warehouse.quarantine.read().select("id", run.owns_row()))
-        .union(warehouse.facts.read().select(FACT_KEY, run.owns_row()))
-    )
-
-
-def _may_be_highest(warehouse: Warehouse, run: Run) -> Column:
-    """Ids no lower than one of the last batch. By this, Parquet's statistics skip the rest of history."""
-    latest = _staged_by_others(warehouse, run)[-1:]
-    known = warehouse.staging.scan(latest).select("id").first() if latest else None
-    return F.col("id") >= known.id if known else F.lit(True)
-
-
-def _staged_by_others(warehouse: Warehouse, run: Run) -> list[Segment]:
-    return [segment for segment in warehouse.staging.segments() if segment.load != run.batch_id]

@@ -13,7 +13,7 @@ from farehouse.operators.keys import upsert
 from farehouse.runs import Run
 from farehouse.runtime import concurrently
 from farehouse.schemas import ROUTE
-from farehouse.sources.tables import Segment, Table
+from farehouse.sources.tables import Table
 from farehouse.sources.warehouse import Warehouse
 
 
@@ -35,21 +35,18 @@ def publish_kpi(table: Table, figures: DataFrame, run: Run, prune: bool = False)
 
 
 def fact_totals(warehouse: Warehouse) -> DataFrame:
-    """Partial KPI totals that add up to the whole fact table.
+    """The KPI totals of the whole fact table.
 
-    A segment of facts never changes, so it is summed once and the sums are kept under its name.
-    A refresh therefore reads only the facts written since the last one, however long the history.
+    They are kept under the version of the facts that they describe, and brought up to date in one
+    job that adds the files written since and subtracts those that have gone. No other file is read.
     """
     facts, totals = warehouse.facts, warehouse.fact_totals
-    current = {segment.path: segment for segment in facts.segments()}
-    summed = {sums.load: sums for sums in totals.segments()}
-
-    def summarize(segment: Segment) -> Segment:
-        return totals.write(kpis.totals_by_grain(facts.scan([segment])), load=segment.path)
-
-    pending = [partial(summarize, segment) for path, segment in current.items() if path not in summed]
-    outdated = [sums for path, sums in summed.items() if path not in current]
-    totals.commit(add=concurrently(warehouse.spark, *pending), remove=outdated)
+    current = facts.version()
+    summed = next((int(sums.load) for sums in totals.segments() if sums.load.isdigit()), 0)
+    if summed != current:
+        changes = facts.changes_since(summed)
+        fresh = kpis.adjusted_totals(totals.read(), *changes) if changes else kpis.totals_by_grain(facts.read())
+        totals.overwrite(fresh, load=str(current))
     return totals.read()
 
 

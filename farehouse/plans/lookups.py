@@ -1,64 +1,41 @@
-"""Copies of the large tables, laid out for the lookups that a database would have indexes for."""
+"""The lookups that a database would have indexes for: on the live tables, or on copies for other tools."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.functions.dates import utc_date
-from farehouse.schemas import FACTS, INSTANT, INT, QUARANTINE, STAGING, TableSpec
-from farehouse.sources.clustered import write_clustered
+from farehouse.runtime import concurrently
+from farehouse.schemas import INT
+from farehouse.sources.clustered import LAYOUTS, MONTH, Layout, month_number, write_clustered
+from farehouse.sources.warehouse import Warehouse
 
-_MONTH = "lookup_month"
 
-
-@dataclass(frozen=True)
-class Layout:
-    """One folder per month of ``time_column``, with files sorted by ``sort_by`` and then by key."""
-
-    spec: TableSpec
-    time_column: str
-    sort_by: tuple[str, ...]
-
-    def month(self) -> Column:
-        """A row's month as a number such as 202512. Instants count in UTC."""
-        time = F.col(self.time_column)
-        day = utc_date(time) if self.spec.schema[self.time_column].dataType == INSTANT else time.cast("date")
-        return F.year(day) * 100 + F.month(day)
-
-
-# Seasons follow the calendar and airlines keep to their routes, so lookups by those skip some data too.
-FACT_LAYOUT = Layout(FACTS, "departure_date", ("source_iata", "destination_iata", "airline", "seasonality"))
-STAGING_LAYOUT = Layout(STAGING, "departure_date_time", ("source", "destination", "seasonality"))
-QUARANTINE_LAYOUT = Layout(QUARANTINE, "quarantine_timestamp", ("quarantine_reason_summary",))
-LAYOUTS = (FACT_LAYOUT, STAGING_LAYOUT, QUARANTINE_LAYOUT)
+def lay_out_for_lookups(warehouse: Warehouse) -> None:
+    """Sort facts, staging and quarantine once. From then on, every job keeps what it writes to them in order."""
+    concurrently(warehouse.spark, *(partial(warehouse.table(layout.spec).lay_out, layout) for layout in LAYOUTS))
 
 
 class LookupTable:
-    """A table stored in ``folder`` under ``layout``."""
+    """A copy of a table in ``folder``, as plain Parquet with one subfolder per month of ``layout``."""
 
     def __init__(self, spark: SparkSession, folder: str, layout: Layout):
-        self.layout = layout
-        self._rows = spark.read.schema(layout.spec.schema.add(_MONTH, INT)).parquet(f"{folder}/{layout.spec.name}")
+        self.spec = layout.spec
+        self._rows = spark.read.schema(layout.spec.schema.add(MONTH, INT)).parquet(f"{folder}/{layout.spec.name}")
 
     @classmethod
     def build(cls, rows: DataFrame, folder: str, layout: Layout) -> LookupTable:
         """Store every one of ``rows`` in a place that holds no such table yet."""
-        write_clustered(
-            rows.withColumn(_MONTH, layout.month()),
-            f"{folder}/{layout.spec.name}",
-            partition_by=[_MONTH],
-            sort_by=[*layout.sort_by, *layout.spec.key],
-        )
+        write_clustered(rows.withColumn(MONTH, layout.month()), f"{folder}/{layout.spec.name}", [MONTH], layout.order)
         return cls(rows.sparkSession, folder, layout)
 
-    def rows(self) -> DataFrame:
+    def read(self) -> DataFrame:
         """All rows. Filters on the sort columns skip most of each month."""
-        return self._rows.drop(_MONTH)
+        return self._rows.drop(MONTH)
 
-    def in_month(self, day: date) -> DataFrame:
-        """The rows of the month that holds ``day``. No other month is opened."""
-        return self._rows.where(F.col(_MONTH) == day.year * 100 + day.month).drop(_MONTH)
+    def in_months(self, first: date, last: date) -> DataFrame:
+        """The rows from the month of ``first`` to that of ``last``. No other month is opened."""
+        return self._rows.where(F.col(MONTH).between(month_number(first), month_number(last))).drop(MONTH)

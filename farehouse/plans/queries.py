@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from contextlib import nullcontext, suppress
-from dataclasses import replace
+from contextlib import AbstractContextManager, nullcontext, suppress
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial, reduce
 
@@ -13,32 +13,50 @@ from pyspark.sql import functions as F
 from farehouse.operators import kpis
 from farehouse.operators.ingest import conform_types
 from farehouse.operators.keys import KeyConflictError, check_primary_key
+from farehouse.operators.quality import QualityGateError
 from farehouse.plans import setup
-from farehouse.plans.database import load_database_facts, scan_staging, stage_in_database
+from farehouse.plans.database import load_database_facts, run_database_etl, scan_staging, stage_in_database, store_table
 from farehouse.plans.etl import run_etl, run_etl_per_file
 from farehouse.plans.ingest import ingest_csv, ingest_new_files, ingest_strict
 from farehouse.plans.kpis import prune_top_routes, refresh_kpis
 from farehouse.plans.load import append_offered_records, load_new_facts, merge_facts, replace_facts
-from farehouse.plans.lookups import LAYOUTS, LookupTable
+from farehouse.plans.lookups import LookupTable, lay_out_for_lookups
 from farehouse.plans.repairs import latest_batch_id, remove_reloads, reprocess_corrections, rollback_batch
 from farehouse.plans.trial import (
     KPI_TABLE_NAMES,
     TRIAL_RUN,
-    PlannedStop,
     control_totals,
     id_and_fare_totals,
+    interrupt,
     kpi_overview,
-    stopping_after_write,
     trial_inbox,
     trial_warehouse,
 )
 from farehouse.plans.validate import validate_batch
 from farehouse.runtime import concurrently, materialize, scratch_path
-from farehouse.schemas import FACT_KEY, FACTS, MONEY_TOTAL, TEXT
+from farehouse.schemas import FACT_KEY, FACTS, KPI_TABLES, MONEY_TOTAL, QUARANTINE, TEXT, VALIDATION_SUMMARIES
+from farehouse.sources.clustered import LAYOUTS
 from farehouse.sources.csv_export import read_monthly_csv, write_monthly_csv
 from farehouse.sources.database import Database, embedded_database
 from farehouse.sources.datasets import read_table
 from farehouse.sources.deliveries import list_deliveries, scan_csv, write_deliveries
+from farehouse.sources.tables import Table
+
+
+@dataclass(frozen=True)
+class Lookups:
+    """One lookup of each kind. Times are given as the first and the last month."""
+
+    route: tuple[str, str] = ("VJS", "TTH")
+    airline: str = "Air Nafojorn"
+    season: str = "Eid"
+    departure: tuple[date, date] = (date(2025, 12, 1), date(2025, 12, 1))
+    quarantine_time: tuple[date, date] = (date(2025, 8, 1), date(2025, 8, 1))
+    reason: str = "; Invalid duration"
+
+
+ONE_MONTH = Lookups()
+UP_TO_NOW = Lookups(quarantine_time=(date(2025, 8, 1), date.max))
 
 
 def init_staging_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,11 +232,10 @@ def etl_next_batch_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def etl_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the whole job after the first write of each stage and restart it; every table's control totals."""
     warehouse = trial_warehouse(spark, data_dir)
-    inbox = trial_inbox(spark, data_dir)
+    job = partial(run_etl, input_path=trial_inbox(spark, data_dir), run=TRIAL_RUN, resume=True)
     for first_written in ("staging", "quarantine", "facts"):
-        with suppress(PlannedStop):
-            run_etl(stopping_after_write(warehouse, first_written), inbox, TRIAL_RUN, resume=True)
-    run_etl(warehouse, inbox, TRIAL_RUN, resume=True)
+        interrupt(job, warehouse, first_written)
+    job(warehouse)
     return control_totals([*warehouse.staging_tables, *warehouse.analytics_tables])
 
 
@@ -265,62 +282,109 @@ def remove_reloaded_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_reloads(trial_warehouse(spark, data_dir, "facts"), TRIAL_RUN)
 
 
-def lookup_table_layout(
-    spark: SparkSession,
-    data_dir: str,
-    route: tuple[str, str] = ("VJS", "TTH"),
-    airline: str = "Air Nafojorn",
-    season: str = "Eid",
-    departure_month: date = date(2025, 12, 1),
-    quarantine_month: date = date(2025, 8, 1),
-    reason: str = "; Invalid duration",
-) -> DataFrame:
+def lookup_table_layout(spark: SparkSession, data_dir: str, lookups: Lookups = ONE_MONTH) -> DataFrame:
     """Lay out facts, staging and quarantine for lookups; the totals of one lookup of each kind."""
     warehouse = trial_warehouse(spark, data_dir, "facts", "staging", "quarantine")
     folder = scratch_path(spark, "lookups")
     builds = [partial(LookupTable.build, warehouse.table(layout.spec).read(), folder, layout) for layout in LAYOUTS]
-    facts, staging, quarantine = concurrently(spark, *builds)
+    return _answers(lookups, *concurrently(spark, *builds))
+
+
+def load_with_live_lookups(spark: SparkSession, data_dir: str, lookups: Lookups = UP_TO_NOW) -> DataFrame:
+    """Validate and load a batch in tables laid out for lookups; the lookups' totals before and after each step."""
+    warehouse = trial_warehouse(spark, data_dir, "facts", "staging", "quarantine")
+    lay_out_for_lookups(warehouse)
+
+    def answers(stage: str) -> DataFrame:
+        return _answers(lookups, warehouse.facts, *warehouse.staging_tables).select(F.lit(stage).alias("stage"), "*")
+
+    before = answers("before")
+    with suppress(QualityGateError):
+        validate_batch(warehouse, TRIAL_RUN)
+    validated = answers("validated")
+    load_new_facts(warehouse, TRIAL_RUN)
+    return before.union(validated).union(answers("loaded"))
+
+
+def database_staging_to_facts(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """Take the staged rows through staging and fact tables in an SQL database; the facts read back.
+
+    Without a ``database`` it uses an embedded one, which only this process sees.
+    """
+    with _given_or_embedded(spark, database) as target:
+        stage_in_database(read_table(spark, data_dir, "fare_staging"), target)
+        load_database_facts(scan_staging(target), target, TRIAL_RUN)
+        return materialize(target.scan(FACTS, FACTS.name))
+
+
+def database_validate_to_kpis(
+    spark: SparkSession, data_dir: str, staging: Database | None = None, analytics: Database | None = None
+) -> DataFrame:
+    """Take rows staged in an SQL database through quarantine and the gate to KPIs there; what the databases hold.
+
+    For a database that isn't given it uses an embedded one, which only this process sees.
+    """
+    with _given_or_embedded(spark, staging) as source, _given_or_embedded(spark, analytics) as target:
+        stage_in_database(read_table(spark, data_dir, "fare_staging"), source)
+        target.create_table(FACTS, FACTS.name, constrained=True)
+        for spec in KPI_TABLES:
+            store_table(read_table(spark, data_dir, f"stored_{spec.name}"), target, spec)
+        with suppress(QualityGateError):
+            run_database_etl(source, target, TRIAL_RUN)
+        return materialize(_database_contents(source, target))
+
+
+def _given_or_embedded(spark: SparkSession, database: Database | None) -> AbstractContextManager[Database]:
+    return nullcontext(database) if database else embedded_database(spark)
+
+
+def _database_contents(staging: Database, analytics: Database) -> DataFrame:
+    reasons = staging.scan(QUARANTINE, QUARANTINE.name).groupBy("quarantine_reason_summary").count()
+    counts = [
+        reasons.selectExpr("'quarantine'", "quarantine_reason_summary", "''", "count"),
+        scan_staging(staging).selectExpr("'staging'", "''", "''", "count(*)"),
+        analytics.scan(FACTS, FACTS.name).selectExpr("'facts'", "''", "''", "count(*)"),
+        staging.scan(VALIDATION_SUMMARIES, VALIDATION_SUMMARIES.name)
+        .where(TRIAL_RUN.owns_row())
+        .selectExpr("'summary'", "if(passed, 'passed', 'failed')", "string(invalid_pct)", "total_rows"),
+    ]
+    figures = [kpis.in_common_shape(analytics.scan(spec, spec.name), spec, "last_updated") for spec in KPI_TABLES]
+    padded = [rows.selectExpr("*", "NULL", "NULL") for rows in counts]
+    return reduce(DataFrame.union, figures + padded).withColumnRenamed("kpi", "table_name")
+
 
-    source, destination = route
-    in_season = F.col("seasonality") == season
-    lookups = {
+def _answers(lookups: Lookups, *tables: Table | LookupTable) -> DataFrame:
+    facts, staging, quarantine = tables
+    booked, staged, rejected = (table.read() for table in tables)
+    source, destination = lookups.route
+    in_season = F.col("seasonality") == lookups.season
+    found = {
         facts: {
-            "all": facts.rows(),
-            "route": facts.rows().where((F.col("source_iata") == source) & (F.col("destination_iata") == destination)),
-            "departure": facts.in_month(departure_month),
-            "season": facts.rows().where(in_season),
-            "airline": facts.rows().where(F.col("airline") == airline),
+            "all": booked,
+            "route": booked.where((F.col("source_iata") == source) & (F.col("destination_iata") == destination)),
+            "departure": facts.in_months(*lookups.departure),
+            "season": booked.where(in_season),
+            "airline": booked.where(F.col("airline") == lookups.airline),
         },
         staging: {
-            "all": staging.rows(),
-            "route": staging.rows().where((F.col("source") == source) & (F.col("destination") == destination)),
-            "departure": staging.in_month(departure_month),
-            "season": staging.rows().where(in_season),
+            "all": staged,
+            "route": staged.where((F.col("source") == source) & (F.col("destination") == destination)),
+            "departure": staging.in_months(*lookups.departure),
+            "season": staged.where(in_season),
         },
         quarantine: {
-            "all": quarantine.rows(),
-            "time": quarantine.in_month(quarantine_month),
-            "reason": quarantine.rows().where(F.col("quarantine_reason_summary").startswith(reason)),
+            "all": rejected,
+            "time": quarantine.in_months(*lookups.quarantine_time),
+            "reason": rejected.where(F.col("quarantine_reason_summary").startswith(lookups.reason)),
         },
     }
     answers = [
-        found.agg(
-            F.lit(table.layout.spec.name).alias("table_name"),
+        rows.agg(
+            F.lit(table.spec.name).alias("table_name"),
             F.lit(name).alias("lookup_name"),
-            *id_and_fare_totals(*table.layout.spec.key),
+            *id_and_fare_totals(*table.spec.key),
         )
-        for table, results in lookups.items()
-        for name, found in results.items()
+        for table, results in found.items()
+        for name, rows in results.items()
     ]
     return reduce(DataFrame.unionByName, answers)
-
-
-def database_staging_to_facts(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
-    """Take the staged rows through staging and fact tables in an SQL database; the facts read back.
-
-    Without a ``database`` it uses an embedded one, which only this process sees.
-    """
-    with nullcontext(database) if database else embedded_database(spark) as target:
-        stage_in_database(read_table(spark, data_dir, "fare_staging"), target)
-        load_database_facts(scan_staging(target), target, TRIAL_RUN)
-        return materialize(target.scan(FACTS, FACTS.name))

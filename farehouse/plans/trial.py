@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from functools import reduce
 
@@ -60,6 +60,16 @@ def stopping_after_write(warehouse: Warehouse, table_name: str) -> Warehouse:
     return Warehouse(warehouse.spark, warehouse.location, on_change=stop)
 
 
+def interrupt(job: Callable[[Warehouse], object], warehouse: Warehouse, table_name: str) -> None:
+    """Run ``job`` until it has written to one table. It may run to its end only if it has no row for that table."""
+    try:
+        job(stopping_after_write(warehouse, table_name))
+    except PlannedStop:
+        return
+    if not warehouse.tables[table_name].read().isEmpty():
+        raise RuntimeError(f"The job was to stop after writing {table_name}, but ran to its end.")
+
+
 def kpi_overview(warehouse: Warehouse) -> DataFrame:
     """The rows of all four KPI tables in one shape, with their keys as text."""
     tables = [in_common_shape(table.read(), table.spec, "last_updated") for table in warehouse.kpi_tables]

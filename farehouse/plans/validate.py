@@ -4,27 +4,23 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from farehouse.operators.quality import count_rows, count_rule_hits, quality_gate, validation_summary
-from farehouse.operators.quarantine import annotate_quarantine, purge_invalid, quarantine_rows
+from farehouse.operators.quarantine import annotate_quarantine
 from farehouse.operators.rules import Rule, apply_rules
-from farehouse.plans.ingest import INGESTED
+from farehouse.plans.batches import FAILED_GATE, INGESTED, ROLLED_BACK, VALIDATED, StageOrderError, batch_ids, within
 from farehouse.runs import Run
 from farehouse.runtime import concurrently
-from farehouse.schemas import TEXT
+from farehouse.schemas import FACT_KEY, TEXT
+from farehouse.sources.tables import Segment, Table
 from farehouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-VALIDATED = "validated"
-
-
-class StageOrderError(LookupError):
-    """A stage was started for a batch that hasn't been through the stage before."""
-
 
 def validate_batch(warehouse: Warehouse, run: Run) -> Row:
     """Validate the staged rows of a batch and return its published summary.
@@ -45,32 +41,48 @@ def validate_each_file(warehouse: Warehouse, run: Run, files: DataFrame) -> Data
 
 
 def is_validated(warehouse: Warehouse, run: Run) -> bool:
-    """Whether the batch is in staging and has been through validation."""
-    return {segment.stage for segment in warehouse.staging.segments(run.batch_id)} == {VALIDATED}
+    """Whether the batch is in staging, has been through validation and hasn't been rolled back."""
+    stages = {segment.stage for segment in _standing(warehouse, run)}
+    return bool(stages) and stages <= {VALIDATED, FAILED_GATE}
+
+
+def _standing(warehouse: Warehouse, run: Run) -> list[Segment]:
+    return [segment for segment in warehouse.staging.segments(run.batch_id) if segment.stage != ROLLED_BACK]
 
 
 def _validate(warehouse: Warehouse, run: Run, files: DataFrame | None) -> None:
-    staged = warehouse.staging.segments(run.batch_id)
-    if not staged:
-        raise StageOrderError(f"Batch {run.batch_id!r} has not been staged.")
     if is_validated(warehouse, run):
         return
+    staging, quarantine = warehouse.staging_tables
+    staged, ids = _standing(warehouse, run), batch_ids(warehouse, run.batch_id)
+    if not staged and not ids.is_empty:
+        raise StageOrderError(f"Batch {run.batch_id!r} has not been staged, or has been rolled back.")
     if all(segment.stage == INGESTED for segment in staged):
         # A batch that was ingested anew may have been repaired, so what it once sent to quarantine goes.
-        warehouse.quarantine.commit(*warehouse.quarantine.without_load(run.batch_id, run.owns_row()))
+        quarantine.commit(*quarantine.without_load(run.batch_id, run.owns_row() | within("id", ids.ever)))
 
+    # One pass judges the batch and writes its two halves, of which the valid one is what staging keeps.
     rules = run.policy.rules()
-    judged = apply_rules(warehouse.staging.scan(staged), rules)
-    invalid = annotate_quarantine(quarantine_rows(judged), run.batch_of_row(), run.time)
-    clean, _ = concurrently(
-        warehouse.spark,
-        lambda: warehouse.staging.write(purge_invalid(judged), run.batch_id, VALIDATED),
-        lambda: warehouse.quarantine.merge(invalid, run.batch_id),
-    )
-    moved = warehouse.quarantine.read(run.batch_id)
-    _publish_figures(warehouse, run, rules, warehouse.staging.scan([clean]), moved, files)
+    halves = staging.write_parts(apply_rules(staging.scan(staged), rules), F.col("is_valid").cast(TEXT))
+    clean = replace(halves.pop("true", None) or staging.write(staging.scan([])), load=run.batch_id, stage=VALIDATED)
+    rejected = annotate_quarantine(staging.scan(list(halves.values())), run.batch_of_row(), run.time)
+
+    # A row that a correction has turned into a fact is still counted as invalid, but stays released.
+    others_facts = warehouse.facts.read().where(~run.owns_row()) if ids.is_replay else warehouse.facts.scan([])
+    released = others_facts.where(within(FACT_KEY, ids.current)).select(F.col(FACT_KEY).alias("id"))
+    quarantine.merge(rejected.join(released, "id", "left_anti"), run.batch_id)
+    invalid = quarantine.read(run.batch_id).unionByName(rejected.join(released, "id", "left_semi"))
+    _publish_figures(warehouse, run, rules, staging.scan([clean]), invalid, files)
     # Staging gives up its invalid rows last. Until then a retry finds all it needs to start again.
-    warehouse.staging.commit(add=[clean], remove=staged)
+    staging.commit(add=_gated(warehouse, run, clean, by_file=files is not None), remove=staged)
+
+
+def _gated(warehouse: Warehouse, run: Run, clean: Segment, by_file: bool) -> Sequence[Segment]:
+    """The ``clean`` segment, with the rows of a failed batch or of its failed files marked as such."""
+    failed = warehouse.validation_summaries.read(run.batch_id).where("NOT passed").select("file_name")
+    if by_file:
+        return warehouse.staging.without_matches([clean], failed, move_to=FAILED_GATE).add or [clean]
+    return [clean if failed.isEmpty() else replace(clean, stage=FAILED_GATE)]
 
 
 def _publish_figures(
@@ -84,8 +96,13 @@ def _publish_figures(
         counts = files.select("file_name").join(count_rows(judged, "file_name"), "file_name", "left").fillna(0)
     summaries = validation_summary(counts, run.policy.max_invalid_pct).withColumn("batch_id", run.batch_of_row())
     hits = count_rule_hits(moved, rules).withColumn("batch_id", F.lit(run.batch_id))
+
+    def publish(table: Table, figures: DataFrame) -> None:
+        survivors, outdated = table.without_load(run.batch_id, run.owns_row())
+        table.commit([*survivors, table.write(figures, run.batch_id)], outdated)
+
     concurrently(
         warehouse.spark,
-        lambda: warehouse.validation_summaries.replace_load(summaries, run.batch_id),
-        lambda: warehouse.rule_hits.replace_load(hits, run.batch_id),
+        lambda: publish(warehouse.validation_summaries, summaries),
+        lambda: publish(warehouse.rule_hits, hits),
     )

@@ -9,6 +9,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from farehouse.functions.csv_text import COMMON_TIME_FORMATS, TimeFormat
 from farehouse.functions.fares import PEAK_SEASONS
 from farehouse.operators.kpis import TOP_ROUTE_COUNT
 from farehouse.operators.quality import MAX_INVALID_PCT
@@ -17,16 +18,22 @@ from farehouse.operators.rules import RuleSet, standard_rules
 
 @dataclass(frozen=True)
 class Policy:
-    """Business settings. ``time_format`` is a Spark datetime pattern for non-standard deliveries."""
+    """Business settings.
+
+    For non-standard deliveries, ``time_format`` is one Spark datetime pattern or several to try in turn,
+    and ``multiline`` allows line breaks inside quoted fields and carriage returns as line ends.
+    """
 
     rules: RuleSet = standard_rules
     max_invalid_pct: Decimal = MAX_INVALID_PCT
     peak_seasons: tuple[str, ...] = PEAK_SEASONS
     top_route_count: int = TOP_ROUTE_COUNT
-    time_format: str | None = None
+    time_format: TimeFormat = None
+    multiline: bool = False
 
 
 DEFAULT_POLICY = Policy()
+MIXED_EXPORTS = Policy(time_format=COMMON_TIME_FORMATS, multiline=True)
 
 
 @dataclass(frozen=True)
@@ -48,5 +55,5 @@ class Run:
     def owns_row(self) -> Column:
         """Whether a stored row's ``batch_id`` is one of this run's."""
         batch_id = F.col("batch_id")
-        matches = batch_id.startswith(f"{self.batch_id}/") if self.per_file else batch_id == self.batch_id
-        return batch_id.isNotNull() & matches
+        of_a_file = batch_id.startswith(f"{self.batch_id}/") & F.lit(self.per_file)
+        return batch_id.isNotNull() & ((batch_id == self.batch_id) | of_a_file)

@@ -123,7 +123,7 @@ FACTS = TableSpec(
         Field("tax_surcharge_bdt", MONEY, required=True),
         Field("total_fare_bdt", MONEY, required=True),
         Field("ingestion_timestamp", INSTANT),
-        Field("batch_id", TEXT, max_length=50),
+        Field("batch_id", TEXT, max_length=1000),
     ),
     key=(FACT_KEY,),
 )
@@ -215,6 +215,12 @@ RULE_HITS = TableSpec(
     key=("batch_id", "rule_no"),
 )
 
+# The ids that each batch was given, from ``first_id`` on. Ingesting a batch anew is its next ``attempt``.
+ID_RANGES = TableSpec(
+    "id_ranges",
+    (Field("batch_id", TEXT), Field("attempt", INT), Field("first_id", LONG), Field("record_count", LONG)),
+)
+
 PROCESSED_FILES = TableSpec(
     "processed_files",
     (

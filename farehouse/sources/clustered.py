@@ -3,11 +3,51 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from farehouse.functions.dates import utc_date
+from farehouse.schemas import FACTS, INSTANT, QUARANTINE, STAGING, TableSpec
+
+MONTH = "lookup_month"
 
 # A page is the least that a lookup reads from a file, so it is kept to a tenth of Parquet's default.
-ROWS_PER_PAGE = 2_000
+SMALL_PAGES = {"parquet.page.row.count.limit": 2_000}
+
+
+@dataclass(frozen=True)
+class Layout:
+    """Rows in the order of the month of ``time_column``, then of ``sort_by``, and then of their key."""
+
+    spec: TableSpec
+    time_column: str
+    sort_by: tuple[str, ...]
+
+    @property
+    def order(self) -> list[str]:
+        """The order within a month."""
+        return [*self.sort_by, *self.spec.key]
+
+    def month(self) -> Column:
+        """A row's ``month_number``. Instants count in UTC."""
+        time = F.col(self.time_column)
+        day = utc_date(time) if self.spec.schema[self.time_column].dataType == INSTANT else time.cast("date")
+        return F.year(day) * 100 + F.month(day)
+
+
+# Seasons follow the calendar and airlines keep to their routes, so lookups by those skip some data too.
+FACT_LAYOUT = Layout(FACTS, "departure_date", ("source_iata", "destination_iata", "airline", "seasonality"))
+STAGING_LAYOUT = Layout(STAGING, "departure_date_time", ("source", "destination", "seasonality"))
+QUARANTINE_LAYOUT = Layout(QUARANTINE, "quarantine_timestamp", ("quarantine_reason_summary",))
+LAYOUTS = (FACT_LAYOUT, STAGING_LAYOUT, QUARANTINE_LAYOUT)
+
+
+def month_number(day: date) -> int:
+    """A day's month as a number such as 202512."""
+    return day.year * 100 + day.month
 
 
 def write_clustered(rows: DataFrame, folder: str, partition_by: Sequence[str], sort_by: Sequence[str]) -> None:
@@ -19,4 +59,4 @@ def write_clustered(rows: DataFrame, folder: str, partition_by: Sequence[str], s
     """
     order = [*partition_by, *sort_by]
     clustered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    clustered.write.partitionBy(*partition_by).option("parquet.page.row.count.limit", ROWS_PER_PAGE).parquet(folder)
+    clustered.write.partitionBy(*partition_by).options(**SMALL_PAGES).parquet(folder)

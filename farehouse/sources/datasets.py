@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse import schemas
-from farehouse.schemas import INSTANT, LONG, RECORD, TEXT, Field, TableSpec
+from farehouse.schemas import DATE, INSTANT, INT, LONG, MONEY, RECORD, TEXT, Field, TableSpec
+
+_FLIGHT = (*(Field(name, TEXT) for name in ("airline", *schemas.ROUTE)), Field("departure_date", DATE))
 
 TABLES = {
     "fare_csv_lines": TableSpec(
@@ -17,6 +19,20 @@ TABLES = {
         "corrections", (Field("correction_id", LONG), Field("id", LONG), Field("corrected_at", INSTANT), *RECORD.fields)
     ),
     "fare_facts": schemas.FACTS,
+    "fare_declined_offers": TableSpec(
+        "declined_offers",
+        (
+            Field("offer_id", LONG),
+            *_FLIGHT,
+            Field("class", TEXT),
+            Field("seasonality", TEXT),
+            Field("days_before_departure", INT),
+            Field("total_fare_bdt", MONEY),
+        ),
+    ),
+    "flight_capacity": TableSpec(
+        "capacity", (Field("capacity_id", LONG), *_FLIGHT, Field("seats", INT), Field("operating_cost_bdt", MONEY))
+    ),
     "stored_airline_fares": schemas.AIRLINE_FARES,
     "stored_airline_bookings": schemas.AIRLINE_BOOKINGS,
     "stored_season_fares": schemas.SEASON_FARES,

@@ -7,31 +7,41 @@ second looks those up and parses the records. No record is shuffled, and a huge
 many tasks as it has splits.
 
 A delivery is a plain file, or a folder ``file_name=NAME`` whose ``part-N`` files are the pieces of
-one file in order.
+one file in order. No file is passed over but for the markers that Hadoop and Spark leave.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
-from urllib.parse import unquote
+from functools import reduce
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.csv_text import BYTE_ORDER_MARK, field_count, header_fields, normalize_header, null_if_token
-from farehouse.runtime import broadcast_within, materialize_and_measure, size_in_bytes
+from farehouse.runtime import broadcast_within, materialize_and_measure, scratch_path, size_in_bytes
 from farehouse.schemas import RECORD
-from farehouse.sources.filesystem import literal_path
+from farehouse.sources.filesystem import FileSystem, literal_path
+from farehouse.sources.multiline import join_quoted_lines, uses_carriage_returns
 
 # The split index takes about 400 bytes per 128 MB of input, and broadcasting it saves shuffling all of it.
 INDEX_BROADCAST_LIMIT_BYTES = 512 << 20
 
+# The files and folders that writers and file managers leave beside the data.
+_MARKERS = re.compile(r"_SUCCESS|_temporary|_spark_metadata|\.spark-staging-.*|\..*\.crc|.*\._COPYING_|\.DS_Store")
+
 _TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 _PIECE = r"/file_name=([^/]*)/part-(\d+)[^/]*$"
 _SPLIT = ["split_start", "path"]
 _LOOKUP = [*_SPLIT, "file_name", "first_place", "lines", "lines_before", "header_width", "positions"]
 
 
+class UnreadableDeliveryError(ValueError):
+    """A delivered file can't be read in the way that was asked for. Nothing was staged."""
+
+
 class Deliveries:
     """A set of delivered files, built from the lines that ``scan_csv`` or ``stream_csv_lines`` reads.
 
@@ -49,7 +59,10 @@ class Deliveries:
             records=F.sum(F.when(F.col("opens_file"), F.col("record_count"))),
             width=F.max(F.array_max("positions")),
             shared_names=F.count_if("name_is_shared"),
+            unsplit=F.min(F.when(F.array_join("header", "").contains("\r"), F.col("file_name"))),
         )
+        if measured["unsplit"] and "place" not in lines.columns:
+            raise UnreadableDeliveryError(f"{measured['unsplit']} has CR line ends; read it as a mixed export.")
         self._lookup = broadcast_within(splits.select(*_LOOKUP), measured["size"], INDEX_BROADCAST_LIMIT_BYTES)
         self._width = measured["width"] or 0
         self.record_count: int = measured["records"] or 0
@@ -79,13 +92,34 @@ class Deliveries:
         )
 
 
-def scan_csv(spark: SparkSession, paths: str | Sequence[str]) -> Deliveries:
-    """Open the CSV files under ``paths``: files, folders or globs. A missing path is an error."""
+def scan_csv(spark: SparkSession, paths: str | Sequence[str], multiline: bool = False) -> Deliveries:
+    """Open the CSV files under ``paths``: files, folders or globs. A missing path is an error.
+
+    With ``multiline``, quoted fields may hold line breaks, which stay as they are, and each file may
+    end its lines in LF, CRLF or CR. That costs a further scan and shuffles the lines.
+    """
     # Both scans must cut the files alike, however many executors there are at the time.
     if spark.conf.get("spark.sql.files.minPartitionNum", None) is None:
         spark.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
     paths = [paths] if isinstance(paths, str) else list(paths)
-    return Deliveries(_lines(spark.read.options(**_TEXT_OPTIONS).text(paths)))
+    paths += [_visible_copy(spark, hidden) for path in paths for hidden in hidden_deliveries(spark, path)]
+
+    def cut_at(separator: str, files: Sequence[str]) -> DataFrame:
+        return _lines(spark.read.options(**_TEXT_OPTIONS).text(files, lineSep=separator))
+
+    kinds = uses_carriage_returns(cut_at(",", paths)).collect() if multiline else []
+    if not kinds:
+        return Deliveries(cut_at("\n", paths))
+    by_line_end: dict[str, list[str]] = {}
+    for path, lone in kinds:
+        by_line_end.setdefault("\r" if lone else "\n", []).append(literal_path(unquote(path)))
+    lines = [cut_at(end, files).withColumn("line_end", F.lit(end)) for end, files in by_line_end.items()]
+    return Deliveries(join_quoted_lines(reduce(DataFrame.union, lines)))
+
+
+def hidden_deliveries(spark: SparkSession, path: str) -> list[str]:
+    """The files under ``path`` that Spark's readers would silently skip for their names."""
+    return FileSystem(spark, path).hidden_files(path, _MARKERS)
 
 
 def stream_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,7 +131,9 @@ def stream_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
 def list_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` and ``file_name`` of every file or piece in ``folder``, without reading any."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    return add_file_name(listing.select(F.col("_metadata.file_path").alias("path")))
+    hidden = F.lit([quote(path, safe="/:=") for path in hidden_deliveries(spark, folder)]).cast("array<string>")
+    paths = listing.select(F.col("_metadata.file_path").alias("path"))
+    return add_file_name(paths.union(spark.range(1).select(F.explode(hidden))))
 
 
 def readable_paths(listing: DataFrame) -> list[str]:
@@ -155,26 +191,36 @@ def _unescaped(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
+def _visible_copy(spark: SparkSession, path: str) -> str:
+    """Spark opens no file with a hidden name, even if told to, so it reads a copy that is a delivery in one piece."""
+    name = quote(path.rpartition("/")[2], safe="")
+    copy = f"{scratch_path(spark, 'delivery')}/file_name={name}/part-0-{name}"
+    FileSystem(spark, copy).copy_from(FileSystem(spark, path), path, copy)
+    return literal_path(copy)
+
+
 def _lines(text_files: DataFrame) -> DataFrame:
-    line = F.col("value")
-    return text_files.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("text"),
-    )
+    lines = text_files.select("_metadata.file_path", "_metadata.file_block_start", "value")
+    return lines.toDF("path", "split_start", "text")
 
 
 def _place_lines(lines: DataFrame) -> DataFrame:
-    """Give the lines of each split consecutive ``place`` numbers, skipping blank ones.
+    """Give the lines of each split consecutive ``place`` numbers, skipping blank ones, unless they have them.
 
     Places are given right at the scan, before any shuffle, so a retried task gives the same ones.
     """
-    return lines.withColumn("place", F.when(F.ltrim("text") != "", F.monotonically_increasing_id()))
+    text = F.col("text")
+    bare = lines.withColumn("text", F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text))
+    if "place" in lines.columns:
+        return bare
+    return bare.withColumn("place", F.when(F.ltrim(text) != "", F.monotonically_increasing_id()))
 
 
 def _index_splits(placed: DataFrame) -> DataFrame:
     """One row per split: where it lies in its file, and what that file's header says."""
-    splits = placed.groupBy(*_SPLIT).agg(
+    # Spark would sort all lines to keep a text in an aggregate, unless it also collects something.
+    splits = placed.groupBy("path", F.col("split_start").alias("split")).agg(
+        F.collect_set("split_start")[0].alias("split_start"),
         F.count("place").alias("lines"),
         F.min("place").alias("first_place"),
         F.min_by("text", "place").alias("first_line"),

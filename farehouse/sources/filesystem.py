@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from typing import Any
 
 from pyspark.sql import SparkSession
 
+_HIDDEN = re.compile(r"\.|_[^=]*$")
+
 
 def literal_path(path: str) -> str:
     """Escape a path so that Spark's readers don't take any of it for a glob pattern."""
@@ -16,7 +20,8 @@ class FileSystem:
     """The Hadoop file system that holds ``location``, with the session's settings and credentials."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._package = spark._jvm.org.apache.hadoop.fs
+        self._path = self._package.Path
         self._hadoop = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -32,6 +37,32 @@ class FileSystem:
             return []
         return sorted(status.getPath().getName() for status in self._hadoop.listStatus(self._path(folder)))
 
+    def hidden_files(self, pattern: str, ignored: re.Pattern[str]) -> list[str]:
+        """The files at or under a glob ``pattern`` that Spark passes over for a ``_`` or ``.`` at the start of a name.
+
+        Files and folders whose whole name matches ``ignored`` are left out.
+        """
+
+        def search(status: Any, in_hidden_folder: bool, is_root: bool = False) -> Iterator[str]:
+            path = status.getPath()
+            name = path.getName()
+            is_hidden = in_hidden_folder or bool(_HIDDEN.match(name))
+            if ignored.fullmatch(name):
+                return
+            if status.isDirectory():
+                for child in self._hadoop.listStatus(path):
+                    yield from search(child, is_hidden and not is_root)
+            elif is_hidden:
+                yield path.toString()
+
+        roots = self._hadoop.globStatus(self._path(pattern)) or ()
+        return sorted(path for root in roots for path in search(root, in_hidden_folder=False, is_root=True))
+
+    def copy_from(self, other: FileSystem, source: str, target: str) -> None:
+        """Copy a file of ``other`` to a new one here."""
+        paths = other._hadoop, self._path(source), self._hadoop, self._path(target)
+        self._package.FileUtil.copy(*paths, False, False, self._hadoop.getConf())
+
     def size(self, path: str) -> int:
         """The bytes in a file, or in everything under a folder."""
         return self._hadoop.getContentSummary(self._path(path)).getLength()

@@ -7,8 +7,9 @@ publishes a small numbered file that lists the segments making up the table::
     facts/data/<segment>/part-*.parquet
     facts/versions/0000000007.json
 
-A load costs only its own rows, and an update rewrites only the segments it touches. Nothing is
-ever deleted; ``unused_folders`` tells a retention job what may go.
+A load costs only its own rows, and an update rewrites only the files it touches: they are noted
+as retired, and their other rows go to a new segment. Nothing is ever deleted;
+``unused_folders`` tells a retention job what may go.
 """
 
 from __future__ import annotations
@@ -17,16 +18,21 @@ import hashlib
 import json
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import reduce
+from datetime import date
+from functools import partial, reduce
+from itertools import compress
 from typing import NamedTuple
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.runtime import broadcast_within, materialize_and_measure, size_in_bytes
-from farehouse.schemas import LONG, TableSpec
+from farehouse.runtime import broadcast_within, concurrently, materialize_and_measure, size_in_bytes
+from farehouse.schemas import INT, LONG, TableSpec
+from farehouse.sources.clustered import MONTH, SMALL_PAGES, Layout, month_number
 from farehouse.sources.filesystem import FileSystem, literal_path
 
 log = logging.getLogger(__name__)
@@ -45,13 +51,15 @@ class Segment:
     """A folder of Parquet files that never changes.
 
     ``load`` names the run that brought its rows, if one did, and ``stage`` how far that run had got.
-    An ``attached`` segment lies outside the table's folder and has an absolute path.
+    An ``attached`` segment lies outside the table's folder and has an absolute path. Its ``retired``
+    files no longer count.
     """
 
     path: str
     load: str | None = None
     stage: str | None = None
     attached: bool = False
+    retired: tuple[str, ...] = ()
 
 
 class Change(NamedTuple):
@@ -61,6 +69,12 @@ class Change(NamedTuple):
     remove: Sequence[Segment] = ()
 
 
+class _Version(NamedTuple):
+    number: int = 0
+    segments: Sequence[Segment] = ()
+    layout: Layout | None = None
+
+
 class Table:
     """The table ``spec`` in the folder ``root``. ``on_change`` is told its name after each change."""
 
@@ -70,14 +84,14 @@ class Table:
         self.location = f"{root.rstrip('/')}/{spec.name}"
         self._files = FileSystem(spark, self.location)
         self._on_change = on_change
-        self._last_read: tuple[int, list[Segment]] = (0, [])
+        self._last_read = _Version()
 
     def exists(self) -> bool:
         return self.version() > 0
 
     def version(self) -> int:
         """How many versions have been published; 0 if the table doesn't exist."""
-        version, _ = self._last_read
+        version = self._last_read.number
         if version == 0:
             names = self._files.names_in(f"{self.location}/versions")
             return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
@@ -88,11 +102,15 @@ class Table:
 
     def segments(self, load: str | None = None) -> list[Segment]:
         """The current segments: all of them, or those of one load."""
-        return [segment for segment in self._segments_at(self.version()) if load in (None, segment.load)]
+        return [segment for segment in self._current().segments if load in (None, segment.load)]
 
     def paths(self) -> list[str]:
         """Where the current rows are, for tools that read Parquet directly."""
-        return [self._full_path(segment) for segment in self.segments()]
+        return [
+            path
+            for segment in self.segments()
+            for path in (self._live_files(segment) if segment.retired else [self._full_path(segment)])
+        ]
 
     def unused_folders(self) -> list[str]:
         """Folders left by earlier versions and by stopped jobs, which the current version doesn't read."""
@@ -104,38 +122,56 @@ class Table:
         """The current rows, or those of one load. Later changes don't affect the result."""
         return self.scan(self.segments(load))
 
+    def in_months(self, first: date, last: date) -> DataFrame:
+        """The rows from the month of ``first`` to that of ``last``, of a table that has been laid out."""
+        current = self._current()
+        if current.layout is None:
+            raise ValueError(f"{self.location} has not been laid out for lookups.")
+        months = month_number(first), month_number(last)
+        # Parquet's statistics skip by the stored month. Files that were attached later don't have it.
+        maybe = F.col(MONTH).between(*months) | F.isnull(MONTH)
+        found = [rows.where(maybe).select(*self.spec.columns) for rows, _, _ in self._open(current.segments)]
+        return reduce(DataFrame.union, found or [self.scan([])]).where(current.layout.month().between(*months))
+
     def scan(self, segments: Sequence[Segment], with_origin: bool = False) -> DataFrame:
-        """The rows of ``segments``, if asked with the path of each row's segment as ``origin``."""
+        """The rows of ``segments``, if asked with each row's segment as ``origin`` and its ``origin_file``."""
         if not segments:
             nulls = [f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in self._declared_columns().items()]
             return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+        opened = self._open(segments)
+        parts = [rows.select(*self.spec.columns, *(origin if with_origin else ())) for rows, *origin in opened]
+        return reduce(DataFrame.union, parts)
 
-        def parquet(group: Sequence[Segment]) -> DataFrame:
-            paths = [literal_path(self._full_path(segment)) for segment in group]
-            rows = self.spark.read.schema(self.spec.schema).parquet(*paths)
-            if group[0].attached:
-                rows = rows.to(self.spec.schema)
-                return rows.withColumn("origin", F.lit(group[0].path)) if with_origin else rows
-            return rows.withColumn("origin", _own_segment_path()) if with_origin else rows
+    def changes_since(self, version: int) -> tuple[DataFrame, DataFrame] | None:
+        """The rows that were added and those that were removed since ``version``.
 
-        groups = [[segment for segment in segments if not segment.attached], *([s] for s in segments if s.attached)]
-        return reduce(DataFrame.union, (parquet(group) for group in groups if group))
+        None if reading the table afresh is the better way: nothing of that version is left, or some
+        of what was removed has been cleared away.
+        """
+        before = self._read_version(version).segments
+        added = {segment.path: segment for segment in self.segments()}
+        stayed = [old for old in before if old.path in added and set(old.retired) <= set(added[old.path].retired)]
+        retired = {old: sorted(set(added.pop(old.path).retired) - set(old.retired)) for old in stayed}
+        gone = [old for old in before if old not in retired]
+        if not stayed or not all(self._files.exists(self._full_path(old)) for old in gone if not old.attached):
+            return None
+        removed = self.scan(gone)
+        if trimmed := {old: files for old, files in retired.items() if files}:
+            removed = removed.union(self._scan_files(trimmed).select(*self.spec.columns))
+        return self.scan(list(added.values())), removed
 
     def create(self) -> None:
         """Create the table empty, unless it exists."""
         if not self.exists():
-            self._publish(1, [])
+            self._publish(_Version(1))
 
     def attach(self, path: str, load: str | None = None) -> None:
-        """Add existing Parquet data to the table, once, without copying it. It is only ever read.
-
-        It becomes one segment, which an update rewrites whole, so attach a long history folder by folder.
-        """
+        """Add existing Parquet data to the table, once, without copying it. It is only ever read."""
         files = FileSystem(self.spark, path)
         if not files.exists(path):
             raise FileNotFoundError(path)
         path = files.absolute(path)
-        if path not in self.paths():
+        if all(segment.path != path for segment in self.segments()):
             self.commit(add=[Segment(path, load, attached=True)])
 
     def write(self, rows: DataFrame, load: str | None = None, stage: str | None = None) -> Segment:
@@ -143,22 +179,40 @@ class Table:
         if missing := set(self.spec.columns) - set(rows.columns):
             raise ValueError(f"Rows for {self.spec.name} lack the columns {sorted(missing)}.")
         segment = Segment(f"data/{uuid.uuid4().hex}", load, stage)
-        rows.to(self.spec.schema).write.parquet(self._full_path(segment))
+        _write_parquet(rows.to(self.spec.schema), self._full_path(segment), self._current().layout)
         return segment
 
-    def commit(self, add: Sequence[Segment] = (), remove: Sequence[Segment] = ()) -> None:
-        """Publish a version with ``add`` in place of ``remove``."""
-        if not add and not remove:
+    def write_parts(self, rows: DataFrame, part: Column, layout: Layout | None = None) -> dict[str, Segment]:
+        """Write, in one job, a segment for each value of ``part``, which must be plain letters and digits."""
+        folder = f"data/{uuid.uuid4().hex}"
+        parts = rows.withColumn("part", part).to(self.spec.schema.add("part", "string"))
+        _write_parquet(parts, f"{self.location}/{folder}", layout or self._current().layout, "part")
+        names = [name for name in self._files.names_in(f"{self.location}/{folder}") if name.startswith("part=")]
+        return {name.removeprefix("part="): Segment(f"{folder}/{name}") for name in names}
+
+    def commit(self, add: Sequence[Segment] = (), remove: Sequence[Segment] = (), layout: Layout | None = None) -> None:
+        """Publish a version with ``add`` in place of ``remove``, and with a new ``layout`` if one is given."""
+        if not (add or remove or layout):
             return
-        version = self.version()
-        current, removed = self._segments_at(version), set(remove)
-        if not removed.issubset(current):
+        current, removed = self._current(), set(remove)
+        if not removed.issubset(current.segments):
             raise ConcurrentChangeError(f"{self.location} was changed by another job.")
-        self._publish(version + 1, [*(segment for segment in current if segment not in removed), *add])
-        log.info("Published version %d of %s", version + 1, self.location)
+        segments = [*(segment for segment in current.segments if segment not in removed), *add]
+        self._publish(_Version(current.number + 1, segments, layout or current.layout))
+        log.info("Published version %d of %s", current.number + 1, self.location)
         if self._on_change:
             self._on_change(self.spec.name)
 
+    def lay_out(self, layout: Layout) -> None:
+        """Put the stored rows in the order of ``layout``, once, and have every later write keep to it.
+
+        Each load is sorted by itself, so it costs one shuffle of its own rows and none of the history.
+        """
+        current = self._current()
+        if layout != current.layout:
+            copies = self._copies(self.scan(current.segments, with_origin=True), current.segments, layout)
+            self.commit(copies, current.segments, layout)
+
     def append(self, rows: DataFrame, load: str | None = None) -> None:
         """Add ``rows`` to the table."""
         self.commit(add=[self.write(rows, load)])
@@ -183,7 +237,7 @@ class Table:
         keys = self.scan([added]).select(*self.spec.key)
         if delete_keys is not None:
             keys = keys.unionByName(delete_keys.select(*self.spec.key))
-        change = self._without_keys(stored, keys)
+        change = self.without_matches(stored, keys)
         self.commit([*change.add, added], change.remove)
         return added
 
@@ -193,19 +247,22 @@ class Table:
 
     def delete_keys(self, keys: DataFrame) -> None:
         """Delete the rows whose key is in ``keys``."""
-        self.commit(*self._without_keys(self.segments(), keys))
+        self.commit(*self.without_matches(self.segments(), keys.select(*self.spec.key)))
 
-    def compact(self, keep_latest: int = 1) -> None:
+    def compact(self, keep_loads: Collection[str] | None = None) -> None:
         """Gather small segments, as streams leave them, into one with files of a good size.
 
-        Their rows no longer belong to a load, so the latest loads, which may be replayed, stay apart.
+        Their rows no longer belong to a load, so ``keep_loads`` stay apart: by default the latest,
+        which a stream may replay.
         """
         current = self.segments()
-        loads = [segment.load for segment in reversed(current) if segment.load is not None]
-        older = [segment for segment in current if not segment.attached and segment.load not in loads[:keep_latest]]
+        if keep_loads is None:
+            keep_loads = [segment.load for segment in current if segment.load is not None][-1:]
+        older = [segment for segment in current if not segment.attached and segment.load not in keep_loads]
         small = [segment for segment in older if self._files.size(self._full_path(segment)) < SMALL_SEGMENT_BYTES]
-        if len(small) > 1:
-            self.commit(add=[self.write(self.scan(small).hint("rebalance"))], remove=small)
+        for stage in {segment.stage for segment in small}:
+            if len(alike := [segment for segment in small if segment.stage == stage]) > 1:
+                self.commit(add=[self.write(self.scan(alike).hint("rebalance"), stage=stage)], remove=alike)
 
     def without_load(self, load: str, its_rows: Column) -> Change:
         """Prepare the removal of a load, for ``commit``.
@@ -216,43 +273,89 @@ class Table:
         change = self._without_rows([segment for segment in current if segment.load is None], its_rows)
         return Change(change.add, [*change.remove, *(segment for segment in current if segment.load == load)])
 
-    def _without_rows(self, segments: Sequence[Segment], unwanted: Column) -> Change:
-        touched = self._holding(segments, lambda rows: rows.where(unwanted))
-        return self._rewrite(touched, lambda rows: rows.where(unwanted.isNull() | ~unwanted))
+    def without_matches(self, segments: Sequence[Segment], unwanted: DataFrame, move_to: str | None = None) -> Change:
+        """Prepare the removal from ``segments`` of the rows that agree with one of ``unwanted`` in its columns.
 
-    def _without_keys(self, segments: Sequence[Segment], unwanted: DataFrame) -> Change:
+        With ``move_to`` they stay in the table and with their load, in segments of that stage.
+        """
         if not segments:
             return Change()
-        key = list(self.spec.key)
-        keys = unwanted.select(key)
+        on = unwanted.columns
         keys, measured = materialize_and_measure(
-            keys, size=size_in_bytes(keys.schema), lowest=F.min(key[0]), highest=F.max(key[0])
+            unwanted, size=size_in_bytes(unwanted.schema), lowest=F.min(on[0]), highest=F.max(on[0])
         )
         keys = broadcast_within(keys, measured["size"])
         # Ids rise from load to load, so their range lets Parquet's statistics skip most of the history.
-        is_id = self.spec.schema[key[0]].dataType == LONG
-        in_range = F.col(key[0]).between(measured["lowest"], measured["highest"]) if is_id else F.lit(True)
-        touched = self._holding(segments, lambda rows: rows.where(in_range).join(keys, key, "left_semi"))
-        return self._rewrite(touched, lambda rows: rows.join(keys, key, "left_anti"))
+        is_id = self.spec.schema[on[0]].dataType == LONG
+        in_range = F.col(on[0]).between(measured["lowest"], measured["highest"]) if is_id else F.lit(True)
 
-    def _holding(self, segments: Sequence[Segment], find: RowFilter) -> list[Segment]:
-        """Those of ``segments`` in which ``find`` finds a row."""
-        if not segments:
-            return []
-        found = find(self.scan(segments, with_origin=True))
-        origins = {row.origin for row in found.select("origin").distinct().collect()}
-        return [segment for segment in segments if segment.path in origins]
+        def matches(rows: DataFrame) -> DataFrame:
+            return rows.where(in_range).join(keys, on, "left_semi")
+
+        touched = self._files_holding(segments, matches) if measured["size"] else {}
+        change = self._rewrite(touched, lambda rows: rows.join(keys, on, "left_anti"))
+        moved = self._copies(matches(self._scan_files(touched)), touched) if touched and move_to else []
+        return Change([*change.add, *(replace(segment, stage=move_to) for segment in moved)], change.remove)
+
+    def _without_rows(self, segments: Sequence[Segment], unwanted: Column) -> Change:
+        touched = self._files_holding(segments, lambda rows: rows.where(unwanted))
+        return self._rewrite(touched, lambda rows: rows.where(unwanted.isNull() | ~unwanted))
 
-    def _rewrite(self, segments: Sequence[Segment], keep: RowFilter) -> Change:
-        """Copy what ``keep`` leaves of ``segments`` in one job, each to a folder of its own."""
+    def _files_holding(self, segments: Sequence[Segment], find: RowFilter) -> dict[Segment, list[str]]:
+        """The files of ``segments`` in which ``find`` finds a row: never more than Spark listed to read them."""
         if not segments:
+            return {}
+        found = defaultdict(list)
+        for origin, file in find(self.scan(segments, with_origin=True))["origin", "origin_file"].distinct().collect():
+            found[origin].append(file)
+        return {segment: sorted(found[segment.path]) for segment in segments if segment.path in found}
+
+    def _rewrite(self, touched: Mapping[Segment, Sequence[str]], keep: RowFilter) -> Change:
+        """Retire the ``touched`` files, and copy what ``keep`` leaves of their rows in one job."""
+        if not touched:
             return Change()
-        folder = f"data/{uuid.uuid4().hex}"
-        kept = keep(self.scan(segments, with_origin=True)).select(*self.spec.columns, F.sha1("origin").alias("origin"))
-        kept.write.partitionBy("origin").parquet(f"{self.location}/{folder}")
-        sources = {f"origin={hashlib.sha1(segment.path.encode()).hexdigest()}": segment for segment in segments}
-        written = [name for name in self._files.names_in(f"{self.location}/{folder}") if name in sources]
-        return Change([replace(sources[name], path=f"{folder}/{name}", attached=False) for name in written], segments)
+
+        def has_rows(segment: Segment) -> bool:
+            return bool(self._live_files(segment)) and not self.scan([segment]).isEmpty()
+
+        trimmed = [replace(segment, retired=(*segment.retired, *files)) for segment, files in touched.items()]
+        copy = partial(self._copies, keep(self._scan_files(touched)), touched)
+        copies, *stay = concurrently(self.spark, copy, *(partial(has_rows, segment) for segment in trimmed))
+        return Change([*compress(trimmed, stay), *copies], list(touched))
+
+    def _copies(self, rows: DataFrame, origins: Collection[Segment], layout: Layout | None = None) -> list[Segment]:
+        """Write ``rows`` as a segment for each ``origin``, with the load and the stage of that."""
+        written = self.write_parts(rows, F.sha1("origin"), layout) if origins else {}
+        by_digest = {hashlib.sha1(segment.path.encode()).hexdigest(): segment for segment in origins}
+        return [Segment(written[name].path, old.load, old.stage) for name, old in by_digest.items() if name in written]
+
+    def _scan_files(self, files: Mapping[Segment, Sequence[str]]) -> DataFrame:
+        wanted = [name for names in files.values() for name in names]
+        return self.scan(list(files), with_origin=True).where(F.col("origin_file").isin(wanted))
+
+    def _open(self, segments: Sequence[Segment]) -> Iterator[tuple[DataFrame, Column, Column]]:
+        """Readers for ``segments``, each with its rows' ``origin`` and ``origin_file``.
+
+        Spark applies a filter on file names while it lists, so a retired file isn't even opened.
+        """
+        groups = [[segment for segment in segments if not segment.attached], *([s] for s in segments if s.attached)]
+        for group in filter(None, groups):
+            paths = [literal_path(self._full_path(segment)) for segment in group]
+            rows = self.spark.read.schema(self.spec.schema.add(MONTH, INT)).parquet(*paths)
+            origin, file = F.lit(group[0].path), F.col("_metadata.file_path")
+            if not group[0].attached:
+                file = F.concat(F.lit("data/"), F.substring_index(file, "/data/", -1))
+                origin = F.substring_index(file, "/part-", 1)
+            if retired := [name for segment in group for name in segment.retired]:
+                rows = rows.where(~file.isin(retired))
+            yield rows, origin.alias("origin"), file.alias("origin_file")
+
+    def _live_files(self, segment: Segment) -> list[str]:
+        def known_as(uri: str) -> str:
+            return urlsplit(uri).path if segment.attached else uri.rpartition("/")[2]
+
+        retired = set(map(known_as, segment.retired))
+        return [unquote(uri) for uri in self.scan([segment]).inputFiles() if known_as(uri) not in retired]
 
     def _full_path(self, segment: Segment) -> str:
         return segment.path if segment.attached else f"{self.location}/{segment.path}"
@@ -263,24 +366,36 @@ class Table:
     def _declared_columns(self) -> dict[str, str]:
         return {field.name: field.type.simpleString() for field in self.spec.fields}
 
-    def _segments_at(self, version: int) -> list[Segment]:
-        last_version, segments = self._last_read
-        if version != last_version:
-            stored = json.loads(self._files.read_text(self._version_path(version)))
-            if stored["columns"] != self._declared_columns():
-                raise ValueError(f"{self.location} holds a table with other columns: {stored['columns']}")
-            segments = [Segment(**entry) for entry in stored["segments"]]
-            self._last_read = (version, segments)
-        return segments
-
-    def _publish(self, version: int, segments: Sequence[Segment]) -> None:
-        listing = {"columns": self._declared_columns(), "segments": [asdict(segment) for segment in segments]}
+    def _current(self) -> _Version:
+        current = self._last_read
+        if (number := self.version()) != current.number:
+            self._last_read = current = self._read_version(number)
+        return current
+
+    def _read_version(self, number: int) -> _Version:
+        if number == 0:
+            return _Version()
+        stored = json.loads(self._files.read_text(self._version_path(number)))
+        if stored["columns"] != self._declared_columns():
+            raise ValueError(f"{self.location} holds a table with other columns: {stored['columns']}")
+        segments = [Segment(**entry | {"retired": tuple(entry.get("retired", ()))}) for entry in stored["segments"]]
+        order = stored.get("order")
+        return _Version(number, segments, order and Layout(self.spec, order[0], tuple(order[1:])))
+
+    def _publish(self, version: _Version) -> None:
+        listing = {
+            "columns": self._declared_columns(),
+            "order": version.layout and [version.layout.time_column, *version.layout.sort_by],
+            "segments": [asdict(segment) for segment in version.segments],
+        }
         draft = f"{self.location}/versions/{uuid.uuid4().hex}.draft"
         self._files.write_text(draft, json.dumps(listing, indent=1))
-        self._files.move(draft, self._version_path(version))
-        self._last_read = (version, list(segments))
+        self._files.move(draft, self._version_path(version.number))
+        self._last_read = version
 
 
-def _own_segment_path() -> Column:
-    file_in_table = F.concat(F.lit("data/"), F.substring_index("_metadata.file_path", "/data/", -1))
-    return F.substring_index(file_in_table, "/part-", 1)
+def _write_parquet(rows: DataFrame, folder: str, layout: Layout | None, *subfolders: str) -> None:
+    if layout:
+        order = [*subfolders, MONTH, *layout.order]
+        rows = rows.withColumn(MONTH, layout.month()).repartitionByRange(*order).sortWithinPartitions(*order)
+    rows.write.options(**SMALL_PAGES if layout else {}).parquet(folder, partitionBy=subfolders or None)

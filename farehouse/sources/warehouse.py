@@ -33,6 +33,7 @@ class Warehouse:
 
         self.validation_summaries = self.table(schemas.VALIDATION_SUMMARIES)
         self.rule_hits = self.table(schemas.RULE_HITS)
+        self.id_ranges = self.table(schemas.ID_RANGES)
         self.processed_files = self.table(schemas.PROCESSED_FILES)
         self.fact_totals = self.table(schemas.FACT_TOTALS)
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from farehouse.plans.etl import run_etl_per_file
 from farehouse.runs import DEFAULT_POLICY, Policy, Run
-from farehouse.sources.deliveries import Deliveries, stream_csv_lines
+from farehouse.sources.deliveries import Deliveries, UnreadableDeliveryError, hidden_deliveries, stream_csv_lines
 from farehouse.sources.warehouse import Warehouse
 from farehouse.streaming.sinks import each_batch
 
@@ -17,10 +17,17 @@ def load_arriving_files(
 ) -> DataStreamWriter:
     """Take each file in ``folder`` once through validation, its own gate, the facts and the KPIs.
 
-    Files must appear whole, as they do when they are written elsewhere and then moved in.
+    Files must appear whole, as they do when they are written elsewhere and then moved in. A stream
+    can't read one whose name starts with ``_`` or ``.``, and stops with that name rather than skip it.
     """
 
+    def refuse_hidden_files() -> None:
+        if hidden := hidden_deliveries(warehouse.spark, folder):
+            raise UnreadableDeliveryError(f"A stream can't read {', '.join(hidden)}; rename or ingest as a batch.")
+
     def load(lines: DataFrame, batch_id: str) -> None:
+        refuse_hidden_files()
         run_etl_per_file(warehouse, Deliveries(lines), Run(batch_id, policy=policy))
 
+    refuse_hidden_files()
     return each_batch(stream_csv_lines(warehouse.spark, folder), checkpoint, load)

@@ -33,7 +33,7 @@ def awkward_tables(seed=7):
     return {
         "fare_csv_lines": _lines(rng),
         "fare_staging": [_staged(rng, key) for key in rng.sample(range(1000, 3000), 900)],
-        "fare_facts": _facts(rng),
+        "fare_facts": (facts := _facts(rng)),
         "fare_quarantine": quarantine,
         "fare_corrections": corrections + rng.choices(corrections, k=60),
         "stored_airline_fares": [{"airline": "Alpha Air"} | stale, {"airline": "Gone"}],
@@ -48,6 +48,8 @@ def awkward_tables(seed=7):
             {"source_iata": "OLD", "destination_iata": "TTH"},
             {"source_iata": "TTH", "destination_iata": "OLD"} | stale,
         ],
+        "flight_capacity": [_flight(rng, key, rng.choice(facts)) for key in range(400)],
+        "fare_declined_offers": [_declined(rng, key, rng.choice(facts)) for key in range(1500)] * 2,
     }
 
 
@@ -134,6 +136,21 @@ def _facts(rng):
     ]
 
 
+def _flight(rng, key, booking):
+    return booking | {
+        "capacity_id": key,
+        "departure_date": booking["departure_date"] + timedelta(days=rng.choice([0, 0, 1, 40])),
+        "seats": rng.choice([None, -1, 0, 1, 2, 3, 2**31 - 1]),
+        "operating_cost_bdt": rng.choice([None, Decimal(0), *map(Decimal, FARES)]),
+    }
+
+
+def _declined(rng, key, booking):
+    offer = booking | {"offer_id": key, "total_fare_bdt": Decimal(rng.choice([*FARES, "0.00", "-1.00"]))}
+    missing = rng.choice([None] * 12 + ["source_iata", "class", "total_fare_bdt", "days_before_departure"])
+    return offer | {missing: None}
+
+
 def _lines(rng):
     def delivered(count):
         records = [_record(rng) for _ in range(count)]

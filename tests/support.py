@@ -115,6 +115,13 @@ def contents(warehouse):
     return {table.spec.name: values(table) for table in [*warehouse.staging_tables, *warehouse.analytics_tables]}
 
 
+def rows_scanned(rows):
+    """How many rows the files gave up for a DataFrame that only filters them."""
+    rows.collect()
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(number).metrics().apply("numOutputRows").value() for number in range(scans.size()))
+
+
 def run_sql(data_dir, sql):
     with duckdb.connect() as connection:
         for name in TABLES:

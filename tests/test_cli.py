@@ -6,10 +6,13 @@ import pytest
 
 from farehouse.catalog import named_queries
 from farehouse.cli import main
-from farehouse.plans.lookups import FACT_LAYOUT, LookupTable
+from farehouse.plans.database import stage_in_database
+from farehouse.plans.lookups import LookupTable
+from farehouse.schemas import AIRLINE_BOOKINGS, STAGING, TOP_ROUTES
+from farehouse.sources.clustered import FACT_LAYOUT
 from farehouse.sources.database import embedded_database
 from farehouse.sources.datasets import table_path
-from tests.support import NOW, fact, invalid_record, record, values, write_csv, write_dataset
+from tests.support import NOW, fact, frame, invalid_record, record, values, write_csv, write_dataset
 
 
 @pytest.fixture
@@ -68,11 +71,34 @@ def test_attached_history_is_merged_cleaned_and_compacted(farehouse, warehouse,
 def test_copies_for_lookups_and_dashboards(spark, farehouse, warehouse, tmp_path):
     warehouse.facts.attach(table_path(write_dataset(tmp_path, fare_facts=[fact(1)]), "fare_facts"))
     assert farehouse("lookups", warehouse.location, tmp_path / "lookups") == 0
-    assert values(LookupTable(spark, str(tmp_path / "lookups"), FACT_LAYOUT).rows()) == values(warehouse.facts)
+    assert values(LookupTable(spark, str(tmp_path / "lookups"), FACT_LAYOUT).read()) == values(warehouse.facts)
     with embedded_database(spark) as database:
         assert farehouse("refresh-kpis", warehouse.location) == 0
         assert farehouse("export-kpis", warehouse.location, database.url) == 0
-        assert values(spark.read.jdbc(database.url, "top_routes")) == values(warehouse.top_routes) != []
+        assert values(database.scan(TOP_ROUTES, "top_routes")) == values(warehouse.top_routes) != []
+
+
+def test_an_idle_poll_succeeds_through_all_three_stages(farehouse, warehouse, inbox):
+    for command, *arguments in (["ingest", inbox, "--mode", "new-files"], ["validate"], ["load"]):
+        assert farehouse(command, warehouse.location, *arguments, "--batch-id", "idle") == 0
+    assert not warehouse.facts.exists()
+
+
+def test_other_line_ends_are_refused_by_name_unless_asked_for(farehouse, warehouse, inbox, capsys):
+    path = Path(write_csv(inbox / "mac.csv", [record(departure_date_time="2025-03-01T08:00")]))
+    path.write_bytes(path.read_bytes().replace(b"\n", b"\r"))
+    assert farehouse("etl", warehouse.location, inbox) == 1
+    assert "mac.csv" in capsys.readouterr().err
+    assert farehouse("lay-out", warehouse.location) == 0
+    assert farehouse("etl", warehouse.location, inbox, "--mixed") == 0
+    assert values(warehouse.facts, "departure_month") == [3]
+
+
+def test_rows_staged_in_a_database_reach_its_kpis(spark, farehouse):
+    with embedded_database(spark) as database:
+        stage_in_database(frame(spark, STAGING, [record(id=1)]), database)
+        assert farehouse("database-etl", database.url, database.url) == 0
+        assert values(database.scan(AIRLINE_BOOKINGS, "airline_bookings"), "booking_count") == [1]
 
 
 def test_watching_catches_up_and_stops(farehouse, warehouse, inbox, tmp_path):

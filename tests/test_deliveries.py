@@ -58,6 +58,38 @@ def test_short_and_overfull_lines(spark, inbox):
     assert found == [(1, None, False), (2, "a,b", False), (3, "y", True), (4, "y", True)]
 
 
+def test_only_known_markers_are_passed_over(spark, inbox):
+    for folder in ("_held", "_temporary"):
+        (inbox / folder).mkdir()
+    for name in ("a.csv", "_late [1].csv", ".dot.csv", "_held/b.csv", "_SUCCESS", "_temporary/half.csv"):
+        write_csv(inbox / name, [record()])
+    (inbox / "_packed.csv.gz").write_bytes(gzip.compress((inbox / "a.csv").read_bytes()))
+    names = [".dot.csv", "_late [1].csv", "_packed.csv.gz", "a.csv", "b.csv"]
+    assert values(scan_csv(spark, str(inbox)).fields(), "file_name", "source") == [(name, "AAA") for name in names]
+    assert values(scan_csv(spark, str(inbox / ".dot.csv")).fields(), "file_name") == [".dot.csv"]
+    assert values(scan_csv(spark, str(inbox / "_held")).fields(), "file_name") == ["b.csv"]
+
+
+def test_quoted_line_breaks_stay_as_they_are_with_any_line_end_and_across_splits(strained_spark, inbox):
+    names = [f'{number} ""{gap}, {gap}{gap}' for number in range(700) for gap in ("\n", "\r\n", "\r")]
+    files = {"lf": "\n", "crlf": "\r\n", "cr": "\r"}
+    for name, line_end in files.items():
+        lines = ["", "Source Name,Class", *(f'"{text}",Economy{line_end} ' for text in names)]
+        (inbox / name).write_bytes(line_end.join(lines).encode())
+    found = scan_csv(strained_spark, str(inbox), multiline=True).fields()
+    assert values(found, "file_name", "source_row_number", "source_name", "class") == [
+        (name, number, text.replace('""', '"'), "Economy")
+        for name in sorted(files)
+        for number, text in enumerate(names, start=1)
+    ]
+
+
+def test_a_stray_quote_fails_rather_than_swallow_records(spark, inbox):
+    (inbox / "inches.csv").write_text('Airline,Source\na,b\n5" Air,b\nlost,b\n7" Air,b\n')
+    with pytest.raises(SparkRuntimeException, match="inches.csv has a stray quote in record 2"):
+        scan_csv(spark, str(inbox), multiline=True)
+
+
 def test_a_missing_path_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         scan_csv(spark, str(tmp_path / "nothing"))

@@ -9,11 +9,12 @@ import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from farehouse.operators.quality import QualityGateError
+from farehouse.plans.batches import StageOrderError
 from farehouse.plans.etl import run_etl, run_etl_per_file
 from farehouse.plans.ingest import ingest_csv, ingest_new_files
 from farehouse.plans.load import load_batch
 from farehouse.plans.trial import PlannedStop, stopping_after_write
-from farehouse.plans.validate import StageOrderError, validate_batch
+from farehouse.plans.validate import validate_batch
 from farehouse.runs import Policy, Run
 from farehouse.sources.deliveries import scan_csv
 from farehouse.sources.warehouse import Warehouse
@@ -78,7 +79,7 @@ def test_a_replay_that_outgrew_its_ids_gets_new_ones(warehouse, inbox, delivery)
 
 @pytest.mark.parametrize("resume", [True, False])
 def test_restarts_after_any_write_end_like_an_undisturbed_run(warehouse, delivery, undisturbed, resume):
-    for table in ["staging", "quarantine", "rule_hits", "facts", "season_fares"]:
+    for table in ["id_ranges", "staging", "quarantine", "rule_hits", "facts", "season_fares"]:
         with pytest.raises(PlannedStop, match=table):
             run_etl(stopping_after_write(warehouse, table), delivery, RUN, resume=resume)
     run_etl(warehouse, delivery, RUN, resume=resume)
@@ -180,3 +181,9 @@ def test_polling_refuses_new_files_that_it_could_not_tell_apart(warehouse, inbox
     with pytest.raises(ValueError, match="remembered by name"):
         ingest_new_files(warehouse, str(inbox), RUN)
     assert not warehouse.staging.exists()
+
+
+def test_polling_takes_a_file_with_a_hidden_name_once(warehouse, inbox):
+    write_csv(inbox / "_late 1%.csv", MIXED)
+    assert [ingest_new_files(warehouse, str(inbox), run) for run in (RUN, LATER)] == [3, 0]
+    assert values(warehouse.staging, "file_name") == ["_late 1%.csv"] * 3

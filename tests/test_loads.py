@@ -1,5 +1,6 @@
 """Loading facts, refreshing KPIs and repairing stored rows: what the jobs leave in the tables."""
 
+import shutil
 from datetime import date, timedelta
 from decimal import Decimal
 
@@ -11,14 +12,16 @@ from farehouse.operators import kpis
 from farehouse.operators.keys import KeyConflictError
 from farehouse.plans.kpis import prune_top_routes, refresh_kpis
 from farehouse.plans.load import append_fact, load_new_facts, merge_facts, replace_facts
-from farehouse.plans.lookups import FACT_LAYOUT, LookupTable
+from farehouse.plans.lookups import LookupTable, lay_out_for_lookups
 from farehouse.plans.repairs import latest_batch_id, remove_reloads, reprocess_corrections, rollback_batch
 from farehouse.plans.trial import PlannedStop, stopping_after_write
 from farehouse.plans.validate import validate_batch
 from farehouse.runs import Run
 from farehouse.schemas import FACTS
+from farehouse.sources.clustered import FACT_LAYOUT
 from farehouse.sources.datasets import TABLES, read_table
-from tests.support import NOW, RUN, contents, fact, frame, invalid_record, record, values
+from farehouse.sources.warehouse import Warehouse
+from tests.support import NOW, RUN, arrow_table, contents, fact, frame, invalid_record, record, rows_scanned, values
 
 EARLIER = NOW - timedelta(days=30)
 
@@ -70,18 +73,34 @@ def test_a_route_that_leaves_the_top_keeps_its_row_until_pruned(warehouse):
     assert values(warehouse.top_routes, "last_updated") == [NOW] * 20
 
 
-def test_a_refresh_sums_only_new_facts_and_twice_equals_once(warehouse):
-    store(warehouse.facts, [fact(1, "100.00")])
+def test_a_refresh_reads_only_what_changed_in_one_write_and_twice_equals_once(warehouse, inbox):
+    for key, airline in ((1, "Alpha Air"), (2, "Gone")):
+        pq.write_table(arrow_table(FACTS, [fact(key, "100.00", airline=airline)]), inbox / f"{key}.parquet")
+    warehouse.facts.attach(str(inbox))
     refresh_kpis(warehouse, RUN)
-    first_sums = warehouse.fact_totals.segments()
-    store(warehouse.facts, [fact(2, "200.00")])
+    warehouse.facts.merge(frame(warehouse.spark, FACTS, [fact(2, "200.00")]))
+    for key in (3, 4):
+        store(warehouse.facts, [fact(key, "450.00")])
+    (inbox / "1.parquet").write_text("Made unreadable for the test.")
+
+    refresh_kpis(warehouse, RUN, prune=True)
+    once = [values(table) for table in warehouse.kpi_tables]
+    refresh_kpis(warehouse, RUN, prune=True)
+
+    assert once[0] == [("Alpha Air", 300, 4, NOW)]
+    assert [values(table) for table in warehouse.kpi_tables] == once
+    assert len(warehouse.fact_totals.segments()) == len(warehouse.fact_totals.unused_folders()) == 1
+
+
+def test_a_refresh_counts_afresh_if_removed_facts_have_been_cleared_away(warehouse):
+    for key in (1, 2):
+        store(warehouse.facts, [fact(key)], f"load {key}")
     refresh_kpis(warehouse, RUN)
-    once = contents(warehouse)
+    warehouse.facts.replace_load(frame(warehouse.spark, FACTS, [fact(2, "300.00")]), "load 2")
+    for folder in warehouse.facts.unused_folders():
+        shutil.rmtree(folder)
     refresh_kpis(warehouse, RUN)
-
-    assert warehouse.fact_totals.segments()[:-1] == first_sums
-    assert once["airline_fares"] == [("Alpha Air", 150, 2, NOW)]
-    assert contents(warehouse) == once
+    assert values(warehouse.airline_fares) == [("Alpha Air", 200, 2, NOW)]
 
 
 @pytest.mark.parametrize("keys", [[5, 6], [6, 6], [6, None]], ids=["stored", "repeated", "null"])
@@ -197,14 +216,14 @@ def test_removing_reloads_keeps_the_original_batch_whole(warehouse):
 
 def test_a_lookup_table_keeps_every_value(spark, awkward_dir, tmp_path):
     facts = read_table(spark, awkward_dir, "fare_facts")
-    assert values(LookupTable.build(facts, str(tmp_path), FACT_LAYOUT).rows()) == values(facts)
+    assert values(LookupTable.build(facts, str(tmp_path), FACT_LAYOUT).read()) == values(facts)
 
 
 def test_lookups_can_skip_other_months_and_routes(strained_spark, tmp_path):
     rows = [fact(key, route=(f"A{key % 50:02}", "BBB")) for key in range(600)] + [fact(600, day=date(2025, 4, 30))]
     table = LookupTable.build(frame(strained_spark, FACTS, rows), str(tmp_path), FACT_LAYOUT)
 
-    april = table.in_month(date(2025, 4, 1))
+    april = table.in_months(date(2025, 4, 1), date(2025, 4, 1))
     assert values(april, "flight_price_id") == [600]
     assert "PartitionFilters: [isnotnull(lookup_month" in april._jdf.queryExecution().executedPlan().toString()
 
@@ -213,3 +232,25 @@ def test_lookups_can_skip_other_months_and_routes(strained_spark, tmp_path):
     ranges = [pq.read_metadata(path).row_group(0).column(source).statistics for path in march]
     assert len(ranges) == 3
     assert sum(statistics.min <= "A25" <= statistics.max for statistics in ranges) == 1
+
+
+def test_live_lookups_see_later_changes_and_skip_other_months_and_routes(strained_spark, tmp_path):
+    def facts(keys):
+        return [fact(key, route=(f"A{key % 50:02}", "BBB"), day=date(2025, 1 + key % 3, 1)) for key in keys]
+
+    warehouse = Warehouse(strained_spark, str(tmp_path / "warehouse"))
+    store(warehouse.facts, facts(range(30_000)))
+    lay_out_for_lookups(warehouse)
+    history = warehouse.facts.segments()
+
+    table = Warehouse(strained_spark, warehouse.location).facts
+    store(table, facts(range(30_000, 60_000)))
+    assert table.segments()[:1] == history
+    table.delete_where(F.col("flight_price_id") == 2)
+    pq.write_table(arrow_table(FACTS, facts([60_001, 60_002])), tmp_path / "late.parquet")
+    table.attach(str(tmp_path / "late.parquet"))
+
+    march = table.in_months(date(2025, 3, 1), date(2025, 3, 31))
+    assert values(march, "flight_price_id") == list(range(5, 60_003, 3))
+    assert rows_scanned(march) < 25_000
+    assert rows_scanned(table.read().where("source_iata = 'A25'")) < 30_000

@@ -9,9 +9,14 @@ from farehouse import runtime
 from farehouse.analytics import queries as analytics
 from farehouse.definitions import sql_definition
 from farehouse.operators.joins import salted_join
+from farehouse.operators.rules import Rule
 from farehouse.operators.running import running_totals
 from farehouse.plans import queries as plans
-from tests.support import assert_same_rows, run_sql, values
+from farehouse.plans.validate import validate_batch
+from farehouse.runs import Policy, Run
+from farehouse.schemas import STAGING
+from farehouse.sources import deliveries
+from tests.support import assert_same_rows, frame, record, run_sql, values, write_csv
 
 
 def final_plan(rows):
@@ -43,6 +48,23 @@ def test_a_kpi_reads_only_its_columns_and_sums_before_its_one_shuffle(spark, awk
     ]
 
 
+def test_indexing_deliveries_sorts_no_line(spark, inbox, monkeypatch):
+    indexes, index_splits = [], deliveries._index_splits
+    monkeypatch.setattr(deliveries, "_index_splits", lambda lines: indexes.append(index_splits(lines)) or indexes[-1])
+    deliveries.scan_csv(spark, write_csv(inbox / "a.csv", [record()]))
+    before_the_shuffle = final_plan(indexes[0]).rpartition("Exchange")[2]
+    assert "FileScan text" in before_the_shuffle
+    assert "Sort" not in before_the_shuffle
+
+
+def test_validation_judges_each_valid_row_once(spark, warehouse):
+    judged = spark.sparkContext.accumulator(0)
+    counting = F.udf(lambda key: judged.add(1) or False, "boolean")
+    warehouse.staging.append(frame(spark, STAGING, [record(id=key) for key in range(10)]), "counted")
+    validate_batch(warehouse, Run("counted", policy=Policy(rules=lambda: [Rule("Never", counting("id"))])))
+    assert judged.value == 10
+
+
 def test_running_totals_share_one_huge_group_among_tasks(shuffling_spark):
     rows = shuffling_spark.range(32_000).withColumn("group", F.col("id") < 0)
     assert largest_share(running_totals(rows, {"total": F.lit(1)}, ["id"], ["group"])) < 0.2

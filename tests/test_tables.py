@@ -59,6 +59,33 @@ def test_a_merge_rewrites_only_the_segments_it_touches_and_keeps_their_loads(tab
     assert values(table.read("third")) == [(5, "e")]
 
 
+def test_a_merge_into_many_attached_files_rewrites_one(spark, table, pairs, tmp_path):
+    history = tmp_path / "old [history] 50%"
+    history.mkdir()
+    for number in range(20):
+        rows = [{"key": key, "value": "old"} for key in range(10 * number, 10 * number + 10)]
+        pq.write_table(arrow_table(SPEC, rows), history / f"part {number}.parquet")
+    table.attach(str(history))
+    before = table.version()
+
+    table.merge(pairs({55: "new"}))
+
+    assert table.version() == before + 1
+    assert sum(pq.read_metadata(path).num_rows for path in Path(table.location).rglob("*.parquet")) == 10
+    assert values(table) == [(key, "new" if key == 55 else "old") for key in range(200)]
+    assert sum(pq.read_table(path.removeprefix("file://")).num_rows for path in table.paths()) == 200
+    assert [values(rows, "key") for rows in table.changes_since(before)] == [list(range(50, 60))] * 2
+
+
+def test_files_of_a_load_are_retired_one_by_one(table, pairs):
+    table.append(pairs(dict.fromkeys(range(30), "a")).repartitionByRange(3, "key"), "first")
+    for key in (0, 29):
+        before = table.version()
+        table.delete_keys(pairs({key: None}))
+        assert [rows.count() for rows in table.changes_since(before)] == [9, 10]
+    assert values(table.read("first"), "key") == list(range(1, 29))
+
+
 def test_a_delete_keeps_rows_for_which_the_condition_is_null(table, pairs):
     table.append(pairs({1: "a", 2: None, 3: "b"}))
     table.delete_where(F.col("value") == "a")
