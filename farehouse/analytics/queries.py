@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farehouse.analytics import airlines, connections, dashboard, network, pricing, routes, sketches
+from farehouse.analytics import airlines, capacity, connections, dashboard, network, pricing, routes, sketches
 from farehouse.operators import kpis
 from farehouse.operators.rules import valid_records
 from farehouse.plans.trial import trial_warehouse
@@ -117,6 +117,13 @@ def route_weekly_demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.weekly_demand(read_table(spark, data_dir, "fare_facts"))
 
 
+def route_profitability_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each airline's monthly margin on each route, with its empty seats and its bookings without a seat."""
+    return capacity.monthly_profitability(
+        read_table(spark, data_dir, "fare_facts"), read_table(spark, data_dir, "flight_capacity")
+    )
+
+
 def new_route_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airport pairs without a direct route but with traffic through a third airport."""
     return network.route_candidates(read_table(spark, data_dir, "fare_facts"))

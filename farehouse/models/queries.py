@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farehouse.models import advice, cabins, demand, fares, segments
+from farehouse.models import advice, cabins, demand, elasticity, fares, segments
 from farehouse.operators.rules import valid_records
 from farehouse.sources.datasets import read_table
 
@@ -43,6 +43,13 @@ def dynamic_price_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     return advice.price_advice(read_table(spark, data_dir, "fare_facts"))
 
 
+def price_elasticity_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How bookings react to price on each route and class, judged by declined offers, and which way to move fares."""
+    return elasticity.price_elasticity(
+        read_table(spark, data_dir, "fare_facts"), read_table(spark, data_dir, "fare_declined_offers")
+    )
+
+
 def route_network_optimization(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routes that each airline should add, drop or fly more often."""
     upcoming = valid_records(read_table(spark, data_dir, "fare_staging"))

@@ -8,9 +8,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from farehouse.models import cabins, demand, fares, queries, segments
+from farehouse.models import advice, cabins, demand, elasticity, fares, queries, segments
+from farehouse.models.price_model import PriceModel
 from farehouse.schemas import FACTS, STAGING
-from farehouse.sources.datasets import read_table
+from farehouse.sources.datasets import TABLES, read_table
 from tests.support import assert_same_rows, fact, frame, record, run_sql, values
 
 # Only the given datasets have patterns that a model can be expected to find.
@@ -52,6 +53,13 @@ def test_later_fares_do_not_influence_predictions(spark):
     assert predictions("99999") == pytest.approx(cheap, rel=1e-6)
 
 
+def test_every_booking_weighs_the_same_in_the_price_model(spark):
+    # The two spellings make two cells with the same traits, so the fit is their mean: 100 * 1024 ** 0.1.
+    facts = frame(spark, FACTS, [fact(0, "100")] * 9000 + [fact(0, "102400", airline="ALPHA AIR")] * 1000)
+    priced = PriceModel.fit(facts, "total_fare_bdt", ["airline"]).with_log_price(facts)
+    assert priced.select(F.exp("log_price")).first()[0] == pytest.approx(200, rel=1e-3)
+
+
 @on_every_dataset(queries.route_demand_forecast)
 def test_the_demand_forecast_beats_last_weeks_bookings(dataset, data_dir, result):
     known = """
@@ -69,13 +77,14 @@ def test_the_demand_forecast_beats_last_weeks_bookings(dataset, data_dir, result
         assert ((forecast - actual) ** 2).sum() <= 0.9 * ((naive - actual) ** 2).sum()
 
 
-def test_the_demand_forecast_repeats_last_years_peak_and_ignores_the_future(spark):
+@pytest.mark.parametrize("usual", [2, 200])
+def test_the_demand_forecast_repeats_last_years_peak_at_any_volume_and_ignores_the_future(spark, usual):
     start = date(2025, 10, 6)
-    bookings = dict.fromkeys(range(-90, 0), 100) | {-50: 200, 0: 5000}
+    bookings = dict.fromkeys(range(-90, 0), usual) | {-50: 4 * usual, 0: 5000}
     facts = [fact(0, day=start + timedelta(weeks=week)) for week, count in bookings.items() for _ in range(count)]
     weekly = demand.forecast_demand(frame(spark, FACTS, facts), start, weeks=4)
     forecast = values(weekly, "week_start", "forecast_bookings")
-    assert [figure for _, figure in forecast] == pytest.approx([100, 100, 180, 100], rel=0.05)
+    assert [figure / usual for _, figure in forecast] == pytest.approx([1, 1, 4, 1], rel=0.02)
 
 
 def test_the_demand_forecast_is_misled_neither_by_a_spike_nor_by_a_late_opening(spark):
@@ -140,10 +149,55 @@ def test_stated_classes_do_not_influence_suggestions(spark):
     assert values(suggested, "id", "suggested_class") == list(enumerate(["Business"] * 3 + ["Economy"]))
 
 
-def test_advice_never_loses_revenue_and_covers_all_three_network_actions(spark, data_root):
+def test_price_advice_is_the_best_exact_fare(strained_spark):
+    paid = {"close": ["100.01", "150.49", "150.99", "300.97"], "tie": ["10.00", "20.00", "-5.00"]}
+    facts = [fact(0, fare, cabin=cabin) for cabin, its_fares in paid.items() for fare in its_fares]
+    columns = ["class", "median_fare", "actual_revenue", "recommended_fare", "bookings_floor", "revenue_floor"]
+    assert values(advice.price_advice(frame(strained_spark, FACTS, facts)), *columns) == [
+        ("close", Decimal("150.49"), Decimal("702.46"), Decimal("150.49"), 3, Decimal("451.47")),
+        ("tie", 10, 30, 10, 2, 20),
+    ]
+
+
+@pytest.mark.parametrize(("cheap", "dear", "move"), [(900, 100, "lower"), (550, 450, "raise")])
+def test_elasticity_is_the_fall_in_bookings_over_the_rise_in_fares(spark, cheap, dear, move):
+    booked = [fact(0, "100")] * cheap + [fact(0, "200")] * dear
+    refused = [fact(0, "100")] * (1000 - cheap) + [fact(0, "200")] * (1000 - dear)
+    sent_twice = [row | {"offer_id": key} for key, row in enumerate(refused)] * 2
+    declined = frame(spark, TABLES["fare_declined_offers"], sent_twice)
+    found = elasticity.price_elasticity(frame(spark, FACTS, booked), declined).first()
+    assert (found.offers, found.advice) == (2000, move)
+    assert found.elasticity == pytest.approx((dear - cheap) / 500 / np.log(2))
+
+
+@pytest.mark.parametrize("stray_days", [[], [date(2026, 12, 31)], [date(2052, 1, 1)]])
+def test_network_advice_ignores_stray_dates_and_remembers_abandoned_routes(spark, stray_days):
+    flown = {
+        ("Alpha Air", "AB"): {2024: 10, 2025: 20},
+        ("Alpha Air", "AC"): {2024: 10, 2025: 2},
+        ("Alpha Air", "CB"): {2020: 3},
+        ("Beta", "BC"): {2025: 30},
+        ("Beta", "CB"): {2025: 30},
+    }
+    facts = [
+        fact(0, route=route, airline=airline, day=date(year, 6, 1))
+        for (airline, route), years in flown.items()
+        for year, bookings in years.items()
+        for _ in range(bookings)
+    ]
+    facts += [fact(0, route="XY", day=day) for day in stray_days]
+    on_sale = [record(source="A", destination=destination) for destination in "BBBC"]
+    found = advice.network_advice(frame(spark, FACTS, facts), frame(spark, STAGING, on_sale))
+    assert values(found, "airline", "source_iata", "destination_iata", "action", "revenue_at_stake_bdt") == [
+        ("Alpha Air", "A", "B", "increase", 2000),
+        ("Alpha Air", "A", "C", "drop", 200),
+        ("Alpha Air", "B", "C", "add", 1500),
+    ]
+
+
+def test_advice_covers_all_bookings_and_all_three_network_actions(spark, data_root):
     data_dir = str(data_root / "sf0.01")
-    prices = queries.dynamic_price_advice(spark, data_dir)
-    lowest_gain, advised = prices.agg(F.min("revenue_gain"), F.sum("record_count")).first()
-    assert lowest_gain >= 0
-    assert advised == read_table(spark, data_dir, "fare_facts").count()
+    advised = queries.dynamic_price_advice(spark, data_dir).agg(F.sum("record_count"), F.sum("actual_revenue"))
+    booked = read_table(spark, data_dir, "fare_facts").agg(F.count("*"), F.sum("total_fare_bdt"))
+    assert advised.first() == booked.first()
     assert set(values(queries.route_network_optimization(spark, data_dir), "action")) == {"add", "drop", "increase"}
