@@ -3,6 +3,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from farehouse.session import build_session
 from farehouse.sources.warehouse import Warehouse
@@ -72,8 +73,15 @@ def pending_results(request, spark, strained_spark, dataset_dirs):
 
 @pytest.fixture
 def result(query, dataset, pending_results):
-    """What the test's ``query`` parameter returns on its ``dataset`` parameter, as an Arrow table."""
-    return pending_results[query, dataset].result()
+    """What the test's ``query`` parameter returns on its ``dataset`` parameter, as an Arrow table.
+
+    Its columns and their types must be those in ``result_types.txt``.
+    """
+    table = pending_results[query, dataset].result()
+    declared = dict(line.split(": ") for line in (Path(__file__).parent / "result_types.txt").read_text().splitlines())
+    found = from_arrow_schema(table.schema, prefer_timestamp_ntz=True)
+    assert ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in found) == declared[query.__name__]
+    return table
 
 
 @pytest.fixture
