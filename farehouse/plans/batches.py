@@ -14,6 +14,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.runs import Run
+from farehouse.schemas import FACT_KEY
 from farehouse.sources.tables import Segment
 from farehouse.sources.warehouse import Warehouse
 
@@ -81,6 +83,17 @@ def open_batch(warehouse: Warehouse, batch_id: str) -> None:
         reserve_ids(warehouse, batch_id, 0)
 
 
+def facts_of_batch(warehouse: Warehouse, facts: DataFrame, run: Run, ids: BatchIds) -> DataFrame:
+    """The keys of those ``facts`` that came from a batch, whichever job wrote them last.
+
+    One that a correction released from quarantine has no staged row, and belongs to that correction.
+    """
+    its_facts = facts.where(within(FACT_KEY, ids.ever) | run.owns_row())
+    staged = warehouse.staging.read().where(within("id", ids.current)).select(F.col("id").alias(FACT_KEY))
+    released = its_facts.where(within(FACT_KEY, ids.current) & ~run.owns_row()).join(staged, FACT_KEY, "left_anti")
+    return its_facts.select(FACT_KEY).join(released, FACT_KEY, "left_anti")
+
+
 def loadable(staged: Sequence[Segment]) -> list[Segment]:
     """The segments of staging that have neither failed their gate nor been rolled back."""
     return [segment for segment in staged if segment.stage not in (FAILED_GATE, ROLLED_BACK)]

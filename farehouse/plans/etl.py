@@ -26,7 +26,7 @@ def run_etl(warehouse: Warehouse, input_path: str, run: Run, resume: bool = Fals
     Raises ``QualityGateError`` before any fact is written if too many records are invalid.
     """
     if not (resume and warehouse.staging.segments(run.batch_id)):
-        _ingest(warehouse, scan_csv(warehouse.spark, input_path), run)
+        _ingest(warehouse, scan_csv(warehouse.spark, input_path, run.policy.multiline), run)
     summary = validate_batch(warehouse, run)
     load_batch(warehouse, run)
     return summary

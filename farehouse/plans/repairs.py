@@ -11,7 +11,7 @@ from farehouse.functions.money import recompute_total
 from farehouse.operators.quarantine import latest_corrections, reason_summary
 from farehouse.operators.reloads import reloaded_facts
 from farehouse.operators.rules import apply_rules
-from farehouse.plans.batches import ROLLED_BACK, StageOrderError, batch_ids, loadable, within
+from farehouse.plans.batches import ROLLED_BACK, StageOrderError, batch_ids, facts_of_batch, loadable, within
 from farehouse.plans.kpis import refresh_kpis
 from farehouse.plans.load import to_facts
 from farehouse.runs import Run
@@ -63,22 +63,22 @@ def rollback_batch(warehouse: Warehouse, batch_id: str, run: Run) -> None:
     Of a run that gated each file, name the run for all its files or ``<run>/<file>`` for one. Staging
     keeps the batch's rows but holds them back from later loads. An unknown batch is a ``StageOrderError``.
     """
-    staging, facts = warehouse.staging, warehouse.facts
+    staging, quarantine, facts = warehouse.staging, warehouse.quarantine, warehouse.facts
     undone = Run(batch_id, per_file=True)
     if warehouse.validation_summaries.read().where(F.col("batch_id") == undone.batch_of_row()).isEmpty():
         undone = Run(batch_id)
     ids, own = batch_ids(warehouse, batch_id), staging.segments(batch_id)
-    its_rows = {table: undone.owns_row() | within(*table.spec.key, ids.ever) for table in (warehouse.quarantine, facts)}
-    if not (ids.attempts or own) and all(table.read().where(its).isEmpty() for table, its in its_rows.items()):
+    loaded = materialize(facts_of_batch(warehouse, facts.read(), undone, ids))
+    rejected = undone.owns_row() | within("id", ids.ever)
+    if not (ids.attempts or own) and loaded.isEmpty() and quarantine.read().where(rejected).isEmpty():
         raise StageOrderError(f"There is no batch {batch_id!r}.")
 
     others = [segment for segment in loadable(staging.segments()) if segment not in own]
-    gathered = staging.scan(others).where(within("id", ids.ever)).select("id")
-    loaded = facts.read().where(its_rows[facts]).select(FACT_KEY)
-    held = staging.without_matches(others, gathered.union(loaded), move_to=ROLLED_BACK)
+    compacted = staging.scan(others).where(within("id", ids.ever)).select("id")
+    held = staging.without_matches(others, compacted.union(loaded), move_to=ROLLED_BACK)
     staging.commit([*held.add, *(replace(segment, stage=ROLLED_BACK) for segment in own)], [*held.remove, *own])
-    for table, its in its_rows.items():
-        table.delete_where(its)
+    quarantine.delete_where(rejected)
+    facts.delete_keys(loaded)
     refresh_kpis(warehouse, run, prune=True)
 
 
