@@ -3,6 +3,9 @@
 A text is cut into overlapping chunks that cover all of it. Bytes are embedded, learned filters slide
 over each chunk, and each filter's highest response there is kept. The mean and the maximum of these
 over all chunks go through one hidden layer to a probability.
+
+A filter can't learn that a word equals the one before it, whatever the word. So bytes that merely
+echo those just before them are read as one ditto mark, a byte that UTF-8 never uses.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ FILTER_BYTES = 6
 
 _EMBEDDING, _FILTERS, _HIDDEN = 4, 32, 16
 _STRIDE = CHUNK_BYTES - FILTER_BYTES + 1
+_DITTO, _LONGEST_ECHO = 0xFF, 20
 _CHUNKS_AT_ONCE = 32
 _TEXTS_PER_STEP = 16
 _LEARNING_RATE = 0.01
@@ -60,13 +64,13 @@ class ByteCnn(NamedTuple):
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
         """The probability of label 1 for each text."""
-        chunks, counts = cut_into_chunks(texts)
+        chunks, counts = _inputs(texts)
         peaks = np.concatenate([responses.max(axis=0) for responses in self._responses(chunks)])
         return self._combine(peaks, counts)[-1]
 
     def gradient(self, texts: list[bytes], labels: np.ndarray) -> ByteCnn:
         """The slope of the mean log loss by each weight. Only a filter's best window in a chunk has a say."""
-        chunks, counts = cut_into_chunks(texts)
+        chunks, counts = _inputs(texts)
         best = np.concatenate([responses.argmax(axis=0) for responses in self._responses(chunks)])
         seen = chunks[np.arange(len(chunks))[:, None, None], best[:, :, None] + np.arange(FILTER_BYTES)]
         windows = self.embedding.take(seen, axis=0).reshape(*best.shape, -1)
@@ -112,7 +116,7 @@ def fit_byte_cnn(
     label: str = "quality",
     max_rows: int = 4000,
     max_bytes: int = 12 << 20,
-    steps: int = 600,
+    steps: int = 800,
 ) -> ByteCnn:
     """Learn ``label`` from at most ``max_rows`` labelled documents with ``max_bytes``; see ``sample_labelled``.
 
@@ -131,8 +135,18 @@ def score_with_cnn(documents: DataFrame, network: ByteCnn) -> DataFrame:
 
 
 def train(sample: Sample, steps: int) -> ByteCnn:
-    """Fit a network by Adam, on batches with both labels equally likely, and then restore the true odds."""
+    """Fit a network by Adam, on batches with both labels equally likely, and then restore the true odds.
+
+    Each time, a text is shown as another random stretch, from one chunk to all of it, so that a small
+    sample isn't learnt by heart.
+    """
     generator = np.random.default_rng(0)
+
+    def stretch(text: bytes) -> bytes:
+        length = min(len(text), int(CHUNK_BYTES * max(1, len(text) / CHUNK_BYTES) ** generator.random()))
+        start = generator.integers(len(text) - length + 1)
+        return text[start : start + length]
+
     network = ByteCnn.random(generator)
     if not sample.texts:
         return network
@@ -140,7 +154,7 @@ def train(sample: Sample, steps: int) -> ByteCnn:
     chances = 1 / np.bincount(classes)[classes]
     means, squares = ([np.zeros_like(weights) for weights in network] for _ in range(2))
     for step, rows in enumerate(generator.choice(len(classes), (steps, _TEXTS_PER_STEP), p=chances / chances.sum()), 1):
-        slopes = network.gradient([sample.texts[row] for row in rows], sample.labels[rows])
+        slopes = network.gradient([stretch(sample.texts[row]) for row in rows], sample.labels[rows])
         rate = _LEARNING_RATE * min(1, 2 * (steps + 1 - step) / steps) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
         for weights, slope, mean, square in zip(network, slopes, means, squares, strict=True):
             mean += 0.1 * (slope - mean)
@@ -161,3 +175,15 @@ def cut_into_chunks(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     starts = np.minimum(places_within(counts) * _STRIDE, np.repeat(lengths - CHUNK_BYTES, counts))
     everywhere = sliding_window_view(np.frombuffer(b"".join(padded), np.uint8), CHUNK_BYTES)
     return everywhere[np.repeat(offsets_of(lengths)[:-1], counts) + starts], counts
+
+
+def _inputs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """``cut_into_chunks``, with a ditto mark wherever the last four bytes also stand shortly before in the chunk."""
+    chunks, counts = cut_into_chunks(texts)
+    by_place = np.ascontiguousarray(chunks.T)
+    echoes = np.zeros(by_place.shape, bool)
+    for distance in range(1, _LONGEST_ECHO + 1):
+        same = by_place[distance:] == by_place[:-distance]
+        pairs = same[1:] & same[:-1]
+        echoes[distance + 3 :] |= pairs[2:] & pairs[:-2]
+    return np.where(echoes.T, np.uint8(_DITTO), chunks), counts
