@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +23,19 @@ THRESHOLD = 0.5
 
 _STEM_BYTES = range(4, 9)
 _CANDIDATE_CUES = 4096
-_CUE_PENALTY = 0.1
+_CUE_PENALTY = 0.5
+_MIN_TOXIC_TEXTS = 3
+_TELLING_LOG_ODDS = 1.0
+_ASSUMED_HARMLESS_TEXTS = 6.5
+_TWICE = np.uint64(1)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A character model, and a logistic regression on the presence of ``cues``: hashed words and word stems."""
+    """A character model, and a logistic regression on the presence of ``cues``.
+
+    A cue is the hash of a word or of a stem. With its lowest bit set, it means two words with that stem.
+    """
 
     characters: CharacterModel
     cues: np.ndarray
@@ -33,7 +43,7 @@ class ToxicityModel:
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
         """The probability that each UTF-8 text is toxic."""
-        return self.regression.probabilities(_presence(_restored_words(self.characters, texts), self.cues))
+        return self.regression.probabilities(_presence(list(map(self.characters.restore, texts)), self.cues))
 
 
 def fit_toxicity_model(
@@ -48,13 +58,13 @@ def fit_toxicity_model(
     """
     characters = fit_character_model(documents)
     sample = sample_labelled(documents, labels, label, max_rows, max_bytes)
-    lots = list(even_slices(np.array([len(text) for text in sample.texts]), LOT_BYTES)) or [slice(0)]
-    words = [_restored_words(characters, sample.texts[rows]) for rows in lots]
-    cues = _candidate_cues(words, [sample.labels[rows] for rows in lots])
-    features = SparseRows.stack([_presence(some, cues) for some in words])
-    regression = fit_logistic(features, sample.labels, sample.weights, steps=1500, lasso=_CUE_PENALTY)
-    used = regression.coefficients > 0
-    return ToxicityModel(characters, cues[used], LogisticModel(regression.coefficients[used], regression.intercept))
+    texts = list(map(characters.restore, sample.texts))
+    candidates = _candidate_cues(texts, sample.labels)
+    fitted = fit_logistic(_presence(texts, candidates), sample.labels, sample.weights, steps=800, lasso=_CUE_PENALTY)
+    weights = Counter(dict(zip(candidates.tolist(), fitted.coefficients, strict=True)))
+    weights += _top_ups(texts, sample.labels, candidates, fitted)
+    regression = LogisticModel(np.fromiter(weights.values(), float), fitted.intercept)
+    return ToxicityModel(characters, np.fromiter(weights, np.uint64), regression)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -83,50 +93,86 @@ def _score(spark: SparkSession, model: ToxicityModel) -> Column:
     return per_text(lambda texts: pa.array(shared.value.scores(texts)), "double", utf8())
 
 
-def _restored_words(characters: CharacterModel, texts: list[bytes]) -> Words:
-    return letter_words([characters.restore(text) for text in texts])
+def _candidate_cues(texts: list[str], labels: np.ndarray) -> np.ndarray:
+    """The cues whose texts have label 1 more often than chance explains, by the most standard deviations."""
+    in_toxic = np.concatenate([_cues_in(words)[1] for words in _lots(list(compress(texts, labels)))])
+    cues, toxic = np.unique(in_toxic, return_counts=True)
+    cues, toxic = cues[toxic >= _MIN_TOXIC_TEXTS], toxic[toxic >= _MIN_TOXIC_TEXTS]
+    seen = sum(np.bincount(_presence_in(words, cues).columns, minlength=len(cues)) for words in _lots(texts))
+    share = (labels.sum() + 0.5) / (len(labels) + 1)
+    # On this scale, a cue that stands in n toxic texts and in no other reaches the root of n.
+    excess = (toxic - share * seen) / (np.sqrt(seen) * (1 - share))
+    clear = np.flatnonzero(excess > np.sqrt(_MIN_TOXIC_TEXTS - 1))
+    return cues[clear[np.argsort(-excess[clear], kind="stable")[:_CANDIDATE_CUES]]]
+
+
+def _top_ups(texts: list[str], labels: np.ndarray, cues: np.ndarray, fitted: LogisticModel) -> dict[int, float]:
+    """What to add to the whole-word cue of each word that the regression relies on and clean texts all but lack.
+
+    Insults come in bunches, so the regression splits the weight among them. On its own, a word should
+    give at least the odds among the texts that have it, with a few harmless ones added for caution.
+    """
+    uses, margins = (Counter(), Counter()), {}
+    for label, counter in enumerate(uses):
+        for words in _lots(list(compress(texts, labels == label))):
+            distinct, codes = words.vocabulary
+            numbers, hashes = _cues_of(distinct)
+            log_odds = np.bincount(numbers, np.append(fitted.coefficients, 0)[_places(hashes, cues)])
+            wholes, telling = hashes[np.cumsum(np.bincount(numbers)) - 1], log_odds >= _TELLING_LOG_ODDS
+            used = telling[codes]
+            counter.update(cue for _, cue in set(zip(words.owners[used], wholes[codes[used]].tolist(), strict=True)))
+            margins.update(zip(wholes[telling].tolist(), fitted.intercept + log_odds[telling], strict=True))
+    clean, toxic = uses
+    odds = {cue: toxic[cue] / (clean[cue] + _ASSUMED_HARMLESS_TEXTS) for cue in toxic}
+    return {cue: np.log(counted) - margins[cue] for cue, counted in odds.items() if counted > 1 + clean[cue]}
+
+
+def _lots(texts: list[str]) -> Iterator[Words]:
+    slices = list(even_slices(np.array([len(text) + 1 for text in texts]), LOT_BYTES))
+    return (letter_words(texts[rows]) for rows in slices or [slice(0)])
+
+
+def _presence(texts: list[str], cues: np.ndarray) -> SparseRows:
+    """Which of ``cues`` each text has."""
+    return SparseRows.stack([_presence_in(words, cues) for words in _lots(texts)])
+
+
+def _presence_in(words: Words, cues: np.ndarray) -> SparseRows:
+    owners, hashes = _cues_in(words, among=cues & ~_TWICE)
+    columns = _places(hashes, cues)
+    counts = np.bincount(owners[columns >= 0], minlength=len(words.counts))
+    return SparseRows(counts, columns[columns >= 0], np.ones(counts.sum()), len(cues))
+
+
+def _cues_in(words: Words, among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct pairs of a text's number and a cue that it has, by text. Words and stems may be limited to ``among``."""
+    distinct, codes = words.vocabulary
+    numbers, hashes = _cues_of(distinct)
+    among = hashes if among is None else among
+    places = _places(hashes, among)
+    per_word = np.bincount(numbers[places >= 0], minlength=len(distinct))
+    uses, _ = np.unique((words.owners << 32 | codes)[per_word[codes] > 0], return_counts=True)
+    owners, used = np.divmod(uses, 1 << 32)
+    found = places[places >= 0][np.repeat(offsets_of(per_word)[used], per_word[used]) + places_within(per_word[used])]
+    pairs, counts = np.unique(np.repeat(owners, per_word[used]) << 32 | found, return_counts=True)
+    kinds = np.minimum(counts, 2)
+    owners, found = np.divmod(np.repeat(pairs, kinds), 1 << 32)
+    return owners, among[found] | places_within(kinds).view(np.uint64)
 
 
 def _cues_of(distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a word's number and a cue, by word: its stems, and itself with doubled letters made single."""
+    """Pairs of a word's number and a cue, by word: its stems and itself, with doubled letters made single."""
     data, offsets = bytes_and_offsets(distinct)
-    starts, lengths = offsets[:-1], np.diff(offsets)
     is_new = np.diff(data, prepend=0) != 0
-    is_new[starts] = True
-    squeezed = offsets_of(is_new)[offsets]
+    is_new[offsets[:-1]] = True
+    data, offsets = data[is_new], offsets_of(is_new)[offsets]
+    starts, lengths = offsets[:-1], np.diff(offsets)
     stem_counts = np.clip(lengths - _STEM_BYTES.start + 1, 0, len(_STEM_BYTES))
     stems = hash_spans(data, np.repeat(starts, stem_counts), _STEM_BYTES.start + places_within(stem_counts))
-    wholes = mix(hash_spans(data[is_new], squeezed[:-1], np.diff(squeezed)))
-    return np.repeat(np.arange(len(starts)), stem_counts + 1), np.insert(stems, offsets_of(stem_counts)[:-1], wholes)
-
+    hashes = np.insert(stems, offsets_of(stem_counts)[:-1], mix(hash_spans(data, starts, lengths)))
+    return np.repeat(np.arange(len(starts)), stem_counts + 1), hashes & ~_TWICE
 
-def _presence(words: Words, cues: np.ndarray) -> SparseRows:
-    """Which of ``cues`` each text has."""
-    distinct, codes = words.vocabulary
-    numbers, hashes = _cues_of(distinct)
-    columns = pc.index_in(hashes, pa.array(cues)).fill_null(-1).to_numpy()
-    per_word = np.bincount(numbers[columns >= 0], minlength=len(distinct))
-    telling = np.flatnonzero(per_word[codes])
-    repeats = per_word[codes[telling]]
-    found = columns[columns >= 0][np.repeat(offsets_of(per_word)[codes[telling]], repeats) + places_within(repeats)]
-    cells, _ = np.unique(np.repeat(words.owners[telling], repeats) << 32 | found, return_counts=True)
-    counts = np.bincount(cells >> 32, minlength=len(words.counts))
-    return SparseRows(counts, cells & 0xFFFFFFFF, np.ones(len(cells)), len(cues))
 
-
-def _candidate_cues(lots: list[Words], labels: list[np.ndarray]) -> np.ndarray:
-    """The cues whose texts have label 1 more often than chance explains, by the most standard deviations."""
-    tallies = []
-    for words, their_labels in zip(lots, labels, strict=True):
-        cues = pc.unique(_cues_of(words.vocabulary[0])[1]).to_numpy()
-        present = _presence(words, cues)
-        tallies.append((cues, present.transposed_times(their_labels), np.bincount(present.columns)))
-    cues, toxic, texts = map(np.concatenate, zip(*tallies, strict=True))
-    cues, places = np.unique(cues, return_inverse=True)
-    toxic, texts = np.bincount(places, toxic), np.bincount(places, texts)
-
-    all_labels = np.concatenate(labels)
-    share = (all_labels.sum() + 0.5) / (len(all_labels) + 1)
-    excess = (toxic - share * texts) / np.sqrt(texts * share * (1 - share))
-    clear = np.flatnonzero((toxic >= 2) & (excess >= 2))
-    return cues[clear[np.argsort(-excess[clear], kind="stable")[:_CANDIDATE_CUES]]]
+def _places(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Each hash's first place in ``known``, or -1."""
+    return pc.index_in(hashes, pa.array(known)).fill_null(-1).to_numpy().astype(np.int64)
