@@ -18,7 +18,16 @@ from pyspark.sql import functions as F
 
 from farehouse.llm.batches import Columns, map_lots
 from farehouse.llm.chaining import find_passages
-from farehouse.llm.frames import KEY, apply_decisions, byte_range, keyed_texts, linked_to_first, store, utf8, without_spans
+from farehouse.llm.frames import (
+    KEY,
+    apply_decisions,
+    byte_range,
+    keyed_texts,
+    linked_to_first,
+    store,
+    utf8,
+    without_spans,
+)
 from farehouse.llm.words import Words, hash_ngrams, mix, offsets_of, places_within
 
 MIN_WORDS = 50
@@ -70,16 +79,21 @@ class _Search:
     seed_words: int
     winnowed: int
 
+    @property
+    def context_words(self) -> int:
+        """How far an excerpt reaches beyond its seeds, so that an alignment can go on where edits left none."""
+        return 2 * self.min_words
+
     def seeds(self, lot: pa.RecordBatch) -> Columns:
-        """Each seed with its word ``place``, and the bytes that a passage through it reaches at the least."""
+        """Each seed with its word ``place``, and the range of bytes that an excerpt for it takes."""
         words = Words([text.lower() for text in lot["text"].to_pylist()])
         shingles = hash_ngrams(words.hashes(), self.seed_words)
         windows = np.where(words.counts >= self.min_words, words.counts - self.seed_words - self.winnowed + 2, 0)
         chosen = self._winnow(shingles)[np.repeat(words.bounds[:-1], windows) + places_within(windows)]
         chosen = chosen[np.diff(chosen, prepend=-1) > 0]
         owners = words.owners[chosen]
-        first = np.maximum(chosen - self.min_words, words.bounds[owners])
-        last = np.minimum(chosen + self.min_words, words.bounds[owners + 1] - 1)
+        first = np.maximum(chosen - self.context_words, words.bounds[owners])
+        last = np.minimum(chosen + self.context_words, words.bounds[owners + 1] - 1)
         return {
             **{name: lot[name].take(owners) for name in KEY},
             "seed": shingles[chosen].view(np.int64),
@@ -112,7 +126,7 @@ class _Search:
         digests = np.zeros((2, len(runs)), np.uint64) + np.array([[1], [2]], np.uint64)
         for step in range(self.min_words):
             digests = mix(digests + hashes[runs + step])
-        fields = [*digests.view(np.int64), starts[runs].astype(np.int32), ends[runs + self.min_words - 1].astype(np.int32)]
+        fields = [*digests.view(np.int64), *np.array([starts[runs], ends[runs + self.min_words - 1]], np.int32)]
         described = pa.StructArray.from_arrays(fields, ["hash", "check", "start", "end"])
         return {
             **{name: lot[name] for name in KEY},
@@ -160,7 +174,7 @@ def _wanted_excerpts(links: DataFrame, search: _Search) -> DataFrame:
     source = ["source_id", "source_digest"]
     along_source = Window.partitionBy(*KEY, *source).orderBy("first.place")
     apart = F.col("first.context_start") > F.lag("first.context_end").over(along_source)
-    first_word = F.greatest(F.min("first.place") - search.min_words, F.lit(0))
+    first_word = F.greatest(F.min("first.place") - search.context_words, F.lit(0))
     seeds = F.sort_array(F.collect_set(F.struct("place", F.col("first.place").alias("source_place"))))
     return (
         links.select(*KEY, "place", "first")
