@@ -85,8 +85,10 @@ def _possibly_repeated(rows: DataFrame, max_filter_bits: int) -> Column:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Tally]:
         return (np.unique(cells(batch[0]), return_counts=True) for batch in batches)
 
-    hit_twice = sum_counters(rows.select(short_hash), tally, bits, lambda hits: np.packbits(hits > 1, bitorder="little"))
-    shared = rows.sparkSession.sparkContext.broadcast(hit_twice)
+    def hit_twice(hits: np.ndarray) -> np.ndarray:
+        return np.packbits(hits > 1, bitorder="little")
+
+    shared = rows.sparkSession.sparkContext.broadcast(sum_counters(rows.select(short_hash), tally, bits, hit_twice))
 
     def look_up(hashes: pa.Array) -> pa.Array:
         probed = cells(hashes)

@@ -8,12 +8,12 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farehouse.runtime import broadcast_if_small, scratch_path
+from farehouse.runtime import broadcast_if_small, scratch_path, session_settings
 
 KEY = ("id", "digest")
 LAST_ID = 2**63 - 1
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _SERIAL_BITS_PER_PARTITION = 33
 
 
@@ -25,12 +25,8 @@ def store(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "corpus")
-    cleanup = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with session_settings(spark, _SHUFFLE_CLEANUP):
         rows.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -97,7 +97,7 @@ class _Encoder:
         return pack_ids(self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
 
     def _encode_word(self, word: bytes) -> bytes:
-        """Normalizing and splitting take most of a tokenizer's time, and the commonest shapes of word can do without."""
+        """Normalizing and splitting take most of a tokenizer's time, and the commonest kinds of word need neither."""
         if word.isalpha() and word.islower():
             return pack_ids([token.id for token in self._tokenizer.model.tokenize(word.decode())])
         if word.endswith((b".", b",")) and word[-2:-1].isalpha():
