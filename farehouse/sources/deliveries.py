@@ -27,7 +27,7 @@ from farehouse.sources.filesystem import FileSystem, literal_path
 from farehouse.sources.multiline import join_quoted_lines, uses_carriage_returns
 
 # The split index takes about 400 bytes per 128 MB of input, and broadcasting it saves shuffling all of it.
-INDEX_BROADCAST_LIMIT_BYTES = 512 << 20
+INDEX_BROADCAST_LIMIT_BYTES = 128 << 20
 
 # The files and folders that writers and file managers leave beside the data.
 _MARKERS = re.compile(r"_SUCCESS|_temporary|_spark_metadata|\.spark-staging-.*|\..*\.crc|.*\._COPYING_|\.DS_Store")

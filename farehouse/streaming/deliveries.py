@@ -20,6 +20,8 @@ def load_arriving_files(
     Files must appear whole, as they do when they are written elsewhere and then moved in. A stream
     can't read one whose name starts with ``_`` or ``.``, and stops with that name rather than skip it.
     """
+    if policy.multiline:
+        raise UnreadableDeliveryError("A stream reads one record per line; poll for mixed exports instead.")
 
     def refuse_hidden_files() -> None:
         if hidden := hidden_deliveries(warehouse.spark, folder):

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.plans.trial import trial_warehouse
-from farehouse.runtime import scratch_path, session_settings
+from farehouse.runtime import scratch_path
 from farehouse.schemas import ROUTE, SEASON
 from farehouse.sources.datasets import read_table
 from farehouse.streaming import kpis, quality, records
@@ -78,7 +78,7 @@ def stream_drop_restaged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one row per source record as staged rows arrive; the survivors and their numbers of copies."""
     table = trial_warehouse(spark, data_dir).table(records.SOURCE_RECORDS)
     feed, staged = table_feed(read_table(spark, data_dir, "fare_staging"), "id")
-    with session_settings(spark, records.STATE_ON_DISK):
+    with records.state_on_disk(spark):
         play_with_restart([records.drop_restaged_rows(staged, table, _progress(spark))], [feed])
     records.fold_survivors(table)
     return table.read().select("id", "file_name", "source_row_number", "airline", "total_fare_bdt", "copies")
@@ -94,7 +94,7 @@ def stream_match_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "fare_corrections").select("correction_id", "id", "corrected_at"), "correction_id"
     )
     writer = records.match_corrections(quarantined, corrections, matches, _progress(spark))
-    with session_settings(spark, records.STATE_ON_DISK):
+    with records.state_on_disk(spark):
         play_with_restart([writer], [quarantine_feed, correction_feed])
     return matches.read()
 

@@ -1,30 +1,25 @@
 """Streams that must remember individual records for ever.
 
 A copy or a partner may arrive any time later, so no watermark could ever clear their state. Start them
-under the settings ``STATE_ON_DISK``: the state then lives in RocksDB rather than on the heap, and a
-micro-batch looks up and logs only its own keys. Their tables are only appended to, and never read.
+within ``state_on_disk``: the state then lives in RocksDB rather than on the heap, and a micro-batch
+looks up and logs only its own keys. Their tables are only appended to, and never read.
 """
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from farehouse.functions.dates import MICROS_PER_SECOND
+from farehouse.runtime import session_settings
 from farehouse.schemas import INSTANT, LONG, STAGED_FIELDS, Field, TableSpec
 from farehouse.sources.tables import Table
 from farehouse.streaming.sinks import each_batch
 
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 SOURCE_RECORDS = TableSpec("source_records", (*STAGED_FIELDS, Field("copies", LONG)), key=("id",))
 
 CORRECTION_MATCHES = TableSpec(
@@ -40,6 +35,18 @@ CORRECTION_MATCHES = TableSpec(
 )
 
 
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the streams that start within the block keep their state in RocksDB, in at most two parts per core."""
+    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
+    store = "spark.sql.streaming.stateStore"
+    settings = {
+        f"{store}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        f"{store}.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+    }
+    return session_settings(spark, settings)
+
+
 def drop_restaged_rows(staged: DataFrame, survivors: Table, checkpoint: str) -> DataStreamWriter:
     """Append each source record to ``survivors`` whenever a copy arrives: its lowest id so far, and its ``copies``.
 
