@@ -114,9 +114,11 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders left by earlier versions and by stopped jobs, which the current version doesn't read."""
-        used = {segment.path.split("/")[1] for segment in self.segments() if not segment.attached}
-        folder = f"{self.location}/data"
-        return [f"{folder}/{name}" for name in self._files.names_in(folder) if name not in used]
+        used = {segment.path for segment in self.segments() if not segment.attached}
+        shared = {path.rpartition("/")[0] for path in used} | {"data"}
+        found = [f"{folder}/{name}" for folder in shared for name in self._files.names_in(f"{self.location}/{folder}")]
+        unused = sorted(set(found) - used - shared)
+        return [f"{self.location}/{path}" for path in unused if not path.endswith("/_SUCCESS")]
 
     def read(self, load: str | None = None) -> DataFrame:
         """The current rows, or those of one load. Later changes don't affect the result."""
