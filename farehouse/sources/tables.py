@@ -213,7 +213,9 @@ class Table:
         current = self._current()
         if layout != current.layout:
             copies = self._copies(self.scan(current.segments, with_origin=True), current.segments, layout)
-            self.commit(copies, current.segments, layout)
+            # A load without rows has no copy, and keeps its empty segment so that it stays known.
+            copied = {segment.load for segment in copies}
+            self.commit(copies, [segment for segment in current.segments if segment.load in copied], layout)
 
     def append(self, rows: DataFrame, load: str | None = None) -> None:
         """Add ``rows`` to the table."""
