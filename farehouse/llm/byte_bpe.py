@@ -104,17 +104,17 @@ def merge_bytes(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return ids
 
 
-class _Encoder:
+class _Encoder(TokenCache[str]):
     def __init__(self, ranks: dict[bytes, int], pattern: str) -> None:
+        super().__init__()
         self._ranks = ranks
         self._splitter = regex.compile(pattern)
-        self._cache = TokenCache(self._encode_word)
 
     def encode(self, texts: list[bytes]) -> pa.Array:
         words = (self._splitter.findall(text.decode(errors="replace")) for text in texts)
-        return pa.array(map(self._cache.encode, words), pa.binary())
+        return pa.array(map(self.encode_words, words), pa.binary())
 
-    def _encode_word(self, word: str) -> bytes:
+    def encode_word(self, word: str) -> bytes:
         return pack_ids(merge_bytes(word.encode(), self._ranks))
 
 

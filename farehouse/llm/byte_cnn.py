@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from farehouse.llm.batches import per_text
 from farehouse.llm.frames import utf8
 from farehouse.llm.logistic import sigmoid
-from farehouse.llm.training import Sample, sample_labelled
+from farehouse.llm.training import Sample, fit_on_sample
 from farehouse.llm.words import offsets_of, places_within
 
 CHUNK_BYTES = 128
@@ -118,11 +118,11 @@ def fit_byte_cnn(
     max_bytes: int = 12 << 20,
     steps: int = 800,
 ) -> ByteCnn:
-    """Learn ``label`` from at most ``max_rows`` labelled documents with ``max_bytes``; see ``sample_labelled``.
+    """Learn ``label`` from at most ``max_rows`` labelled documents with ``max_bytes``; see ``fit_on_sample``.
 
     Training is repeatable. Without any labelled document, all scores are 0.5.
     """
-    return train(sample_labelled(documents, labels, label, max_rows, max_bytes), steps)
+    return fit_on_sample(lambda sample: train(sample, steps), documents, labels, label, max_rows, max_bytes)
 
 
 def score_with_cnn(documents: DataFrame, network: ByteCnn) -> DataFrame:

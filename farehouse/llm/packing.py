@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import pyarrow as pa
@@ -38,11 +40,11 @@ def pack_documents(
     """
     if window < 1 or depth < 1:
         raise ValueError("The window and the depth must be positive.")
-    encoder = documents.sparkSession.sparkContext.broadcast(_Encoder(Path(tokenizer_path).read_text("utf-8")))
+    shared = documents.sparkSession.sparkContext.broadcast(_TokenizerFile(Path(tokenizer_path).read_text("utf-8")))
 
     def cut(lot: pa.RecordBatch) -> Columns:
         end = pack_ids([end_id])
-        return _pieces(lot, [encoder.value.encode(text) + end for text in lot["text"].to_pylist()], window)
+        return _pieces(lot, [shared.value.encoder.encode(text) + end for text in lot["text"].to_pylist()], window)
 
     texts = documents.select(*document_key(), F.col("doc_id").cast("long"), utf8().alias("text"))
     pieces = map_lots(texts, cut, _PIECE)
@@ -75,7 +77,18 @@ def assemble_sequences(pieces: DataFrame, window: int = WINDOW, pad_id: int = 0)
     )
 
 
-class _Encoder:
+@dataclass
+class _TokenizerFile:
+    """A tokenizer's definition, which each Python worker parses when it first needs it."""
+
+    definition: str
+
+    @cached_property
+    def encoder(self) -> _Encoder:
+        return _Encoder(self.definition)
+
+
+class _Encoder(TokenCache[bytes]):
     """A tokenizer that works word by word, through a cache, if a probe shows that this gives the same ids.
 
     That holds for the kind that drops white space. Any other is given whole texts.
@@ -84,24 +97,24 @@ class _Encoder:
     _PROBE = b" Two  words,\n\tand a 3rd qzxjunknown. \r\n"
 
     def __init__(self, definition: str) -> None:
+        super().__init__()
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache = TokenCache(self._encode_word)
-        self._by_word = self._cache.encode(self._PROBE.split()) == self._encode_whole(self._PROBE)
+        self._by_word = self.encode_words(self._PROBE.split()) == self._encode_whole(self._PROBE)
 
     def encode(self, text: bytes) -> bytes:
-        return self._cache.encode(text.split()) if self._by_word else self._encode_whole(text)
+        return self.encode_words(text.split()) if self._by_word else self._encode_whole(text)
 
     def _encode_whole(self, text: bytes) -> bytes:
         return pack_ids(self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
 
-    def _encode_word(self, word: bytes) -> bytes:
+    def encode_word(self, word: bytes) -> bytes:
         """Normalizing and splitting take most of a tokenizer's time, and the commonest kinds of word need neither."""
         if word.isalpha() and word.islower():
             return pack_ids([token.id for token in self._tokenizer.model.tokenize(word.decode())])
         if word.endswith((b".", b",")) and word[-2:-1].isalpha():
-            return self._cache[word[:-1]] + self._cache[word[-1:]]
+            return self[word[:-1]] + self[word[-1:]]
         return self._encode_whole(word)
 
 

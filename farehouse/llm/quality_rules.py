@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from farehouse.llm.batches import even_slices, per_text
 from farehouse.llm.frames import unused_name, utf8
 from farehouse.llm.logistic import LogisticModel, SparseRows, calibrated, fit_logistic
-from farehouse.llm.training import sample_labelled
+from farehouse.llm.training import Sample, fit_on_sample
 from farehouse.llm.words import Words, mix, top_bits
 
 MIN_WORDS = 50
@@ -28,20 +28,11 @@ _NOT_WORD_CHARACTERS = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 def fit_quality_model(
     documents: DataFrame, labels: DataFrame, label: str = "quality", max_rows: int = 4000, max_bytes: int = 6 << 20
 ) -> LogisticModel:
-    """Learn ``label`` from at most ``max_rows`` labelled documents with ``max_bytes``; see ``sample_labelled``.
+    """Learn ``label`` from at most ``max_rows`` labelled documents with ``max_bytes``; see ``fit_on_sample``.
 
     A quarter of them is kept out of the fit and calibrates the probabilities. Without any, all are 0.5.
     """
-    sample = sample_labelled(documents, labels, label, max_rows, max_bytes)
-
-    def examples(rows: slice) -> tuple[SparseRows, np.ndarray, np.ndarray]:
-        texts = sample.texts[rows]
-        lots = [texts[some] for some in even_slices(np.array([len(text) + 64 for text in texts]), _LOT_BYTES)]
-        features = SparseRows.stack([_features(lot, Words(lot)) for lot in lots or [[]]])
-        return features, sample.labels[rows], sample.weights[rows]
-
-    split = int(len(sample.texts) * _CALIBRATION_SHARE)
-    return calibrated(fit_logistic(*examples(slice(split, None)), steps=80, ridge=0.01), *examples(slice(split)))
+    return fit_on_sample(_fit, documents, labels, label, max_rows, max_bytes)
 
 
 def judge_quality(documents: DataFrame, model: LogisticModel, min_probability: float = MIN_PROBABILITY) -> DataFrame:
@@ -72,6 +63,17 @@ def judge_quality(documents: DataFrame, model: LogisticModel, min_probability: f
     )
 
 
+def _fit(sample: Sample) -> LogisticModel:
+    def examples(rows: slice) -> tuple[SparseRows, np.ndarray, np.ndarray]:
+        texts = sample.texts[rows]
+        lots = [texts[some] for some in even_slices(np.array([len(text) + 64 for text in texts]), _LOT_BYTES)]
+        features = SparseRows.stack([_features(lot, Words(lot)) for lot in lots or [[]]])
+        return features, sample.labels[rows], sample.weights[rows]
+
+    split = int(len(sample.texts) * _CALIBRATION_SHARE)
+    return calibrated(fit_logistic(*examples(slice(split, None)), steps=80, ridge=0.01), *examples(slice(split)))
+
+
 def _statistics(texts: list[bytes], words: Words) -> list[np.ndarray]:
     def repeated_lines(text: bytes) -> int:
         lines = list(filter(bytes.strip, text.split(b"\n")))

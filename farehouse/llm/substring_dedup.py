@@ -1,7 +1,7 @@
 """Removing passages that repeat an earlier document's, word for word or with edits.
 
 1. Seeds are word shingles, thinned out by winnowing: the lowest hash of every 16 in a row is kept.
-2. Each seed is joined to its first occurrence only, so a passage in n documents makes n links, not n².
+2. Each seed is joined to its first occurrence only, so a passage in n documents makes only n links.
 3. The stretches of earlier documents around those seeds are sent to the later document.
 4. There the seeds are chained and aligned; see ``chaining``.
 """

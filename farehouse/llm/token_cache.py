@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from struct import pack
 from typing import AnyStr
 
@@ -23,12 +23,12 @@ class TokenCache(dict[AnyStr, bytes]):
     When it is full, the words that came last make room. Frequent words come early, and so stay.
     """
 
-    def __init__(self, encode_word: Callable[[AnyStr], bytes]) -> None:
-        super().__init__()
-        self._encode_word = encode_word
+    def encode_word(self, word: AnyStr) -> bytes:
+        """The packed ids of a word that isn't cached. A subclass says how to find them."""
+        raise NotImplementedError
 
     def __missing__(self, word: AnyStr) -> bytes:
-        packed = self._encode_word(word)
+        packed = self.encode_word(word)
         if len(word) <= _LONGEST_CACHED_WORD:
             if len(self) >= _CACHED_WORDS:
                 for _ in range(1 + _CACHED_WORDS // 4):
@@ -36,6 +36,6 @@ class TokenCache(dict[AnyStr, bytes]):
             self[word] = packed
         return packed
 
-    def encode(self, words: Iterable[AnyStr]) -> bytes:
+    def encode_words(self, words: Iterable[AnyStr]) -> bytes:
         """The packed ids of all ``words``."""
         return b"".join(map(self.__getitem__, words))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import compress
 
 import numpy as np
@@ -16,7 +17,7 @@ from farehouse.llm.batches import LOT_BYTES, even_slices, per_text
 from farehouse.llm.deobfuscation import CharacterModel, fit_character_model, letter_words
 from farehouse.llm.frames import utf8
 from farehouse.llm.logistic import LogisticModel, SparseRows, fit_logistic
-from farehouse.llm.training import sample_labelled
+from farehouse.llm.training import Sample, fit_on_sample
 from farehouse.llm.words import Words, bytes_and_offsets, hash_spans, mix, offsets_of, places_within
 
 THRESHOLD = 0.5
@@ -54,17 +55,11 @@ def fit_toxicity_model(
     No word list is built in. The words and stems that go with label 1 most clearly are candidates, and
     a sparse regression without negative weights picks among them. One insult thus counts as much in a
     long text as in a short one, and no amount of harmless text outweighs it. Without any labelled
-    document, all scores are 0.5. See ``sample_labelled`` for the rows that are used.
+    document, all scores are 0.5. See ``fit_on_sample`` for the rows that are used.
     """
     characters = fit_character_model(documents)
-    sample = sample_labelled(documents, labels, label, max_rows, max_bytes)
-    texts = list(map(characters.restore, sample.texts))
-    candidates = _candidate_cues(texts, sample.labels)
-    fitted = fit_logistic(_presence(texts, candidates), sample.labels, sample.weights, steps=800, lasso=_CUE_PENALTY)
-    weights = Counter(dict(zip(candidates.tolist(), fitted.coefficients, strict=True)))
-    weights += _top_ups(texts, sample.labels, candidates, fitted)
-    regression = LogisticModel(np.fromiter(weights.values(), float), fitted.intercept)
-    return ToxicityModel(characters, np.fromiter(weights, np.uint64), regression)
+    cues, regression = fit_on_sample(partial(_fit, characters), documents, labels, label, max_rows, max_bytes)
+    return ToxicityModel(characters, cues, regression)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -93,6 +88,15 @@ def _score(spark: SparkSession, model: ToxicityModel) -> Column:
     return per_text(lambda texts: pa.array(shared.value.scores(texts)), "double", utf8())
 
 
+def _fit(characters: CharacterModel, sample: Sample) -> tuple[np.ndarray, LogisticModel]:
+    texts = list(map(characters.restore, sample.texts))
+    candidates = _candidate_cues(texts, sample.labels)
+    fitted = fit_logistic(_presence(texts, candidates), sample.labels, sample.weights, steps=800, lasso=_CUE_PENALTY)
+    weights = Counter(dict(zip(candidates.tolist(), fitted.coefficients, strict=True)))
+    weights += _top_ups(texts, sample.labels, candidates, fitted)
+    return np.fromiter(weights, np.uint64), LogisticModel(np.fromiter(weights.values(), float), fitted.intercept)
+
+
 def _candidate_cues(texts: list[str], labels: np.ndarray) -> np.ndarray:
     """The cues whose texts have label 1 more often than chance explains, by the most standard deviations."""
     in_toxic = np.concatenate([_cues_in(words)[1] for words in _lots(list(compress(texts, labels)))])

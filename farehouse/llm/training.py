@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.llm.batches import Columns, map_batches
 from farehouse.llm.frames import KEY, document_key, keyed_texts, store, utf8
 
 FOLDS = 5
 
+Model = TypeVar("Model")
+
 
 @dataclass(frozen=True)
 class Sample:
@@ -28,12 +34,28 @@ def is_held_out(doc_id: str = "doc_id") -> Column:
     return (F.crc32(F.col(doc_id).cast("string")) % FOLDS).eqNullSafe(0)
 
 
-def sample_labelled(documents: DataFrame, labels: DataFrame, label: str, max_rows: int, max_bytes: int) -> Sample:
-    """A repeatable sample of at most ``max_rows`` labelled documents with ``max_bytes`` of text.
+def fit_on_sample(
+    fit: Callable[[Sample], Model], documents: DataFrame, labels: DataFrame, label: str, max_rows: int, max_bytes: int
+) -> Model:
+    """Apply ``fit`` to a repeatable sample of at most ``max_rows`` labelled documents with ``max_bytes`` of text.
 
     The rarer label may take up to half of both. Ids and labels that are null, labels other than 0 and
-    1, and ids with both labels teach nothing. Repeated rows count once.
+    1, and ids with both labels teach nothing. Copies of a text count once. ``fit`` runs in a task, so
+    only the model leaves the cluster.
     """
+    known = store(_distinct_examples(documents, labels, label))
+    totals = dict(known.groupBy("label").count().collect())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        rows = sorted((row["digest"], row["label"], row["text"]) for batch in batches for row in batch.to_pylist())
+        yield {"model": [pickle.dumps(fit(_weighted(rows, totals)))]}
+
+    chosen = keyed_texts(documents).join(F.broadcast(_choose(known, totals, max_rows, max_bytes)), list(KEY))
+    fitted = map_batches(chosen.distinct().repartition(1), run, "model binary").collect()
+    return pickle.loads(fitted[0].model) if fitted else fit(_weighted([], totals))
+
+
+def _distinct_examples(documents: DataFrame, labels: DataFrame, label: str) -> DataFrame:
     agreed = (
         labels.select(F.col("doc_id").cast("long").alias("id"), F.col(label).cast("int").alias("label"))
         .where("label IN (0, 1)")
@@ -41,10 +63,20 @@ def sample_labelled(documents: DataFrame, labels: DataFrame, label: str, max_row
         .agg(F.min("label").alias("label"), F.max("label").alias("highest"))
         .where("label = highest")
     )
-    sizes = documents.where("doc_id IS NOT NULL").select(*document_key(), F.length(utf8()).alias("size")).distinct()
-    known = store(sizes.join(agreed, "id").select(*KEY, "size", "label"))
-    totals = dict(known.groupBy("label").count().collect())
+    example = F.struct(*KEY, "size")
+    return (
+        documents.where("doc_id IS NOT NULL")
+        .select(*document_key(), F.length(utf8()).alias("size"), F.xxhash64(utf8()).alias("content"))
+        .distinct()
+        .join(agreed, "id")
+        .groupBy("content", "label")
+        .agg(F.min(example).alias("first"))
+        .select("first.*", "label")
+    )
 
+
+def _choose(known: DataFrame, totals: dict[int, int], max_rows: int, max_bytes: int) -> DataFrame:
+    """The keys and labels of the examples with the lowest digests, as far as they fit."""
     chosen = []
     for turn, value in enumerate(sorted(totals, key=lambda value: (totals[value], value))):
         shares = len(totals) - turn
@@ -53,10 +85,11 @@ def sample_labelled(documents: DataFrame, labels: DataFrame, label: str, max_row
             if row.size <= room:
                 chosen.append(row)
                 room -= row.size
+    columns = {name: pa.array([row[name] for row in chosen], pa.int64()) for name in (*KEY, "label")}
+    return known.sparkSession.createDataFrame(pa.table(columns))
+
 
-    wanted = pa.table({name: pa.array([row[name] for row in chosen], pa.int64()) for name in (*KEY, "label")})
-    fetched = keyed_texts(documents).join(F.broadcast(documents.sparkSession.createDataFrame(wanted)), list(KEY))
-    rows = fetched.distinct().toArrow().sort_by("digest")
-    values = rows["label"].to_numpy()
+def _weighted(rows: list[tuple[int, int, bytes]], totals: dict[int, int]) -> Sample:
+    values = np.array([value for _, value, _ in rows], np.int64)
     weights = (np.array([totals.get(0, 0), totals.get(1, 0)]) / np.maximum(np.bincount(values, minlength=2), 1))[values]
-    return Sample(rows["text"].to_pylist(), values.astype(float), weights * len(values) / max(weights.sum(), 1))
+    return Sample([text for _, _, text in rows], values.astype(float), weights * len(values) / max(weights.sum(), 1))

@@ -36,7 +36,7 @@ def test_the_query_digests_the_ids_of_the_library_and_the_original_text(spark, s
 
 def test_odd_texts_match_the_library_and_come_back(spark, ranks):
     rng = random.Random(0)
-    letters = "ab'sStdl  \n\r\t19.,\x1c\x85\xa0é́٣ 　中\U0001f6eb"
+    letters = "ab'sStdl  \n\r\t19.,\x1c\x85\xa0é\u0301٣ \u3000中\U0001f6eb"
     rows = [*ODD_ROWS, *((key, "".join(rng.choices(letters, k=key))) for key in range(200))]
     vocabulary, encode = ByteBpe(spark, ranks), library(ranks)
     encoded = with_clashing_columns(documents(spark, rows), "ids").withColumn("ids", vocabulary.encode("text"))

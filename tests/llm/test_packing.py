@@ -1,5 +1,6 @@
 """Packing, by a round trip from sequences back to what the tokenizer makes of each whole text."""
 
+import random
 from collections import Counter, defaultdict
 from zlib import crc32
 
@@ -9,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from farehouse.llm import nnls, queries, token_cache
+from farehouse.llm import nnls, packing, queries, token_cache
 from farehouse.llm.packing import assemble_sequences, pack_documents
 from tests.llm.corpora import ODD_ROWS, bag, documents, given_rows, prose, with_clashing_columns
 
@@ -59,6 +60,17 @@ def test_odd_rows_come_back_out_of_their_sequences(strained_spark, tokenizer_dir
         assert np.frombuffer(sequence.ids, "<u4")[sequence.tokens :].tolist() == [7] * padding
 
 
+def test_word_by_word_gives_the_ids_of_the_whole_text(tokenizer_dir):
+    path, rng = tokenizer_dir / queries.PACKING_TOKENIZER, random.Random(0)
+    encoder, tokenizer = packing._Encoder(path.read_text("utf-8")), Tokenizer.from_file(str(path))
+    common = [*"aJs't.,. \n9\u0301\u030c\u03a3\u2028\U0001f6eb", "<|endoftext|>"]
+    letters = [*map(chr, range(0x260)), *common * 30]
+    for _ in range(3000):
+        text = "".join(rng.choices(letters, k=20))
+        ids = np.frombuffer(encoder.encode(text.encode()), "<u4")
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_an_empty_table_gives_no_pieces(spark, tokenizer_dir):
     assert pack_documents(documents(spark, []), str(tokenizer_dir / queries.PACKING_TOKENIZER)).collect() == []
 
@@ -98,7 +110,8 @@ def test_a_plan_places_each_piece_once_within_the_window(histogram):
 def test_a_full_cache_keeps_its_first_words_and_stays_right(monkeypatch):
     monkeypatch.setattr(token_cache, "_CACHED_WORDS", 3)
     asked = []
-    cache = token_cache.TokenCache(lambda word: asked.append(word) or word)
+    cache = token_cache.TokenCache()
+    monkeypatch.setattr(cache, "encode_word", lambda word: asked.append(word) or word)
     for text in (b"a bb a c bb", b"d bb a c", b""):
-        assert cache.encode(text.split()) == text.replace(b" ", b"")
+        assert cache.encode_words(text.split()) == text.replace(b" ", b"")
     assert asked == [b"a", b"bb", b"c", b"d", b"c"]

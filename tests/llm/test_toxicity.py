@@ -30,7 +30,7 @@ DISGUISES = {
     "i d i o t": "idiot",
     "l.o.s.e.r": "loser",
     "5-7-u-p-1-d": "stupid",
-    "ｉdi​ot": "idiot",
+    "\uff49di\u200bot": "idiot",
 }
 
 

@@ -5,18 +5,23 @@ from zlib import crc32
 import pytest
 
 from farehouse.llm import queries
-from farehouse.llm.training import sample_labelled
+from farehouse.llm.training import fit_on_sample
 from tests.llm.corpora import documents, labelled_corpus, with_clashing_columns
 
 
+def sample_labelled(*arguments):
+    return fit_on_sample(lambda sample: sample, *arguments)
+
+
 def test_held_out_labels_are_never_read(spark, small_dir):
     ids = [row.doc_id for row in queries.read_training_labels(spark, small_dir).collect()]
     assert {crc32(str(key).encode()) % 5 for key in ids} == {1, 2, 3, 4}
 
 
-def test_unclear_labels_teach_nothing_and_repeated_rows_count_once(spark):
+def test_unclear_labels_teach_nothing_and_copies_count_once(spark):
     rows = [(1, "good"), (1, "good"), (2, None), (3, "both"), (4, "null"), (5, "seven"), (6, "none"), (None, "no id")]
-    labels = [(1, 1), (1, 1), (1, None), (2, 0), (3, 0), (3, 1), (4, None), (5, 7), (None, 1), (99, 1)]
+    rows += [(7, "good")]
+    labels = [(1, 1), (1, 1), (1, None), (2, 0), (3, 0), (3, 1), (4, None), (5, 7), (None, 1), (99, 1), (7, 1)]
     labels = spark.createDataFrame(labels, "doc_id long, quality int")
     sample = sample_labelled(with_clashing_columns(documents(spark, rows), "label"), labels, "quality", 100, 1000)
     assert sorted(zip(sample.texts, sample.labels, strict=True)) == [(b"", 0), (b"good", 1)]
