@@ -36,14 +36,15 @@ def find_passages(
     """
     matches = _grow(target, source, seeds, min_words)
     found = [(match.start, match.end) for match in matches if match.length >= min_words]
-    aligned = bytearray(len(target))
+    tried = bytearray(len(target))
     for chain in chain_matches(matches):
-        if aligned.find(0, chain[0].start, chain[-1].end) < 0:
+        # A chain that mostly lies where a better one was aligned is an echo of that, as in periodic text.
+        if 2 * tried.count(1, chain[0].start, chain[-1].end) > chain[-1].end - chain[0].start:
             continue
         for start, end, edits in _align(target, source, chain, 1 - min_identity):
+            tried[start:end] = b"\1" * (end - start)
             if end - start >= min_words and edits <= (end - start) * (1 - min_identity) + 1e-9:
                 found.append((start, end))
-                aligned[start:end] = b"\1" * (end - start)
     return found
 
 
@@ -125,7 +126,9 @@ def _grow(target: list[int], source: list[int], seeds: Iterable[tuple[int, int]]
     return matches
 
 
-def _align(target: list[int], source: list[int], chain: list[Match], edit_rate: float) -> Iterator[tuple[int, int, int]]:
+def _align(
+    target: list[int], source: list[int], chain: list[Match], edit_rate: float
+) -> Iterator[tuple[int, int, int]]:
     """Align a chain's gaps, break it where they differ too much, and extend each part: its range and its edits."""
     first, edits = chain[0], 0
     for last, following in zip(chain, [*chain[1:], None], strict=True):
