@@ -101,6 +101,7 @@ class _Encoder(TokenCache[bytes]):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._letters = self._prepared_letters()
         self._by_word = self.encode_words(self._PROBE.split()) == self._encode_whole(self._PROBE)
 
     def encode(self, text: bytes) -> bytes:
@@ -110,12 +111,22 @@ class _Encoder(TokenCache[bytes]):
         return pack_ids(self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
 
     def encode_word(self, word: bytes) -> bytes:
-        """Normalizing and splitting take most of a tokenizer's time, and the commonest kinds of word need neither."""
-        if word.isalpha() and word.islower():
-            return pack_ids([token.id for token in self._tokenizer.model.tokenize(word.decode())])
+        """Normalizing and splitting take most of a tokenizer's time, and for most words a table does as well."""
         if word.endswith((b".", b",")) and word[-2:-1].isalpha():
             return self[word[:-1]] + self[word[-1:]]
-        return self._encode_whole(word)
+        letters = list(map(self._letters.get, word.decode(errors="replace")))
+        if None in letters:
+            return self._encode_whole(word)
+        return pack_ids([token.id for token in self._tokenizer.model.tokenize("".join(letters))])
+
+    def _prepared_letters(self) -> dict[str, str]:
+        """What the tokenizer's model gets to see of each Latin letter that doesn't split a word."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normalizer is None or splitter is None:
+            return {}
+        latin = filter(str.isalpha, map(chr, range(0x250)))
+        split = {letter: splitter.pre_tokenize_str(normalizer.normalize_str(f"a{letter}a")) for letter in latin}
+        return {letter: parts[0][0][1:-1] for letter, parts in split.items() if len(parts) == 1}
 
 
 def _pieces(lot: pa.RecordBatch, encoded: list[bytes], window: int) -> Columns:
