@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 LOT_BYTES = 1 << 20
 
 _BYTES_PER_ROW = 64
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, Any]
 
@@ -40,7 +41,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Pass each partition's Arrow batches to ``function``, which yields arrays by the names in ``schema``."""
-    _make_importable(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     fields = T.StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -74,7 +75,7 @@ def per_batch(function: Callable[..., pa.Array], return_type: str, *columns: Col
 
     It is declared non-deterministic only to keep Spark from computing it again for a filter on it.
     """
-    _make_importable(SparkSession.active())
+    _prepare_workers(SparkSession.active())
 
     def run(*arrays: pa.Array) -> pa.Array:
         return function(*arrays)
@@ -86,11 +87,14 @@ def _text_slices(texts: pa.Array, lot_bytes: int) -> Iterator[slice]:
     return even_slices(pc.binary_length(texts).to_numpy().astype(np.int64) + _BYTES_PER_ROW, lot_bytes)
 
 
-def _make_importable(spark: SparkSession) -> None:
-    """Let a local session's Python workers import this package from where this process did.
+def _prepare_workers(spark: SparkSession) -> None:
+    """Keep Arrow batches small, unless the session says otherwise, and let local workers import this package.
 
-    On a cluster it is installed or sent with ``--py-files``.
+    A batch is held several times over on its way to Python. On a cluster, the package is installed
+    or sent with ``--py-files``.
     """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * LOT_BYTES)
     context = spark.sparkContext
     if context.master.partition("[")[0] == "local":
         known = context.environment.get("PYTHONPATH", "").split(os.pathsep)
