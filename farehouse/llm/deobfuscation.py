@@ -54,23 +54,26 @@ _REPEAT_COST = 0.5
 _ORDER = 5
 _PRIOR_WEIGHT = 8.0
 _LOT_BYTES = 4 << 20
-_CACHED = 1 << 16
+_CACHED, _LONGEST_CACHED = 1 << 16, 64
 _ODD = 0x9E3779B97F4A7C15
 _BOUNDARY = " "
 
 _SYMBOL = f"[{re.escape(''.join(LOOK_ALIKES))}]"
 _LETTER = r"[^\W\d_]"
 _GLYPH = f"(?:{_LETTER}|{_SYMBOL})"
+_CLOSING = r"(?:!++|[$*|+@]{3,}+)(?!\w)"
 _SUSPICIOUS = re.compile(
     rf"""(?<!{_GLYPH})(?:
         {_GLYPH}(?:[ .\-_*/~]{{1,2}}{_GLYPH}(?![^\W_]|[@$])){{2,}}                    # s p a c e d
-      | (?={_LETTER}++(?!!+(?!\w)){_SYMBOL}|{_SYMBOL}++{_LETTER}                      # l33t
+      | (?={_LETTER}++(?!{_CLOSING}){_SYMBOL}|{_SYMBOL}++{_LETTER}                    # l33t
           |{_LETTER}*?({_LETTER})\1\1){_GLYPH}++                                      # looong
     )""",
     re.VERBOSE,
 )
-_INVISIBLE = re.compile(r"[\xad​-‍⁠﻿]")
-_PUNCTUATION = re.compile(r"[\xa1-\xbf -⯿　-〿\U0001f000-\U0001faff]")
+_INVISIBLE = re.compile(r"[\xad\u200b-\u200d\u2060\ufeff]")
+_PUNCTUATION = re.compile(r"[\xa1-\xbf\u2000-\u2bff\u3000-\u303f\U0001f000-\U0001faff]")
+_IS_LETTER = np.array([chr(code).isalpha() for code in range(0x80)] + [True])
+_IS_LOOK_ALIKE = np.array([chr(code) in LOOK_ALIKES for code in range(0x80)] + [False])
 _ONLY_LETTERS = bytes(byte if byte >= 0x80 or chr(byte).isalpha() else 0x20 for byte in range(256))
 
 
@@ -87,9 +90,22 @@ class CharacterModel:
         Those are words that mix letters with look-alikes or have a letter three times in a row, and
         three or more lone characters in a row. All else has only one reading.
         """
-        return _SUSPICIOUS.sub(lambda found: self.decode(found[0]), normalized(data))
+        text = normalized(data)
+        lines = text.split("\n")
+        for number in _lines_worth_searching(text):
+            lines[number] = _SUSPICIOUS.sub(self._reading, lines[number])
+        return "\n".join(lines)
+
+    def _reading(self, found: re.Match[str]) -> str:
+        stretch = found[0]
+        if not any(map(str.isalpha, stretch)):
+            return stretch
+        return self._decode_short(stretch) if len(stretch) <= _LONGEST_CACHED else self.decode(stretch)
 
     @lru_cache(_CACHED)
+    def _decode_short(self, stretch: str) -> str:
+        return self.decode(stretch)
+
     def decode(self, stretch: str) -> str:
         """The cheapest path through the lattice of ``stretch``. A state is the model's context."""
         paths: dict[bytes, tuple[float, tuple | None]] = {_BOUNDARY.encode(): (0.0, None)}
@@ -181,6 +197,18 @@ def lattice(stretch: str) -> Iterator[list[tuple[str, float]]]:
         yield options
 
 
+def _lines_worth_searching(text: str) -> set[int]:
+    """The lines with a look-alike, a character three times, or a lone letter that another soon follows."""
+    codes = np.frombuffer(f" {text}    ".encode("utf-32-le"), np.int32)
+    is_letter = _IS_LETTER.take(codes, mode="clip")
+    lone = is_letter[1:-1] & ~(is_letter[:-2] | is_letter[2:])
+    doubled = codes[1:] == codes[:-1]
+    spaced = lone[:-3] & (lone[2:-1] | lone[3:])
+    signs = (_IS_LOOK_ALIKE.take(codes[1:], mode="clip"), doubled[1:-1] & doubled[2:], spaced)
+    places = np.concatenate([sign.nonzero()[0] for sign in signs])
+    return set((codes[1:] == ord("\n")).nonzero()[0].searchsorted(places).tolist())
+
+
 def _grams(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length from zero up, the n-grams of the distinct words as big-endian numbers, and their counts."""
     distinct, codes = words.vocabulary
