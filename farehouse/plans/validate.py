@@ -70,9 +70,12 @@ def _validate(warehouse: Warehouse, run: Run, files: DataFrame | None) -> None:
     # A row that a correction has turned into a fact is still counted as invalid, but stays released.
     others_facts = warehouse.facts.read().where(~run.owns_row()) if ids.is_replay else warehouse.facts.scan([])
     released = others_facts.where(within(FACT_KEY, ids.current)).select(F.col(FACT_KEY).alias("id"))
-    quarantine.merge(rejected.join(released, "id", "left_anti"), run.batch_id)
-    invalid = quarantine.read(run.batch_id).unionByName(rejected.join(released, "id", "left_semi"))
-    _publish_figures(warehouse, run, rules, staging.scan([clean]), invalid, files)
+    invalid = quarantine.read(run.batch_id).join(rejected, "id", "left_anti").unionByName(rejected)
+    concurrently(
+        warehouse.spark,
+        lambda: quarantine.merge(rejected.join(released, "id", "left_anti"), run.batch_id),
+        lambda: _publish_figures(warehouse, run, rules, staging.scan([clean]), invalid, files),
+    )
     # Staging gives up its invalid rows last. Until then a retry finds all it needs to start again.
     staging.commit(add=_gated(warehouse, run, clean, by_file=files is not None), remove=staged)
 
