@@ -15,6 +15,6 @@ repeated AS (
 )
 SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
        len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
-       (SELECT count(DISTINCT place) FROM repeated WHERE repeated.doc_id = texts.doc_id) AS n_repeat_words,
+       coalesce(places, 0) AS n_repeat_words,
        n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
-FROM texts
+FROM texts LEFT JOIN (SELECT doc_id, count(DISTINCT place) AS places FROM repeated GROUP BY doc_id) USING (doc_id)
