@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import sys
 from base64 import b64decode
 from collections.abc import Mapping
+from itertools import compress
 from pathlib import Path
 
 import numpy as np
@@ -22,6 +24,7 @@ from farehouse.llm.words import offsets_of
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _NO_MERGE = 1 << 62
+_NEVER_ASSIGNED = "\uffff"
 
 
 class ByteBpe:
@@ -109,14 +112,27 @@ class _Encoder(TokenCache[str]):
         super().__init__()
         self._ranks = ranks
         self._splitter = regex.compile(pattern)
+        self._too_new = _recent_characters()
 
     def encode(self, texts: list[bytes]) -> pa.Array:
-        words = (self._splitter.findall(text.decode(errors="replace")) for text in texts)
+        words = (self._split(text.decode(errors="replace")) for text in texts)
         return pa.array(map(self.encode_words, words), pa.binary())
 
     def encode_word(self, word: str) -> bytes:
         return pack_ids(merge_bytes(word.encode(), self._ranks))
 
+    def _split(self, text: str) -> list[str]:
+        if text.isascii() or self._too_new.isdisjoint(text):
+            return self._splitter.findall(text)
+        masked = "".join(_NEVER_ASSIGNED if character in self._too_new else character for character in text)
+        return [text[found.start() : found.end()] for found in self._splitter.finditer(masked)]
+
+
+def _recent_characters() -> frozenset[str]:
+    """The characters that ``regex`` knows but Arrow doesn't yet. Nor does tiktoken, which splits them as unassigned."""
+    visible = regex.findall(r"[^\p{C}\p{Z}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    return frozenset(compress(visible, pc.invert(pc.utf8_is_printable(visible)).to_pylist()))
+
 
 def _decode(encoded: list[bytes], tokens: pa.Array) -> pa.Array:
     counts, spare = np.divmod(np.fromiter(map(len, encoded), np.int64), ID_BYTES)

@@ -1,6 +1,7 @@
 """Byte-level BPE, against the tiktoken library and by a round trip."""
 
 import random
+import sys
 from hashlib import sha256
 
 import numpy as np
@@ -47,6 +48,17 @@ def test_odd_texts_match_the_library_and_come_back(spark, ranks):
         assert row.decoded == (row.text or "").encode()
 
 
+def test_every_code_point_is_split_as_the_library_splits_it(spark):
+    # With these tokens, the ids show whether a character stays in one word with a letter, a digit or a sign.
+    pairs = [bytes([first, second]) for first in b"a1!" for second in range(0x80, 0x100)]
+    ranks = SINGLE_BYTES | {pair: rank for rank, pair in enumerate(pairs, 256)}
+    characters = [chr(code) for code in range(0x80, sys.maxunicode + 1) if not 0xD800 <= code < 0xE000]
+    rows = [(key, "".join(f"a{one}\n1{one}\n!{one}\n" for one in characters[key::64])) for key in range(64)]
+    encoded = documents(spark, rows, 8).select("text", ByteBpe(spark, ranks).encode("text")).collect()
+    encode = library(ranks)
+    assert all(np.array_equal(np.frombuffer(ids, "<u4"), encode(text)) for text, ids in encoded)
+
+
 @settings(deadline=None)
 @given(st.text("abc", min_size=1, max_size=70), st.lists(st.text("abc", min_size=2, max_size=4), unique=True))
 def test_ties_go_to_the_leftmost_pair_in_any_vocabulary(word, tokens):
