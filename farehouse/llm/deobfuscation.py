@@ -1,4 +1,4 @@
-"""Restoring words that were disguised by look-alike symbols, spacing or repetition.
+"""Restoring words that were disguised by look-alike symbols or letters, spacing or repetition.
 
 The writer is taken to be a noisy channel. Each suspicious stretch becomes a lattice of the letters that
 its characters may stand for, and Viterbi's algorithm finds the reading with the best product of channel
@@ -44,6 +44,12 @@ LOOK_ALIKES = {
     "*": "aeiou",
 }
 
+# The Latin letters that Cyrillic and then Greek letters resemble, in either case.
+FOREIGN_TWINS = {
+    **dict(zip("авекмнорстухѕіј", "abekmhopctyxsij", strict=True)),
+    **dict(zip("αβεικορτυχ", "abeikoptux", strict=True)),
+}
+
 # What the channel charges, in nats, for each way of reading a character other than as the letter it is.
 _LOOK_ALIKE_COST = 1.0
 _LITERAL_COST = 4.0
@@ -61,11 +67,14 @@ _BOUNDARY = " "
 _SYMBOL = f"[{re.escape(''.join(LOOK_ALIKES))}]"
 _LETTER = r"[^\W\d_]"
 _GLYPH = f"(?:{_LETTER}|{_SYMBOL})"
+_TWIN = f"[{''.join(FOREIGN_TWINS)}]"
 _CLOSING = r"(?:!++|[$*|+@]{3,}+)(?!\w)"
 _SUSPICIOUS = re.compile(
     rf"""(?<!{_GLYPH})(?:
         {_GLYPH}(?:[ .\-_*/~]{{1,2}}{_GLYPH}(?![^\W_]|[@$])){{2,}}                    # s p a c e d
+      | {_LETTER}++(?:[.\-_~](?:{_LETTER}++(?:(?!{_CLOSING}){_SYMBOL}++)?+)++)++      # bro-ken
       | (?={_LETTER}++(?!{_CLOSING}){_SYMBOL}|{_SYMBOL}++{_LETTER}                    # l33t
+          |{_LETTER}*?(?:[a-z]{_TWIN}|{_TWIN}[a-z])                                   # two alphabets
           |{_LETTER}*?({_LETTER})\1\1){_GLYPH}++                                      # looong
     )""",
     re.VERBOSE,
@@ -74,6 +83,8 @@ _INVISIBLE = re.compile(r"[\xad\u200b-\u200d\u2060\ufeff]")
 _PUNCTUATION = re.compile(r"[\xa1-\xbf\u2000-\u2bff\u3000-\u303f\U0001f000-\U0001faff]")
 _IS_LETTER = np.array([chr(code).isalpha() for code in range(0x80)] + [True])
 _IS_LOOK_ALIKE = np.array([chr(code) in LOOK_ALIKES for code in range(0x80)] + [False])
+_IS_HYPHEN = np.array([chr(code) in ".-_~" for code in range(0x80)] + [False])
+_IS_TWIN = np.array([chr(code) in FOREIGN_TWINS for code in range(0x500)] + [False])
 _ONLY_LETTERS = bytes(byte if byte >= 0x80 or chr(byte).isalpha() else 0x20 for byte in range(256))
 
 
@@ -87,8 +98,9 @@ class CharacterModel:
     def restore(self, data: bytes) -> str:
         """A UTF-8 text, normalized and in lower case, with its suspicious stretches in their likeliest reading.
 
-        Those are words that mix letters with look-alikes or have a letter three times in a row, and
-        three or more lone characters in a row. All else has only one reading.
+        Those are words that mix letters with look-alikes or Latin letters with their foreign twins, have
+        a letter three times in a row or are broken by one of ``.-_~``, and three or more lone characters
+        in a row. All else has only one reading.
         """
         text = normalized(data)
         lines = text.split("\n")
@@ -183,7 +195,9 @@ def letter_words(texts: list[str]) -> Words:
 def lattice(stretch: str) -> Iterator[list[tuple[str, float]]]:
     """For each character, what may have been meant, which can be nothing, and at what channel cost."""
     for before, character in zip(" " + stretch, stretch, strict=False):
-        if character.isalpha():
+        if character in FOREIGN_TWINS:
+            options = [(character, 0.0), (FOREIGN_TWINS[character], _LOOK_ALIKE_COST)]
+        elif character.isalpha():
             options = [(character, 0.0)]
         elif character in LOOK_ALIKES:
             options = [(character, _LITERAL_COST * (character != before))]
@@ -198,13 +212,17 @@ def lattice(stretch: str) -> Iterator[list[tuple[str, float]]]:
 
 
 def _lines_worth_searching(text: str) -> set[int]:
-    """The lines with a look-alike, a character three times, or a lone letter that another soon follows."""
+    """The lines with any sign of a suspicious stretch, which is much cheaper to find than the stretch itself."""
     codes = np.frombuffer(f" {text}    ".encode("utf-32-le"), np.int32)
     is_letter = _IS_LETTER.take(codes, mode="clip")
     lone = is_letter[1:-1] & ~(is_letter[:-2] | is_letter[2:])
     doubled = codes[1:] == codes[:-1]
     spaced = lone[:-3] & (lone[2:-1] | lone[3:])
-    signs = (_IS_LOOK_ALIKE.take(codes[1:], mode="clip"), doubled[1:-1] & doubled[2:], spaced)
+    broken = is_letter[:-2] & _IS_HYPHEN.take(codes[1:-1], mode="clip") & is_letter[2:]
+    signs = [_IS_LOOK_ALIKE.take(codes[1:], mode="clip"), doubled[1:-1] & doubled[2:], spaced, broken]
+    if not text.isascii():
+        is_twin, is_latin = _IS_TWIN.take(codes, mode="clip"), is_letter & (codes < 0x80)
+        signs.append(is_twin[1:-1] & (is_latin[:-2] | is_latin[2:]))
     places = np.concatenate([sign.nonzero()[0] for sign in signs])
     return set((codes[1:] == ord("\n")).nonzero()[0].searchsorted(places).tolist())
 

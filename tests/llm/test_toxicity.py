@@ -30,6 +30,10 @@ DISGUISES = {
     "i d i o t": "idiot",
     "l.o.s.e.r": "loser",
     "5-7-u-p-1-d": "stupid",
+    "stu-pid": "stupid",
+    "id.i_ot": "idiot",
+    "l\u043es\u0435r": "loser",
+    "\u0399D1\u039fT": "idiot",
     "\uff49di\u200bot": "idiot",
 }
 
@@ -56,12 +60,12 @@ def test_disguised_words_are_restored_and_found_at_the_end_of_a_long_text(spark,
     assert min(row.score for row in found) > 0.5
 
 
-@pytest.mark.parametrize("text", ["kalo mine, 1984 - suta!", "fool!!! 3 + 4", "中文 é ka é"])
+@pytest.mark.parametrize("text", ["kalo mine, 1984 - suta!", "fool!!! 3 + 4", "中文 é ka é", "сор fool-idiot"])
 def test_plain_text_has_only_one_reading(model, text):
     assert model.characters.restore(text.encode()) == text
 
 
-@pytest.mark.parametrize("stretch", ["1d10t", "k4l0m1", "l o 5 3", "fo0ool", "m*n*!"])
+@pytest.mark.parametrize("stretch", ["1d10t", "k4l0m1", "l o 5 3", "fo0ool", "m*n*!", "f\u043e-ol"])
 def test_viterbi_finds_the_cheapest_of_all_paths(model, stretch):
     def cost(path):
         total, context = 0.0, b" "
