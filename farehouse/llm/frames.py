@@ -51,6 +51,20 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
     return documents.select(*document_key(), utf8().alias("text"))
 
 
+def distinct_texts(documents: DataFrame) -> DataFrame:
+    """``keyed_texts`` with one row for each key, so that repeated rows don't multiply the joins that fetch text."""
+    return one_row_per_key(keyed_texts(documents))
+
+
+def one_row_per_key(rows: DataFrame) -> DataFrame:
+    """One of the ``rows`` with each ``KEY``. The ids alone tell which may be repeated, and only those are compared."""
+    shared_ids = broadcast_if_small(rows.groupBy("id").count().where("count > 1").select("id"))
+    if shared_ids.isEmpty():
+        return rows
+    compared = store(rows.join(shared_ids, "id", "left_semi").dropDuplicates(list(KEY)))
+    return rows.join(shared_ids, "id", "left_anti").unionByName(compared)
+
+
 def apply_decisions(
     documents: DataFrame, decisions: DataFrame, changes: Callable[[Column], Mapping[str, Column]]
 ) -> DataFrame:
@@ -71,6 +85,19 @@ def linked_to_first(rows: DataFrame, group_by: Sequence[str], order_by: Sequence
     return rows.join(store(groups.where("group_size > 1")), list(group_by))
 
 
+def spread_join(indexed: DataFrame, probing: DataFrame, key: str, spread_by: str, rows_per_part: int) -> DataFrame:
+    """A many-to-many inner join that gives a crowded ``key`` as many tasks as its size calls for.
+
+    The key's ``indexed`` rows are dealt into parts by ``spread_by``, and its ``probing`` rows visit every part.
+    """
+    sizes = indexed.groupBy(key).agg(F.ceil(F.count("*") / rows_per_part).alias("parts"))
+    crowded = broadcast_if_small(sizes.where("parts > 1"))
+    parts = F.coalesce("parts", F.lit(1))
+    indexed = indexed.join(crowded, key, "left").withColumn("part", F.pmod(F.xxhash64(spread_by), parts))
+    probing = probing.join(crowded, key, "left").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return probing.join(indexed, [key, "part"]).drop("part", "parts")
+
+
 def ranked(rows: DataFrame, group: str, order_by: Sequence[str], name: str) -> DataFrame:
     """Number each group's rows from 0 in the column ``name``. ``order_by`` must tell them apart.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from farehouse.llm.batches import Columns, lots, map_lots, per_batch
 from farehouse.llm.counters import Tally, sum_counters
-from farehouse.llm.frames import KEY, apply_decisions, byte_range, keyed_texts, store, utf8, without_spans
+from farehouse.llm.frames import KEY, apply_decisions, byte_range, distinct_texts, store, utf8, without_spans
 from farehouse.llm.set_join import LINE, LINE_SCHEMA, REACH, SET, SET_SCHEMA, describe_sets, lines_with_earlier_match
 from farehouse.llm.words import Words, offsets_of, top_bits
 
@@ -38,7 +38,7 @@ def remove_repeated_lines(
     ratio = Fraction(threshold).limit_denominator(10**6)
     if not 0 < ratio <= 1 or reach < 1:
         raise ValueError("The threshold must be above 0 and at most 1, and the reach positive.")
-    texts = keyed_texts(documents)
+    texts = distinct_texts(documents)
     commonness = documents.sparkSession.sparkContext.broadcast(_commonness(texts, counter_bits))
     lines = store(map_lots(texts, lambda lot: _lines(lot, commonness.value, ratio), f"{LINE_SCHEMA}, {SET_SCHEMA}"))
 

@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.llm.batches import Columns, even_slices, map_batches
-from farehouse.llm.frames import KEY, store
+from farehouse.llm.frames import KEY, spread_join, store
 from farehouse.llm.words import Words, hash_strings, offsets_of, places_within, top_bits
-from farehouse.runtime import broadcast_if_small
+from farehouse.runtime import BROADCAST_LIMIT_BYTES, materialize_and_measure, size_in_bytes
 
 LINE = (*KEY, "start", "end")
 SET = ("set_hash", "size", "bits_0", "bits_1")
@@ -40,6 +40,7 @@ _PROPOSAL_SCHEMA = (
     f"earlier struct<{LINE_SCHEMA}>, crowded boolean, open boolean"
 )
 _POSTINGS_AT_ONCE = 1 << 17
+_POSTINGS_PER_PART = 1 << 12
 _PAIRS_AT_ONCE = 1 << 16
 _NO_CANDIDATE = np.iinfo(np.int64).max
 
@@ -109,15 +110,20 @@ def _unsettled(proposals: DataFrame, settled: DataFrame) -> DataFrame:
 
 
 def _all_candidates(probes: DataFrame, postings: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each probe's earlier postings that pass all filters. Either way, a frequent word is shared among tasks."""
+
     def side(rows: DataFrame, name: str) -> DataFrame:
         return rows.withColumns({"line": F.struct(*LINE), "word": F.shiftright("order", 32)}).alias(name)
 
+    probes, measured = materialize_and_measure(probes, size=size_in_bytes(probes.schema))
+    if measured["size"] <= BROADCAST_LIMIT_BYTES:
+        met = side(postings, "b").join(F.broadcast(side(probes, "a")), "word")
+    else:
+        met = spread_join(side(postings, "b"), side(probes, "a"), "word", "line", _POSTINGS_PER_PART)
     shared, whole = threshold.numerator, threshold.denominator
     differing = "bit_count(a.bits_0 ^ b.bits_0) + bit_count(a.bits_1 ^ b.bits_1)"
     return (
-        side(postings, "b")
-        .join(side(broadcast_if_small(probes), "a"), "word")
-        .where(f"least(a.size - a.place, b.size - b.place) * {shared + whole}L >= (a.size + b.size) * {shared}L")
+        met.where(f"least(a.size - a.place, b.size - b.place) * {shared + whole}L >= (a.size + b.size) * {shared}L")
         .where(f"({differing}) * {shared + whole}L <= (a.size + b.size) * {whole - shared}L AND b.line < a.line")
         .select("a.line", F.col("b.line").alias("earlier"))
     )

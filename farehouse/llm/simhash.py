@@ -12,9 +12,8 @@ from xxhash import xxh64_intdigest
 
 from farehouse.llm import golay
 from farehouse.llm.batches import per_text
-from farehouse.llm.frames import KEY, document_key, store, utf8
+from farehouse.llm.frames import KEY, document_key, spread_join, store, utf8
 from farehouse.operators.graphs import connected_components
-from farehouse.runtime import broadcast_if_small
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -76,14 +75,8 @@ def close_pairs(nodes: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame
         raise ValueError("The distance must be from 0 to 63 bits.")
     indexed = _keys(nodes, max_distance, golay.COVERING_RADIUS).toDF("key", "target", "target_bits")
     probing = _keys(nodes, max_distance, golay.COVERING_RADIUS + 1).toDF("key", "source", "source_bits")
-    crowded = broadcast_if_small(
-        indexed.groupBy("key").agg(F.ceil(F.count("*") / _FINGERPRINTS_PER_PART).alias("parts")).where("parts > 1")
-    )
-    parts = F.coalesce("parts", F.lit(1))
-    indexed = indexed.join(crowded, "key", "left").withColumn("part", F.pmod(F.xxhash64("target_bits"), parts))
-    probing = probing.join(crowded, "key", "left").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
     return (
-        probing.join(indexed, ["key", "part"])
+        spread_join(indexed, probing, "key", "target_bits", _FINGERPRINTS_PER_PART)
         .where(f"source_bits < target_bits AND bit_count(source_bits ^ target_bits) <= {max_distance}")
         .select("source", "target")
     )

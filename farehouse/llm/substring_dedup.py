@@ -22,7 +22,7 @@ from farehouse.llm.frames import (
     KEY,
     apply_decisions,
     byte_range,
-    keyed_texts,
+    distinct_texts,
     linked_to_first,
     store,
     utf8,
@@ -58,7 +58,7 @@ def remove_repeated_passages(
     if not 1 <= seed_words <= min_words or not 0.5 < min_identity <= 1:
         raise ValueError("A seed must fit into a passage, and the identity must be above 0.5 and at most 1.")
     search = _Search(min_words, min_identity, seed_words, min(_WINNOWED_SEEDS, min_words - seed_words + 1))
-    texts = keyed_texts(documents)
+    texts = distinct_texts(documents)
     seeds = map_lots(texts, search.seeds, _SEED)
     links = _to_earlier(linked_to_first(seeds, ["seed"], [*KEY, "place", "context_start", "context_end"]))
     excerpts = _excerpts(store(_wanted_excerpts(links, search)), texts)
@@ -178,7 +178,6 @@ def _wanted_excerpts(links: DataFrame, search: _Search) -> DataFrame:
     seeds = F.sort_array(F.collect_set(F.struct("place", F.col("first.place").alias("source_place"))))
     return (
         links.select(*KEY, "place", "first")
-        .distinct()
         .withColumn("spread", F.max("place").over(nearby) - F.min("place").over(nearby))
         .where(F.col("spread") >= least_spread)
         .withColumns({"source_id": F.col("first.id"), "source_digest": F.col("first.digest")})

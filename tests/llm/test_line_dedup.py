@@ -6,7 +6,7 @@ from fractions import Fraction
 import pytest
 
 from farehouse.definitions import sql_definition
-from farehouse.llm import line_dedup, queries
+from farehouse.llm import line_dedup, queries, set_join
 from farehouse.llm.line_dedup import remove_repeated_lines
 from tests.llm.corpora import ODD_ROWS, assert_clashing_columns_survive, bag, documents, run_sql, with_clashing_columns
 from tests.support import assert_same_rows
@@ -49,6 +49,14 @@ def test_the_result_is_exact_whatever_the_counters_and_the_reach(strained_spark,
     assert bag(found) == bag(by_brute_force(rows, threshold))
 
 
+def test_probes_too_many_to_broadcast_meet_a_frequent_word_in_parts(strained_spark, monkeypatch):
+    monkeypatch.setattr(set_join, "BROADCAST_LIMIT_BYTES", 0)
+    monkeypatch.setattr(set_join, "_POSTINGS_PER_PART", 5)
+    rows = families_of_lines(1)
+    found = remove_repeated_lines(documents(strained_spark, rows), counter_bits=6, reach=12).collect()
+    assert bag(found) == bag(by_brute_force(rows, 0.8))
+
+
 def test_odd_rows_and_lines_at_the_threshold(spark):
     cases = [
         (1, "a b c d\n\nA  b\tc d d\n \n", "a b c d\n\n \n", 1),
