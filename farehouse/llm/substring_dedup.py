@@ -67,7 +67,9 @@ def remove_repeated_passages(
     unsure = findings.select(*KEY, F.inline("unsure"))
     repeated = _to_earlier(linked_to_first(unsure, ["hash", "check"], KEY)).select(*KEY, "start", "end")
     spans = findings.select(*KEY, F.inline("spans")).union(repeated)
-    return apply_decisions(documents, store(_merged(spans)), lambda decision: _without_passages(decision["spans"]))
+    # There is at most one span for every ``min_words`` words, so hashing the spans beats sorting the texts.
+    cuts = store(_merged(spans)).hint("shuffle_hash")
+    return apply_decisions(documents, cuts, lambda decision: _without_passages(decision["spans"]))
 
 
 @dataclass(frozen=True)

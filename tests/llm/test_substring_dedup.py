@@ -16,6 +16,7 @@ from tests.llm.corpora import (
     bag,
     documents,
     given_rows,
+    prose,
     with_clashing_columns,
 )
 
@@ -133,3 +134,10 @@ def test_edit_distance_matches_the_full_table(a, b, limit):
 
     expected = distance(len(a), len(b))
     assert edit_distance(a, b, limit) == (expected if expected <= limit else None)
+
+
+def test_cuts_are_applied_without_a_sort_or_a_broadcast(spark, capsys):
+    remove_repeated_passages(documents(spark, [(1, prose(1, 80)), (2, prose(1, 80))])).explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan
+    assert "Sort" not in plan and "Broadcast" not in plan
