@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import islice
+from math import ceil
 from typing import NamedTuple
 
 _GAP_COST = 0.1
@@ -48,6 +50,34 @@ def find_passages(
     return found
 
 
+def anchor_spacing(min_identity: float, seed_words: int) -> tuple[int, int]:
+    """The length of an anchor, a run of equal words, and the most words that an extension leaves between two.
+
+    Every passage starts and ends with an anchor, because no step of an extension pays its way without one.
+    """
+    words = seed_words if min_identity == 1 else min(seed_words, ceil(min_identity / (1 - min_identity) - 1e-6))
+    return words, _BRIDGED_EDITS * words
+
+
+def seeds_around(
+    target: list[int], source: list[int], seeds: Iterable[tuple[int, int]], seed_words: int, reach: int
+) -> list[tuple[int, int]]:
+    """Sorted ``seeds``, and the other shingles within ``reach`` of them, each with its nearest equal in ``source``."""
+    known: dict[tuple[int, ...], list[int]] = {}
+    for source_place, shingle in enumerate(zip(*(source[step:] for step in range(seed_words)), strict=False)):
+        known.setdefault(shingle, []).append(source_place)
+    found, searched_to = set(), {}
+    for place, source_place in seeds:
+        shift = source_place - place
+        for near in range(max(place - reach, searched_to.get(shift, 0)), place + reach + 1):
+            if places := known.get(tuple(target[near : near + seed_words])):
+                after = bisect_left(places, near + shift)
+                _, nearest = min((abs(other - near - shift), other) for other in places[max(after - 1, 0) : after + 1])
+                found.add((near, nearest))
+        searched_to[shift] = place + reach + 1
+    return sorted(found)
+
+
 def chain_matches(matches: Sequence[Match], gap_cost: float = _GAP_COST) -> list[list[Match]]:
     """Sort matches into chains that advance in both sequences, the best chain first.
 

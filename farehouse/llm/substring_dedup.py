@@ -4,11 +4,14 @@
 2. Each seed is joined to its first occurrence only, so a passage in n documents makes only n links.
 3. The stretches of earlier documents around those seeds are sent to the later document.
 4. There the seeds are chained and aligned; see ``chaining``.
+5. That settles long copies cheaply. In the text that still stands, every shingle is then a seed and every earlier
+   occurrence a possible partner; see ``seed_search``. Steps 3 and 4 are repeated for the links that this gives.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -17,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.llm.batches import Columns, map_lots
-from farehouse.llm.chaining import find_passages
+from farehouse.llm.chaining import find_passages, seeds_around
 from farehouse.llm.frames import (
     KEY,
     apply_decisions,
@@ -28,7 +31,8 @@ from farehouse.llm.frames import (
     utf8,
     without_spans,
 )
-from farehouse.llm.words import Words, hash_ngrams, mix, offsets_of, places_within
+from farehouse.llm.seed_search import context_words, excerpt_ranges, link_remaining_seeds
+from farehouse.llm.words import Words, hash_ngrams, places_within
 
 MIN_WORDS = 50
 MIN_IDENTITY = 0.8
@@ -37,7 +41,7 @@ SEED_WORDS = 5
 _WINNOWED_SEEDS = 16
 _SPANS = "array<struct<start int, end int>>"
 _SEED = "id long, digest long, seed long, place int, context_start int, context_end int"
-_FINDINGS = f"id long, digest long, spans {_SPANS}, unsure array<struct<hash long, check long, start int, end int>>"
+_FINDINGS = f"id long, digest long, spans {_SPANS}"
 
 
 def remove_repeated_passages(
@@ -48,7 +52,8 @@ def remove_repeated_passages(
     A passage has at least ``min_words`` words, and needs at most ``1 - min_identity`` insertions,
     deletions or substitutions per word to equal the earlier one. White space and the case of A to Z
     don't count. No run of ``min_words`` words of the input is left whole in two documents. An edited
-    passage is found if it has kept a few seeds, as one with the odd edit nearly always has.
+    passage is aligned from any ``seed_words`` words in a row that it has kept, wherever else they occur.
+    It ends where its edits become denser than the identity allows.
 
     Adds ``removed_spans``, the sorted and disjoint ranges of UTF-8 bytes that were cut, from the first
     word of a passage to its last, and ``removed_bytes``, their sum. Null and short texts stay as they
@@ -61,12 +66,9 @@ def remove_repeated_passages(
     texts = distinct_texts(documents)
     seeds = map_lots(texts, search.seeds, _SEED)
     links = _to_earlier(linked_to_first(seeds, ["seed"], [*KEY, "place", "context_start", "context_end"]))
-    excerpts = _excerpts(store(_wanted_excerpts(links, search)), texts)
-    findings = store(map_lots(texts.join(store(excerpts), list(KEY)), search.align, _FINDINGS))
-
-    unsure = findings.select(*KEY, F.inline("unsure"))
-    repeated = _to_earlier(linked_to_first(unsure, ["hash", "check"], KEY)).select(*KEY, "start", "end")
-    spans = findings.select(*KEY, F.inline("spans")).union(repeated)
+    copied = _aligned_spans(_widely_spread(links, search), texts, search)
+    further = link_remaining_seeds(texts, _merged(copied), min_words, min_identity, seed_words)
+    spans = copied.union(_aligned_spans(further, texts, search, all_seeds=True))
     # There is at most one span for every ``min_words`` words, so hashing the spans beats sorting the texts.
     cuts = store(_merged(spans)).hint("shuffle_hash")
     return apply_decisions(documents, cuts, lambda decision: _without_passages(decision["spans"]))
@@ -81,11 +83,6 @@ class _Search:
     seed_words: int
     winnowed: int
 
-    @property
-    def context_words(self) -> int:
-        """How far an excerpt reaches beyond its seeds, so that an alignment can go on where edits left none."""
-        return 2 * self.min_words
-
     def seeds(self, lot: pa.RecordBatch) -> Columns:
         """Each seed with its word ``place``, and the range of bytes that an excerpt for it takes."""
         words = Words([text.lower() for text in lot["text"].to_pylist()])
@@ -93,60 +90,33 @@ class _Search:
         windows = np.where(words.counts >= self.min_words, words.counts - self.seed_words - self.winnowed + 2, 0)
         chosen = self._winnow(shingles)[np.repeat(words.bounds[:-1], windows) + places_within(windows)]
         chosen = chosen[np.diff(chosen, prepend=-1) > 0]
-        owners = words.owners[chosen]
-        first = np.maximum(chosen - self.context_words, words.bounds[owners])
-        last = np.minimum(chosen + self.context_words, words.bounds[owners + 1] - 1)
         return {
-            **{name: lot[name].take(owners) for name in KEY},
+            **{name: lot[name].take(words.owners[chosen]) for name in KEY},
+            **excerpt_ranges(words, chosen, self.min_words),
             "seed": shingles[chosen].view(np.int64),
-            "place": chosen - words.bounds[owners],
-            "context_start": words.starts[first],
-            "context_end": words.starts[last] + words.lengths[last],
         }
 
-    def align(self, lot: pa.RecordBatch) -> Columns:
-        """Each document's ``spans`` that align with its excerpts, and the runs of words that it is ``unsure`` of."""
+    def align(self, lot: pa.RecordBatch, all_seeds: bool = False) -> Columns:
+        """Each document's ``spans`` that align with its excerpts, by the linked seeds or ``all_seeds`` near them."""
         rows = lot.to_pylist()
         words = Words([part["text"].lower() for row in rows for part in (row, *row["excerpts"])])
         hashes, starts, ends = words.hashes(), words.starts, words.starts + words.lengths
         parts = (slice(*bounds) for bounds in pairwise(words.bounds))
-        spans, unsure = [], []
+        spans = []
         for row in rows:
             own = next(parts)
             target = hashes[own].tolist()
-            covered, linked = np.zeros((2, len(target)), bool)
+            covered = np.zeros(len(target), bool)
             for excerpt in row["excerpts"]:
-                seeds, source = zip(excerpt["places"], excerpt["source_places"], strict=True), hashes[next(parts)]
-                for start, end in find_passages(target, source.tolist(), seeds, self.min_words, self.min_identity):
+                seeds = zip(excerpt["places"], excerpt["source_places"], strict=True)
+                source = hashes[next(parts)].tolist()
+                if all_seeds:
+                    seeds = seeds_around(target, source, seeds, self.seed_words, context_words(self.min_words))
+                for start, end in find_passages(target, source, seeds, self.min_words, self.min_identity):
                     covered[start:end] = True
-                linked[excerpt["places"]] = True
             edges = own.start + np.flatnonzero(np.diff(covered, prepend=False, append=False))
             spans.append(list(zip(starts[edges[0::2]], ends[edges[1::2] - 1], strict=True)))
-            unsure.append(own.start + self._unsure_runs(hashes[own], covered, linked))
-
-        runs = np.concatenate(unsure)
-        digests = np.zeros((2, len(runs)), np.uint64) + np.array([[1], [2]], np.uint64)
-        for step in range(self.min_words):
-            digests = mix(digests + hashes[runs + step])
-        fields = [*digests.view(np.int64), *np.array([starts[runs], ends[runs + self.min_words - 1]], np.int32)]
-        described = pa.StructArray.from_arrays(fields, ["hash", "check", "start", "end"])
-        return {
-            **{name: lot[name] for name in KEY},
-            "spans": spans,
-            "unsure": pa.ListArray.from_arrays(offsets_of([len(some) for some in unsure]), described),
-        }
-
-    def _unsure_runs(self, hashes: np.ndarray, covered: np.ndarray, linked: np.ndarray) -> np.ndarray:
-        """Where ``min_words`` words start that aligned with nothing although all their seeds occur earlier.
-
-        Their seeds may have led to scattered quotations of a passage instead of its first full copy.
-        That copy is then unsure as well, so the two are found by comparing such runs with each other.
-        """
-        free = np.flatnonzero(_window_sums(covered, self.min_words) == 0)
-        if not len(free):
-            return free
-        unlinked = ~linked[self._winnow(hash_ngrams(hashes, self.seed_words))]
-        return free[_window_sums(unlinked, self.min_words - self.seed_words - self.winnowed + 2)[free] == 0]
+        return {**{name: lot[name] for name in KEY}, "spans": spans}
 
     def _winnow(self, shingles: np.ndarray) -> np.ndarray:
         """The place of the lowest of the ``winnowed`` hashes from each place on, the leftmost if they tie."""
@@ -156,33 +126,37 @@ class _Search:
         return lowest.astype(np.uint32).astype(np.int64)
 
 
-def _window_sums(flags: np.ndarray, width: int) -> np.ndarray:
-    running = offsets_of(flags)
-    return running[width:] - running[:-width]
-
-
 def _to_earlier(linked: DataFrame) -> DataFrame:
     return linked.where("first.id != id OR first.digest != digest")
 
 
-def _wanted_excerpts(links: DataFrame, search: _Search) -> DataFrame:
-    """Gather each document's linked seeds by the stretch of an earlier document that they lead to.
-
-    The seeds of a passage reach nearly from its one end to the other. Those of a short stock phrase
-    don't, and are left out before any text is fetched for them.
-    """
+def _widely_spread(links: DataFrame, search: _Search) -> DataFrame:
+    """The links that look like those of a long copy. The others wait for the search that uses every seed."""
     nearby = Window.partitionBy(*KEY).orderBy("place").rangeBetween(-search.min_words, search.min_words)
     least_spread = search.min_words - search.seed_words - 2 * (search.winnowed - 1)
+    return (
+        links.select(*KEY, "place", "first")
+        .withColumn("spread", F.max("place").over(nearby) - F.min("place").over(nearby))
+        .where(F.col("spread") >= least_spread)
+    )
+
+
+def _aligned_spans(links: DataFrame, texts: DataFrame, search: _Search, all_seeds: bool = False) -> DataFrame:
+    """The ranges of bytes that align with the earlier documents that ``links`` lead to."""
+    excerpts = store(_excerpts(store(_wanted_excerpts(links, search)), texts))
+    findings = map_lots(texts.join(excerpts, list(KEY)), partial(search.align, all_seeds=all_seeds), _FINDINGS)
+    return store(findings).select(*KEY, F.inline("spans"))
+
+
+def _wanted_excerpts(links: DataFrame, search: _Search) -> DataFrame:
+    """Gather each document's linked seeds by the stretch of an earlier document that they lead to."""
     source = ["source_id", "source_digest"]
     along_source = Window.partitionBy(*KEY, *source).orderBy("first.place")
     apart = F.col("first.context_start") > F.lag("first.context_end").over(along_source)
-    first_word = F.greatest(F.min("first.place") - search.context_words, F.lit(0))
+    first_word = F.greatest(F.min("first.place") - context_words(search.min_words), F.lit(0))
     seeds = F.sort_array(F.collect_set(F.struct("place", F.col("first.place").alias("source_place"))))
     return (
-        links.select(*KEY, "place", "first")
-        .withColumn("spread", F.max("place").over(nearby) - F.min("place").over(nearby))
-        .where(F.col("spread") >= least_spread)
-        .withColumns({"source_id": F.col("first.id"), "source_digest": F.col("first.digest")})
+        links.withColumns({"source_id": F.col("first.id"), "source_digest": F.col("first.digest")})
         .withColumn("stretch", F.count_if(apart).over(along_source))
         .groupBy(*KEY, *source, "stretch")
         .agg(

@@ -77,6 +77,21 @@ def test_edited_passages_go_whole_and_text_between_two_passages_stays(spark):
     assert remains(spark, given_words) == expected
 
 
+def with_one_seed_left(passage, fresh, intact):
+    """A copy of 55 words with every fifth replaced, but for one run of five that starts at ``5 * intact``."""
+    replaced = {*range(4, 5 * intact, 5), *range(5 * intact + 5, 55, 5)}
+    return [fresh(1)[0] if place in replaced else word for place, word in enumerate(passage)]
+
+
+def test_an_edited_passage_goes_if_a_single_seed_is_left(strained_spark):
+    fresh, given_words, expected = word_source(), [], []
+    for intact in range(11):
+        passage, before, after = fresh(55), fresh(intact * 9), fresh(intact % 3 * 20)
+        given_words += [fresh(intact % 2 * 120) + passage, before + with_one_seed_left(passage, fresh, intact) + after]
+        expected += [given_words[-2], before + after]
+    assert remains(strained_spark, given_words) == expected
+
+
 def test_a_passage_is_found_although_all_its_seeds_were_quoted_earlier(spark):
     fresh = word_source()
     passage = fresh(70)
