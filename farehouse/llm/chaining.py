@@ -59,23 +59,19 @@ def anchor_spacing(min_identity: float, seed_words: int) -> tuple[int, int]:
     return words, _BRIDGED_EDITS * words
 
 
-def seeds_around(
-    target: list[int], source: list[int], seeds: Iterable[tuple[int, int]], seed_words: int, reach: int
-) -> list[tuple[int, int]]:
-    """Sorted ``seeds``, and the other shingles within ``reach`` of them, each with its nearest equal in ``source``."""
-    known: dict[tuple[int, ...], list[int]] = {}
-    for source_place, shingle in enumerate(zip(*(source[step:] for step in range(seed_words)), strict=False)):
-        known.setdefault(shingle, []).append(source_place)
-    found, searched_to = set(), {}
-    for place, source_place in seeds:
-        shift = source_place - place
-        for near in range(max(place - reach, searched_to.get(shift, 0)), place + reach + 1):
-            if places := known.get(tuple(target[near : near + seed_words])):
-                after = bisect_left(places, near + shift)
-                _, nearest = min((abs(other - near - shift), other) for other in places[max(after - 1, 0) : after + 1])
-                found.add((near, nearest))
-        searched_to[shift] = place + reach + 1
-    return sorted(found)
+def passage_through(
+    target: list[int], source: list[int], seed: Match, reach: int, min_words: int, min_identity: float
+) -> tuple[int, int] | None:
+    """A passage that holds ``seed`` and lies within ``reach`` of it: from that seed alone, or else chained with all."""
+    start, source_start = max(seed.start - reach, 0), max(seed.source_start - reach, 0)
+    target, source = target[start : seed.end + reach], source[source_start : seed.source_end + reach]
+    place, source_place = seed.start - start, seed.source_start - source_start
+
+    def through(seeds: Iterable[tuple[int, int]]) -> tuple[int, int] | None:
+        found = find_passages(target, source, seeds, min_words, min_identity)
+        return next(((start + a, start + b) for a, b in found if a <= place <= b - seed.length), None)
+
+    return through([(place, source_place)]) or through(_all_seeds(target, source, seed.length, source_place - place))
 
 
 def chain_matches(matches: Sequence[Match], gap_cost: float = _GAP_COST) -> list[list[Match]]:
@@ -140,6 +136,17 @@ class _FenwickMaximum:
         return best
 
 
+def _all_seeds(target: list[int], source: list[int], seed_words: int, shift: int) -> Iterator[tuple[int, int]]:
+    """Each shingle of ``target`` that ``source`` has too, with its place there nearest to ``shift`` words on."""
+    known: dict[tuple[int, ...], list[int]] = {}
+    for place in range(len(source) - seed_words + 1):
+        known.setdefault(tuple(source[place : place + seed_words]), []).append(place)
+    for place in range(len(target) - seed_words + 1):
+        if places := known.get(tuple(target[place : place + seed_words])):
+            after = bisect_left(places, place + shift)
+            yield place, min((abs(other - place - shift), other) for other in places[max(after - 1, 0) : after + 1])[1]
+
+
 def _grow(target: list[int], source: list[int], seeds: Iterable[tuple[int, int]], min_words: int) -> list[Match]:
     """The maximal exact matches around the seeds, but for seeds deep inside a match, of which periodic text is full."""
     matches, grown_to, furthest = [], {}, 0

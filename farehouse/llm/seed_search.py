@@ -5,13 +5,14 @@
 2. Each occurrence of those fetches a sketch of the words around it.
 3. Among a seed's occurrences, each tries the earlier ones until one aligns with it or none is left.
 
-Pairs that can't align are never formed, so a stock phrase in n documents doesn't make n * n of them.
+Occurrences that share nothing but a short stock phrase are never paired.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.llm.batches import Columns, even_slices, map_lots
-from farehouse.llm.chaining import anchor_spacing, find_passages, seeds_around
+from farehouse.llm.chaining import Match, anchor_spacing, passage_through
 from farehouse.llm.frames import KEY, ranked, store
 from farehouse.llm.words import Words, binary_array, bytes_and_offsets, hash_ngrams, offsets_of, places_within
 
@@ -40,7 +41,8 @@ def link_remaining_seeds(
     """Each seed outside the ``spans`` of ``cuts`` that aligns with an earlier occurrence, and that one as ``first``."""
     sizes = texts.select(*KEY, F.length("text").alias("size"), F.lit(0).alias("corpus"))
     serials = store(ranked(store(sizes), "corpus", KEY, "serial").join(cuts, list(KEY), "left"))
-    buckets = 1 + (serials.agg(F.sum("size")).first()[0] or 0) // _BUCKET_BYTES
+    total_bytes = serials.agg(F.sum("size")).first()[0] or 0
+    buckets = texts.sparkSession.sparkContext.defaultParallelism + total_bytes // _BUCKET_BYTES
     search = _SeedSearch(min_words, min_identity, seed_words, buckets)
 
     numbered = texts.join(serials.select(*KEY, "serial", "spans").hint("shuffle_hash"), list(KEY))
@@ -61,10 +63,13 @@ class _SeedSearch:
     seed_words: int
     buckets: int
 
-    @property
+    @cached_property
+    def anchor_words(self) -> int:
+        return anchor_spacing(self.min_identity, self.seed_words)[0]
+
+    @cached_property
     def reach(self) -> int:
-        """The words that a sketch has on either side of its seed: a shortest passage, and on to the next anchor."""
-        return self.min_words - self.seed_words + sum(anchor_spacing(self.min_identity, self.seed_words))
+        return sketch_reach(self.min_words, self.min_identity, self.seed_words)
 
     def pack(self, lot: pa.RecordBatch) -> Columns:
         """For each bucket, the hashes of its seeds with their documents' serials and their marks."""
@@ -137,67 +142,86 @@ class _SeedSearch:
         A passage starts and ends with an anchor, so any shorter stretch leaves one of its anchors out. The
         stretch with the most frequent ones is passed over, and the partners are looked up by the others.
         """
-        seeds, serials, probing = (occurrences[name].to_numpy() for name in ("seed", "serial", "probing"))
+        seeds, serials, places = (occurrences[name].to_numpy() for name in ("seed", "serial", "place"))
         data, _ = bytes_and_offsets(occurrences["sketch"].cast(pa.large_binary()).combine_chunks())
         sketches = data.view(np.uint16).reshape(len(seeds), -1)
-        anchor_words, _ = anchor_spacing(self.min_identity, self.seed_words)
-        holders, firsts, counts = self._anchors(sketches, seeds, serials, anchor_words)
-
-        skipped, columns = self.min_words - anchor_words, np.arange(sketches.shape[1])
+        anchors = hash_ngrams(sketches.ravel(), self.anchor_words).view(np.int64).reshape(sketches.shape)
+        anchors ^= seeds[:, None]
+        anchors[:, : self.reach] ^= -1
+        # What aligns with the inside of a periodic run aligns with one of its ends as well.
+        steps = np.where((np.diff(seeds) == 0) & (np.diff(serials) == 0), np.diff(places), self.seed_words + 1)
+        is_partner = np.ones(len(seeds), bool)
+        is_partner[1:-1] = (steps[1:] != steps[:-1]) | (steps[1:] > self.seed_words)
+        holders, firsts, counts = self._index(anchors, sketches > 0, serials, is_partner)
+        anchors = anchors.astype(np.uint16)
+
+        skipped, columns = self.min_words - self.anchor_words, np.arange(sketches.shape[1])
         running = np.pad(counts.cumsum(axis=1), [(0, 0), (1, 0)])
         within = running[:, skipped:] - running[:, : running.shape[1] - skipped]
-        for row in np.flatnonzero(probing & (within.max(axis=1) < running[:, -1])):
+        settled, settled_to = None, 0
+        for row in np.flatnonzero(occurrences["probing"].to_numpy() & (within.max(axis=1) < running[:, -1])):
+            if (seeds[row], serials[row]) == settled and places[row] + self.seed_words <= settled_to:
+                continue
             start = within[row].argmax()
             used = np.flatnonzero((counts[row] > 0) & ((columns < start) | (columns >= start + skipped)))
             for others in _growing_batches(holders, firsts[row, used], counts[row, used]):
-                close = others[self._have_enough_words(sketches[row], sketches[others])]
-                partner = next((other for other in close if self._align(sketches[row], sketches[other])), None)
-                if partner is not None:
-                    yield row, partner
+                if found := self._partner(sketches, anchors, row, others):
+                    settled, settled_to = (seeds[row], serials[row]), places[row] + found[1]
+                    yield row, found[0]
                     break
 
-    def _anchors(
-        self, sketches: np.ndarray, seeds: np.ndarray, serials: np.ndarray, anchor_words: int
+    def _index(
+        self, anchors: np.ndarray, is_word: np.ndarray, serials: np.ndarray, is_partner: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Row numbers sorted by anchor, and for each place of a sketch where its anchor's earlier rows start and
-        how many they are. Anchors are equal if their words, their seed and their side of it are.
-        """
-        width, bits = sketches.shape[1], sketches.size.bit_length()
-        keys = hash_ngrams(sketches.ravel(), anchor_words).view(np.int64).reshape(-1, width) ^ seeds[:, None]
-        keys[:, : self.reach] ^= -1
-        whole, starts = np.zeros(sketches.shape, bool), width - anchor_words + 1
-        whole[:, :starts] = (sketches[:, :starts] > 0) & (sketches[:, anchor_words - 1 :] > 0)
-        keys = keys[whole] << bits | np.flatnonzero(whole)
+        """The partners' rows by anchor, and for each anchor where its earlier documents' rows start, and how many."""
+        width, bits = anchors.shape[1], anchors.size.bit_length()
+        whole, starts = np.zeros(anchors.shape, bool), width - self.anchor_words + 1
+        whole[:, :starts] = is_word[:, :starts] & is_word[:, self.anchor_words - 1 :]
+        keys = anchors[whole] << bits | np.flatnonzero(whole)
         keys.sort()
         same = np.pad((keys[1:] ^ keys[:-1]) >> bits == 0, 1)
         keys = keys[same[1:] | same[:-1]]
         cells = keys & (1 << bits) - 1
         holders = cells // width
         by_anchor, by_document = _run_bounds(keys >> bits), _run_bounds(keys >> bits, serials[holders])
-        firsts, counts = np.zeros((2, sketches.size), np.int32)
-        firsts[cells] = first = np.repeat(by_anchor[:-1], np.diff(by_anchor))
-        counts[cells] = np.repeat(by_document[:-1], np.diff(by_document)) - first
-        return holders, firsts.reshape(-1, width), counts.reshape(-1, width)
-
-    def _have_enough_words(self, sketch: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """Which ``others`` could hold a passage through the seed, as each word that they lack takes an edit."""
-        slots = np.zeros(1 << 16, np.min_scalar_type(len(sketch)))
-        slots[sketch] = np.arange(1, len(sketch) + 1)
-        held = np.zeros((len(others), len(sketch) + 1), bool)
-        held[np.arange(len(others))[:, None], slots[others]] = True
-        surplus = np.zeros(held.shape)
-        np.cumsum((held[:, slots[sketch]] & (sketch > 0)) - self.min_identity, axis=1, out=surplus[:, 1:])
-        ends = np.arange(max(self.reach + self.seed_words, self.min_words), len(sketch) + 1)
-        lowest = np.minimum.accumulate(surplus[:, : self.reach + 1], axis=1)
-        return (surplus[:, ends] + 1e-6 >= lowest[:, np.minimum(ends - self.min_words, self.reach)]).any(axis=1)
-
-    def _align(self, sketch: np.ndarray, other: np.ndarray) -> bool:
-        """Whether the seeds that two sketches share chain to a passage through the one in their middle."""
-        place, source_place = (int(np.count_nonzero(some[: self.reach])) for some in (sketch, other))
-        target, source = sketch[sketch > 0].tolist(), other[other > 0].tolist()
-        seeds = seeds_around(target, source, [(place, source_place)], self.seed_words, self.reach)
-        passages = find_passages(target, source, seeds, self.min_words, self.min_identity)
-        return any(start <= place and place + self.seed_words <= end for start, end in passages)
+        partners = offsets_of(is_partner[holders])
+        firsts, counts = np.zeros((2, anchors.size), np.int32)
+        firsts[cells] = first = np.repeat(partners[by_anchor[:-1]], np.diff(by_anchor))
+        counts[cells] = np.repeat(partners[by_document[:-1]], np.diff(by_document)) - first
+        return holders[is_partner[holders]], firsts.reshape(-1, width), counts.reshape(-1, width)
+
+    def _partner(
+        self, sketches: np.ndarray, anchors: np.ndarray, row: int, others: np.ndarray
+    ) -> tuple[int, int] | None:
+        """One of ``others`` that ``row`` aligns with, and how many words their passage has from the seed on."""
+        sketch, theirs = sketches[row], sketches[others]
+        exact = (theirs == sketch) & (sketch > 0)
+        for side in exact[:, self.reach :], exact[:, self.reach :: -1]:
+            side[:] = np.logical_and.accumulate(side, axis=1)
+        lengths = exact.sum(axis=1)
+        if lengths[best := lengths.argmax()] >= self.min_words:
+            return others[best], exact[best, self.reach :].sum()
+
+        # Beyond the exact match, a passage ends in shared anchors, and each word that the other lacks takes an edit.
+        is_edge = _held(anchors[row], anchors[others], ~exact) & ~exact & (sketch > 0)
+        may_start, may_end = is_edge | exact, np.roll(is_edge, self.anchor_words - 1, axis=1) | exact
+        gains = (exact | _held(sketch, theirs, ~exact) & (sketch > 0)) - self.min_identity
+        surplus = gains.cumsum(axis=1)
+        lowest = np.minimum.accumulate(np.where(may_start, surplus - gains, np.inf)[:, : self.reach + 1], axis=1)
+        lasts = np.arange(max(self.reach + self.seed_words, self.min_words) - 1, len(sketch))
+        enough = surplus[:, lasts] + 1e-6 >= lowest[:, np.minimum(lasts + 1 - self.min_words, self.reach)]
+        for other in others[(enough & may_end[:, lasts]).any(axis=1)]:
+            pair = sketch, sketches[other]
+            seed = Match(*(int(np.count_nonzero(some[: self.reach])) for some in pair), self.seed_words)
+            target, source = (some[some > 0].tolist() for some in pair)
+            if passage := passage_through(target, source, seed, self.reach, self.min_words, self.min_identity):
+                return other, passage[1] - seed.start
+        return None
+
+
+def sketch_reach(min_words: int, min_identity: float, seed_words: int) -> int:
+    """The words that a sketch has on either side of its seed: a shortest passage, and on to the next anchor."""
+    return min(min_words + sum(anchor_spacing(min_identity, seed_words)), context_words(min_words)) - seed_words
 
 
 def context_words(min_words: int) -> int:
@@ -218,10 +242,21 @@ def excerpt_ranges(words: Words, chosen: np.ndarray, min_words: int) -> Columns:
 
 
 def _map_buckets(rows: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Pass each bucket's rows to ``function``. They are few for the work they take, so no partitions are merged."""
+    rows = rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "bucket")
     # Spark would count a method's ``self`` as a parameter and pass the group's key as well.
     return rows.groupBy("bucket").applyInArrow(lambda bucket: function(bucket), schema)
 
 
+def _held(values: np.ndarray, others: np.ndarray, usable: np.ndarray) -> np.ndarray:
+    """For each row of ``others``, which of the two-byte ``values`` it has in its ``usable`` places."""
+    slots = np.zeros(1 << 16, np.min_scalar_type(len(values)))
+    slots[values] = np.arange(1, len(values) + 1)
+    held = np.zeros((len(others), len(values) + 1), bool)
+    held[np.arange(len(others))[:, None], slots[others] * usable] = True
+    return held[:, slots[values]]
+
+
 def _run_bounds(*columns: np.ndarray) -> np.ndarray:
     """Where the runs of rows that are equal in all ``columns`` start, and where the last one ends."""
     is_bound = np.ones(len(columns[0]) + 1, bool)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.llm.batches import Columns, map_lots
-from farehouse.llm.chaining import find_passages, seeds_around
+from farehouse.llm.chaining import Match, find_passages, passage_through
 from farehouse.llm.frames import (
     KEY,
     apply_decisions,
@@ -31,7 +31,7 @@ from farehouse.llm.frames import (
     utf8,
     without_spans,
 )
-from farehouse.llm.seed_search import context_words, excerpt_ranges, link_remaining_seeds
+from farehouse.llm.seed_search import context_words, excerpt_ranges, link_remaining_seeds, sketch_reach
 from farehouse.llm.words import Words, hash_ngrams, places_within
 
 MIN_WORDS = 50
@@ -68,7 +68,7 @@ def remove_repeated_passages(
     links = _to_earlier(linked_to_first(seeds, ["seed"], [*KEY, "place", "context_start", "context_end"]))
     copied = _aligned_spans(_widely_spread(links, search), texts, search)
     further = link_remaining_seeds(texts, _merged(copied), min_words, min_identity, seed_words)
-    spans = copied.union(_aligned_spans(further, texts, search, all_seeds=True))
+    spans = copied.union(_aligned_spans(further, texts, search, each_seed=True))
     # There is at most one span for every ``min_words`` words, so hashing the spans beats sorting the texts.
     cuts = store(_merged(spans)).hint("shuffle_hash")
     return apply_decisions(documents, cuts, lambda decision: _without_passages(decision["spans"]))
@@ -96,24 +96,26 @@ class _Search:
             "seed": shingles[chosen].view(np.int64),
         }
 
-    def align(self, lot: pa.RecordBatch, all_seeds: bool = False) -> Columns:
-        """Each document's ``spans`` that align with its excerpts, by the linked seeds or ``all_seeds`` near them."""
+    def align(self, lot: pa.RecordBatch, each_seed: bool = False) -> Columns:
+        """Each document's ``spans`` that align with its excerpts, by chains and then through ``each_seed``."""
         rows = lot.to_pylist()
         words = Words([part["text"].lower() for row in rows for part in (row, *row["excerpts"])])
         hashes, starts, ends = words.hashes(), words.starts, words.starts + words.lengths
         parts = (slice(*bounds) for bounds in pairwise(words.bounds))
-        spans = []
+        spans, reach = [], sketch_reach(self.min_words, self.min_identity, self.seed_words)
         for row in rows:
             own = next(parts)
             target = hashes[own].tolist()
             covered = np.zeros(len(target), bool)
             for excerpt in row["excerpts"]:
-                seeds = zip(excerpt["places"], excerpt["source_places"], strict=True)
+                seeds = list(zip(excerpt["places"], excerpt["source_places"], strict=True))
                 source = hashes[next(parts)].tolist()
-                if all_seeds:
-                    seeds = seeds_around(target, source, seeds, self.seed_words, context_words(self.min_words))
                 for start, end in find_passages(target, source, seeds, self.min_words, self.min_identity):
                     covered[start:end] = True
+                for seed in (Match(*places, self.seed_words) for places in seeds) if each_seed else ():
+                    if not covered[seed.start : seed.end].all():
+                        passage = passage_through(target, source, seed, reach, self.min_words, self.min_identity)
+                        covered[slice(*passage or (0, 0))] = True
             edges = own.start + np.flatnonzero(np.diff(covered, prepend=False, append=False))
             spans.append(list(zip(starts[edges[0::2]], ends[edges[1::2] - 1], strict=True)))
         return {**{name: lot[name] for name in KEY}, "spans": spans}
@@ -141,10 +143,10 @@ def _widely_spread(links: DataFrame, search: _Search) -> DataFrame:
     )
 
 
-def _aligned_spans(links: DataFrame, texts: DataFrame, search: _Search, all_seeds: bool = False) -> DataFrame:
+def _aligned_spans(links: DataFrame, texts: DataFrame, search: _Search, each_seed: bool = False) -> DataFrame:
     """The ranges of bytes that align with the earlier documents that ``links`` lead to."""
     excerpts = store(_excerpts(store(_wanted_excerpts(links, search)), texts))
-    findings = map_lots(texts.join(excerpts, list(KEY)), partial(search.align, all_seeds=all_seeds), _FINDINGS)
+    findings = map_lots(texts.join(excerpts, list(KEY)), partial(search.align, each_seed=each_seed), _FINDINGS)
     return store(findings).select(*KEY, F.inline("spans"))
 
 

@@ -101,6 +101,29 @@ def test_a_passage_is_found_although_all_its_seeds_were_quoted_earlier(spark):
     assert remains(spark, quotations + copies) == [*quotations, copies[0], own[1], own[2]]
 
 
+def test_an_edited_copy_is_found_although_all_its_seeds_were_quoted_earlier(spark):
+    fresh = word_source()
+    passage, own = fresh(70), fresh(20)
+    earlier = [*(fresh(30) + passage[start : start + 30] + fresh(30) for start in (0, 20, 40)), fresh(20) + passage]
+    assert remains(spark, [*earlier, own + passage[:35] + fresh(1) + passage[36:]]) == [*earlier, own]
+
+
+def test_a_copy_is_found_although_the_original_follows_its_quotations_in_one_document(spark):
+    fresh = word_source()
+    passage, own = fresh(70), fresh(20)
+    original = [word for start in (0, 20, 40) for word in fresh(30) + passage[start : start + 30] + fresh(30)] + passage
+    assert remains(spark, [original, own + passage]) == [original, own]
+
+
+def test_a_copy_is_found_behind_many_quotations_that_are_just_too_short(spark):
+    fresh = word_source()
+    passage, own = fresh(50), fresh(20)
+    quotations = [fresh(9) + passage[number % 2 :][:49] + fresh(9) for number in range(60)]
+    hollowed = [passage[:start] + fresh(15) + passage[start + 15 :] for start in (5, 17, 30)]
+    earlier = [*quotations, *hollowed, fresh(20) + passage]
+    assert remains(spark, [*earlier, own + passage]) == [*earlier, own]
+
+
 def test_a_passage_in_every_document_and_periodic_text_stay_once(strained_spark):
     fresh = word_source()
     passage, own, periodic = fresh(60), [fresh(10) for _ in range(1500)], ["ha", "ho"] * 10_000
