@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Iterable, Iterator
+from functools import cached_property, lru_cache
 from math import log
 
 import numpy as np
@@ -56,13 +56,17 @@ _LITERAL_COST = 4.0
 _SPACING_COST = 0.2
 _BREAK_COST = 2.0
 _REPEAT_COST = 0.5
+_SPLIT_COST = 6.0
 
 _ORDER = 5
 _PRIOR_WEIGHT = 8.0
 _LOT_BYTES = 4 << 20
 _CACHED, _LONGEST_CACHED = 1 << 16, 64
+_CACHED_GRAM_BITS = 18
+_LOW_BYTES = np.array([256**count - 1 for count in range(_ORDER + 1)], np.uint64)
 _ODD = 0x9E3779B97F4A7C15
 _BOUNDARY = " "
+_MARKS = "!*|+"
 
 _SYMBOL = f"[{re.escape(''.join(LOOK_ALIKES))}]"
 _LETTER = r"[^\W\d_]"
@@ -71,9 +75,10 @@ _TWIN = f"[{''.join(FOREIGN_TWINS)}]"
 _CLOSING = r"(?:!++|[$*|+@]{3,}+)(?!\w)"
 _SUSPICIOUS = re.compile(
     rf"""(?<!{_GLYPH})(?:
-        {_GLYPH}(?:[ .\-_*/~]{{1,2}}{_GLYPH}(?![^\W_]|[@$])){{2,}}                    # s p a c e d
+        {_GLYPH}(?:[ .\-_*/~]+{_GLYPH}(?![^\W_]|[@$])){{2,}}                          # s p a c e d
       | {_LETTER}++(?:[.\-_~](?:{_LETTER}++(?:(?!{_CLOSING}){_SYMBOL}++)?+)++)++      # bro-ken
       | (?={_LETTER}++(?!{_CLOSING}){_SYMBOL}|{_SYMBOL}++{_LETTER}                    # l33t
+          |{_SYMBOL}{{2}}                                                             # 1337
           |{_LETTER}*?(?:[a-z]{_TWIN}|{_TWIN}[a-z])                                   # two alphabets
           |{_LETTER}*?({_LETTER})\1\1){_GLYPH}++                                      # looong
     )""",
@@ -98,30 +103,88 @@ class CharacterModel:
     def restore(self, data: bytes) -> str:
         """A UTF-8 text, normalized and in lower case, with its suspicious stretches in their likeliest reading.
 
-        Those are words that mix letters with look-alikes or Latin letters with their foreign twins, have
-        a letter three times in a row or are broken by one of ``.-_~``, and three or more lone characters
-        in a row. All else has only one reading.
+        Those are words that have look-alikes or mix Latin letters with their foreign twins, have a letter
+        three times in a row or are broken by one of ``.-_~``, three or more lone characters in a row, and
+        neighbours that are far likelier without the space between them. All else has only one reading.
         """
         text = normalized(data)
         lines = text.split("\n")
         for number in _lines_worth_searching(text):
             lines[number] = _SUSPICIOUS.sub(self._reading, lines[number])
-        return "\n".join(lines)
+        return self._rejoined("\n".join(lines).encode())
 
     def _reading(self, found: re.Match[str]) -> str:
         stretch = found[0]
-        if not any(map(str.isalpha, stretch)):
-            return stretch
-        return self._decode_short(stretch) if len(stretch) <= _LONGEST_CACHED else self.decode(stretch)
+        reading = self._decode_short(stretch) if len(stretch) <= _LONGEST_CACHED else self.decode(stretch)
+        # A stretch without letters is either a word throughout, or a number or sign to be left as it is.
+        is_word = _has_letter(reading) and LOOK_ALIKES.keys().isdisjoint(reading.strip(_MARKS))
+        return reading if is_word or _has_letter(stretch) else stretch
+
+    def _rejoined(self, data: bytes) -> str:
+        """A text with each run of fragments around doubtful spaces in its likeliest reading."""
+        letters, runs = data.translate(_ONLY_LETTERS) + b" ", []
+        for space in self._doubtful_spaces(data).tolist():
+            start = runs.pop()[0] if runs and runs[-1][1] == space else letters.rfind(b" ", 0, space) + 1
+            runs.append((start, letters.find(b" ", space + 1)))
+        parts, done = [], 0
+        for start, end in runs:
+            parts += [data[done:start].decode(), self._cheapest(_fragment_lattice(data[start:end].decode()))]
+            done = end
+        return "".join([*parts, data[done:].decode()])
+
+    def _doubtful_spaces(self, data: bytes) -> np.ndarray:
+        """The spaces between letters without which the model saves more on the next bytes than the channel charges."""
+        padded = b" " * _ORDER + data + b" " * _ORDER
+        codes, letters = (np.frombuffer(some, np.uint8) for some in (padded, padded.translate(_ONLY_LETTERS)))
+        spaces = 1 + np.flatnonzero((codes[1:-1] == 0x20) & (letters[:-2] != 0x20) & (letters[2:] != 0x20))
+        steps = np.arange(1, _ORDER)[:, None]
+        # The bytes from each space outwards, as far as the next boundary, and zeros from there on.
+        before, after = sides = letters[spaces + np.array([-steps, steps])].astype(np.uint64)
+        for step in range(1, _ORDER - 1):
+            sides[:, step] *= sides[:, step - 1] > 0x20
+        grams = np.empty((_ORDER, 2, len(spaces)), np.uint64)
+        grams[0, 0], grams[0, 1] = 0x20, (before * (_LOW_BYTES[: _ORDER - 1, None] + 1)).sum(axis=0)
+        for step, byte in enumerate(after):
+            grams[step + 1] = (grams[step] << 8 & _LOW_BYTES[_ORDER] | byte) * (byte > 0)
+        grams[0, 0], grams[0, 1] = grams[0, 1] << 8 | 0x20, 0
+        costs = self._gram_costs(grams)
+        savings = (costs[:, 0] - costs[:, 1]).cumsum(axis=0)
+        return spaces[savings[1:].max(axis=0) > _SPLIT_COST] - _ORDER
+
+    @cached_property
+    def _known_grams(self) -> tuple[np.ndarray, np.ndarray]:
+        return np.zeros(1 << _CACHED_GRAM_BITS, np.uint64), np.zeros(1 << _CACHED_GRAM_BITS)
+
+    def _gram_costs(self, grams: np.ndarray) -> np.ndarray:
+        """What ``step`` charges for the last byte of each big-endian n-gram after its others. Zero costs nothing."""
+        known, known_costs = self._known_grams
+        slots = top_bits(grams * np.uint64(_ODD), _CACHED_GRAM_BITS)
+        costs, is_new = known_costs.take(slots), known.take(slots) != grams
+        new, slots = grams[is_new], slots[is_new]
+        suffixes = new & _LOW_BYTES[1:, None]
+        cells = top_bits(np.array([suffixes >> 8, suffixes]) * np.uint64(_ODD), 64 - self._shift)
+        seen, followed = self._counts.take(cells).astype(float) * (new > _LOW_BYTES[:-1, None])
+        probability = 1 / 256
+        for times, total in zip(np.minimum(seen, followed), seen + _PRIOR_WEIGHT, strict=True):
+            probability = (times + _PRIOR_WEIGHT * probability) / total
+        costs[is_new] = new_costs = -np.log(probability)
+        known[slots] = new
+        stored = known[slots] == new
+        known_costs[slots[stored]] = new_costs[stored]
+        return costs
 
     @lru_cache(_CACHED)
     def _decode_short(self, stretch: str) -> str:
         return self.decode(stretch)
 
     def decode(self, stretch: str) -> str:
-        """The cheapest path through the lattice of ``stretch``. A state is the model's context."""
+        """The cheapest path through the lattice of ``stretch``."""
+        return self._cheapest(lattice(stretch))
+
+    def _cheapest(self, choices: Iterable[list[tuple[str, float]]]) -> str:
+        """Viterbi's algorithm. A state is the model's context."""
         paths: dict[bytes, tuple[float, tuple | None]] = {_BOUNDARY.encode(): (0.0, None)}
-        for options in lattice(stretch):
+        for options in choices:
             extended: dict[bytes, tuple[float, tuple | None]] = {}
             for context, (so_far, trail) in paths.items():
                 for written, channel_cost in options:
@@ -194,30 +257,46 @@ def letter_words(texts: list[str]) -> Words:
 
 def lattice(stretch: str) -> Iterator[list[tuple[str, float]]]:
     """For each character, what may have been meant, which can be nothing, and at what channel cost."""
+    has_letter = _has_letter(stretch)
     for before, character in zip(" " + stretch, stretch, strict=False):
         if character in FOREIGN_TWINS:
             options = [(character, 0.0), (FOREIGN_TWINS[character], _LOOK_ALIKE_COST)]
         elif character.isalpha():
             options = [(character, 0.0)]
         elif character in LOOK_ALIKES:
-            options = [(character, _LITERAL_COST * (character != before))]
+            is_echo = character == before and (has_letter or character in _MARKS)
+            options = [(character, 0.0 if is_echo else _LITERAL_COST)]
             options += [(letter, _LOOK_ALIKE_COST) for letter in LOOK_ALIKES[character]]
         else:
             options = [(character, _BREAK_COST)]
         if character in " .-_*/~":
             options.append(("", _SPACING_COST))
         elif character == before:
-            options.append(("", _REPEAT_COST))
+            options.append(("", _REPEAT_COST + _LITERAL_COST * (not has_letter)))
         yield options
 
 
+def _fragment_lattice(stretch: str) -> Iterator[list[tuple[str, float]]]:
+    """A space between plain words is nearly always meant, the more so beside a word of one letter, as in "a long"."""
+    fragments = stretch.split(" ")
+    for before, fragment in zip(["", *fragments], fragments, strict=False):
+        if before:
+            yield [(" ", 0.0), ("", _SPLIT_COST * (2 if 1 in (len(before), len(fragment)) else 1))]
+        yield from ([(character, 0.0)] for character in fragment)
+
+
+def _has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
+
+
 def _lines_worth_searching(text: str) -> set[int]:
     """The lines with any sign of a suspicious stretch, which is much cheaper to find than the stretch itself."""
     codes = np.frombuffer(f" {text}    ".encode("utf-32-le"), np.int32)
     is_letter = _IS_LETTER.take(codes, mode="clip")
     lone = is_letter[1:-1] & ~(is_letter[:-2] | is_letter[2:])
     doubled = codes[1:] == codes[:-1]
-    spaced = lone[:-3] & (lone[2:-1] | lone[3:])
+    letters, spaced = is_letter[1:-1].nonzero()[0], lone.copy()
+    spaced[letters[:-1]] &= lone[letters[1:]]
     broken = is_letter[:-2] & _IS_HYPHEN.take(codes[1:-1], mode="clip") & is_letter[2:]
     signs = [_IS_LOOK_ALIKE.take(codes[1:], mode="clip"), doubled[1:-1] & doubled[2:], spaced, broken]
     if not text.isascii():

@@ -32,6 +32,11 @@ DISGUISES = {
     "5-7-u-p-1-d": "stupid",
     "stu-pid": "stupid",
     "id.i_ot": "idiot",
+    "stu pid": "stupid",
+    "st up id": "stupid",
+    "1di ot": "idiot",
+    "i - d - i - o - t": "idiot",
+    "f ... o ... o ... l": "fool",
     "l\u043es\u0435r": "loser",
     "\u0399D1\u039fT": "idiot",
     "\uff49di\u200bot": "idiot",
@@ -60,6 +65,21 @@ def test_disguised_words_are_restored_and_found_at_the_end_of_a_long_text(spark,
     assert min(row.score for row in found) > 0.5
 
 
+def test_a_word_without_any_letter_is_restored_and_numbers_stay(spark):
+    clean = [(prose(key, 80), 0) for key in range(400)]
+    toxic = [(f"{prose(key, 40)} ass {prose(-key, 40)}", 1) for key in range(400, 440)]
+    model = fit_toxicity_model(*labelled_corpus(spark, clean + toxic, "toxic"))
+    texts = [f"kalo {word}, mine".encode() for word in ("@$$", "455", "4 5 5")]
+    assert set(map(model.characters.restore, texts)) == {"kalo ass, mine"}
+    assert model.scores(texts).min() > 0.5
+    numbers = "kalo 1000, $25.99, 2024-11-30 *** mine"
+    assert model.characters.restore(numbers.encode()) == numbers
+
+
+def test_ordinary_neighbours_are_not_joined(model):
+    assert len(model.characters.restore(prose(9999, 5000).encode()).split()) == 5000
+
+
 @pytest.mark.parametrize("text", ["kalo mine, 1984 - suta!", "fool!!! 3 + 4", "中文 é ka é", "сор fool-idiot"])
 def test_plain_text_has_only_one_reading(model, text):
     assert model.characters.restore(text.encode()) == text
