@@ -139,6 +139,14 @@ def parse_wall_clock(text: Column, time_format: TimeFormat = None) -> Column:
     if not time_format:
         return F.when(text.rlike(_TIME), text.try_cast(WALL_CLOCK))
     patterns = [time_format] if isinstance(time_format, str) else time_format
+    return wall_clock_from_micros(F.unix_micros(F.coalesce(*(_parse_instant(text, pattern) for pattern in patterns))))
+
+
+def _parse_instant(text: Column, pattern: str) -> Column:
     # Parsing at a fixed offset keeps the session's daylight saving from moving the time.
-    instants = [F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X")) for pattern in patterns]
-    return wall_clock_from_micros(F.unix_micros(F.coalesce(*instants)))
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+    if pattern not in COMMON_TIME_FORMATS:
+        return instant
+    # A failed parse costs an exception in the JVM, so a text with other separators isn't tried.
+    shape = re.sub("[yMdHms]+", "[+-]?[0-9]++", pattern).replace("'", "")
+    return F.when(text.rlike(rf"(?i)^{shape}\z"), instant)

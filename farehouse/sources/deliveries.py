@@ -77,7 +77,8 @@ class Deliveries:
         # An empty field 0 stands for absent columns, and keeps the parser from dropping a leading U+FEFF.
         padded = F.concat(F.lit(","), "text")
         slots = ", ".join(f"field_{number} string" for number in range(self._width + 1))
-        bound = F.transform("positions", lambda position: null_if_token(F.get("values", position)))
+        # As an argument of a lambda, the array is built once rather than for every column.
+        bound = F.transform(F.array("values"), _bound_fields)[0]
         return (
             add_source_row_number(self._lines, self._lookup)
             .withColumn("parsed", F.from_csv(padded, F.lit(slots), {"escape": '"'}))
@@ -187,6 +188,10 @@ def add_source_row_number(lines: DataFrame, splits: DataFrame) -> DataFrame:
     )
 
 
+def _bound_fields(values: Column) -> Column:
+    return F.transform("positions", lambda position: null_if_token(F.get(values, position)))
+
+
 def _unescaped(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 

@@ -1,21 +1,23 @@
 """Putting together CSV records whose quoted fields hold line breaks, in files of any size.
 
 Spark's own multi-line mode gives each file to one task and changes the breaks. Here a file is still
-read in splits: a line starts a record if the quotes before it are even in number, which is a running total.
+read in splits: a line starts a record if the quotes before it are even in number. A first scan counts
+each split's quotes, so every split can join its own lines. Only records that cross splits are left to mend.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from farehouse.operators.running import running_totals
-from farehouse.runtime import materialize
+from farehouse.runtime import broadcast_if_small, materialize_and_measure
 
 MAX_LINES_PER_RECORD = 100_000
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 _WELL_QUOTED = rf"^{_FIELD}(?:,{_FIELD})*+\r?\z"
+_SPLIT = ["split_start", "path"]
+_RECORD = ["path", "split_start", "place"]
 
 
 def uses_carriage_returns(fields: DataFrame) -> DataFrame:
@@ -25,45 +27,92 @@ def uses_carriage_returns(fields: DataFrame) -> DataFrame:
     the first is taken, which ends the header.
     """
     text = F.col("text")
-    place = F.struct("split_start", "place")
-    lone = F.when(text.rlike(r"[\r\n]"), text.rlike(r"^[^\r\n]*+\r(?!\n)"))
+    lone = F.when(text.contains("\r"), text.rlike(r"^[^\r\n]*+\r(?!\n)")).when(text.contains("\n"), False)
     final = F.when(text.endswith("\r"), True).when(text.endswith("\n"), False)
+
+    def outermost(place: str) -> list[Column]:
+        first = F.min_by("lone", F.when(F.isnotnull("lone"), F.col(place)))
+        return [F.max_by("final", place).alias("final"), first.alias("lone")]
+
+    # In two steps each place is a plain number. Spark would sort all fields to compare pairs of numbers.
     return (
-        fields.withColumn("place", F.monotonically_increasing_id())
+        fields.withColumns({"place": F.monotonically_increasing_id(), "lone": lone, "final": final})
+        .groupBy(*_SPLIT)
+        .agg(*outermost("place"))
         .groupBy("path")
-        .agg(F.coalesce(F.max_by(final, place), F.min_by(lone, F.when(lone.isNotNull(), place))).alias("lone"))
+        .agg(*outermost("split_start"))
+        .select("path", F.coalesce("final", "lone").alias("lone"))
     )
 
 
 def join_quoted_lines(lines: DataFrame) -> DataFrame:
-    """One row per record, with its ``path``, ``text`` and ``place``, from lines that name their ``line_end``.
+    """One row per record, with its ``text`` and its ``place`` in the split where it starts.
 
-    Blank lines between records are left out. A stray quote would silently swallow the records after it,
-    so a record of several lines that isn't quoted properly fails the job, naming its file.
+    The lines must name their ``line_end``. Blank ones between records are left out. A stray quote would
+    silently swallow the records after it, so a record of several lines that isn't quoted properly fails
+    the job, naming its file.
     """
-    text, order = F.col("text"), ["split_start", "line"]
-    quotes = F.regexp_count(text, F.lit('"'))
-    numbered = materialize(lines.withColumn("line", F.monotonically_increasing_id()))
-    counted = running_totals(numbered, {"quotes": quotes}, order, ["path"])
-    opens = (F.col("quotes") - quotes) % 2 == 0
-    is_blank = text.rlike(r"^ *+\r?\z")
-    placed = running_totals(counted.where(~(opens & is_blank)), {"place": opens.cast("long")}, order, ["path"])
-
-    runaway = placed.groupBy("path", "place").count().where(F.col("count") > MAX_LINES_PER_RECORD)
-    runaway.select(_stray_quote()).first()
-    parts = F.sort_array(F.collect_list(F.struct(*order, "text")))["text"]
-    return materialize(
-        placed.groupBy("path", "place", "line_end")
-        .agg(parts.alias("parts"))
-        .withColumn("text", F.expr("array_join(parts, line_end)"))
-        .select(
-            "path",
-            F.lit(0).cast("long").alias("split_start"),
-            F.when((F.size("parts") == 1) | text.rlike(_WELL_QUOTED), text).otherwise(_stray_quote()).alias("text"),
-            "place",
+    is_whole = (F.col("place") > 0) & F.col("closed")
+    pieces, within = materialize_and_measure(_join_within_splits(lines), fault=_first_fault(is_whole))
+    mended, across = materialize_and_measure(_join_across_splits(pieces.where(~is_whole)), fault=_first_fault())
+    records = pieces.where(is_whole).select(*_RECORD, "text").union(mended.select(*_RECORD, "text"))
+    if faults := [measured["fault"] for measured in (within, across) if measured["fault"]]:
+        _refuse(records, min(faults))
+    return records
+
+
+def _join_within_splits(lines: DataFrame) -> DataFrame:
+    """Each split's records from ``place`` 1, of which the last may not be ``closed``. Place 0 continues one."""
+    text = F.col("text")
+    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+    earlier = Window.partitionBy("path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = lines.groupBy(*_SPLIT).agg(F.zeroifnull(F.sum(F.sum(quotes)).over(earlier)).alias("quotes_before"))
+    changed = F.raise_error(F.concat("path", F.lit(" changed while it was being read.")))
+
+    so_far = Window.partitionBy(*_SPLIT).orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
+    opens = (F.col("quotes_so_far") - F.col("quotes")) % 2 == 0
+    return (
+        lines.withColumns({"line": F.monotonically_increasing_id(), "quotes": quotes})
+        .join(broadcast_if_small(splits), _SPLIT, "left")
+        .withColumn("quotes_so_far", F.coalesce("quotes_before", changed) + F.sum("quotes").over(so_far))
+        .where(~(opens & text.rlike(r"^ *+\r?\z")))
+        .withColumns({"place": F.count_if(opens).over(so_far), "top": F.max(F.when(opens, F.col("line"))).over(so_far)})
+        .groupBy(*_SPLIT, "place", "line_end")
+        .agg(
+            _joined_text("line", F.col("line") - F.col("top") + 1),
+            F.count("*").alias("lines"),
+            (F.max("quotes_so_far") % 2 == 0).alias("closed"),
         )
     )
 
 
-def _stray_quote() -> Column:
-    return F.raise_error(F.format_string("%s has a stray quote in record %d.", "path", F.col("place") - 1))
+def _join_across_splits(pieces: DataFrame) -> DataFrame:
+    """The records that the loose ``pieces`` make, of which a split has two at most."""
+    so_far = Window.orderBy("piece").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        pieces.withColumn("piece", F.struct("split_start", "place"))
+        .withColumn("top", F.max(F.when(F.col("place") > 0, F.col("piece"))).over(so_far.partitionBy("path")))
+        .withColumn("lines_so_far", F.sum("lines").over(so_far.partitionBy("path", "top")))
+        .groupBy("path", "top", "line_end")
+        .agg(_joined_text("piece", F.col("lines_so_far")), F.sum("lines").alias("lines"))
+        .select("path", "top.*", "text", "lines")
+    )
+
+
+def _joined_text(order_by: str, lines_so_far: Column) -> Column:
+    """An aggregate of a record's ``text``. One with too many lines fails the job, so they needn't fill memory first."""
+    parts = F.collect_list(F.when(lines_so_far <= MAX_LINES_PER_RECORD, F.struct(order_by, "text")))
+    return F.call_function("array_join", F.sort_array(parts)["text"], F.col("line_end")).alias("text")
+
+
+def _first_fault(among: Column | bool = True) -> Column:
+    lines = F.col("lines")
+    is_faulty = (lines > MAX_LINES_PER_RECORD) | ((lines > 1) & ~F.col("text").rlike(_WELL_QUOTED))
+    return F.min(F.when(F.lit(among) & is_faulty, F.struct(*_RECORD)))
+
+
+def _refuse(records: DataFrame, fault: Row) -> None:
+    path, split_start, place = map(F.lit, fault)
+    in_same_split = (F.col("split_start") == split_start) & (F.col("place") < place)
+    earlier = records.where((F.col("path") == path) & ((F.col("split_start") < split_start) | in_same_split))
+    earlier.select(F.raise_error(F.format_string("%s has a stray quote in record %d.", path, F.count("*")))).first()

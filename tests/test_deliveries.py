@@ -12,6 +12,7 @@ from farehouse.sources import deliveries
 from farehouse.sources.csv_export import read_monthly_csv, write_monthly_csv
 from farehouse.sources.datasets import TABLES
 from farehouse.sources.deliveries import scan_csv, write_deliveries
+from farehouse.sources.multiline import uses_carriage_returns
 from tests.support import HEADERS, csv_lines, frame, record, values, write_csv
 
 
@@ -90,6 +91,24 @@ def test_a_stray_quote_fails_rather_than_swallow_records(spark, inbox):
         scan_csv(spark, str(inbox), multiline=True)
 
 
+def test_line_ends_are_told_without_sorting_the_fields(spark, capsys):
+    fields = spark.createDataFrame([("a.csv", 0, "x\ry")], "path string, split_start long, text string")
+    uses_carriage_returns(fields).explain()
+    assert "Sort" not in capsys.readouterr().out
+
+
+def test_records_and_stray_quotes_are_numbered_across_splits(strained_spark, inbox):
+    names = [f"{number}\n\n,x" * (9000 if number == 700 else 9) for number in range(1, 1001)]
+    text = "\n".join(["Source Name", *(f'"{name}"' for name in names), ""])
+    (inbox / "a.csv").write_text(text)
+    found = scan_csv(strained_spark, str(inbox), multiline=True).fields()
+    assert values(found, "source_row_number", "source_name") == list(enumerate(names, start=1))
+
+    (inbox / "b.csv").write_text(text + '5" Air\n' + "lost\n" * 9000)
+    with pytest.raises(SparkRuntimeException, match="b.csv has a stray quote in record 1001"):
+        scan_csv(strained_spark, str(inbox), multiline=True)
+
+
 def test_a_missing_path_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         scan_csv(spark, str(tmp_path / "nothing"))
