@@ -71,12 +71,13 @@ def _join_within_splits(lines: DataFrame) -> DataFrame:
 
     so_far = Window.partitionBy(*_SPLIT).orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
     opens = (F.col("quotes_so_far") - F.col("quotes")) % 2 == 0
+    top = F.coalesce(F.max(F.when(opens, F.col("line"))).over(so_far), F.min("line").over(so_far))
     return (
         lines.withColumns({"line": F.monotonically_increasing_id(), "quotes": quotes})
         .join(broadcast_if_small(splits), _SPLIT, "left")
         .withColumn("quotes_so_far", F.coalesce("quotes_before", changed) + F.sum("quotes").over(so_far))
         .where(~(opens & text.rlike(r"^ *+\r?\z")))
-        .withColumns({"place": F.count_if(opens).over(so_far), "top": F.max(F.when(opens, F.col("line"))).over(so_far)})
+        .withColumns({"place": F.count_if(opens).over(so_far), "top": top})
         .groupBy(*_SPLIT, "place", "line_end")
         .agg(
             _joined_text("line", F.col("line") - F.col("top") + 1),
